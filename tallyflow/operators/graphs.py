@@ -1,0 +1,164 @@
+"""Iterative graph calculations as joins and aggregations. No graph is ever gathered in one place."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyflow.functions.measures import or_zero
+from tallyflow.operators.ordered import Fold, with_group_folds
+from tallyflow.sources.scratch import Iterations, materialize
+
+_STEPS_PER_CYCLE = 8
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For the two-column `links`: each linked `node` and its `component`, the least node in it.
+
+    This is the large-star/small-star method (Kiveris et al., 2014). A chain takes a number of
+    passes that is logarithmic in its length, and the links never grow in number.
+    """
+    first, second = (F.col(name) for name in links.columns)
+    iterations = Iterations(links.sparkSession, "components")
+    edges = iterations.advance(
+        links.where(first != second)
+        .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
+        .distinct()
+    )
+    while not _is_stars(edges):
+        edges = iterations.advance(_small_star(_large_star(edges)))
+    centres = edges.select(F.col("other").alias("node"), "other").distinct()
+    return edges.unionByName(centres).withColumnRenamed("other", "component")
+
+
+def fixed_point(
+    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, max_cycles: int = 2000
+) -> DataFrame:
+    """Solve value(target) = base(target) + the sum of weight * value(source) over its edges.
+
+    `nodes` has `node` and `base`; `edges` has `source`, `target` and `weight`, each pair once. The
+    result has `node` and `value`. The weights must let plain iteration converge, as those of a
+    random walk do if it ends sooner or later. Raises if `max_cycles` don't reach `tolerance`.
+
+    Plain iteration needs hundreds of shuffles when walks are long. After every few steps, this
+    jumps to the mix of their results that has the least residual (reduced rank extrapolation).
+    Only the inner products of the residuals leave the executors.
+    """
+    start, edges = _without_loops(nodes, edges)
+    iterations = Iterations(nodes.sparkSession, "fixed-point")
+    state = start.select("node", F.lit(0.0).alias("value"), F.col("base").alias(_residual(0)))
+    residuals = [_residual(step) for step in range(_STEPS_PER_CYCLE + 1)]
+    for _ in range(max_cycles):
+        for step in range(_STEPS_PER_CYCLE):
+            state = _propagate(state, edges, step)
+        stored = iterations.advance(state)
+        mix = _best_mix(_inner_products(stored, residuals))
+        # Step j adds residual j to the value, so it counts with the weight of all later results.
+        taken = 1 - np.cumsum(mix)
+        state = stored.select(
+            "node",
+            (F.col("value") + _blend(residuals[:-1], taken)).alias("value"),
+            _blend(residuals, mix).alias(_residual(0)),
+        )
+        if state.where(F.abs(_residual(0)) > (F.abs("value") + 1) * tolerance).isEmpty():
+            return state.select("node", (F.col("value") + F.col(_residual(0))).alias("value"))
+    raise RuntimeError(f"no convergence within {max_cycles * _STEPS_PER_CYCLE} steps")
+
+
+def _pair(node: str, other: str) -> Column:
+    return F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
+
+
+def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+    return with_group_folds(edges, ["node"], ["other"], least=Fold(F.min, F.least("node", "other")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both_ways = edges.select(F.inline(F.array(_pair("node", "other"), _pair("other", "node"))))
+    return (
+        _with_least_neighbour(both_ways)
+        .where(F.col("other") > F.col("node"))
+        .select(F.col("other").alias("node"), F.col("least").alias("other"))
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    return (
+        _with_least_neighbour(edges.distinct())
+        .select(F.inline(F.array(_pair("node", "least"), _pair("other", "least"))))
+        .where(F.col("node") != F.col("other"))
+        .distinct()
+    )
+
+
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to another does so once and is pointed to by none."""
+    ends = edges.select(F.posexplode(F.array("node", "other")).alias("end", "node"))
+    degrees = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("end").alias("degree"))
+    return degrees.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
+
+
+def _without_loops(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Solve for each node's edge to itself, and put in its place one of weight 0.
+
+    That edge carries the node's own columns through a step, so that a step is a single join.
+    """
+    is_loop = F.col("source") == F.col("target")
+    loops = edges.where(is_loop).select(F.col("target").alias("node"), "weight")
+    scaled = materialize(
+        nodes.join(loops, "node", "left").select(
+            "node", "base", (1 / (1 - or_zero("weight"))).alias("gain")
+        )
+    )
+    gains = scaled.select(F.col("node").alias("target"), "gain")
+    between = (
+        edges.where(~is_loop)
+        .join(gains, "target")
+        .select("source", "target", (F.col("weight") * F.col("gain")).alias("weight"))
+    )
+    carriers = scaled.select("node", "node", F.lit(0.0))
+    start = scaled.select("node", (F.col("base") * F.col("gain")).alias("base"))
+    return start, materialize(between.union(carriers))
+
+
+def _residual(step: int) -> str:
+    return f"residual_{step}"
+
+
+def _propagate(state: DataFrame, edges: DataFrame, step: int) -> DataFrame:
+    own = (F.expr(f"max(if(source = target, {name}, null)) AS {name}") for name in state.columns[1:])
+    received = F.sum(F.col("weight") * F.col(_residual(step))).alias(_residual(step + 1))
+    # The state is already partitioned by node, and all steps share one shuffle of the edges.
+    return (
+        edges.join(state.withColumnRenamed("node", "source").hint("merge"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(*own, received)
+    )
+
+
+def _inner_products(rows: DataFrame, columns: list[str]) -> np.ndarray:
+    upper = np.triu_indices(len(columns))
+    sums = rows.selectExpr(*(f"sum({columns[i]} * {columns[j]})" for i, j in zip(*upper))).first()
+    products = np.zeros((len(columns), len(columns)))
+    products[upper] = [value or 0.0 for value in sums]
+    return products + np.triu(products, 1).T
+
+
+def _best_mix(products: np.ndarray) -> np.ndarray:
+    """Weights that sum to 1 and make the residual small; the last step alone if no mix helps."""
+    last_alone = np.eye(len(products))[-1]
+    lengths = np.sqrt(np.diag(products))
+    if lengths.min() < 1e-100:
+        return last_alone
+    # The small ridge keeps the weights moderate when the residuals are nearly dependent.
+    cosines = products / np.outer(lengths, lengths) + 1e-14 * np.eye(len(products))
+    mix = np.linalg.solve(cosines, 1 / lengths) / lengths
+    mix /= mix.sum()
+    # Demanding real progress rules out the stalls that restarted extrapolation is prone to.
+    helps = mix @ products @ mix < 0.8 * min(products[0, 0], products[-1, -1])
+    return mix if helps else last_alone
+
+
+def _blend(columns: list[str], weights: np.ndarray) -> Column:
+    return sum((F.col(name) * float(weight) for name, weight in zip(columns, weights)), F.lit(0.0))
