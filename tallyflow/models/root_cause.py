@@ -84,7 +84,7 @@ def learn_lead_lag(onsets: DataFrame) -> DataFrame:
         .agg(
             row_count().alias("outages"),
             lead_share.alias("lead_share"),
-            F.avg(lead).alias("mean_lead_seconds"),
+            F.percentile_approx(lead, 0.5).alias("median_lead_seconds"),
         )
     )
 
@@ -97,7 +97,7 @@ def rank_suspects(onsets: DataFrame, lead_lag: DataFrame) -> DataFrame:
         .groupBy("outage_start", "service")
         .agg(
             F.avg("lead_share").alias("usual_lead_share"),
-            F.avg("mean_lead_seconds").alias("usual_lead_seconds"),
+            F.avg("median_lead_seconds").alias("usual_lead_seconds"),
         )
     )
     outage = Window.partitionBy("outage_start")

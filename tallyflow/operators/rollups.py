@@ -29,6 +29,9 @@ from tallyflow.schemas import (
 FIVE_MINUTES = timedelta(minutes=5)
 FIFTEEN_MINUTES = timedelta(minutes=15)
 
+# The event columns that metrics are computed from.
+METRIC_INPUTS = (*SERIES_KEY, "event_ts", "service", "duration_ms", "amount_usd", "severity")
+
 _WINDOW_COLUMNS = (*METRIC_KEY, "window_end")
 
 
@@ -78,19 +81,21 @@ def widen(totals: DataFrame, width: timedelta) -> DataFrame:
     return _aggregate(totals, F.window("window_start", interval_text(width)), F.col("region"), sums)
 
 
-def metrics_of(totals: DataFrame, *extra: str) -> DataFrame:
-    """Turn totals into metric rows, keeping the columns `extra`."""
-    return totals.select(
-        *_WINDOW_COLUMNS,
-        "event_count",
-        F.try_divide("duration_sum", "duration_weight").alias("avg_duration_ms"),
-        "purchase_total_usd",
-        F.try_divide("amount_sum", "amount_weight").alias("avg_amount_usd"),
-        *SEVERITY_COLUMNS,
-        *extra,
+def with_means(totals: DataFrame) -> DataFrame:
+    """Add the two means to `totals`; they are null where nothing was weighed."""
+    return totals.withColumns(
+        {
+            "avg_duration_ms": F.try_divide("duration_sum", "duration_weight"),
+            "avg_amount_usd": F.try_divide("amount_sum", "amount_weight"),
+        }
     )
 
 
+def metrics_of(totals: DataFrame) -> DataFrame:
+    """Turn totals into metric rows."""
+    return with_means(totals).select(*WINDOW_METRICS.names)
+
+
 def window_metrics(events: DataFrame, width: timedelta = FIVE_MINUTES) -> DataFrame:
     """The metrics table of valid `events`, from a table or a stream."""
     return metrics_of(window_totals(events, width))

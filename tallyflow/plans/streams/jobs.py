@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import row_count
 from tallyflow.functions.times import utc_date
-from tallyflow.operators.rollups import FIFTEEN_MINUTES, FIVE_MINUTES, labelled_by_width
 from tallyflow.plans.streams.replay import Replay
 from tallyflow.streaming import aggregator, journeys, windows
 from tallyflow.streaming.aggregator import AggregatorTables, run_aggregator
@@ -21,9 +20,7 @@ def streaming_aggregator(
     replay = Replay(spark, data_dir, output_dir)
     tables = AggregatorTables.create(spark, replay.folder.path)
     replay.feed(lambda: run_aggregator(replay.messages, tables.sinks(), replay.progress_dir, None))
-    return labelled_by_width(tables.metrics_5min.read(), FIVE_MINUTES).unionByName(
-        labelled_by_width(tables.metrics_15min.read(), FIFTEEN_MINUTES)
-    )
+    return tables.both_widths()
 
 
 def stream_progress_report(

@@ -105,6 +105,10 @@ class Table:
         """The number of the last batch that `writer` got into the table, -1 if none."""
         return self._contents().batches.get(writer, -1)
 
+    def has(self, batch: Batch) -> bool:
+        """Whether the table has taken `batch`, or a later one of the same writer."""
+        return batch.number <= self.last_batch(batch.writer)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or the given partitions as of now, with the partition column."""
         layers = self._contents().layers
@@ -114,7 +118,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add `rows` and return their number; 0 if `batch` has been written before."""
-        if batch and batch.number <= self.last_batch(batch.writer):
+        if batch and self.has(batch):
             return 0
         written = self._change((), rows, batch)
         self._compact_beyond(self._max_layers)

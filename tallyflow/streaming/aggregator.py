@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.times import MINUTE, utc_date
 from tallyflow.operators.codec import accepted_events, decode_messages, rejected_messages
-from tallyflow.operators.rollups import FIFTEEN_MINUTES, FIVE_MINUTES, stamped, window_metrics
+from tallyflow.operators.rollups import (
+    FIFTEEN_MINUTES,
+    FIVE_MINUTES,
+    labelled_by_width,
+    stamped,
+    window_metrics,
+)
 from tallyflow.operators.selection import valid
 from tallyflow.operators.upkeep import with_doc_ids
 from tallyflow.operators.versions import current_rows
@@ -24,7 +30,7 @@ from tallyflow.schemas import EVENT_DETAILS, WINDOW_METRICS
 from tallyflow.sources import stores
 from tallyflow.sources.tables import Batch, KeyedTable, Table
 from tallyflow.streaming import runtime
-from tallyflow.streaming.runtime import BatchRecord, FolderOutput, Output, Sink, StreamJob
+from tallyflow.streaming.runtime import FolderOutput, Output, Sink, StreamJob, table_sink
 
 # Each write to the log draws its document ids from a block of its own.
 _IDS_PER_WRITE = 2**32
@@ -59,9 +65,15 @@ class AggregatorTables(NamedTuple):
     def sinks(self) -> AggregatorSinks:
         """The keyed 5-minute table comes first and must succeed; the log is best effort."""
         return AggregatorSinks(
-            [Sink("metrics_5min", self.metrics_5min.upsert), log_sink(self.metrics_log)],
-            [Sink("metrics_15min", self.metrics_15min.upsert)],
-            [Sink("dead_letters", self.dead_letters.append)],
+            [table_sink("metrics_5min", self.metrics_5min), log_sink(self.metrics_log)],
+            [table_sink("metrics_15min", self.metrics_15min)],
+            [table_sink("dead_letters", self.dead_letters)],
+        )
+
+    def both_widths(self) -> DataFrame:
+        """The rows of the two keyed tables, told apart by `width_minutes`."""
+        return labelled_by_width(self.metrics_5min.read(), FIVE_MINUTES).unionByName(
+            labelled_by_width(self.metrics_15min.read(), FIFTEEN_MINUTES)
         )
 
 
@@ -107,12 +119,18 @@ def run_aggregator(
     sinks: AggregatorSinks,
     progress_dir: str,
     trigger: timedelta | None = runtime.TRIGGER_INTERVAL,
-    on_progress: Callable[[list[BatchRecord]], object] | None = None,
+    on_progress: Callable[[list[runtime.BatchRecord]], object] | None = None,
 ) -> None:
     """Run the whole job until any output stops, or with no `trigger` until it has caught up."""
     runtime.run(aggregator_outputs(messages, sinks), progress_dir, trigger, on_progress)
 
 
+def ingest(messages: DataFrame, output_dir: str) -> StreamJob:
+    """The whole job with its standard destinations below `output_dir`."""
+    tables = AggregatorTables.create(messages.sparkSession, output_dir)
+    return StreamJob(aggregator_outputs(messages, tables.sinks()), tables.both_widths)
+
+
 def metrics_5min(messages: DataFrame, output_dir: str) -> StreamJob:
     """The 5-minute output alone. Its result has each key's newest row in either `sink`."""
     tables = AggregatorTables.create(messages.sparkSession, output_dir)
@@ -130,7 +148,7 @@ def metrics_5min(messages: DataFrame, output_dir: str) -> StreamJob:
 def metrics_15min(messages: DataFrame, output_dir: str) -> StreamJob:
     """The 15-minute output alone."""
     table = stores.metrics_table(messages.sparkSession, f"{output_dir}/metrics_15min").create()
-    sinks = [Sink("metrics_15min", table.upsert)]
+    sinks = [table_sink("metrics_15min", table)]
     output = metrics_output(validated(messages), FIFTEEN_MINUTES, sinks)
     return StreamJob([output], lambda: table.read().select(*WINDOW_METRICS.names))
 
@@ -138,7 +156,7 @@ def metrics_15min(messages: DataFrame, output_dir: str) -> StreamJob:
 def dead_letters(messages: DataFrame, output_dir: str) -> StreamJob:
     """The dead-letter output alone."""
     table = stores.dead_letter_table(messages.sparkSession, f"{output_dir}/dead_letters").create()
-    output = dead_letter_output(validated(messages), [Sink("dead_letters", table.append)])
+    output = dead_letter_output(validated(messages), [table_sink("dead_letters", table)])
     return StreamJob([output], table.read)
 
 

@@ -23,7 +23,7 @@ from tallyflow.schemas import DOUBLE, FLAG, INT, LONG, PURCHASE, SESSION_KEY, TE
 from tallyflow.sources.storage import Folder
 from tallyflow.sources.stores import USER_BUCKETS
 from tallyflow.sources.tables import Batch, KeyedTable, Table, by_date, by_hash
-from tallyflow.streaming.runtime import Output, Sink, StreamJob, progress_folder
+from tallyflow.streaming.runtime import Output, Sink, StreamJob, progress_folder, table_sink
 from tallyflow.streaming.windows import timely_events
 
 STEP_TIMES = ("products_at", "cart_at", "checkout_at", "purchased_at")
@@ -69,12 +69,14 @@ def inactivity_sessions(
         checkpoint = Folder(spark, f"{progress_folder(output_dir)}/{name}")
         if not checkpoint.find("commits/[0-9]*"):
             return written
-        state = spark.read.format("statestore").load(checkpoint.path).select("value.*")
-        # Each aggregate has a single running value, and the state holds them in the same order.
-        still_open = state.drop("session_window").toDF(*visits.columns)
+        # A state row is the user, the window, and one unnamed running value per aggregate.
+        totals = {field.name: field.dataType for field in visits.schema[1:]}
+        layout = struct_of(user_id=TEXT, window=struct_of(start=TIME, end=TIME), **totals)
+        state = spark.read.format("statestore").load(checkpoint.path)
+        still_open = state.select(F.inline(F.array(F.col("value").cast(layout)))).drop("window")
         return written.unionByName(still_open.fillna({"total_spent_usd": 0.0}))
 
-    output = Output(name, visits, "append", [Sink(name, closed.append)], _MERGE_BEFORE_SHUFFLE)
+    output = Output(name, visits, "append", [table_sink(name, closed)], _MERGE_BEFORE_SHUFFLE)
     return StreamJob([output], all_visits)
 
 

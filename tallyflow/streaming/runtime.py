@@ -18,7 +18,7 @@ from tallyflow.functions.times import interval_text
 from tallyflow.session import session_settings
 from tallyflow.sources.parquet import ROWS_PER_FILE
 from tallyflow.sources.storage import Folder
-from tallyflow.sources.tables import Batch, KeyedTable, by_date
+from tallyflow.sources.tables import Batch, KeyedTable, Table, by_date
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +33,14 @@ _POLL_SECONDS = 0.05
 class Sink(NamedTuple):
     """A destination for batches. `write` must tolerate getting the same batch again.
 
-    If a sink that isn't `required` fails, that is recorded and the stream goes on.
+    If a sink that isn't `required` fails, that is recorded and the stream goes on. A `single_pass`
+    sink reads all rows exactly once and returns their number.
     """
 
     name: str
-    write: Callable[[DataFrame, Batch], object]
+    write: Callable[[DataFrame, Batch], int | None]
     required: bool = True
+    single_pass: bool = False
 
 
 class Delivery(NamedTuple):
@@ -74,18 +76,17 @@ class Output:
     deliveries: dict[int, Delivery] = field(default_factory=dict, init=False)
 
     def deliver(self, rows: DataFrame, batch: Batch) -> Delivery:
-        """Compute a batch once and hand it to the sinks, unless it is empty."""
-        rows.persist()
-        try:
-            # Counting runs every task, which the state store needs even if no sink reads the rows.
-            count = rows.count()
-            sinks = self.sinks if count else ()
-            failed = tuple(sink.name for sink in sinks if not self._write(sink, rows, batch))
-        finally:
-            rows.unpersist()
-        log.info("%s: batch %d had %d rows", self.name, batch.number, count)
-        self.deliveries[batch.number] = Delivery(count, failed)
-        return self.deliveries[batch.number]
+        """Compute a batch once and hand it to the sinks. An empty one changes none of them."""
+        # A stateful stream turns adaptive execution off, but the sinks need it to even out skew.
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            match self.sinks:
+                case [Sink(required=True, single_pass=True) as only]:
+                    delivery = Delivery(only.write(rows, batch))
+                case _:
+                    delivery = self._fan_out(rows, batch)
+        log.info("%s: batch %d had %d rows", self.name, batch.number, delivery.rows)
+        self.deliveries[batch.number] = delivery
+        return delivery
 
     def writer(self, checkpoint: Folder) -> DataStreamWriter:
         """The stream with its destination set."""
@@ -97,6 +98,17 @@ class Output:
 
         return self.rows.writeStream.foreachBatch(on_batch)
 
+    def _fan_out(self, rows: DataFrame, batch: Batch) -> Delivery:
+        rows.persist()
+        try:
+            # Counting runs every task, which the state store needs even if no sink reads the rows.
+            count = rows.count()
+            sinks = self.sinks if count else ()
+            failed = tuple(sink.name for sink in sinks if not self._write(sink, rows, batch))
+            return Delivery(count, failed)
+        finally:
+            rows.unpersist()
+
     def _write(self, sink: Sink, rows: DataFrame, batch: Batch) -> bool:
         try:
             sink.write(rows, batch)
@@ -133,6 +145,15 @@ def progress_folder(output_dir: str) -> str:
     return f"{output_dir}/progress"
 
 
+def table_sink(name: str, table: Table) -> Sink:
+    """A sink that appends each batch to `table` once, or upserts it if the table is keyed."""
+
+    def write(rows: DataFrame, batch: Batch) -> int:
+        return rows.count() if table.has(batch) else table.append(rows, batch)
+
+    return Sink(name, write, single_pass=True)
+
+
 def connector_sink(
     data_format: str,
     options: Mapping[str, str],
@@ -157,7 +178,7 @@ def upserting_job(
     """Keep the keyed table `name` equal to the streaming aggregate `rows`."""
     partitioning = by_date("window_date", window)
     table = KeyedTable(rows.sparkSession, f"{output_dir}/{name}", rows.schema, partitioning, key)
-    output = Output(name, rows, "update", [Sink(name, table.create().upsert)])
+    output = Output(name, rows, "update", [table_sink(name, table.create())])
     return StreamJob([output], lambda: table.read().select(*rows.columns))
 
 

@@ -24,17 +24,26 @@ from tallyflow.operators.live import snapshot
 from tallyflow.operators.ranking import top_per_group
 from tallyflow.operators.rollups import (
     FIVE_MINUTES,
+    METRIC_INPUTS,
     aggregate_windows,
-    metrics_of,
     stamped,
-    window_metrics,
+    widen,
     window_totals,
+    with_means,
 )
 from tallyflow.operators.selection import pageviews
-from tallyflow.schemas import INT, LONG, METRIC_KEY, SNAPSHOTS, SYSTEM_ERROR, struct_of
+from tallyflow.schemas import (
+    INT,
+    LONG,
+    METRIC_KEY,
+    SNAPSHOTS,
+    SYSTEM_ERROR,
+    WINDOW_METRICS,
+    struct_of,
+)
 from tallyflow.sources import stores
 from tallyflow.sources.tables import Batch, KeyedTable, Table, by_date
-from tallyflow.streaming.runtime import Output, Sink, StreamJob, upserting_job
+from tallyflow.streaming.runtime import Output, Sink, StreamJob, table_sink, upserting_job
 
 # The rank error of a percentile is at most one part in this many.
 PERCENTILE_ACCURACY = 2000
@@ -49,6 +58,21 @@ def timely_events(events: DataFrame, tolerance: timedelta) -> DataFrame:
     return events.where(is_timely(tolerance)).withWatermark("event_ts", delay)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it; for update mode.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregate folds a flood of
+    copies before the shuffle, and the batch's clock, which a replay repeats, tells what is new.
+    """
+    return (
+        stamped(rows, name="seen_at")
+        .groupBy(*rows.columns)
+        .agg(F.min("seen_at").alias("first_seen_at"))
+        .where(F.col("first_seen_at") == F.current_timestamp())
+        .drop("first_seen_at")
+    )
+
+
 def late_revisions(messages: DataFrame, output_dir: str) -> StreamJob:
     """5-minute counts that events of any age revise, split by whether they came in time."""
     window_end = shift(floor_time("event_ts", FIVE_MINUTES), FIVE_MINUTES)
@@ -83,7 +107,7 @@ def bounded_lateness_counts(
 
     quarantine = stores.dead_letter_table(messages.sparkSession, f"{output_dir}/future_dated")
     ahead = events.where(is_ahead).withColumn("reject_reason", F.lit("future_timestamp"))
-    sinks = [Sink("future_dated", quarantine.create().append)]
+    sinks = [table_sink("future_dated", quarantine.create())]
     setting_aside = Output("future_dated", rejected_messages(ahead), "append", sinks)
     return StreamJob([*counting.outputs, setting_aside], counting.result)
 
@@ -94,21 +118,23 @@ def deduplicated_metrics(
     """5-minute metrics in which messages with the same bytes count once.
 
     The state holds a digest of each message for as long as a copy of it could still be timely.
+    Each batch adds the events that it saw first to the stored totals of their windows.
     """
-    events = accepted_events(messages).select(
-        F.unhex(F.sha2("msg_value", 256)).alias("digest"),
-        "event_type",
-        "event_ts",
-        "ingest_ts",
-        "region",
-        "service",
-        "duration_ms",
-        "amount_usd",
-        "severity",
-    )
-    distinct = timely_events(events, tolerance).dropDuplicates(["digest", "event_ts"])
-    metrics = stamped(window_metrics(distinct))
-    return upserting_job("deduplicated_metrics", metrics, output_dir, METRIC_KEY)
+    digest = F.unhex(F.sha2("msg_value", 256))
+    events = timely_events(accepted_events(messages), tolerance).withColumn("digest", digest)
+    fresh = first_sightings(events.select("digest", *METRIC_INPUTS))
+    path = f"{output_dir}/deduplicated_metrics"
+    schema = stamped(with_means(window_totals(events, FIVE_MINUTES))).schema
+    table = stores.metrics_table(messages.sparkSession, path, schema).create()
+
+    def add_to_totals(first_seen: DataFrame, batch: Batch) -> int:
+        added = window_totals(first_seen, FIVE_MINUTES)
+        stored = table.read(table.partitions_of(added)).join(added, list(METRIC_KEY), "left_semi")
+        totals = widen(added.unionByName(stored.select(*added.columns)), FIVE_MINUTES)
+        return table.upsert(stamped(with_means(totals)), batch)
+
+    output = Output("deduplicated_metrics", fresh, "update", [Sink("metrics", add_to_totals)])
+    return StreamJob([output], lambda: table.read().select(*WINDOW_METRICS.names))
 
 
 def sliding_error_rate(
@@ -213,5 +239,5 @@ def live_snapshots(messages: DataFrame, output_dir: str) -> StreamJob:
         return newest_day().orderBy(F.desc("snapshot_number")).limit(1).select(*SNAPSHOTS.names)
 
     sinks = [Sink("metrics_5min", store_metrics), Sink("snapshots", publish_snapshot)]
-    output = Output("live_snapshots", stamped(metrics_of(totals, "clock")), "update", sinks)
+    output = Output("live_snapshots", stamped(with_means(totals)), "update", sinks)
     return StreamJob([output], last_snapshot)

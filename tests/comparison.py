@@ -34,11 +34,17 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order; doubles may differ by rounding."""
     assert _signature(actual) == _signature(expected)
     assert actual.num_rows == expected.num_rows
-    ordered = (sorted(as_tuples(table), key=_sort_key) for table in (actual, expected))
+    ordered = (sorted(as_tuples(table), key=sort_key) for table in (actual, expected))
     for found, wanted in zip(*ordered):
         assert all(map(_same_value, found, wanted)), f"\n found  {found}\n wanted {wanted}"
 
 
+def sort_key(row: tuple) -> list[tuple]:
+    """Orders rows with nulls first, ignoring the last digits of doubles."""
+    coarse = (float(f"{value:.6g}") if isinstance(value, float) else value for value in row)
+    return [(0,) if value is None else (1, value) for value in coarse]
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         name = str(data_type).split("[")[0]
@@ -47,11 +53,6 @@ def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, kind(field.type)) for field in table.schema]
 
 
-def _sort_key(row: tuple) -> list[tuple]:
-    coarse = (float(f"{value:.6g}") if isinstance(value, float) else value for value in row)
-    return [(0,) if value is None else (1, value) for value in coarse]
-
-
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
