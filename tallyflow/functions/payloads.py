@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from tallyflow.schemas import TEXT, struct_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "syntax_error",
+    "columnNameOfCorruptRecord": "misfit",
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_TEXT_MAP = MapType(TEXT, TEXT)
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -24,46 +27,55 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode_outer(F.array(value)).alias(name))
 
 
-def with_json_object(
-    rows: DataFrame, name: str, text: Column, schema: StructType | MapType
-) -> DataFrame:
-    """Add `text` parsed as `schema`, or null unless it is exactly one whole JSON object.
+def utf8_text(data: str) -> Column:
+    """The bytes in the column `data` as text, or null if they aren't valid UTF-8."""
+    return F.try_validate_utf8(F.col(data).cast("string"))
 
-    `from_json` stops at the end of the first value and would overlook whatever follows it, so
-    the text is parsed as the first of two array elements. The fields of `schema` should be
-    strings or variants: those take any JSON value, which leaves syntax as the only error.
+
+def json_object(text: Column, schema: StructType) -> Column:
+    """`text` as a struct of `schema`, or null unless it is exactly one whole JSON object.
+
+    A text field takes any value, as JSON text if it is no string. A number, or a map of numbers,
+    is null if the value has another type. Nearly all payloads fit the schema and are parsed once;
+    only the others are read again, field by field.
     """
-    framed = F.concat(F.lit('{"framed_values":['), text, F.lit(",null]}"))
-    frame_schema = struct_of(framed_values=ArrayType(schema), syntax_error=TEXT)
-    parsed = evaluate_once(rows, name, F.from_json(framed, frame_schema, _STRICT))
-    values = F.col(name)["framed_values"]
-    is_whole = F.col(name)["syntax_error"].isNull() & (F.size(values) == 2)
-    return parsed.withColumn(name, F.when(is_whole, F.get(values, 0)))
+    as_text = struct_of(**dict.fromkeys(schema.names, TEXT))
+    as_tagged = struct_of(**{f"s{name}": TEXT for name in schema.names})
+    readings = F.array(_whole(text, as_text), _whole(_tag_strings(text), as_tagged).cast(as_text))
+
+    def field_by_field(both: Column) -> Column:
+        plain, tagged = both[0], both[1]
 
+        def read(field: StructField) -> Column:
+            if field.dataType == TEXT:
+                return plain[field.name]
+            value = _convert(plain[field.name], field.dataType)
+            return F.when(~tagged[field.name].startswith("s"), value)
 
-def with_json_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the top-level fields of `text` as an array of (key, value), null if it is no object.
+        return F.when(plain.isNotNull(), F.struct(*map(read, schema)).cast(schema))
+
+    return F.coalesce(_whole(text, schema), _let(readings, field_by_field))
+
+
+def json_fields(text: Column) -> Column:
+    """The top-level fields of `text` as an array of (key, value), null unless it is an object.
 
     Strings are unescaped and other values are JSON text. Of a repeated name the last one stays.
     """
-    fields = F.col(name)
-    keys, entries = F.map_keys(fields), F.map_entries(fields)
-    last_of_each = F.filter(
-        entries,
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry.key),
-    )
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return with_json_object(rows, name, text, MapType(TEXT, TEXT)).withColumn(
-        name, F.when(has_repeats, last_of_each).otherwise(entries)
-    )
+
+    def last_of_each(fields: Column) -> Column:
+        keys, entries, count = F.map_keys(fields), F.map_entries(fields), F.size(fields)
+        unrepeated = F.filter(
+            entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, count), entry.key)
+        )
+        return F.when(F.size(F.array_distinct(keys)) < count, unrepeated).otherwise(entries)
+
+    return _let(_whole(text, _TEXT_MAP), last_of_each)
 
 
 def explode_field_types(rows: DataFrame, text: Column) -> DataFrame:
     """One row per top-level field of the JSON object `text`, with `field_name` and `json_type`."""
-    # With an 's' at the start of every string, a value's first character tells its type.
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
-    fields = with_json_fields(rows, "_fields", tagged).withColumn("_field", F.explode("_fields"))
-    initial = F.substring("_field.value", 1, 1)
+    initial = F.substring("_value", 1, 1)
     json_type = (
         F.when(initial.isNull(), "null")
         .when(initial == "s", "string")
@@ -72,25 +84,40 @@ def explode_field_types(rows: DataFrame, text: Column) -> DataFrame:
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    return fields.select(
-        *rows.columns,
-        F.substr("_field.key", F.lit(2)).alias("field_name"),
-        json_type.alias("json_type"),
+    fields = F.inline(json_fields(_tag_strings(text))).alias("_name", "_value")
+    return rows.select("*", fields).select(
+        *rows.columns, F.substr("_name", F.lit(2)).alias("field_name"), json_type.alias("json_type")
     )
 
 
-def json_integer(value: Column) -> Column:
-    """The variant `value` if it was written as an integer that fits 32 bits, otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+def _whole(text: Column, schema: StructType | MapType) -> Column:
+    """`text` parsed as `schema`; null if it is anything but one object, or if any field misfits.
+
+    `from_json` stops at the end of the first value and would overlook whatever follows it, so
+    the text is parsed as the first of two array elements.
+    """
+    framed = F.concat(F.lit('{"framed_values":['), text, F.lit(",null]}"))
+    frame_schema = struct_of(framed_values=ArrayType(schema), misfit=TEXT)
+
+    def unframe(frame: Column) -> Column:
+        values = frame["framed_values"]
+        return F.when(frame["misfit"].isNull() & (F.size(values) == 2), values[0])
+
+    return _let(F.from_json(framed, frame_schema, _STRICT), unframe)
+
+
+def _tag_strings(text: Column) -> Column:
+    """JSON with an 's' put before each name and string, so a value's initial tells its type."""
+    return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
 
 
-def json_number(value: Column) -> Column:
-    """The variant `value` as a double if it is a JSON number; a quoted number gives null."""
-    is_castable_only = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(~is_castable_only, F.try_variant_get(value, "$", "double"))
+def _convert(json_text: Column, kind: DataType) -> Column:
+    if isinstance(kind, MapType):
+        entries = F.from_json(json_text, _TEXT_MAP)
+        return F.transform_values(entries, lambda _, value: value.try_cast(kind.valueType))
+    return json_text.try_cast(kind)
 
 
-def utf8_text(data: Column | str) -> Column:
-    """The bytes `data` as text, or null if they aren't valid UTF-8."""
-    column = F.col(data) if isinstance(data, str) else data
-    return F.try_validate_utf8(column.cast("string"))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is mentioned."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

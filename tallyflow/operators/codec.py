@@ -6,22 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from tallyflow.functions.events import is_type, is_valid, message_key
-from tallyflow.functions.payloads import (
-    evaluate_once,
-    json_integer,
-    json_number,
-    utf8_text,
-    with_json_object,
-)
+from tallyflow.functions.payloads import evaluate_once, json_object, utf8_text
 from tallyflow.functions.times import format_time, parse_time
-from tallyflow.schemas import BYTES, DOUBLE, EVENT, EVENT_DETAILS, EVENT_TYPES, INT, TEXT, struct_of
+from tallyflow.schemas import BYTES, EVENT, EVENT_DETAILS, EVENT_TYPES, TEXT, struct_of
 from tallyflow.sources.scratch import materialize
 
-_NUMBER_READERS = {INT: json_integer, DOUBLE: json_number}
-
 
 def decode_payloads(rows: DataFrame, text: Column, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Add `is_object`, the event fields of the JSON `text`, and the event time `event_ts`.
@@ -29,24 +20,15 @@ def decode_payloads(rows: DataFrame, text: Column, extra_fields: Sequence[str] =
     The field 'timestamp' becomes `timestamp_text`. A missing or mistyped field is null on its own;
     if the text isn't one whole JSON object, all are. `extra_fields` are read as text.
     """
-    wire_types = {
-        field.name: VariantType() if field.dataType in _NUMBER_READERS else TEXT for field in EVENT
-    }
-    wire_schema = struct_of(**wire_types, **dict.fromkeys(extra_fields, TEXT))
-    event = F.col("_event")
-
-    def detail(name: str) -> Column:
-        read_number = _NUMBER_READERS.get(EVENT[name].dataType)
-        return (read_number(event[name]) if read_number else event[name]).alias(name)
-
-    parsed = with_json_object(rows, "_event", text, wire_schema)
-    return evaluate_once(parsed, "event_ts", parse_time(event["timestamp"])).select(
+    schema = struct_of(EVENT, **dict.fromkeys(extra_fields, TEXT))
+    time_text = F.col("_event.timestamp")
+    parsed = evaluate_once(rows, "_event", json_object(text, schema))
+    return evaluate_once(parsed, "event_ts", parse_time(time_text)).select(
         *rows.columns,
-        event.isNotNull().alias("is_object"),
-        event["event_type"].alias("event_type"),
-        event["timestamp"].alias("timestamp_text"),
-        *(detail(name) for name in EVENT_DETAILS.names),
-        *(event[name].alias(name) for name in extra_fields),
+        F.isnotnull("_event").alias("is_object"),
+        "_event.event_type",
+        time_text.alias("timestamp_text"),
+        *(f"_event.{name}" for name in (*EVENT_DETAILS.names, *extra_fields)),
         "event_ts",
     )
 

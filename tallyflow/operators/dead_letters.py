@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_valid
 from tallyflow.functions.measures import row_count
-from tallyflow.functions.payloads import with_json_fields
+from tallyflow.functions.payloads import evaluate_once, json_fields
 from tallyflow.functions.times import parse_time, utc_date
 from tallyflow.operators.codec import decode_payloads
 from tallyflow.schemas import EVENT_TYPES
@@ -32,7 +32,7 @@ def triage(letters: DataFrame) -> DataFrame:
         .otherwise("bad_timestamp")
     )
     return (
-        with_json_fields(payloads, "fields", F.col("payload"))
+        evaluate_once(payloads, "fields", json_fields(F.col("payload")))
         .withColumns({"cause": cause, "claimed_type": F.coalesce(claimed, F.lit(NO_TYPE))})
         .groupBy("queued_date", "cause", "claimed_type")
         .agg(

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import MapType
 
 from tallyflow.functions.measures import gauge, health_band, or_zero, row_count, sum_or_zero
-from tallyflow.functions.payloads import evaluate_once, json_number, with_json_object
+from tallyflow.functions.payloads import evaluate_once, json_object
 from tallyflow.functions.times import millis_between
 from tallyflow.operators.ordered import time_chunk, with_previous
 from tallyflow.operators.ranking import top_per_group
-from tallyflow.schemas import EVENT_TYPES, TEXT, struct_of
+from tallyflow.schemas import DOUBLE, EVENT_TYPES, TEXT, struct_of
 
 HISTORY_POINTS = 60
 STALL_MS = 1500
@@ -19,29 +19,27 @@ STALL_MS = 1500
 _FRAME = struct_of(
     type=TEXT,
     ts=TEXT,
-    event_type_counts=VariantType(),
-    purchase_total_usd=VariantType(),
-    error_rate=VariantType(),
+    event_type_counts=MapType(TEXT, DOUBLE),
+    purchase_total_usd=DOUBLE,
+    error_rate=DOUBLE,
 )
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Replace `payload` by its `kind` ('ping', 'snapshot' or 'broken') and a snapshot's fields."""
     frame = F.col("_frame")
-    counts = F.try_variant_get(frame["event_type_counts"], "$", "map<string, variant>")
-    parsed = with_json_object(frames, "_frame", F.col("payload"), _FRAME)
     kind = (
         F.when(frame["type"] == "ping", "ping")
-        .when(F.col("_counts").isNotNull(), "snapshot")
+        .when(frame["event_type_counts"].isNotNull(), "snapshot")
         .otherwise("broken")
     )
-    return evaluate_once(parsed, "_counts", counts).select(
+    return evaluate_once(frames, "_frame", json_object(F.col("payload"), _FRAME)).select(
         *(name for name in frames.columns if name != "payload"),
         kind.alias("kind"),
         frame["ts"].alias("ts_text"),
-        F.transform_values("_counts", lambda _, count: json_number(count)).alias("counts"),
-        json_number(frame["purchase_total_usd"]).alias("purchase_usd"),
-        json_number(frame["error_rate"]).alias("error_rate"),
+        frame["event_type_counts"].alias("counts"),
+        frame["purchase_total_usd"].alias("purchase_usd"),
+        frame["error_rate"].alias("error_rate"),
     )
 
 

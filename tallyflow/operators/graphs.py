@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyflow.functions.measures import or_zero
+from tallyflow.functions.measures import or_zero, row_count, sum_or_zero
 from tallyflow.operators.ordered import Fold, with_group_folds
+from tallyflow.session import session_settings
 from tallyflow.sources.scratch import Iterations, materialize
 
-_STEPS_PER_CYCLE = 8
+_EDGES_PER_TASK = 100_000
+_CYCLES_BEFORE_SHORTCUTS = 4
+_STEPS_PER_CYCLE = 12
+_RESIDUALS = tuple(f"residual_{step}" for step in range(_STEPS_PER_CYCLE + 1))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,26 +47,26 @@ def fixed_point(
 
     Plain iteration needs hundreds of shuffles when walks are long. After every few steps, this
     jumps to the mix of their results that has the least residual (reduced rank extrapolation).
-    Only the inner products of the residuals leave the executors.
+    Only the inner products of the residuals leave the executors. If that is still slow, chains are
+    halved in every cycle, such as the one a crawler leaves through pages that nobody else views.
     """
-    start, edges = _without_loops(nodes, edges)
-    iterations = Iterations(nodes.sparkSession, "fixed-point")
-    state = start.select("node", F.lit(0.0).alias("value"), F.col("base").alias(_residual(0)))
-    residuals = [_residual(step) for step in range(_STEPS_PER_CYCLE + 1)]
-    for _ in range(max_cycles):
-        for step in range(_STEPS_PER_CYCLE):
-            state = _propagate(state, edges, step)
-        stored = iterations.advance(state)
-        mix = _best_mix(_inner_products(stored, residuals))
-        # Step j adds residual j to the value, so it counts with the weight of all later results.
-        taken = 1 - np.cumsum(mix)
-        state = stored.select(
-            "node",
-            (F.col("value") + _blend(residuals[:-1], taken)).alias("value"),
-            _blend(residuals, mix).alias(_residual(0)),
-        )
-        if state.where(F.abs(_residual(0)) > (F.abs("value") + 1) * tolerance).isEmpty():
-            return state.select("node", (F.col("value") + F.col(_residual(0))).alias("value"))
+    spark = nodes.sparkSession
+    state, edges = _without_loops(nodes, edges)
+    iterations = Iterations(spark, "fixed-point")
+    with session_settings(spark, _static_plan(edges)):
+        for cycle in range(max_cycles):
+            if cycle >= _CYCLES_BEFORE_SHORTCUTS:
+                state, edges = _shortcut_chains(state, edges)
+            stored, products = _run_cycle(state, edges, iterations)
+            mix = _best_mix(products)
+            # Step j adds residual j to the value, so it counts with the weight of all later results.
+            state = stored.select(
+                "node",
+                (F.col("value") + _blend(1 - np.cumsum(mix[:-1]))).alias("value"),
+                _blend(mix).alias(_RESIDUALS[0]),
+            )
+            if mix @ products @ mix <= tolerance**2:
+                return state.select("node", (F.col("value") + F.col(_RESIDUALS[0])).alias("value"))
     raise RuntimeError(f"no convergence within {max_cycles * _STEPS_PER_CYCLE} steps")
 
 
@@ -118,31 +122,70 @@ def _without_loops(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataF
         .select("source", "target", (F.col("weight") * F.col("gain")).alias("weight"))
     )
     carriers = scaled.select("node", "node", F.lit(0.0))
-    start = scaled.select("node", (F.col("base") * F.col("gain")).alias("base"))
+    start = scaled.select(
+        "node", F.lit(0.0).alias("value"), (F.col("base") * F.col("gain")).alias(_RESIDUALS[0])
+    )
     return start, materialize(between.union(carriers))
 
 
-def _residual(step: int) -> str:
-    return f"residual_{step}"
-
-
-def _propagate(state: DataFrame, edges: DataFrame, step: int) -> DataFrame:
-    own = (F.expr(f"max(if(source = target, {name}, null)) AS {name}") for name in state.columns[1:])
-    received = F.sum(F.col("weight") * F.col(_residual(step))).alias(_residual(step + 1))
-    # The state is already partitioned by node, and all steps share one shuffle of the edges.
-    return (
-        edges.join(state.withColumnRenamed("node", "source").hint("merge"), "source")
+def _shortcut_chains(state: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let edges bypass the nodes that hang on a single edge, taking their residuals along."""
+    weight, residual = F.col("weight"), F.col(_RESIDUALS[0])
+    relays = (
+        edges.where(weight != 0)
         .groupBy(F.col("target").alias("node"))
-        .agg(*own, received)
+        .agg(row_count().alias("edges"), F.max("source").alias("origin"), F.max(weight).alias("pull"))
+        .where(F.col("edges") == 1)
+        .join(state, "node")
+        .select(F.col("node").alias("relay"), "origin", "pull", residual.alias("relayed"))
+    )
+    hops = materialize(
+        edges.join(materialize(relays), (F.col("source") == F.col("relay")) & (weight != 0), "left")
+    )
+    gains = hops.groupBy(F.col("target").alias("node")).agg(
+        sum_or_zero(weight * F.col("relayed")).alias("gain")
+    )
+    advanced = state.join(gains, "node").withColumn(_RESIDUALS[0], residual + F.col("gain"))
+    return advanced.drop("gain"), hops.select(
+        F.coalesce("origin", "source").alias("source"),
+        "target",
+        (weight * F.coalesce("pull", F.lit(1.0))).alias("weight"),
     )
 
 
-def _inner_products(rows: DataFrame, columns: list[str]) -> np.ndarray:
-    upper = np.triu_indices(len(columns))
-    sums = rows.selectExpr(*(f"sum({columns[i]} * {columns[j]})" for i, j in zip(*upper))).first()
-    products = np.zeros((len(columns), len(columns)))
-    products[upper] = [value or 0.0 for value in sums]
-    return products + np.triu(products, 1).T
+def _static_plan(edges: DataFrame) -> dict[str, str]:
+    """All steps are of one known size, so there is nothing to gain by replanning after each."""
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(2 + edges.count() // _EDGES_PER_TASK),
+    }
+
+
+def _run_cycle(
+    state: DataFrame, edges: DataFrame, iterations: Iterations
+) -> tuple[DataFrame, np.ndarray]:
+    """Store each node's residuals of the next few steps, and take their inner products."""
+    for step in range(1, len(_RESIDUALS)):
+        own = ("value", *_RESIDUALS[:step])
+        carried = [f"max(if(source = target, {name}, null)) AS {name}" for name in own]
+        received = f"sum(weight * {_RESIDUALS[step - 1]}) AS {_RESIDUALS[step]}"
+        # The state is already partitioned by node, and all steps share one shuffle of the edges.
+        state = (
+            state.withColumnRenamed("node", "source")
+            .join(edges, "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.expr(f"struct({', '.join(carried)}, {received}) AS sums"))
+            .select("node", "sums.*")
+        )
+    upper = np.triu_indices(len(_RESIDUALS))
+    sums = ", ".join(f"sum({_RESIDUALS[i]} * {_RESIDUALS[j]})" for i, j in zip(*upper))
+    meter = Observation()
+    stored = iterations.advance(state.observe(meter, F.expr(f"array({sums}) AS sums")))
+    products = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
+    products[upper] = [value or 0.0 for value in meter.get["sums"]]
+    # The ridge covers rounding, and keeps a mix moderate when the residuals are nearly dependent.
+    return stored, products + np.triu(products, 1).T + 1e-14 * np.diag(np.diag(products))
 
 
 def _best_mix(products: np.ndarray) -> np.ndarray:
@@ -151,14 +194,13 @@ def _best_mix(products: np.ndarray) -> np.ndarray:
     lengths = np.sqrt(np.diag(products))
     if lengths.min() < 1e-100:
         return last_alone
-    # The small ridge keeps the weights moderate when the residuals are nearly dependent.
-    cosines = products / np.outer(lengths, lengths) + 1e-14 * np.eye(len(products))
-    mix = np.linalg.solve(cosines, 1 / lengths) / lengths
+    mix = np.linalg.solve(products / np.outer(lengths, lengths), 1 / lengths) / lengths
     mix /= mix.sum()
     # Demanding real progress rules out the stalls that restarted extrapolation is prone to.
-    helps = mix @ products @ mix < 0.8 * min(products[0, 0], products[-1, -1])
+    helps = 0 < mix @ products @ mix < 0.1 * min(products[0, 0], products[-1, -1])
     return mix if helps else last_alone
 
 
-def _blend(columns: list[str], weights: np.ndarray) -> Column:
-    return sum((F.col(name) * float(weight) for name, weight in zip(columns, weights)), F.lit(0.0))
+def _blend(weights: np.ndarray) -> Column:
+    terms = (f"{name} * {weight:.17e}" for name, weight in zip(_RESIDUALS, weights))
+    return F.expr(" + ".join(terms))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -89,10 +90,9 @@ def with_doc_ids(metrics: DataFrame, first_id: int) -> DataFrame:
 def load_into_log(metrics_log: Table, metrics: DataFrame) -> int:
     """Append those `metrics` whose key and `updated_at` the log lacks; return how many."""
     version = [*METRIC_KEY, "updated_at"]
-    logged = with_series_key(metrics_log.read())
-    absent = require_schema(metrics, METRICS).join(logged.select(*version).distinct(), version, "anti")
-    highest_id = logged.agg(F.max("doc_id")).first()[0] or 0
-    return metrics_log.append(with_doc_ids(absent, highest_id + 1))
+    offered, logged = require_schema(metrics, METRICS), with_series_key(metrics_log.read())
+    absent = offered.join(logged.select(*version).distinct(), version, "left_anti")
+    return metrics_log.append(with_doc_ids(absent, _first_free_id(logged)))
 
 
 def load_sessions(
@@ -106,7 +106,7 @@ def load_sessions(
     """
     load = sessions.last_batch(_SESSION_LOADER) + 1
     loaded_ids = ledger.read([str(number) for number in range(load)])
-    unseen = messages.join(loaded_ids, "message_id", "anti") if load else messages
+    unseen = messages.join(loaded_ids, "message_id", "left_anti") if load else messages
     ledger.replace([str(load)], unseen.select("message_id", F.lit(load).alias("load_number")))
     changed = extend_sessions(sessions.read(), summarize_sessions(accepted_events(unseen)))
     return sessions.upsert(stamped(changed, now, "written_at"), Batch(_SESSION_LOADER, load))
@@ -118,3 +118,14 @@ def without_copies(events: DataFrame) -> DataFrame:
     # With the time first, sorting rarely has to look at the long texts.
     content = ["event_ts", *(name for name in events.columns if name not in (*arrival, "event_ts"))]
     return first_per_group(events, content, arrival)
+
+
+def _first_free_id(logged: DataFrame) -> int:
+    """Where the widest unused stretch of ids begins, judged from at most 4,096 ranges of them."""
+    ranges = logged.groupBy(F.shiftright("doc_id", 52)).agg(F.min("doc_id"), F.max("doc_id"))
+    taken = sorted((lowest, highest) for _, lowest, highest in ranges.collect())
+    gaps = (
+        (following - highest, highest + 1)
+        for (_, highest), (following, _) in pairwise([*taken, (2**63, None)])
+    )
+    return max(gaps, default=(0, 1))[1]

@@ -11,7 +11,9 @@ from tallyflow import cli
 from tallyflow.plans.catalog import all_jobs
 from tallyflow.schemas import TOPIC_MESSAGES
 from tests.builders import (
+    NOW,
     arrow_table,
+    error,
     message,
     on_topic,
     purchase,
@@ -55,10 +57,15 @@ def test_a_streamed_table_answers_dashboard_questions(tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("question", "answer"),
-    [(["search", "shard failed"], "FAILED"), (["sessions", "u-1", "--now", "2026-09-30"], "s-u-1")],
+    [(["search", "shard failed"], "FAILED"), (["sessions", "u-1", "--now", "2026-09-30"], "s-77")],
 )
-def test_questions_about_events_and_sessions(datasets, capsys, question, answer):
-    assert cli.main([*question, "--data", datasets["awkward"]]) == 0
+def test_questions_about_events_and_sessions(tmp_path, capsys, question, answer):
+    data = write_tables(
+        tmp_path,
+        stored_events=stored([error(message="shard 3 FAILED")]),
+        session_store=[{"user_id": "u-1", "session_id": "s-77", "written_at": NOW}],
+    )
+    assert cli.main([*question, "--data", data]) == 0
     assert answer in capsys.readouterr().out
 
 

@@ -35,11 +35,11 @@ def test_a_walk_that_almost_never_ends_is_solved_in_a_few_cycles():
     assert solved[4] == 0
 
 
-def test_a_value_travels_down_a_chain_longer_than_one_cycle():
-    nodes = frame_of(NODES, *((node, float(node == 0)) for node in range(30)))
-    edges = frame_of(EDGES, *((source, target, 1.0) for source, target in pairwise(range(30))))
-    solved = graphs.fixed_point(nodes, edges)
-    assert [value for _, value in rows_of(solved)] == pytest.approx([1.0] * 30, abs=1e-8)
+def test_a_value_travels_down_a_long_chain_in_far_fewer_steps_than_it_has_nodes():
+    nodes = frame_of(NODES, *((node, float(node == 0)) for node in range(600)))
+    edges = frame_of(EDGES, *((source, target, 1.0) for source, target in pairwise(range(600))))
+    solved = graphs.fixed_point(nodes, edges, max_cycles=12)
+    assert [value for _, value in rows_of(solved)] == pytest.approx([1.0] * 600, abs=1e-8)
     with pytest.raises(RuntimeError, match="no convergence"):
         graphs.fixed_point(nodes, edges, max_cycles=1)
 
