@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -158,6 +160,7 @@ def _static_plan(edges: DataFrame) -> dict[str, str]:
     return {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.shuffle.partitions": str(2 + edges.count() // _EDGES_PER_TASK),
     }
 
@@ -166,18 +169,19 @@ def _run_cycle(
     state: DataFrame, edges: DataFrame, iterations: Iterations
 ) -> tuple[DataFrame, np.ndarray]:
     """Store each node's residuals of the next few steps, and take their inner products."""
-    for step in range(1, len(_RESIDUALS)):
-        own = ("value", *_RESIDUALS[:step])
-        carried = [f"max(if(source = target, {name}, null)) AS {name}" for name in own]
-        received = f"sum(weight * {_RESIDUALS[step - 1]}) AS {_RESIDUALS[step]}"
-        # The state is already partitioned by node, and all steps share one shuffle of the edges.
-        state = (
-            state.withColumnRenamed("node", "source")
-            .join(edges, "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr(f"struct({', '.join(carried)}, {received}) AS sums"))
-            .select("node", "sums.*")
-        )
+    # A step moves each residual one column back and puts the new one last. All steps thus have the
+    # same columns, and they share their generated code and one shuffle of the edges.
+    oldest, newest = _RESIDUALS[0], _RESIDUALS[-1]
+    carried = [
+        F.expr(f"max(if(source = target, {now}, null)) AS {then}")
+        for then, now in [("value", "value"), *pairwise(_RESIDUALS)]
+    ]
+    received = F.expr(f"sum(weight * {newest}) AS {newest}")
+    state = state.selectExpr("node", "value", *(f"{oldest} AS {name}" for name in _RESIDUALS))
+    sends, receiver = F.col("node") == F.col("source"), F.col("target").alias("node")
+    for _ in range(_STEPS_PER_CYCLE):
+        state = state.join(edges, sends).groupBy(receiver).agg(*carried, received)
+
     upper = np.triu_indices(len(_RESIDUALS))
     sums = ", ".join(f"sum({_RESIDUALS[i]} * {_RESIDUALS[j]})" for i, j in zip(*upper))
     meter = Observation()
