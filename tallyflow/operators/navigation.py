@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.events import is_type
+from tallyflow.functions.events import is_type, only_for
 from tallyflow.functions.measures import clamp, row_count, sum_or_zero
 from tallyflow.operators.graphs import fixed_point
 from tallyflow.operators.ordered import Fold, scan, time_chunk, with_group_folds, with_previous
@@ -74,12 +74,11 @@ def importance(events: DataFrame, damping: float = DAMPING) -> DataFrame:
     Jumps land on all pages alike, so the scores are proportional to the visits of walkers who
     start once on each page and stop at their first jump. That needs no global sum per step.
     """
-    arrivals = _arrivals(session_views(events))
-    pages = materialize(_page_totals(arrivals))
-    edges = arrivals.join(pages.select(F.col("page").alias("origin"), "moves_out"), "origin").select(
+    pages, moves = _page_graph(with_previous_in_session(session_views(events), ["page"]))
+    edges = moves.select(
         F.col("origin").alias("source"),
         F.col("page").alias("target"),
-        (F.col("arrivals") * damping / F.col("moves_out")).alias("weight"),
+        (F.col("moves") * damping / F.col("moves_out")).alias("weight"),
     )
     visits = fixed_point(pages.select(F.col("page").alias("node"), F.lit(1.0).alias("base")), edges)
     share = F.col("value") / visits.agg(F.sum("value")).scalar()
@@ -92,28 +91,11 @@ def conversion_probability(events: DataFrame) -> DataFrame:
 
     Only the views before a session's first purchase are used; they form an absorbing Markov chain.
     """
-    is_purchase = is_type(PURCHASE)
-    steps = each_record_once(
-        user_activity(events, "session_id").where(is_purchase | F.col("page").isNotNull()),
-        *SESSION_KEY,
-        "event_ts",
-        "event_type",
-        "page",
-    )
-    own = is_purchase.cast("long")
-    counted = scan(
-        steps, SESSION_KEY, time_chunk("event_ts"), EVENT_ORDER, {"purchases": Fold(F.sum, own)}
-    )
-    # From here on, a null page is the first purchase.
-    until_purchase = counted.where(F.col("purchases") == own).withColumn(
-        "page", F.when(is_type(PAGEVIEW), F.col("page"))
-    )
-    arrivals = _arrivals(until_purchase)
-    pages = materialize(_page_totals(arrivals))
-    exits = arrivals.join(pages.select(F.col("page").alias("origin"), "view_count"), "origin").select(
+    pages, moves = _page_graph(_steps_until_purchase(events))
+    exits = moves.select(
         F.col("page").alias("source"),
         F.col("origin").alias("target"),
-        (F.col("arrivals") / F.col("view_count")).alias("weight"),
+        (F.col("moves") / F.col("view_count")).alias("weight"),
     )
     buying = exits.where(F.col("source").isNull()).select(
         F.col("target").alias("node"), F.col("weight").alias("base")
@@ -125,26 +107,37 @@ def conversion_probability(events: DataFrame) -> DataFrame:
     return pages.join(chances, "page").select("page", "view_count", "buy_probability")
 
 
-def _arrivals(steps: DataFrame) -> DataFrame:
-    """How often each `page` was reached from each `origin`, which is null at a session's start."""
-    return materialize(
-        with_previous_in_session(steps, ["page"])
-        .groupBy(F.col("previous.page").alias("origin"), "page")
-        .agg(row_count().alias("arrivals"))
-    )
-
-
-def _page_totals(arrivals: DataFrame) -> DataFrame:
-    count = F.col("arrivals")
-    inward = arrivals.select(
+def _steps_until_purchase(events: DataFrame) -> DataFrame:
+    """Each session's steps with their `previous` one, through its first purchase: a null `page`."""
+    steps = each_record_once(
+        user_activity(events, "session_id")
+        .where(is_type(PURCHASE) | F.col("page").isNotNull())
+        .withColumn("page", only_for(PAGEVIEW, "page")),
+        *SESSION_KEY,
+        "event_ts",
         "page",
-        count.alias("view_count"),
-        F.when(F.col("origin").isNotNull(), count).alias("moves_in"),
     )
+    before = {
+        "has_bought": Fold(F.max, F.col("page").isNull()),
+        "previous": Fold(F.max, F.struct(*EVENT_ORDER, "page")),
+    }
+    linked = scan(steps, SESSION_KEY, time_chunk("event_ts"), EVENT_ORDER, before, inclusive=False)
+    return linked.where(~F.col("has_bought").eqNullSafe(True))
+
+
+def _page_graph(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each page's totals, and the `moves` from each `origin` to each `page` with the origin's."""
+    count = F.col("moves")
+    arrivals = materialize(
+        steps.groupBy(F.col("previous.page").alias("origin"), "page").agg(row_count().alias("moves"))
+    )
+    moves_in = F.when(F.col("origin").isNotNull(), count)
+    inward = arrivals.select("page", count.alias("view_count"), moves_in.alias("moves_in"))
     outward = arrivals.select(F.col("origin").alias("page"), count.alias("moves_out"))
-    return (
+    pages = materialize(
         inward.unionByName(outward, allowMissingColumns=True)
         .dropna(subset="page")
         .groupBy("page")
         .agg(*(sum_or_zero(name).alias(name) for name in ("view_count", "moves_in", "moves_out")))
     )
+    return pages, arrivals.join(pages.withColumnRenamed("page", "origin"), "origin")

@@ -65,11 +65,13 @@ def scan(
     order: Sequence[Column | str],
     running: Mapping[str, Fold] | None = None,
     overall: Mapping[str, Fold] | None = None,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add `running` folds, from a key's first row through each row, and `overall` ones.
+    """Add `overall` folds of each key, and `running` ones from its first row through each row.
 
-    What the earlier chunks contribute enters each chunk as one extra row at its head, so no join
-    is needed and null keys form a group like any other.
+    Unless `inclusive`, running folds stop just before the row. What the earlier chunks contribute
+    enters each chunk as one extra row at its head, so no join is needed and null keys form a group
+    like any other.
     """
     running, overall = running or {}, overall or {}
     folds = {**running, **overall}
@@ -93,7 +95,7 @@ def scan(
     so_far = (
         Window.partitionBy(*keys, "_chunk")
         .orderBy(F.asc_nulls_last("_is_head"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     results = {name: fold.merge(name).over(so_far) for name, fold in running.items()}
     results.update({name: F.first(name).over(so_far) for name in overall})

@@ -2,7 +2,7 @@
 
 Sequences grow one page at a time, as in PrefixSpan, but sessions stay rows instead of becoming
 arrays. A session keeps one row per frequent sequence it follows: the earliest position at which
-that sequence is complete. What a session costs depends on how many sequences are frequent, not on
+that sequence is `done`. What a session costs depends on how many sequences are frequent, not on
 its length, so the longest sessions count whole.
 """
 
@@ -12,16 +12,18 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import row_count
 from tallyflow.functions.times import floor_div
 from tallyflow.operators.navigation import EVENT_ORDER, session_views
-from tallyflow.operators.ordered import as_of_join, time_chunk, with_position
+from tallyflow.operators.ordered import Fold, as_of_join, scan, time_chunk
 from tallyflow.schemas import SESSION_KEY
 from tallyflow.sources.scratch import materialize
 
+# Positions below this are also kept as the bits of one number, which covers most sessions whole.
+_MASKED_POSITIONS = 62
 _VIEWS_PER_CHUNK = 4096
 
 
@@ -31,51 +33,91 @@ def frequent_sequences(
     """The sequences of 2 to `max_length` pages that reach both `min_share` and `min_sessions`."""
     if max_length < 2:
         raise ValueError(f"max_length must be at least 2, got {max_length}")
-    session = list(SESSION_KEY)
-    names = [f"page_{place}" for place in range(1, max_length + 1)]
-    views = materialize(
-        with_position(session_views(events), session, time_chunk("event_ts"), EVENT_ORDER).select(
-            *session, "page", "position"
-        )
-    )
-    session_total = views.where(F.col("position") == 1).count()
+    views = materialize(_numbered_views(events))
+    spans = materialize(_page_spans(views))
+    session_total = spans.where(F.col("first") == 1).count()
     threshold = max(min_sessions, math.ceil(session_total * Fraction(str(min_share))))
 
-    spans = views.groupBy(*session, "page").agg(
-        F.min("position").alias("first"), F.max("position").alias("last")
-    )
-    spans = materialize(spans.join(_frequent(spans, ["page"], threshold), "page", "left_semi"))
-    followed = spans.select(*session, F.col("page").alias(names[0]), F.col("first").alias("done"))
-
-    levels = []
+    pages = _frequent(spans, ["page"], threshold)
+    followed = spans.join(pages, "page").select("session", "sequence", F.col("first").alias("done"))
+    spans = spans.join(pages, "page", "left_semi")
+    levels = [pages.withColumn("pages", F.array("page"))]
     for length in range(2, max_length + 1):
-        sequence = names[:length]
         extended = (
-            followed.join(spans, session)
+            followed.withColumnRenamed("sequence", "prefix")
+            .join(spans, "session")
             .where(F.col("last") > F.col("done"))
-            .withColumn(sequence[-1], F.col("page"))
         )
-        frequent = _frequent(extended, sequence, threshold)
-        levels.append(frequent.withColumn("page_count", F.lit(length)))
+        frequent = _frequent(extended, ["prefix", "page"], threshold)
+        prefixes = levels[-1].select(F.col("sequence").alias("prefix"), "pages")
+        spelled = F.array_append("pages", F.col("page"))
+        levels.append(frequent.join(prefixes, "prefix").withColumn("pages", spelled))
         if length < max_length:
-            completed = _complete(extended.join(frequent, sequence, "left_semi"), views)
-            followed = materialize(completed.select(*session, *sequence, "done"))
+            followed = _advance(extended.join(frequent, ["prefix", "page"]), views)
 
-    found = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), levels)
-    return found.select(*names, "page_count", "session_count")
+    return reduce(DataFrame.unionByName, levels[1:]).select(
+        *(F.get("pages", index).alias(f"page_{index + 1}") for index in range(max_length)),
+        F.size("pages").alias("page_count"),
+        "session_count",
+    )
+
+
+def _numbered_views(events: DataFrame) -> DataFrame:
+    """Each view's `page` and `position` from 1. A `session` is named by its least record id."""
+    numbered = scan(
+        session_views(events),
+        SESSION_KEY,
+        time_chunk("event_ts"),
+        EVENT_ORDER,
+        running={"position": Fold(F.sum, F.lit(1))},
+        overall={"session": Fold(F.min, F.col("record_id"))},
+    )
+    return numbered.select("session", "page", "position")
+
+
+def _page_spans(views: DataFrame) -> DataFrame:
+    """Per session and page: its `first` and `last` position, and the `mask` of its early ones."""
+    return views.groupBy("session", "page").agg(
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        F.bit_or(_bit(F.col("position"))).alias("mask"),
+    )
 
 
 def _frequent(rows: DataFrame, columns: list[str], threshold: int) -> DataFrame:
-    """The values of `columns` in enough sessions, given at most one row per session and value."""
+    """The values of `columns` that enough sessions have a row for, each numbered as a `sequence`."""
     counts = rows.groupBy(*columns).agg(row_count().alias("session_count"))
-    return materialize(counts.where(F.col("session_count") >= threshold))
+    frequent = counts.where(F.col("session_count") >= threshold)
+    return materialize(frequent.withColumn("sequence", F.monotonically_increasing_id()))
+
+
+def _advance(extended: DataFrame, views: DataFrame) -> DataFrame:
+    """Move `done` on to the session's next view of `page`.
+
+    Mostly that is the lowest later bit of the mask. Deep inside a long session, it takes an as-of
+    join in reverse order.
+    """
+    done, following = F.col("done"), F.col("following")
+    later = F.col("mask").bitwiseAND(-_bit(done + 1))
+    lowest_later = F.when(later != 0, F.bit_count(later.bitwiseAND(-later) - 1))
+    known = F.when(F.col("first") > done, F.col("first")).otherwise(lowest_later)
+    moves = materialize(extended.select("session", "sequence", "page", done, known.alias("following")))
+
+    deep_views = views.where(F.col("position") >= _MASKED_POSITIONS)
+    deep_moves = as_of_join(
+        moves.where(following.isNull()).withColumn("rewound", -(done + 1)),
+        deep_views.select("session", "page", (-F.col("position")).alias("rewound")),
+        ["session", "page"],
+        "rewound",
+        floor_div(F.col("rewound"), _VIEWS_PER_CHUNK),
+    )
+    return (
+        moves.where(following.isNotNull())
+        .select("session", "sequence", following.alias("done"))
+        .union(deep_moves.select("session", "sequence", -F.col("latest.rewound")))
+    )
 
 
-def _complete(extended: DataFrame, views: DataFrame) -> DataFrame:
-    """Move `done` on to the session's next view of `page`: an as-of join in reverse order."""
-    keys = [*SESSION_KEY, "page"]
-    probes = extended.withColumn("rewound", -(F.col("done") + 1))
-    marks = views.select(*keys, (-F.col("position")).alias("rewound"))
-    chunk = floor_div(F.col("rewound"), _VIEWS_PER_CHUNK)
-    matched = as_of_join(probes, marks, keys, "rewound", chunk, name="next")
-    return matched.withColumn("done", -F.col("next.rewound"))
+def _bit(position: Column) -> Column:
+    shifted = F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+    return F.when(position < _MASKED_POSITIONS, shifted)

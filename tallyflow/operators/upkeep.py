@@ -105,9 +105,12 @@ def load_sessions(
     between the two writes neither loses nor doubles anything.
     """
     load = sessions.last_batch(_SESSION_LOADER) + 1
-    loaded_ids = ledger.read([str(number) for number in range(load)])
-    unseen = messages.join(loaded_ids, "message_id", "left_anti") if load else messages
-    ledger.replace([str(load)], unseen.select("message_id", F.lit(load).alias("load_number")))
+    block = F.shiftright("message_id", 6)
+    bit = F.expr("shiftleft(1L, int(message_id & 63))")
+    is_listed = (F.col("block") == block) & (F.col("bits").bitwiseAND(bit) != 0)
+    unseen = messages.join(ledger.read([str(n) for n in range(load)]), is_listed, "left_anti")
+    entries = unseen.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    ledger.replace([str(load)], entries.withColumn("load_number", F.lit(load)))
     changed = extend_sessions(sessions.read(), summarize_sessions(accepted_events(unseen)))
     return sessions.upsert(stamped(changed, now, "written_at"), Batch(_SESSION_LOADER, load))
 

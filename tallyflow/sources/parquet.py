@@ -63,10 +63,15 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for a block that writes or lists many partition folders.
 
     Opening a file costs more than writing a few kilobytes, so small folders aren't all left to one
-    task. On a single machine, listing them directly is quicker than starting a job to do it.
+    task. On a single machine, a large folder is worth splitting among the cores much sooner, and
+    listing folders directly is quicker than starting a job to do it.
     """
-    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
     if is_local(spark):
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "4m"
         settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "2048"
     return session_settings(spark, settings)
 

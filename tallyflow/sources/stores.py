@@ -45,10 +45,10 @@ def session_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def message_ledger(spark: SparkSession, path: str) -> Table:
-    """The ids of the messages that each load has folded into a session table."""
-    schema = schemas.struct_of(message_id=schemas.LONG, load_number=schemas.INT)
+    """The messages that each load has folded into a session table, as bits in blocks of 64 ids."""
+    schema = schemas.struct_of(block=schemas.LONG, bits=schemas.LONG, load_number=schemas.INT)
     partitioning = Partitioning("load", schemas.INT, F.col("load_number"))
-    return Table(spark, path, schema, partitioning, sort_by=["message_id"])
+    return Table(spark, path, schema, partitioning, sort_by=["block"])
 
 
 def dead_letter_table(spark: SparkSession, path: str) -> Table:

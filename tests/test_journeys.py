@@ -54,7 +54,8 @@ def test_a_burst_is_found_across_the_edge_of_a_chunk():
 
 def test_frequent_sequences_equal_counting_all_subsequences():
     dice = Random(2)
-    paths = [dice.choices("aaabbcdefg", k=dice.choice([1, 3, 6, 25])) for _ in range(40)]
+    paths = [dice.choices("aaabbcdefg", k=dice.choice([1, 3, 6, 25])) for _ in range(30)]
+    paths += [["a"] * dice.randint(58, 66) + dice.choices("abcdefg", k=9) for _ in range(10)]
     views = [
         view(NOW + place * timedelta(minutes=4), page, session_id=f"s-{number}")
         for number, path in enumerate(paths)
