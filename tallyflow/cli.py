@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -22,6 +23,7 @@ from tallyflow.schemas import EVENT_TYPES, PAGEVIEW
 from tallyflow.session import build_session
 from tallyflow.sources import stores, topic
 from tallyflow.sources.parquet import read_events, read_table
+from tallyflow.sources.scratch import scratch_scope
 from tallyflow.streaming import aggregator, journeys, runtime, windows
 from tallyflow.streaming.progress import ProgressTable
 
@@ -35,6 +37,7 @@ STREAMS = {
     "sliding_error_rate": windows.sliding_error_rate,
     "duration_percentiles": windows.duration_percentiles,
     "top_pages": windows.top_pages,
+    "user_sessions": journeys.user_sessions,
     "inactivity_sessions": journeys.inactivity_sessions,
     "checkout_outcomes": journeys.checkout_outcomes,
     "funnel_progress": journeys.funnel_progress,
@@ -70,6 +73,7 @@ def setting(text: str) -> tuple[str, str]:
 # The keyword parameters that jobs have, and how to read each from the command line.
 JOB_OPTIONS = {
     "output_dir": str,
+    "index_dir": str,
     "now": moment,
     "cutoff": moment,
     "start": moment,
@@ -89,15 +93,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyflow").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     try:
-        result = options.command(options)
+        with scratch_scope():
+            _deliver(options.command(options), options)
     except InvalidParameter as refusal:
         print(f"tallyflow: {refusal}", file=sys.stderr)
         return 2
-    if result is not None and options.result:
+    return 0
+
+
+def _deliver(result: DataFrame | None, options: argparse.Namespace) -> None:
+    if result is None:
+        return
+    if options.result:
         result.write.parquet(options.result)
-    elif result is not None:
+    else:
         result.show(options.show, truncate=80)
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--trigger", type=seconds, default=runtime.TRIGGER_INTERVAL, help="seconds")
     stream.add_argument("--once", action="store_true", help="stop after the input that is there")
 
+    tidy = command("tidy", _tidy, now=moment, time_to_live=days)
+    tidy.add_argument("--output-dir", required=True, help="where the aggregator keeps its tables")
+
     run = command("run", _run_job, **JOB_OPTIONS)
     run.add_argument("job", choices=catalog.all_jobs(), metavar="JOB")
     filters = {"start": moment, "end": moment, "event_type": str, "region": str}
@@ -181,6 +194,12 @@ def _stream(options: argparse.Namespace) -> None:
     )
 
 
+def _tidy(options: argparse.Namespace) -> None:
+    """Expire and compact the stopped aggregator's tables, and print what was done as JSON."""
+    tables = aggregator.AggregatorTables.at(build_session(), options.output_dir)
+    print(json.dumps(tables.tidy(**{"now": _now(options), **_given(options)}), indent=2))
+
+
 def _timeseries(options: argparse.Namespace) -> DataFrame:
     """Chart one metric over time."""
     return series.timeseries(_metrics(build_session(), options), **_given(options))

@@ -28,6 +28,16 @@ def sum_or_zero(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def block_of(number: Column) -> Column:
+    """The block of 64 consecutive whole numbers that `number` lies in."""
+    return F.shiftright(number, 6)
+
+
+def bit_of(number: Column) -> Column:
+    """The bit that stands for `number` in its block; `F.bit_or` packs a block's members."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """`value` limited to the closed range; null becomes `lowest`."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

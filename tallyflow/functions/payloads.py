@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,17 @@ def utf8_text(data: str) -> Column:
     return F.try_validate_utf8(F.col(data).cast("string"))
 
 
+def may_hold(text: Column, strings: Sequence[str]) -> Column:
+    """A quick test that is true at least wherever the JSON `text` has one of `strings` as a value.
+
+    Short of a Unicode escape, there is only one way to write the letters that a string ends with.
+    """
+    found = text.contains("\\u")
+    for string in strings:
+        found |= text.contains(re.search(r"\w*\Z", string).group() + '"')
+    return found
+
+
 def json_object(text: Column, schema: StructType) -> Column:
     """`text` as a struct of `schema`, or null unless it is exactly one whole JSON object.
 

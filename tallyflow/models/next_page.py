@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import row_count
 from tallyflow.functions.text import site_section
-from tallyflow.operators.navigation import session_views, with_previous_in_session
+from tallyflow.operators.navigation import linked_views
 from tallyflow.operators.ranking import top_per_group
 
 GUESSES = 3
@@ -24,7 +24,7 @@ MIN_PAGE_MOVES = 3
 def page_moves(events: DataFrame) -> DataFrame:
     """One row per two consecutive views of a session, under the `record_id` of the first."""
     return (
-        with_previous_in_session(session_views(events), ["record_id", "event_ts", "page"])
+        linked_views(events)
         .where(F.col("previous").isNotNull())
         .select(
             "previous.record_id",

@@ -16,10 +16,9 @@ from tallyflow.functions.events import is_type
 from tallyflow.functions.measures import clamp, or_zero, row_count
 from tallyflow.functions.text import site_section
 from tallyflow.functions.times import HOUR, instant, millis_between, slot
-from tallyflow.operators.navigation import EVENT_ORDER
 from tallyflow.operators.ranking import top_per_group
 from tallyflow.operators.selection import each_record_once, pageviews, purchases, user_activity
-from tallyflow.schemas import DURATION_RANGE_MS, PURCHASE, SESSION_KEY
+from tallyflow.schemas import DURATION_RANGE_MS, EVENT_ORDER, PURCHASE, SESSION_KEY
 
 CATEGORIES = ("entry_section", "second_section")
 NUMBERS = ("entry_dwell", "second_dwell", "pause", "earlier_sessions", "earlier_buying_share")

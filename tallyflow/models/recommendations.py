@@ -10,17 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import row_count
-from tallyflow.operators.navigation import EVENT_ORDER
-from tallyflow.operators.ordered import (
-    Fold,
-    magnitude_chunk,
-    time_chunk,
-    with_group_folds,
-    with_position,
-    with_previous,
-)
+from tallyflow.operators.ordered import Fold, with_group_folds, with_position, with_previous
 from tallyflow.operators.ranking import top_per_group
-from tallyflow.operators.selection import each_record_once
+from tallyflow.operators.skew import SplitWindow
+from tallyflow.schemas import EVENT_ORDER
+from tallyflow.session import task_count
 from tallyflow.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -48,7 +42,9 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Each user's list, scored by the summed confidence of the rules from what they own."""
-        by_rule = self._owned.join(self.rules, "item_id").select(
+        # Each owned item fans out to its rules, so the work is far greater than the rows' size.
+        owned = self._owned.repartition(task_count(self._owned.sparkSession), *_USER_ITEM)
+        by_rule = owned.join(self.rules, "item_id").select(
             "user_id", F.col("suggested").alias("item_id"), F.col("confidence").alias("score")
         )
         evidence = by_rule.unionByName(self._popular_candidates())
@@ -92,18 +88,19 @@ class Recommender:
 
 
 def _rank_by_buyers(owned: DataFrame) -> DataFrame:
-    items = owned.groupBy("item_id").agg(row_count().alias("buyers"))
-    most_first = -F.col("buyers")
-    return with_position(items, [], magnitude_chunk(most_first), [most_first, "item_id"], "rank")
+    items = materialize(owned.groupBy("item_id").agg((-row_count()).alias("negated_buyers")))
+    most_first = SplitWindow.sampled(items, [], ["negated_buyers", "item_id"])
+    return with_position(items, most_first, "rank").select("item_id", "rank")
 
 
 def _association_rules(bought: DataFrame) -> DataFrame:
     """`item_id` suggests `suggested` with a `confidence`; an item's confidences sum to under 1."""
-    records = each_record_once(bought, *_USER_ITEM, "event_ts")
+    records = bought.select(*_USER_ITEM, *EVENT_ORDER)
+    of_user = SplitWindow.sampled(records, ["user_id"], EVENT_ORDER)
     earlier, later, users = F.col("previous.item_id"), F.col("item_id"), F.col("users")
     both_ways = F.stack(F.lit(2), earlier, later, later, earlier)
     links = materialize(
-        with_previous(records, ["user_id"], time_chunk("event_ts"), EVENT_ORDER, ["item_id"])
+        with_previous(of_user.distinct(records), of_user, "item_id")
         .where(earlier != later)
         .select("user_id", both_ways.alias("item_id", "suggested"))
         .groupBy("item_id", "suggested")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.measures import row_count
 from tallyflow.functions.times import MINUTE, floor_div, slot, slot_start
 from tallyflow.operators.ordered import with_position
-from tallyflow.operators.reliability import service_errors
+from tallyflow.operators.reliability import along_time_line, service_errors
 from tallyflow.sources.scratch import materialize
 
 WINDOW_MINUTES = 10
@@ -26,8 +26,6 @@ HABIT_WEIGHT = 0.45
 LEAD_WEIGHT = 0.35
 VOLUME_WEIGHT = 0.2
 
-_WINDOWS_PER_CHUNK = 1024
-
 
 def outage_onsets(events: DataFrame) -> DataFrame:
     """Per outage and service that surged in it: its errors there, and when they set in.
@@ -49,7 +47,7 @@ def outage_onsets(events: DataFrame) -> DataFrame:
     surges = materialize(_surges(minutes))
     padded = surges.select(F.explode(F.sequence(window - 1, window + 1)).alias("window")).distinct()
     run = Window.partitionBy(window - F.col("position"))
-    outages = with_position(padded, [], floor_div(window, _WINDOWS_PER_CHUNK), [window]).select(
+    outages = with_position(padded, along_time_line()).select(
         window,
         slot_start(F.min(window).over(run), WINDOW_MINUTES * MINUTE).alias("outage_start"),
         slot_start(F.max(window).over(run) + 1, WINDOW_MINUTES * MINUTE).alias("outage_end"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -43,10 +46,12 @@ def assign_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return points.withColumn("segment", F.lit(0))
     examples = cells.select(array_to_vector(F.col("centre")).alias("features"), "users")
 
+    @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, weightCol="users", seed=seed, maxIter=50, tol=0.01).fit(examples)
 
-    model = min(map(fit, _SEEDS), key=lambda fitted: fitted.summary.trainingCost)
+    with ThreadPoolExecutor(len(_SEEDS)) as pool:
+        model = min(pool.map(fit, _SEEDS), key=lambda fitted: fitted.summary.trainingCost)
     centres = sorted(model.clusterCenters(), key=sum)
     distances = F.array(*(_squared_distance(centre.tolist()) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1

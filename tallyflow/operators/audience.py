@@ -11,9 +11,10 @@ from tallyflow.functions.events import is_type
 from tallyflow.functions.measures import or_zero, row_count, sum_or_zero
 from tallyflow.functions.times import MINUTE, floor_div, micros, monday_of, utc_date
 from tallyflow.operators.graphs import connected_components
-from tallyflow.operators.ordered import CHUNK_WIDTH, Fold, as_of_join, time_chunk, with_group_folds
+from tallyflow.operators.ordered import Fold, as_of_join, with_group_folds
 from tallyflow.operators.ranking import first_per_group
 from tallyflow.operators.selection import pageviews, purchases, user_activity
+from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import PURCHASE, UNKNOWN
 from tallyflow.sources.scratch import materialize
 
@@ -42,11 +43,12 @@ def active_user_counts(events: DataFrame) -> DataFrame:
         .agg(row_count().alias("users"))
     )
     age, users = F.col("age"), F.col("users")
+    in_span = {name: F.when(age < days, users) for name, days in ACTIVITY_SPANS.items()}
     return (
         stays.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days_as_latest") - 1)))
         .groupBy(F.date_add("day", age).alias("event_date"))
         .agg(
-            *(sum_or_zero(F.when(age < n, users)).alias(name) for name, n in ACTIVITY_SPANS.items()),
+            *(sum_or_zero(counted).alias(name) for name, counted in in_span.items()),
             sum_or_zero(F.when((age == 0) & F.col("is_new"), users)).alias("new_users"),
         )
         .where(F.col("daily_users") > 0)
@@ -81,10 +83,11 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 def burst_rates(events: DataFrame, span: timedelta = MINUTE) -> DataFrame:
     """Per user: the most events in any sliding `span`, and when that first happened.
 
-    A user's time line is cut into chunks, and each chunk borrows the first `span` of the next.
+    Simultaneous events are counted first. A user's time line is then cut into chunks of ten spans,
+    which hold no more rows than the clock has ticks, and each borrows the first span of the next.
     A span's count is the difference of two running sums, which is linear however dense the burst.
     """
-    length, chunk_length = micros(span), micros(max(CHUNK_WIDTH, span))
+    length, chunk_length = micros(span), micros(10 * span)
     time = F.col("time")
     home = floor_div(time, chunk_length)
     homes = F.array_distinct(F.array(home, floor_div(time - length, chunk_length)))
@@ -154,9 +157,7 @@ def views_by_filled_region(events: DataFrame) -> DataFrame:
     inheriting = as_of_join(
         views.where(can_inherit).groupBy(*moment).agg(*totals),
         first_per_group(bought, moment, [F.desc("record_id")]),
-        ["user_id"],
-        "event_ts",
-        time_chunk("event_ts"),
+        SplitWindow.sampled(user_activity(events), ["user_id"], ["event_ts"]),
     ).withColumn("event_date", event_date)
     source = (
         F.when(F.col("region").isNotNull(), "own")

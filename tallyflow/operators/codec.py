@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_type, is_valid, message_key
-from tallyflow.functions.payloads import evaluate_once, json_object, utf8_text
+from tallyflow.functions.payloads import evaluate_once, json_object, may_hold, utf8_text
 from tallyflow.functions.times import format_time, parse_time
 from tallyflow.schemas import BYTES, EVENT, EVENT_DETAILS, EVENT_TYPES, TEXT, struct_of
-from tallyflow.sources.scratch import materialize
 
 
 def decode_payloads(rows: DataFrame, text: Column, extra_fields: Sequence[str] = ()) -> DataFrame:
@@ -45,15 +44,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("reject_reason", reason).drop("is_object")
 
 
-def decode_once(messages: DataFrame) -> DataFrame:
-    """`decode_messages` for a table that feeds several outputs. Only rejects keep their bytes."""
+def sift_messages(messages: DataFrame) -> DataFrame:
+    """`decode_messages` for a table that takes both outcomes. Only rejects keep their `raw` bytes."""
     raw = F.when(F.col("reject_reason").isNotNull(), F.col("msg_value"))
     decoded = decode_messages(messages.select("message_id", "msg_value", "ingest_ts"))
-    return materialize(decoded.withColumn("msg_value", raw))
+    return decoded.withColumn("raw", raw).drop("msg_value")
 
 
-def accepted_events(messages: DataFrame) -> DataFrame:
-    """The decoded messages that have a known type and a readable time."""
+def accepted_events(messages: DataFrame, mentioning: Sequence[str] = ()) -> DataFrame:
+    """The decoded messages that have a known type and a readable time.
+
+    A caller who will only keep events with one of the values `mentioning` in some field can say
+    so. Messages that plainly have none of them are then left out without being parsed.
+    """
+    if mentioning:
+        messages = messages.where(may_hold(F.col("msg_value").cast("string"), mentioning))
     return decode_messages(messages).where(is_valid())
 
 

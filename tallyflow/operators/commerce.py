@@ -11,10 +11,11 @@ from tallyflow.functions.events import or_unknown
 from tallyflow.functions.measures import or_zero, row_count, sum_or_zero
 from tallyflow.functions.times import DAY, monday_of, shift, utc_date
 from tallyflow.operators.funnels import Step
-from tallyflow.operators.ordered import Fold, as_of_join, fold_following, time_chunk
+from tallyflow.operators.ordered import Fold, as_of_join, fold_following
 from tallyflow.operators.ranking import first_per_group, top_per_group
-from tallyflow.operators.selection import each_record_once, pageviews, purchases
-from tallyflow.schemas import PAGEVIEW, SESSION_KEY
+from tallyflow.operators.selection import each_record_once, of_types, pageviews, purchases
+from tallyflow.operators.skew import SplitWindow
+from tallyflow.schemas import EVENT_ORDER, PAGEVIEW, PURCHASE, SESSION_KEY
 from tallyflow.sources.scratch import materialize
 
 PRODUCT_PAGES = "/products/"
@@ -79,7 +80,8 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = DAY) -> DataFra
     bought = each_record_once(purchases(events), *moment, "amount_usd")
     marks = first_per_group(product_views, moment, [F.desc("record_id")])
     view = F.when(F.col("latest.event_ts") >= shift("event_ts", -lookback), F.col("latest"))
-    return as_of_join(bought, marks, ["user_id"], "event_ts", time_chunk("event_ts")).select(
+    window = SplitWindow.sampled(of_types(events, [PAGEVIEW, PURCHASE]), ["user_id"], EVENT_ORDER)
+    return as_of_join(bought, marks, window).select(
         *bought.columns, view["page"].alias("product_page"), view["event_ts"].alias("viewed_at")
     )
 

@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tallyflow.functions.measures import gauge, health_band, or_zero, row_count, sum_or_zero
+from tallyflow.functions.measures import gauge, health_band, or_zero
 from tallyflow.functions.payloads import evaluate_once, json_object
 from tallyflow.functions.times import millis_between
-from tallyflow.operators.ordered import time_chunk, with_previous
+from tallyflow.operators.ordered import Fold, scan
 from tallyflow.operators.ranking import top_per_group
+from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import DOUBLE, EVENT_TYPES, TEXT, struct_of
 
 HISTORY_POINTS = 60
 STALL_MS = 1500
 
+_KINDS = ("snapshot", "ping", "broken")
+_FRAME_ORDER = ("received_at", "frame_id")
 _FRAME = struct_of(
     type=TEXT,
     ts=TEXT,
@@ -46,8 +49,8 @@ def decode_frames(frames: DataFrame) -> DataFrame:
 def chart_history(frames: DataFrame, points: int = HISTORY_POINTS) -> DataFrame:
     """Each connection's last `points` snapshots as flat chart points, the oldest at position 1."""
     snapshots = decode_frames(frames).where(F.col("kind") == "snapshot")
-    newest_first = [F.desc("received_at"), F.desc("frame_id")]
-    oldest_first = Window.partitionBy("connection_id").orderBy("received_at", "frame_id")
+    newest_first = [F.desc(name) for name in _FRAME_ORDER]
+    oldest_first = Window.partitionBy("connection_id").orderBy(*_FRAME_ORDER)
     total = F.aggregate(F.map_values("counts"), F.lit(0.0), lambda so_far, n: so_far + or_zero(n))
     return top_per_group(snapshots, ["connection_id"], newest_first, points, "age").select(
         "connection_id",
@@ -65,28 +68,18 @@ def chart_history(frames: DataFrame, points: int = HISTORY_POINTS) -> DataFrame:
 
 def feed_health(frames: DataFrame, stall_ms: int = STALL_MS) -> DataFrame:
     """Per connection: its frames by kind, and the pauses between its snapshots."""
-    feed = ["connection_id", "kind"]
-    moments = (
-        decode_frames(frames)
-        .groupBy(*feed, "received_at")
-        .agg(row_count().alias("frames"), F.count_if(F.size("counts") == 0).alias("empty"))
-    )
-    paced = with_previous(
-        moments, feed, time_chunk("received_at"), ["received_at"], ["received_at"]
-    )
-
-    def of_kind(kind: str, value: Column) -> Column:
-        return F.when(F.col("kind") == kind, value)
-
-    simultaneous = F.when(F.col("frames") > 1, 0)
-    pause = F.coalesce(millis_between("previous.received_at", "received_at"), simultaneous)
-    gap = of_kind("snapshot", pause)
-    return paced.groupBy("connection_id").agg(
-        *(
-            sum_or_zero(of_kind(kind, F.col("frames"))).alias(f"{kind}_count")
-            for kind in ("snapshot", "ping", "broken")
-        ),
-        sum_or_zero(of_kind("snapshot", F.col("empty"))).alias("empty_count"),
-        F.count_if(gap >= stall_ms).alias("stall_count"),
-        F.max(gap).alias("max_gap_ms"),
+    kind, is_snapshot = F.col("kind"), F.col("kind") == "snapshot"
+    window = SplitWindow.sampled(frames, ["connection_id"], _FRAME_ORDER)
+    decoded = decode_frames(frames).withColumn("is_empty", F.size("counts") == 0)
+    earlier = {"last_snapshot_at": Fold(F.max, F.when(is_snapshot, F.col("received_at")))}
+    gap = F.when(is_snapshot, millis_between("last_snapshot_at", "received_at"))
+    return (
+        scan(decoded, window, earlier, inclusive=False)
+        .groupBy("connection_id")
+        .agg(
+            *(F.count_if(kind == name).alias(f"{name}_count") for name in _KINDS),
+            F.count_if(is_snapshot & F.col("is_empty")).alias("empty_count"),
+            F.count_if(gap >= stall_ms).alias("stall_count"),
+            F.max(gap).alias("max_gap_ms"),
+        )
     )

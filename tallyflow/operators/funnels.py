@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_type
 from tallyflow.functions.times import millis_between, utc_date
-from tallyflow.operators.ordered import time_chunk
 from tallyflow.operators.percentiles import exact_percentiles
+from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import PAGEVIEW, PURCHASE, SESSION_KEY
 from tallyflow.sources.scratch import materialize
 
@@ -51,33 +51,32 @@ def is_any_step(steps: Sequence[Step]) -> Column:
 
 
 def step_events(events: DataFrame, keys: Sequence[str], steps: Sequence[Step]) -> DataFrame:
-    """The distinct `event_ts` at which each non-null key did a `step`, counted from 0."""
+    """Each `event_ts` at which a non-null key did a `step`, counted from 0."""
     numbers = F.array(*(F.when(step.matches(), number) for number, step in enumerate(steps)))
     return (
         events.where(is_any_step(steps))
         .select(*keys, "event_ts", F.explode(numbers).alias("step"))
         .dropna()
-        .distinct()
     )
 
 
 def reach_times(moments: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
     """Per key that did the first step: the array `reached_at`, null for the steps not reached.
 
-    `moments` come from `step_events`. Within each chunk of time the funnel is first walked from
-    every step that a key could be waiting at; only the few moments that such a walk uses can
-    matter. The per-key walk therefore stays short for a key with any number of events.
+    `moments` come from `step_events`. A hot key is first cut into chunks of time, and of each only
+    the few moments that could matter are kept, so its walk stays short.
     """
-    every_step = range(step_count)
-    chunked = moments.withColumn("_chunk", time_chunk("event_ts"))
-    walked = _walk(chunked, [*keys, "_chunk"], step_count, every_step)
-    used = [F.array(*(_reached(entry, step) for entry in range(step + 1))) for step in every_step]
-    decisive = walked.where(F.array_contains(F.get(F.array(*used), "step"), F.col("event_ts")))
-    reached_at = F.array(*(_reached(0, step) for step in every_step))
+    chunk = SplitWindow.sampled(moments, keys, ["event_ts"]).chunk
+    if chunk is not None:
+        chunked, is_split = moments.withColumn("_chunk", chunk), F.isnotnull("_chunk")
+        thinned = _decisive(chunked.where(is_split), keys, step_count)
+        moments = chunked.where(~is_split).union(thinned).drop("_chunk")
+    reached_at = F.array(*(_reached(0, step) for step in range(step_count)))
     return (
-        _walk(decisive.select(*moments.columns), keys, step_count, [0])
+        _walk(moments, keys, step_count, [0])
         .where((F.col("step") == 0) & (F.col("event_ts") == F.col(_reached(0, 0))))
         .select(*keys, reached_at.alias("reached_at"))
+        .distinct()
     )
 
 
@@ -120,6 +119,15 @@ def daily_session_funnel(events: DataFrame) -> DataFrame:
     return counts.join(medians.drop("value_count"), "entry_date", "left")
 
 
+def _decisive(chunked: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
+    """Per chunk, the moments that a walk uses if it comes into the chunk waiting at any step."""
+    every_step = range(step_count)
+    walked = _walk(chunked.distinct(), [*keys, "_chunk"], step_count, every_step)
+    used = [F.array(*(_reached(entry, step) for entry in range(step + 1))) for step in every_step]
+    is_used = F.array_contains(F.get(F.array(*used), "step"), F.col("event_ts"))
+    return walked.where(is_used).select(*chunked.columns)
+
+
 def _walk(
     moments: DataFrame, group: Sequence[str], step_count: int, entries: Sequence[int]
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from tallyflow.functions.measures import (
 )
 from tallyflow.functions.times import (
     DAY,
+    EPOCH,
     MICROSECOND,
     MINUTE,
     as_utc,
@@ -30,8 +31,9 @@ from tallyflow.functions.times import (
     slot_start,
 )
 from tallyflow.operators.ranking import first_per_group, top_per_group
+from tallyflow.operators.requests import accepted_requests
 from tallyflow.operators.series import in_range
-from tallyflow.operators.versions import with_series_key
+from tallyflow.operators.versions import newest_version_first, with_series_key
 from tallyflow.schemas import EVENT_TYPES, MEASURES, METRIC_KEY, PURCHASE, SYSTEM_ERROR
 from tallyflow.sources.scratch import materialize
 
@@ -41,6 +43,7 @@ LATEST_ROWS = 5
 LISTED_TYPES = 10
 
 _COUNTS = (*EVENT_TYPES, "total")
+_STATS = ("event_type", "position", "total_count", "region", "window_start", *MEASURES)
 
 
 def recent_rows(metrics: DataFrame, now: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -48,26 +51,36 @@ def recent_rows(metrics: DataFrame, now: datetime, lookback: timedelta = LOOKBAC
     return in_range(metrics, as_utc(now) - lookback, None)
 
 
-def type_totals(recent: DataFrame) -> DataFrame:
+def type_totals(recent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per event type: its events, `total_count`, and the number of its `metric_rows`."""
-    return recent.groupBy("event_type").agg(
+    return recent.groupBy(*by, "event_type").agg(
         F.sum("event_count").alias("total_count"), row_count().alias("metric_rows")
     )
 
 
-def latest_per_type(recent: DataFrame, limit: int = LATEST_ROWS) -> DataFrame:
+def latest_per_type(recent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each event type's newest metric rows, with their `position`; ties go by region."""
-    return top_per_group(recent, ["event_type"], _newest_first(), limit)
+    return top_per_group(recent, [*by, "event_type"], _newest_first(), LATEST_ROWS)
 
 
 def current_stats(metrics: DataFrame, now: datetime) -> DataFrame:
     """The newest rows of the busiest event types, each beside its type's recent total."""
     recent = recent_rows(metrics, now)
-    listed = type_totals(recent).orderBy(F.desc("metric_rows"), "event_type").limit(LISTED_TYPES)
+    listed = type_totals(recent).orderBy(*_busiest_first()).limit(LISTED_TYPES)
+    return latest_per_type(recent).join(F.broadcast(listed), "event_type").select(*_STATS)
+
+
+def answer_snapshots(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """`current_stats` for each snapshot request, from the versions logged by the time it came."""
+    asked = accepted_requests(requests, "snapshot").select("request_id", "requested_at")
+    moment = ["requested_at"]
+    shown = materialize(_shown_at(asked.select(*moment).distinct(), log))
+    listed = top_per_group(type_totals(shown, moment), moment, _busiest_first(), LISTED_TYPES, "rank")
     return (
-        latest_per_type(recent)
-        .join(F.broadcast(listed), "event_type")
-        .select("event_type", "position", "total_count", "region", "window_start", *MEASURES)
+        latest_per_type(shown, moment)
+        .join(listed, [*moment, "event_type"])
+        .join(asked, moment)
+        .select("request_id", *_STATS)
     )
 
 
@@ -81,9 +94,7 @@ def nested_stats(metrics: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def snapshot(
-    metrics: DataFrame, now: datetime, latest_rows: int | None = LATEST_ROWS
-) -> DataFrame:
+def snapshot(metrics: DataFrame, now: datetime, latest_rows: int | None = LATEST_ROWS) -> DataFrame:
     """One row of live figures, all 0 if nothing is recent, plus the map `event_type_counts`.
 
     Revenue covers only the `latest_rows` newest purchase rows; None takes the whole lookback.
@@ -156,6 +167,26 @@ def past_snapshots(log: DataFrame) -> DataFrame:
     )
 
 
+def _shown_at(moments: DataFrame, log: DataFrame) -> DataFrame:
+    """For each time `requested_at` in `moments`: the rows that were then current and recent.
+
+    A version is recent from its write until a lookback after its window's start. It meets the
+    moments in that stretch through an equi-join on the few slots of time that the stretch covers.
+    """
+    moments = moments.withColumn("slot", slot("requested_at", LOOKBACK))
+    first_slot, last_slot = moments.agg(or_zero(F.min("slot")), or_zero(F.max("slot"))).first()
+    written, recent_until = F.col("updated_at"), shift("window_start", LOOKBACK)
+    first = F.greatest(slot(written, LOOKBACK), F.lit(first_slot))
+    last = F.least(slot(recent_until, LOOKBACK), F.lit(last_slot))
+    versions = (
+        recent_rows(with_series_key(log), EPOCH + first_slot * LOOKBACK)
+        .withColumn("slot", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .join(moments, "slot")
+        .where(F.col("requested_at").between(written, recent_until))
+    )
+    return first_per_group(versions, ["requested_at", *METRIC_KEY], newest_version_first())
+
+
 def _runs_on_show(log: DataFrame) -> DataFrame:
     """The minutes in which a version is both its key's newest and recent, cut at midnights.
 
@@ -169,9 +200,7 @@ def _runs_on_show(log: DataFrame) -> DataFrame:
         .withColumn("last_minute", slot(shift("window_start", LOOKBACK), MINUTE))
         .where(first <= last)
     )
-    versions = first_per_group(
-        candidates, [*METRIC_KEY, "first_minute"], [F.desc("updated_at"), F.desc("doc_id")]
-    )
+    versions = first_per_group(candidates, [*METRIC_KEY, "first_minute"], newest_version_first())
     replaced_at = F.lead(first).over(Window.partitionBy(*METRIC_KEY).orderBy(first))
     final_minute = log.agg(F.max(_shown_from())).scalar()
     days = F.sequence(floor_div(first, per_day), floor_div(last, per_day))
@@ -193,6 +222,10 @@ def _shown_from() -> Column:
     return slot(shift("updated_at", MINUTE - MICROSECOND), MINUTE)
 
 
+def _busiest_first() -> list[Column]:
+    return [F.desc("metric_rows"), F.asc("event_type")]
+
+
 def _newest_first() -> list[Column]:
     return [F.desc("window_start"), F.asc("region")]
 

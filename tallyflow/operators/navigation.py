@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_type, only_for
 from tallyflow.functions.measures import clamp, row_count, sum_or_zero
 from tallyflow.operators.graphs import fixed_point
-from tallyflow.operators.ordered import Fold, scan, time_chunk, with_group_folds, with_previous
+from tallyflow.operators.ordered import Fold, scan, with_group_folds, with_previous
 from tallyflow.operators.percentiles import exact_percentiles
 from tallyflow.operators.ranking import top_overall
-from tallyflow.operators.selection import each_record_once, pageviews, user_activity
-from tallyflow.schemas import DURATION_RANGE_MS, PAGEVIEW, PURCHASE, SESSION_KEY
+from tallyflow.operators.selection import pageviews, user_activity
+from tallyflow.operators.skew import SplitWindow
+from tallyflow.schemas import DURATION_RANGE_MS, EVENT_ORDER, PAGEVIEW, PURCHASE, SESSION_KEY
 from tallyflow.sources.scratch import materialize
 
-EVENT_ORDER = ("event_ts", "record_id")
 DAMPING = 0.85
 
 
@@ -44,21 +42,23 @@ def duration_percentiles(events: DataFrame, limit_ms: int = DURATION_RANGE_MS[1]
     )
 
 
-def session_views(events: DataFrame) -> DataFrame:
-    """The page views that have a page and a session, each record once."""
-    views = pageviews(events, "page", *SESSION_KEY)
-    return each_record_once(views, *SESSION_KEY, "event_ts", "page")
+def session_paths(steps: DataFrame) -> tuple[DataFrame, SplitWindow]:
+    """The `page` of each record among `steps`, once, and the window that orders each session."""
+    records = steps.select(*SESSION_KEY, *EVENT_ORDER, "page")
+    window = SplitWindow.sampled(records, SESSION_KEY, EVENT_ORDER)
+    return window.distinct(records), window
 
 
-def with_previous_in_session(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the struct `previous`: the `columns` of the row before in the same session."""
-    return with_previous(rows, SESSION_KEY, time_chunk("event_ts"), EVENT_ORDER, columns)
+def linked_views(events: DataFrame) -> DataFrame:
+    """Each view of a page, with the time, record and page of its session's `previous` one."""
+    views, in_session = session_paths(pageviews(events, "page", *SESSION_KEY))
+    return with_previous(views, in_session, "page")
 
 
 def transitions(events: DataFrame) -> DataFrame:
     """Per pair of pages viewed one after the other: moves, sessions, and share of the way out."""
     pairs = materialize(
-        with_previous_in_session(session_views(events), ["page"])
+        linked_views(events)
         .where(F.col("previous").isNotNull())
         .groupBy(F.col("previous.page").alias("from_page"), F.col("page").alias("to_page"))
         .agg(row_count().alias("move_count"), F.count_distinct(*SESSION_KEY).alias("session_count"))
@@ -74,7 +74,7 @@ def importance(events: DataFrame, damping: float = DAMPING) -> DataFrame:
     Jumps land on all pages alike, so the scores are proportional to the visits of walkers who
     start once on each page and stop at their first jump. That needs no global sum per step.
     """
-    pages, moves = _page_graph(with_previous_in_session(session_views(events), ["page"]))
+    pages, moves = _page_graph(linked_views(events))
     edges = moves.select(
         F.col("origin").alias("source"),
         F.col("page").alias("target"),
@@ -109,19 +109,16 @@ def conversion_probability(events: DataFrame) -> DataFrame:
 
 def _steps_until_purchase(events: DataFrame) -> DataFrame:
     """Each session's steps with their `previous` one, through its first purchase: a null `page`."""
-    steps = each_record_once(
+    steps, in_session = session_paths(
         user_activity(events, "session_id")
         .where(is_type(PURCHASE) | F.col("page").isNotNull())
-        .withColumn("page", only_for(PAGEVIEW, "page")),
-        *SESSION_KEY,
-        "event_ts",
-        "page",
+        .withColumn("page", only_for(PAGEVIEW, "page"))
     )
     before = {
         "has_bought": Fold(F.max, F.col("page").isNull()),
         "previous": Fold(F.max, F.struct(*EVENT_ORDER, "page")),
     }
-    linked = scan(steps, SESSION_KEY, time_chunk("event_ts"), EVENT_ORDER, before, inclusive=False)
+    linked = scan(steps, in_session, before, inclusive=False)
     return linked.where(~F.col("has_bought").eqNullSafe(True))
 
 

@@ -1,24 +1,22 @@
-"""Window calculations that stay parallel when one key holds a large share of the rows.
+"""Running totals, previous rows and as-of joins over a `SplitWindow`.
 
-A plain window sorts all rows of a key in one task. These functions cut each key's rows into
-*chunks* along the sort order, run the window inside each chunk, and pass only a summary of each
-chunk through a per-key step. The caller supplies the chunk: any expression that never decreases
-along the order. Results are exact, and they don't depend on how the chunks are cut.
+The window runs inside each chunk of a key. What the key's other chunks contribute is aggregated
+first, and enters the chunk as one extra row at its head. No join is needed, and null keys form a
+group like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyflow.functions.times import floor_div, micros, slot
-
-CHUNK_WIDTH = timedelta(minutes=10)
-SALTS = 256
+from tallyflow.functions.times import floor_div, micros
+from tallyflow.operators.skew import SplitWindow
 
 
 class Fold(NamedTuple):
@@ -28,153 +26,66 @@ class Fold(NamedTuple):
     value: Column
 
 
-def time_chunk(time: Column | str, width: timedelta = CHUNK_WIDTH) -> Column:
-    """Chunks for rows in time order. A key has at most as many as the calendar has intervals."""
-    return slot(time, width)
-
-
-def magnitude_chunk(value: Column) -> Column:
-    """Chunks for rows in numeric order: about a hundred per doubling, whatever the range."""
-    number = value.cast("double")
-    return (F.signum(number) * F.floor(F.log1p(F.abs(number)) * 150)).cast("long")
-
-
-def sampled_chunk(rows: DataFrame, column: str, depth: int = 8) -> Column:
-    """Up to 2**`depth` chunks of similar size for rows in the order of any `column`.
-
-    The borders are a fixed number of values picked by hash; a binary search finds a row's chunk.
-    """
-    sample = rows.select(column).dropna().orderBy(F.xxhash64(column)).limit(2**depth - 1)
-    borders = sample.agg(F.array_sort(F.collect_list(column))).first()[0]
-    if not borders:
-        return F.lit(0)
-    steps = F.lit([2**power for power in reversed(range(depth))])
-    border_list = F.lit(borders)
-
-    def narrow(passed: Column, step: Column) -> Column:
-        border = F.get(border_list, passed + step - 1)
-        return F.when(border <= F.col(column), passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), narrow)
-
-
 def scan(
     rows: DataFrame,
-    keys: Sequence[str],
-    chunk: Column,
-    order: Sequence[Column | str],
+    window: SplitWindow,
     running: Mapping[str, Fold] | None = None,
     overall: Mapping[str, Fold] | None = None,
     inclusive: bool = True,
 ) -> DataFrame:
     """Add `overall` folds of each key, and `running` ones from its first row through each row.
 
-    Unless `inclusive`, running folds stop just before the row. What the earlier chunks contribute
-    enters each chunk as one extra row at its head, so no join is needed and null keys form a group
-    like any other.
+    Unless `inclusive`, running folds stop just before the row.
     """
     running, overall = running or {}, overall or {}
-    folds = {**running, **overall}
-    chunked = rows.withColumns({"_chunk": chunk, **{name: f.value for name, f in folds.items()}})
-
-    whole_key = Window.partitionBy(*keys).orderBy("_chunk")
-    earlier_chunks = whole_key.rowsBetween(Window.unboundedPreceding, -1)
-    all_chunks = whole_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = (
-        chunked.groupBy(*keys, "_chunk")
-        .agg(*(fold.merge(name).alias(name) for name, fold in folds.items()))
-        .select(
-            *keys,
-            "_chunk",
-            *(fold.merge(name).over(earlier_chunks).alias(name) for name, fold in running.items()),
-            *(fold.merge(name).over(all_chunks).alias(name) for name, fold in overall.items()),
-            F.lit(True).alias("_is_head"),
-        )
-    )
 
-    so_far = (
-        Window.partitionBy(*keys, "_chunk")
-        .orderBy(F.asc_nulls_last("_is_head"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    )
-    results = {name: fold.merge(name).over(so_far) for name, fold in running.items()}
-    results.update({name: F.first(name).over(so_far) for name in overall})
-    return (
-        chunked.unionByName(heads, allowMissingColumns=True)
-        .withColumns(results)
-        .where(F.col("_is_head").isNull())
-        .drop("_chunk", "_is_head")
-    )
+    def results(in_chunk: WindowSpec) -> dict[str, Column]:
+        so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        columns = {name: fold.merge(name).over(so_far) for name, fold in running.items()}
+        for name, fold in overall.items():
+            columns[name] = fold.merge(name).over(_throughout(in_chunk))
+            if window.chunk is not None:
+                from_head = F.first(name).over(_throughout(in_chunk))
+                columns[name] = F.when(F.isnull("_chunk"), columns[name]).otherwise(from_head)
+        return columns
+
+    return _over_chunks(rows, window, running, overall, results)
 
 
 def with_group_folds(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **folds: Fold
 ) -> DataFrame:
     """Add aggregates of each row's whole group, salting the group by the columns `spread_by`."""
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
-    return scan(rows, keys, salt, [], overall=folds)
+    return scan(rows, SplitWindow.salted(keys, spread_by), overall=folds)
 
 
-def with_position(
-    rows: DataFrame,
-    keys: Sequence[str],
-    chunk: Column,
-    order: Sequence[Column | str],
-    name: str = "position",
-) -> DataFrame:
+def with_position(rows: DataFrame, window: SplitWindow, name: str = "position") -> DataFrame:
     """Number the rows of each key from 1, as a 64-bit column."""
-    return scan(rows, keys, chunk, order, running={name: Fold(F.sum, F.lit(1))})
+    return scan(rows, window, running={name: Fold(F.sum, F.lit(1))})
 
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    chunk: Column,
-    order: Sequence[Column | str],
-    columns: Sequence[str],
-) -> DataFrame:
-    """Add the struct `previous`: the `columns` of the key's preceding row, null for its first.
-
-    Only the first and the last row of each chunk reach the per-key window.
-    """
-    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    own = F.struct(*columns)
-    linked = rows.withColumn("_chunk", chunk).withColumns(
-        {"previous": F.lag(own).over(inside), "_is_last": F.lead(own).over(inside).isNull()}
-    )
-    is_first = F.col("previous").isNull()
-    across = Window.partitionBy(*keys).orderBy("_chunk", F.desc("_is_first"))
-    openers = (
-        linked.where(is_first | F.col("_is_last"))
-        .withColumn("_is_first", is_first)
-        .withColumn("previous", F.lag(own).over(across))
-        .where("_is_first")
-        .drop("_is_first")
+def with_previous(rows: DataFrame, window: SplitWindow, *columns: str) -> DataFrame:
+    """Add the struct `previous`: the order and `columns` of the key's preceding row, if any."""
+    last_row = {"previous": Fold(F.max, F.struct(*window.order, *columns))}
+    return _over_chunks(
+        rows, window, last_row, {}, lambda in_chunk: {"previous": F.lag("previous").over(in_chunk)}
     )
-    return linked.where(~is_first).unionByName(openers).drop("_chunk", "_is_last")
 
 
 def as_of_join(
-    probes: DataFrame,
-    marks: DataFrame,
-    keys: Sequence[str],
-    on: str,
-    chunk: Column,
-    name: str = "latest",
+    probes: DataFrame, marks: DataFrame, window: SplitWindow, name: str = "latest"
 ) -> DataFrame:
-    """Give each probe, as the struct `name`, the key's latest mark at or before it by `on`.
+    """Give each probe, as the struct `name`, the key's latest mark at or before it.
 
-    The struct holds `on` and the marks' other columns; their greatest values, in that order,
-    settle ties. It is null without such a mark, and null keys match nothing.
+    The time is the first column of the window's order; further ones only spread simultaneous
+    probes. The struct holds the time and the marks' other columns, whose greatest values, in that
+    order, settle ties. It is null without such a mark, and null keys match nothing.
     """
-    payload = [column for column in marks.columns if column not in (*keys, on)]
-    offers = marks.dropna(subset=[*keys, on]).select(*keys, on, F.struct(on, *payload).alias(name))
-    merged = probes.withColumn("_is_probe", F.lit(True)).unionByName(
-        offers, allowMissingColumns=True
-    )
-    order = [on, F.asc_nulls_first("_is_probe")]
-    filled = scan(merged, keys, chunk, order, running={name: Fold(F.max, F.col(name))})
-    return filled.where("_is_probe").drop("_is_probe")
+    time = window.order[0]
+    place = [*window.keys, time]
+    payload = F.struct(time, *(column for column in marks.columns if column not in place))
+    offers = marks.dropna(subset=place).select(*place, payload.alias(name))
+    return _answer_probes(_interleave(probes, offers), window, {name: Fold(F.max, F.col(name))})
 
 
 def fold_following(
@@ -189,7 +100,7 @@ def fold_following(
 
     With time cut into blocks as long as the span, a probe's range is the rest of its own block
     plus the start of the next. Both are running aggregates, one read backwards and one forwards,
-    so probes and marks are never paired up.
+    so probes and marks are never paired up. The inputs are read more than once.
     """
     length = micros(span)
     moment = F.unix_micros(time)
@@ -202,19 +113,72 @@ def fold_following(
 
     asked = F.array(place("back", block, -moment - 1), place("on", block + 1, moment + length))
     offered = F.array(place("back", block, -moment), place("on", block, moment))
-    questions = probes.select("*", F.lit(True).alias("_is_probe"), F.inline(asked))
-    answers = marks.select(
-        *keys, *(fold.value.alias(name) for name, fold in folds.items()), F.inline(offered)
-    )
-    within_reach = (
-        Window.partitionBy(*keys, "_direction", "_block")
-        .orderBy("_reach")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    values = (fold.value.alias(name) for name, fold in folds.items())
+    merged = _interleave(
+        probes.select("*", F.xxhash64(*probes.columns).alias("_spread"), F.inline(asked)),
+        marks.select(*keys, *values, F.inline(offered)),
     )
+    window = SplitWindow.sampled(merged, [*keys, "_direction", "_block"], ["_reach", "_spread"])
+    partial_folds = {name: Fold(fold.merge, F.col(name)) for name, fold in folds.items()}
     return (
-        questions.unionByName(answers, allowMissingColumns=True)
-        .withColumns({name: fold.merge(name).over(within_reach) for name, fold in folds.items()})
-        .where("_is_probe")
+        _answer_probes(merged, window, partial_folds)
         .groupBy(*probes.columns)
         .agg(*(fold.merge(name).alias(name) for name, fold in folds.items()))
     )
+
+
+def _interleave(probes: DataFrame, marks: DataFrame) -> DataFrame:
+    return probes.withColumn("_is_probe", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+
+
+def _answer_probes(merged: DataFrame, window: SplitWindow, folds: Mapping[str, Fold]) -> DataFrame:
+    """The probes, with `folds` of the marks up to them. Nulls sort first, and so marks do."""
+    marks_first = replace(window, order=[*window.order, "_is_probe"])
+    return scan(merged, marks_first, folds).where("_is_probe").drop("_is_probe")
+
+
+def _over_chunks(
+    rows: DataFrame,
+    window: SplitWindow,
+    running: Mapping[str, Fold],
+    overall: Mapping[str, Fold],
+    results: Callable[[WindowSpec], dict[str, Column]],
+) -> DataFrame:
+    """Put each fold's value in its column, head the chunks, and compute `results` in each."""
+    valued = rows.withColumns({name: fold.value for name, fold in {**running, **overall}.items()})
+    order = window.order or [F.lit(True)]
+    if window.chunk is None:
+        return valued.withColumns(results(Window.partitionBy(*window.keys).orderBy(*order)))
+
+    chunked = valued.withColumn("_chunk", window.chunk)
+    heads = _heads(chunked.where(F.isnotnull("_chunk")), window.keys, running, overall)
+    in_chunk = Window.partitionBy(*window.keys, "_chunk").orderBy(F.isnull("_is_head"), *order)
+    return (
+        chunked.unionByName(heads, allowMissingColumns=True)
+        .withColumns(results(in_chunk))
+        .where(F.isnull("_is_head"))
+        .drop("_chunk", "_is_head")
+    )
+
+
+def _heads(
+    split: DataFrame, keys: Sequence[str], running: Mapping[str, Fold], overall: Mapping[str, Fold]
+) -> DataFrame:
+    """One row per chunk: `running` folds of its key's earlier chunks, `overall` ones of all."""
+    chunks = Window.partitionBy(*keys).orderBy("_chunk")
+    earlier, every = chunks.rowsBetween(Window.unboundedPreceding, -1), _throughout(chunks)
+    return (
+        split.groupBy(*keys, "_chunk")
+        .agg(*(fold.merge(name).alias(name) for name, fold in {**running, **overall}.items()))
+        .select(
+            *keys,
+            "_chunk",
+            *(fold.merge(name).over(earlier).alias(name) for name, fold in running.items()),
+            *(fold.merge(name).over(every).alias(name) for name, fold in overall.items()),
+            F.lit(True).alias("_is_head"),
+        )
+    )
+
+
+def _throughout(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import row_count, sum_or_zero
 from tallyflow.functions.times import floor_div
-from tallyflow.operators.ordered import Fold, magnitude_chunk, scan
+from tallyflow.operators.ordered import Fold, scan
+from tallyflow.operators.skew import SplitWindow
 
 
 def exact_percentiles(
@@ -32,14 +33,8 @@ def exact_percentiles(
         rows.where(number.isNotNull()).groupBy(*keys, value).agg(row_count().alias("_weight"))
     )
     tally = Fold(F.sum, weight)
-    ranked = scan(
-        histogram,
-        keys,
-        magnitude_chunk(number),
-        [value],
-        running={"_through": tally},
-        overall={"_total": tally},
-    )
+    ascending = SplitWindow(keys, [value], magnitude_chunk(number))
+    ranked = scan(histogram, ascending, running={"_through": tally}, overall={"_total": tally})
 
     def percentile(percent: int) -> Column:
         total = F.col("_total")
@@ -51,3 +46,9 @@ def exact_percentiles(
         *(sum_or_zero(F.when(test, weight)).alias(name) for name, test in (counts or {}).items()),
         *(percentile(percent).alias(name) for name, percent in percents.items()),
     )
+
+
+def magnitude_chunk(value: Column) -> Column:
+    """Chunks for distinct numbers in order: about a hundred per doubling, whatever the range."""
+    number = value.cast("double")
+    return (F.signum(number) * F.floor(F.log1p(F.abs(number)) * 150)).cast("long")

@@ -14,6 +14,7 @@ from tallyflow.functions.times import HOUR, floor_div, slot, slot_start
 from tallyflow.operators.ordered import Fold, scan
 from tallyflow.operators.rollups import FIVE_MINUTES
 from tallyflow.operators.selection import errors, user_activity, valid
+from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import PURCHASE, SESSION_KEY, SYSTEM_ERROR
 from tallyflow.sources.scratch import materialize
 
@@ -25,6 +26,11 @@ def service_errors(events: DataFrame) -> DataFrame:
     return errors(events).withColumn("service", or_unknown("service"))
 
 
+def along_time_line() -> SplitWindow:
+    """The order of rows that each stand for one numbered `window` of time."""
+    return SplitWindow([], ["window"], floor_div(F.col("window"), _WINDOWS_PER_CHUNK))
+
+
 def recurring_faults(events: DataFrame) -> DataFrame:
     """Each service's errors, grouped by the signature of their message."""
     return (
@@ -97,7 +103,7 @@ def incident_impact(events: DataFrame, width: timedelta = FIVE_MINUTES) -> DataF
     }
     running["critical_so_far"] = Fold(F.sum, is_critical.cast("long"))
     return (
-        scan(timeline, [], floor_div(window, _WINDOWS_PER_CHUNK), [window], running)
+        scan(timeline, along_time_line(), running)
         .where(is_critical)
         .groupBy((window - F.col("critical_so_far")).alias("incident"))
         .agg(

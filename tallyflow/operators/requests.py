@@ -58,6 +58,21 @@ def refusals(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "endpoint", F.inline(F.array_compact(F.array(*faults))))
 
 
+def unknown_names(requests: DataFrame, metrics: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Like `refusals`, for chart filters that match no metric row and users without a session."""
+
+    def absent(asked: DataFrame, name: str, stored: DataFrame) -> DataFrame:
+        return asked.join(stored.select(name).distinct(), name, "left_anti").select(
+            "request_id", "endpoint", F.lit(name).alias("parameter"), F.col(name).alias("value")
+        )
+
+    charts = requests.where(F.col("endpoint") == "timeseries")
+    unknown = absent(requests.where(F.col("endpoint") == "sessions"), "user_id", sessions)
+    for name in SERIES_KEY:
+        unknown = unknown.union(absent(charts.where(F.col(name) != ""), name, metrics))
+    return unknown
+
+
 def answer_timeseries(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """What `series.timeseries` would answer to each valid request, under its `request_id`."""
     asked = accepted_requests(requests, "timeseries").select(
@@ -68,17 +83,7 @@ def answer_timeseries(requests: DataFrame, metrics: DataFrame) -> DataFrame:
         F.coalesce("range_end", "requested_at").alias("end"),
         F.struct(*SERIES_KEY).alias("series"),
     )
-    # A null in `series` stands for all types or all regions, on both sides of the join.
-    rollups = materialize(
-        _within_any_range(metrics, asked)
-        .groupingSets(
-            [["window_start", *subset] for subset in ([], ["event_type"], ["region"], SERIES_KEY)],
-            "window_start",
-            *SERIES_KEY,
-        )
-        .agg(*_partial_values())
-        .withColumn("series", F.struct(*SERIES_KEY))
-    )
+    rollups = materialize(_series_rollups(_within_any_range(metrics, asked), asked))
     # A request may span centuries; only the days that have metrics are spelled out.
     day = slot("window_start", DAY)
     first_day, last_day = rollups.agg(or_zero(F.min(day)), or_zero(F.max(day))).first()
@@ -128,6 +133,31 @@ def answer_top_n(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+def _series_rollups(metrics: DataFrame, asked: DataFrame) -> DataFrame:
+    """Partial values per window and `series` filter, in which a null matches all, as in requests.
+
+    Only the regions that some request names get rows of their own.
+    """
+    named = asked.select(F.col("series.region").alias("named_region")).distinct()
+    anything = F.lit(None).cast("string")
+    filters = (
+        F.struct(event_type.alias("event_type"), region.alias("region"))
+        for event_type in (F.col("event_type"), anything)
+        for region in (F.col("named_region"), anything)
+    )
+    groups = ["window_start", "event_type", "named_region"]
+    finest = (
+        metrics.join(materialize(named), F.col("region") == F.col("named_region"), "left")
+        .groupBy(*groups)
+        .agg(*_partial_values())
+    )
+    return (
+        finest.withColumn("series", F.explode(F.array_distinct(F.array(*filters))))
+        .groupBy("window_start", "series")
+        .agg(*(F.sum(name).alias(name) for name in finest.columns[len(groups) :]))
+    )
+
+
 def _within_any_range(metrics: DataFrame, asked: DataFrame) -> DataFrame:
     """Narrow the scan with literal bounds that enclose the ranges of all requests."""
     start, end = asked.agg(F.unix_micros(F.min("start")), F.unix_micros(F.max("end"))).first()

@@ -1,4 +1,4 @@
-"""Word search over raw events, and the inverted index behind it."""
+"""Word search over raw events, and the inverted index that speeds up repeated searching."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.measures import row_count
+from tallyflow.functions.measures import or_zero, row_count
 from tallyflow.functions.text import words
 from tallyflow.functions.times import instant, utc_date
 from tallyflow.operators.parameters import MAX_ROWS, ROW_LIMIT
@@ -15,11 +15,12 @@ from tallyflow.operators.ranking import top_overall, top_per_group
 from tallyflow.operators.requests import accepted_requests
 from tallyflow.operators.selection import each_record_once
 from tallyflow.operators.series import of_series
-from tallyflow.schemas import SERIES_KEY
+from tallyflow.schemas import EVENT_ORDER, SERIES_KEY
 from tallyflow.sources.scratch import materialize
 
 SEARCHED_FIELDS = ("page", "item_id", "message")
 
+_FILTERED = (*EVENT_ORDER, *SERIES_KEY)
 _SHOWN = ("record_id", "event_type", "event_ts", *SEARCHED_FIELDS)
 
 
@@ -27,25 +28,36 @@ def postings(events: DataFrame) -> DataFrame:
     """One row per word and record containing it, with its `occurrences` and the filter columns.
 
     A word's records are rows rather than a list, so the commonest word is no harder to store or
-    join than a rare one.
+    join than a rare one. Occurrences are the runs in a record's sorted words and need no shuffle.
     """
-    records = each_record_once(events, "event_ts", *SERIES_KEY, *SEARCHED_FIELDS)
+
+    def end_of_run(word: Column, index: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get("words", index + 1)), index + 1)
+
+    run, end = F.col("run"), F.col("end")
     return (
-        records.select(
-            "record_id", "event_ts", *SERIES_KEY, F.explode(words(*SEARCHED_FIELDS)).alias("word")
+        each_record_once(events, "event_ts", *SERIES_KEY, *SEARCHED_FIELDS)
+        .select(*_FILTERED, F.sort_array(words(*SEARCHED_FIELDS)).alias("words"))
+        .withColumn("ends", F.array_compact(F.transform("words", end_of_run)))
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .where(end.isNotNull())
+        .select(
+            F.get("words", end - 1).alias("word"),
+            *_FILTERED,
+            (end - or_zero(F.get("ends", run - 1))).alias("occurrences"),
+            utc_date("event_ts").alias("event_date"),
         )
-        .groupBy("word", "record_id", "event_ts", *SERIES_KEY)
-        .agg(row_count().alias("occurrences"))
-        .withColumn("event_date", utc_date("event_ts"))
     )
 
 
 def index_summary(index: DataFrame) -> DataFrame:
     """Per day and word of the postings `index`: its events, occurrences and newest record."""
+    # One fixed-width number instead of a struct lets the aggregation hash rather than sort.
+    recency = F.unix_micros("event_ts").cast("decimal(19, 0)") * 2**32 * 2**32 + F.col("record_id")
     return index.groupBy("event_date", "word").agg(
         row_count().alias("event_count"),
         F.sum("occurrences").alias("occurrence_count"),
-        F.max(F.struct("event_ts", "record_id"))["record_id"].alias("newest_record_id"),
+        F.max_by("record_id", recency).alias("newest_record_id"),
     )
 
 
@@ -61,13 +73,13 @@ def search_events(
 ) -> DataFrame:
     """The newest of the valid `events` that hold every word of `text`, whatever its case."""
     limit = ROW_LIMIT.resolve(limit)
-    wanted = words(F.lit(text))
-    lacking = F.array_except(wanted, words(*SEARCHED_FIELDS))
     candidates = of_series(events, event_type, region)
     if start:
         candidates = candidates.where(F.col("event_ts") >= instant(start))
     if end:
         candidates = candidates.where(F.col("event_ts") <= instant(end))
+    wanted = words(F.lit(text))
+    lacking = F.array_except(wanted, words(*SEARCHED_FIELDS))
     matches = candidates.where((F.size(wanted) > 0) & (F.size(lacking) == 0)).select(*_SHOWN)
     return top_overall(matches.distinct(), _newest_first(), limit).select("position", *_SHOWN)
 
@@ -79,41 +91,50 @@ def answer_searches(
 
     With the postings `index` of `events`, their texts aren't split into words again.
     """
+    searches = accepted_requests(requests, "search").select(
+        "request_id",
+        "row_limit",
+        "range_start",
+        "range_end",
+        *(F.col(name).alias(f"wanted_{name}") for name in SERIES_KEY),
+        F.array_distinct(words("search_text")).alias("wanted_words"),
+    )
     if index is None:
         index = events.withColumn("word", F.explode(F.array_distinct(words(*SEARCHED_FIELDS))))
-    terms = (
-        accepted_requests(requests, "search")
-        .withColumn("words", F.array_distinct(words("search_text")))
-        .select(
-            "request_id",
-            "row_limit",
-            "range_start",
-            "range_end",
-            *(F.col(name).alias(f"wanted_{name}") for name in SERIES_KEY),
-            F.size("words").alias("word_count"),
-            F.explode("words").alias("word"),
-        )
+    hits = materialize(
+        top_per_group(_matches(searches, index), ["request_id"], _newest_first(), MAX_ROWS)
+        .where(F.col("position") <= F.col("row_limit"))
+        .select("request_id", "position", "record_id")
+    )
+    return events.join(hits, "record_id").select("request_id", "position", *_SHOWN).distinct()
+
+
+def _matches(searches: DataFrame, index: DataFrame) -> DataFrame:
+    """A search meets the postings of each of its words, and keeps the records found for all.
+
+    A replayed record has all its postings several times, so the number of words found is measured
+    against how often the search's first word was.
+    """
+    word_count = F.size("wanted_words").alias("word_count")
+    terms = searches.select("*", word_count, F.posexplode("wanted_words").alias("term", "word"))
+    return (
+        index.select("word", *_FILTERED)
+        .join(terms, "word")
+        .where(_passes_filters())
+        .groupBy("request_id", "row_limit", "word_count", *EVENT_ORDER)
+        .agg(row_count().alias("found"), F.count_if(F.col("term") == 0).alias("copies"))
+        .where(F.col("found") == F.col("word_count") * F.col("copies"))
     )
+
+
+def _passes_filters() -> Column:
     time = F.col("event_ts")
     passes = time.between(F.coalesce("range_start", time), F.coalesce("range_end", time))
     for name in SERIES_KEY:
         wanted = F.col(f"wanted_{name}")
         passes &= wanted.isNull() | (wanted == F.col(name))
-    matches = (
-        index.select("word", "record_id", "event_ts", *SERIES_KEY)
-        .join(terms, "word")
-        .where(passes)
-        .groupBy("request_id", "row_limit", "word_count", "record_id", "event_ts")
-        .agg(F.count_distinct("word").alias("found"))
-        .where(F.col("found") == F.col("word_count"))
-    )
-    hits = materialize(
-        top_per_group(matches, ["request_id"], _newest_first(), MAX_ROWS)
-        .where(F.col("position") <= F.col("row_limit"))
-        .select("request_id", "position", "record_id")
-    )
-    return events.join(hits, "record_id").select("request_id", "position", *_SHOWN).distinct()
+    return passes
 
 
 def _newest_first() -> list[Column]:
-    return [F.desc("event_ts"), F.desc("record_id")]
+    return [F.desc(name) for name in EVENT_ORDER]

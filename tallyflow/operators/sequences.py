@@ -15,16 +15,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.measures import row_count
+from tallyflow.functions.measures import bit_of, row_count
 from tallyflow.functions.times import floor_div
-from tallyflow.operators.navigation import EVENT_ORDER, session_views
-from tallyflow.operators.ordered import Fold, as_of_join, scan, time_chunk
+from tallyflow.operators.navigation import session_paths
+from tallyflow.operators.ordered import Fold, as_of_join, scan
+from tallyflow.operators.selection import pageviews
+from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import SESSION_KEY
 from tallyflow.sources.scratch import materialize
 
 # Positions below this are also kept as the bits of one number, which covers most sessions whole.
 _MASKED_POSITIONS = 62
-_VIEWS_PER_CHUNK = 4096
+_CHUNK_VIEWS = 4096
 
 
 def frequent_sequences(
@@ -64,11 +66,10 @@ def frequent_sequences(
 
 def _numbered_views(events: DataFrame) -> DataFrame:
     """Each view's `page` and `position` from 1. A `session` is named by its least record id."""
+    views, in_session = session_paths(pageviews(events, "page", *SESSION_KEY))
     numbered = scan(
-        session_views(events),
-        SESSION_KEY,
-        time_chunk("event_ts"),
-        EVENT_ORDER,
+        views,
+        in_session,
         running={"position": Fold(F.sum, F.lit(1))},
         overall={"session": Fold(F.min, F.col("record_id"))},
     )
@@ -107,9 +108,7 @@ def _advance(extended: DataFrame, views: DataFrame) -> DataFrame:
     deep_moves = as_of_join(
         moves.where(following.isNull()).withColumn("rewound", -(done + 1)),
         deep_views.select("session", "page", (-F.col("position")).alias("rewound")),
-        ["session", "page"],
-        "rewound",
-        floor_div(F.col("rewound"), _VIEWS_PER_CHUNK),
+        SplitWindow(["session", "page"], ["rewound"], floor_div(F.col("rewound"), _CHUNK_VIEWS)),
     )
     return (
         moves.where(following.isNotNull())
@@ -119,5 +118,4 @@ def _advance(extended: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def _bit(position: Column) -> Column:
-    shifted = F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
-    return F.when(position < _MASKED_POSITIONS, shifted)
+    return F.when(position < _MASKED_POSITIONS, bit_of(position))

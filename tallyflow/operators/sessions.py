@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyflow.functions.events import is_type, only_for
 from tallyflow.functions.measures import or_zero, row_count, sum_or_zero
 from tallyflow.functions.times import as_utc, instant, shift, slot
-from tallyflow.operators.ordered import sampled_chunk, with_position
+from tallyflow.operators.ordered import with_position
 from tallyflow.operators.requests import accepted_requests
 from tallyflow.operators.selection import each_record_once, user_activity
+from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import PAGEVIEW, PURCHASE, SESSION_KEY, SESSIONS, TIME_TO_LIVE
 from tallyflow.sources.scratch import materialize
 
@@ -37,9 +38,7 @@ def total_spent() -> Column:
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
-    """One row per user and session id. Pauses never split a session."""
-    page = only_for(PAGEVIEW, "page")
-    last_view = F.max(F.when(page.isNotNull(), F.struct("event_ts", "page")))
+    """One row per user and session id, plus `last_viewed_at`. Pauses never split a session."""
     return (
         user_activity(events, "session_id")
         .groupBy(*SESSION_KEY)
@@ -47,13 +46,26 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
             *span_and_counts(),
             sum_or_zero(only_for(PAGEVIEW, "duration_ms")).alias("total_duration_ms"),
             total_spent(),
-            last_view["page"].alias("last_page"),
+            *_last_view(F.col("event_ts"), only_for(PAGEVIEW, "page")),
         )
     )
 
 
+def add_summaries(summaries: DataFrame) -> DataFrame:
+    """Turn summaries of parts of a session into the summary that all its events would give."""
+    return summaries.groupBy(*SESSION_KEY).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *(F.sum(name).alias(name) for name in _ADDITIVE),
+        *_last_view(F.col("last_viewed_at"), F.col("last_page")),
+    )
+
+
 def extend_sessions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Each of the `fresh` session summaries, combined with its `stored` row if there is one."""
+    """Each of the `fresh` session summaries, combined with its `stored` row if there is one.
+
+    A stored row doesn't say when its last page was viewed, so the side that ended later wins.
+    """
     details = [name for name in SESSIONS.names if name not in SESSION_KEY]
     old = F.col("old")
     later_page = F.when(old["ended_at"] > F.col("ended_at"), old["last_page"])
@@ -86,8 +98,7 @@ def answer_drilldowns(
         .where(F.col("written_at") > shift("requested_at", -time_to_live))
         .select("request_id", *SESSIONS.names)
     )
-    chunk = sampled_chunk(found, "session_id")
-    numbered = with_position(found, ["request_id"], chunk, ["session_id"])
+    numbered = with_position(found, SplitWindow.sampled(found, ["request_id"], ["session_id"]))
     return numbered.select("request_id", "position", *SESSIONS.names)
 
 
@@ -153,3 +164,8 @@ def landing_pages(events: DataFrame) -> DataFrame:
             F.sum("total_spent_usd").alias("revenue_usd"),
         )
     )
+
+
+def _last_view(time: Column, page: Column) -> list[Column]:
+    latest = F.max(F.when(page.isNotNull(), F.struct(time.alias("time"), page.alias("page"))))
+    return [latest["page"].alias("last_page"), latest["time"].alias("last_viewed_at")]

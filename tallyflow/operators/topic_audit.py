@@ -8,18 +8,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.measures import or_zero, row_count, sum_or_zero
+from tallyflow.functions.measures import bit_of, block_of, or_zero, row_count, sum_or_zero
 from tallyflow.functions.payloads import explode_field_types, utf8_text
 from tallyflow.functions.times import HOUR, floor_div, floor_time, millis_between, utc_date
 from tallyflow.operators.ordered import with_previous
 from tallyflow.operators.percentiles import exact_percentiles
 from tallyflow.operators.ranking import first_per_group
+from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import EVENT
 
 METER_INTERVAL = timedelta(seconds=10)
 LATE_AFTER_MS = 600_000
 
-_OFFSETS_PER_CHUNK = 16_384
+_BLOCKS_PER_CHUNK = 16_384
 
 
 def throughput(messages: DataFrame, interval: timedelta = METER_INTERVAL) -> DataFrame:
@@ -52,33 +53,50 @@ def lateness(events: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame
 
 def partition_report(messages: DataFrame) -> DataFrame:
     """Per topic partition: the offsets that are missing, and its most frequent key."""
-    partition, offset = ["topic_partition"], F.col("topic_offset")
-    offsets = messages.groupBy(*partition, offset).agg(
-        row_count().alias("messages"), F.count_if(F.col("msg_key").isNull()).alias("keyless")
-    )
-    skipped = offset - F.col("previous.topic_offset") - 1
-    coverage = (
-        with_previous(
-            offsets, partition, floor_div(offset, _OFFSETS_PER_CHUNK), [offset], ["topic_offset"]
-        )
-        .groupBy(*partition)
-        .agg(
-            F.sum("messages").alias("message_count"),
-            F.min(offset).alias("first_offset"),
-            F.max(offset).alias("last_offset"),
-            sum_or_zero(skipped).alias("missing_offsets"),
-            F.count_if(skipped > 0).alias("gap_count"),
-            or_zero(F.max(skipped)).alias("longest_gap"),
-            F.sum("keyless").alias("keyless_count"),
-        )
-    )
+    partition = ["topic_partition"]
     keys = (
         messages.where(F.col("msg_key").isNotNull())
         .groupBy(*partition, F.col("msg_key").alias("top_key"))
         .agg(row_count().alias("top_key_count"))
     )
     heaviest = first_per_group(keys, partition, [F.desc("top_key_count"), "top_key"])
-    return coverage.join(heaviest, partition, "left").fillna({"top_key_count": 0})
+    return offset_coverage(messages).join(heaviest, partition, "left").fillna({"top_key_count": 0})
+
+
+def offset_coverage(messages: DataFrame) -> DataFrame:
+    """Per topic partition: its messages, its range of offsets and the gaps in that range.
+
+    Offsets are folded into the bits of one number per block of 64 before the shuffle. A gap is a
+    run of zeros inside a block, or the distance from one block's last offset to the next's first.
+    """
+    offset = F.col("topic_offset")
+    blocks = messages.groupBy("topic_partition", block_of(offset).alias("block")).agg(
+        row_count().alias("messages"),
+        F.count_if(F.col("msg_key").isNull()).alias("keyless"),
+        F.min(offset).alias("first"),
+        F.max(offset).alias("last"),
+        F.bit_or(bit_of(offset)).alias("present"),
+    )
+    chunk = floor_div(F.col("block"), _BLOCKS_PER_CHUNK)
+    zeros = F.regexp_extract_all(F.bin("present"), F.lit("(0+)1"))
+    inner_gaps = F.transform(zeros, lambda run: F.length(run).cast("long"))
+    gap_before = F.col("first") - F.col("previous.last") - 1
+    gaps = F.filter(F.array_append(inner_gaps, gap_before), lambda gap: gap > 0)
+    missing = F.aggregate("gaps", F.lit(0).cast("long"), lambda so_far, gap: so_far + gap)
+    return (
+        with_previous(blocks, SplitWindow(["topic_partition"], ["block"], chunk), "last")
+        .withColumn("gaps", gaps)
+        .groupBy("topic_partition")
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("last_offset"),
+            F.sum(missing).alias("missing_offsets"),
+            F.sum(F.size("gaps")).alias("gap_count"),
+            or_zero(F.max(F.array_max("gaps"))).alias("longest_gap"),
+            F.sum("keyless").alias("keyless_count"),
+        )
+    )
 
 
 def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.measures import row_count
+from tallyflow.functions.measures import bit_of, block_of, row_count
 from tallyflow.functions.times import DAY, as_utc, instant
 from tallyflow.operators.codec import accepted_events
 from tallyflow.operators.ranking import first_per_group
@@ -105,8 +105,7 @@ def load_sessions(
     between the two writes neither loses nor doubles anything.
     """
     load = sessions.last_batch(_SESSION_LOADER) + 1
-    block = F.shiftright("message_id", 6)
-    bit = F.expr("shiftleft(1L, int(message_id & 63))")
+    block, bit = block_of(F.col("message_id")), bit_of(F.col("message_id"))
     is_listed = (F.col("block") == block) & (F.col("bits").bitwiseAND(bit) != 0)
     unseen = messages.join(ledger.read([str(n) for n in range(load)]), is_listed, "left_anti")
     entries = unseen.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))

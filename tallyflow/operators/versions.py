@@ -9,16 +9,22 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import or_unknown
 from tallyflow.functions.measures import row_count, sum_or_zero
-from tallyflow.functions.times import floor_div, micros, shift, utc_date
+from tallyflow.functions.times import floor_div, micros, millis_between, shift, utc_date
+from tallyflow.operators.ordered import with_previous
+from tallyflow.operators.percentiles import exact_percentiles
 from tallyflow.operators.ranking import first_per_group
 from tallyflow.operators.rollups import FIVE_MINUTES
+from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import MEASURES, METRIC_KEY, METRICS_LOG, SERIES_KEY
 
+# How soon after its end a window should have its final totals.
+SETTLED_WITHIN = timedelta(minutes=10)
+
 _RECENCY = ("updated_at", "doc_id")
 
 
@@ -27,12 +33,17 @@ def with_series_key(log: DataFrame) -> DataFrame:
     return log.withColumn("region", or_unknown("region"))
 
 
+def newest_version_first() -> list[Column]:
+    """The order of a key's versions: latest `updated_at` first, then highest `doc_id`."""
+    return [F.desc(name) for name in _RECENCY]
+
+
 def current_rows(log: DataFrame) -> DataFrame:
-    """Each key's version with the latest `updated_at`, then the highest `doc_id`.
+    """Each key's newest version.
 
     Filters on the key and column selections that are applied afterwards still reach the scan.
     """
-    return first_per_group(with_series_key(log), METRIC_KEY, [F.desc(name) for name in _RECENCY])
+    return first_per_group(with_series_key(log), METRIC_KEY, newest_version_first())
 
 
 def compact_versions(log: DataFrame) -> DataFrame:
@@ -69,6 +80,31 @@ def overcount(log: DataFrame) -> DataFrame:
     )
 
 
+def settling_times(log: DataFrame, limit: timedelta = SETTLED_WITHIN) -> DataFrame:
+    """Per day and type: how long after their end windows got their last write.
+
+    A window whose last event came early settles before its end, and counts as 0.
+    """
+    delay, limit_ms = F.col("delay_ms"), limit // timedelta(milliseconds=1)
+    last_write = F.greatest(F.max(millis_between("window_end", "updated_at")), F.lit(0))
+    windows = (
+        with_series_key(log)
+        .groupBy(*METRIC_KEY)
+        .agg(last_write.alias("delay_ms"))
+        .withColumn("window_date", utc_date("window_start"))
+    )
+    figures = exact_percentiles(
+        windows,
+        ["window_date", "event_type"],
+        "delay_ms",
+        percents={"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100},
+        counts={"slow_count": delay > limit_ms},
+    )
+    return figures.withColumnRenamed("value_count", "window_count").withColumn(
+        "within_limit", F.col("p99_ms") <= limit_ms
+    )
+
+
 def reconcile(store: DataFrame, log: DataFrame) -> DataFrame:
     """The keys on which the keyed table and the log's current rows disagree, and in what way."""
 
@@ -122,19 +158,15 @@ def load_summary(before: DataFrame, offered: DataFrame, after: DataFrame) -> Dat
 
 
 def series_gaps(log: DataFrame, width: timedelta = FIVE_MINUTES) -> DataFrame:
-    """The stretches between a series' windows that are more than `width` apart.
-
-    Versions are folded first, so a series has no more rows than the calendar has windows.
-    """
-    in_order = Window.partitionBy(*SERIES_KEY).orderBy("window_start")
+    """The stretches between a series' windows that are more than `width` apart."""
+    keys = with_series_key(log).select(*METRIC_KEY)
+    in_series = SplitWindow.sampled(keys, SERIES_KEY, ["window_start"])
     length = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     return (
-        with_series_key(log)
-        .select(*METRIC_KEY)
-        .distinct()
+        with_previous(in_series.distinct(keys), in_series)
         .select(
             *SERIES_KEY,
-            shift(F.lag("window_start").over(in_order), width).alias("gap_start"),
+            shift("previous.window_start", width).alias("gap_start"),
             F.col("window_start").alias("gap_end"),
         )
         .where(length > 0)

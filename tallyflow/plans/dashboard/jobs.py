@@ -11,7 +11,7 @@ from tallyflow.functions.times import utc_date
 from tallyflow.operators import codec, frames, live, requests, rollups, search, series
 from tallyflow.operators.selection import valid
 from tallyflow.operators.sessions import answer_drilldowns
-from tallyflow.operators.versions import current_rows
+from tallyflow.operators.versions import current_rows, with_series_key
 from tallyflow.plans.common import AS_OF, output_folder
 from tallyflow.schemas import METRIC_KEY, PAGEVIEW, SNAPSHOTS
 from tallyflow.sources.parquet import read_spread, read_table, write_folder, write_partitioned
@@ -33,8 +33,10 @@ def messages_to_dashboard(
     Writes `rejected/` and `metrics_5min/`, and answers the panels from the latter.
     """
     folder = output_folder(spark, output_dir, "messages_to_dashboard")
-    decoded = codec.decode_once(read_spread(spark, data_dir, "topic_messages"))
-    write_folder(codec.rejected_messages(decoded), folder.path_of("rejected"))
+    letter = ("message_id", "reject_reason", "raw")
+    sifted = codec.sift_messages(read_spread(spark, data_dir, "topic_messages"))
+    decoded = materialize(sifted.select(*letter, *rollups.METRIC_INPUTS))
+    write_folder(decoded.dropna(subset="reject_reason").select(*letter), folder.path_of("rejected"))
     metrics = rollups.stamped(rollups.window_metrics(valid(decoded)))
     dated = metrics.withColumn("window_date", utc_date("window_start"))
     written = write_partitioned(dated, folder.path_of("metrics_5min"), "window_date", METRIC_KEY)
@@ -57,9 +59,25 @@ def serve_top_n_requests(
     return requests.answer_top_n(asked, _current_metrics(spark, data_dir))
 
 
+def serve_snapshot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all snapshot requests: each type's total and newest rows as they stood when asked."""
+    asked = read_table(spark, data_dir, "dashboard_requests")
+    return live.answer_snapshots(asked, read_table(spark, data_dir, "metrics_log"))
+
+
 def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requests to any endpoint that can't be answered, with each parameter at fault."""
-    return requests.refusals(read_table(spark, data_dir, "dashboard_requests"))
+    """Explain the requests that can't be answered: each parameter at fault, and why.
+
+    A value is 'not_allowed' by the endpoint, or it names a user or series that is 'not_found'.
+    """
+    asked = read_table(spark, data_dir, "dashboard_requests")
+    log = with_series_key(read_table(spark, data_dir, "metrics_log"))
+    unknown = requests.unknown_names(asked, log, read_table(spark, data_dir, "session_store"))
+    return (
+        requests.refusals(asked)
+        .withColumn("reason", F.lit("not_allowed"))
+        .unionByName(unknown.withColumn("reason", F.lit("not_found")))
+    )
 
 
 def user_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +86,15 @@ def user_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_drilldowns(asked, read_table(spark, data_dir, "session_store"))
 
 
-def event_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all word searches over the stored events, newest match first."""
+def event_search(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
+    """Answer all word searches over the stored events, newest match first.
+
+    `index_dir` may name the `postings/` that `search_index_build` wrote for the same events.
+    """
     asked = read_table(spark, data_dir, "dashboard_requests")
-    return search.answer_searches(asked, valid(read_table(spark, data_dir, "stored_events")))
+    events = valid(read_table(spark, data_dir, "stored_events"))
+    index = spark.read.parquet(index_dir) if index_dir else None
+    return search.answer_searches(asked, events, index)
 
 
 def search_index_build(

@@ -5,7 +5,7 @@ WITH sent AS (
            unnest([endpoint, metric, granularity, dimension, lookback, row_limit::VARCHAR]) AS value
     FROM dashboard_requests
 )
-SELECT request_id, endpoint, parameter, value
+SELECT request_id, endpoint, parameter, value, 'not_allowed' AS reason
 FROM sent
 WHERE CASE parameter
     WHEN 'endpoint' THEN value NOT IN ('timeseries', 'top_n', 'snapshot', 'sessions', 'search')
@@ -15,3 +15,17 @@ WHERE CASE parameter
     WHEN 'dimension' THEN endpoint = 'top_n' AND value NOT IN ('region', 'event_type')
     WHEN 'lookback' THEN endpoint = 'top_n' AND value NOT IN ('5m', '15m', '1h', '6h', '24h')
     ELSE endpoint IN ('top_n', 'search') AND row_limit NOT BETWEEN 1 AND 100 END
+UNION ALL
+SELECT request_id, endpoint, 'user_id', user_id, 'not_found'
+FROM dashboard_requests ANTI JOIN session_store USING (user_id)
+WHERE endpoint = 'sessions'
+UNION ALL
+SELECT request_id, endpoint, 'event_type', event_type, 'not_found'
+FROM dashboard_requests
+WHERE endpoint = 'timeseries' AND event_type <> ''
+  AND event_type NOT IN (SELECT event_type FROM metrics_log)
+UNION ALL
+SELECT request_id, endpoint, 'region', region, 'not_found'
+FROM dashboard_requests
+WHERE endpoint = 'timeseries' AND region <> ''
+  AND region NOT IN (SELECT coalesce(region, 'unknown') FROM metrics_log)

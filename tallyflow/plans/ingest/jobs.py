@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.functions.events import region_key
+from tallyflow.functions.events import is_valid, region_key
 from tallyflow.functions.measures import row_count
 from tallyflow.functions.times import format_time
 from tallyflow.operators import codec, dead_letters, topic_audit
@@ -52,23 +52,25 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_events(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Split the messages into one table of clean events per type, and a quarantine.
 
-    Writes `events/` and `quarantine/`, and returns the events read back.
+    One pass writes `messages/outcome=valid/`, with a folder per event type, and
+    `messages/outcome=quarantined/`, with the raw bytes in a folder per reason. Reports the counts
+    and returns the valid events read back.
     """
     folder = output_folder(spark, output_dir, "valid_events")
-    decoded = codec.decode_once(read_spread(spark, data_dir, "topic_messages"))
-    clean = valid(decoded).select(
-        "message_id",
-        "event_type",
-        "event_ts",
-        region_key().alias("region_key"),
-        *schemas.EVENT_DETAILS.names,
-        "ingest_ts",
+    filed = codec.sift_messages(read_spread(spark, data_dir, "topic_messages")).withColumns(
+        {
+            "region_key": region_key(),
+            "outcome": F.when(is_valid(), "valid").otherwise("quarantined"),
+            "kind": F.coalesce("reject_reason", "event_type"),
+        }
     )
-    events = write_folder(clean, folder.path_of("events"), ["event_type"])
-    quarantine = write_folder(codec.rejected_messages(decoded), folder.path_of("quarantine"))
-    reasons = dict(quarantine.groupBy("reject_reason").agg(row_count()).collect())
-    report(folder, valid=events.count(), rejected=sum(reasons.values()), reasons=reasons)
-    return events.drop("region", "service", "message", "ingest_ts")
+    written = write_folder(filed, folder.path_of("messages"), ["outcome", "kind"])
+    counts = dict(written.groupBy("kind").agg(row_count()).collect())
+    accepted = sum(counts.get(event_type, 0) for event_type in schemas.EVENT_TYPES)
+    report(folder, valid=accepted, rejected=sum(counts.values()) - accepted, by_kind=counts)
+    details = [n for n in schemas.EVENT_DETAILS.names if n not in ("region", "service", "message")]
+    events = written.where(F.col("outcome") == "valid")
+    return events.select("message_id", "event_type", "event_ts", "region_key", *details)
 
 
 def publish_events(
@@ -117,7 +119,7 @@ def dead_letter_replay(
     by_day = by_date("queued_date", "queued_at")
     hopeless = Table(spark, folder.path_of("beyond_repair"), schemas.DEAD_LETTERS, by_day).create()
 
-    letters = materialize(dead_letters.repair(read_table(spark, data_dir, "dead_letters")))
+    letters = materialize(dead_letters.repair(read_spread(spark, data_dir, "dead_letters")))
     repaired = letters.where("is_repaired").withColumn("payload_digest", F.sha2("payload", 256))
     unpublished = first_per_group(repaired, ["payload_digest"], ["letter_id"]).join(
         replayed.read(), "payload_digest", "left_anti"

@@ -13,13 +13,12 @@ from tallyflow.functions.events import is_valid
 from tallyflow.functions.times import DAY, HOUR, MINUTE, utc_date
 from tallyflow.operators import rollups, series, upkeep, versions
 from tallyflow.operators.rollups import FIFTEEN_MINUTES, FIVE_MINUTES
-from tallyflow.operators.selection import valid
+from tallyflow.operators.selection import time_slices, valid
 from tallyflow.plans.common import AS_OF, INITIAL_COPY, output_folder, report
 from tallyflow.sources import stores
 from tallyflow.sources.parquet import read_events, read_table, write_partitioned
 from tallyflow.sources.scratch import materialize
 from tallyflow.sources.storage import Folder
-from tallyflow.sources.topic import time_slices
 
 
 def metrics_5min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +108,8 @@ def metrics_upsert(
     table.upsert(store.withColumn("doc_id", F.lit(None).cast("long")), INITIAL_COPY)
 
     log = read_table(spark, data_dir, "metrics_log")
-    batch_number = time_slices(log, "updated_at", batches)
-    for number in range(batches):
-        table.upsert(versions.current_rows(log.where(batch_number == number)))
+    for in_batch in time_slices(log, "updated_at", batches):
+        table.upsert(versions.current_rows(log.where(in_batch)))
     table.compact()
     return table.read().select(*schemas.METRICS.names)
 
@@ -177,6 +175,11 @@ def log_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.overcount(read_table(spark, data_dir, "metrics_log"))
 
 
+def metrics_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long windows go on being revised, to know when a chart can be trusted."""
+    return versions.settling_times(read_table(spark, data_dir, "metrics_log"))
+
+
 def metric_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a series has no windows, to plan backfills."""
     return versions.series_gaps(read_table(spark, data_dir, "metrics_log"))

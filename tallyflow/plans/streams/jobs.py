@@ -97,7 +97,7 @@ def stream_deduplicated_metrics(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Keep 5-minute metrics that count a resent message only once."""
-    return Replay(spark, data_dir, output_dir).run(windows.deduplicated_metrics).drop("updated_at")
+    return Replay(spark, data_dir, output_dir).run(windows.deduplicated_metrics)
 
 
 def stream_sliding_error_rate(
@@ -121,6 +121,13 @@ def stream_top_pages(
     return Replay(spark, data_dir, output_dir).run(windows.top_pages)
 
 
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the per-user session table current, so that a drill-down shows sessions as they go."""
+    return Replay(spark, data_dir, output_dir).run(journeys.user_sessions).drop("written_at")
+
+
 def stream_inactivity_sessions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

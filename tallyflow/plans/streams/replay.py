@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.plans.common import output_folder
 from tallyflow.session import session_settings
-from tallyflow.sources.parquet import read_spread, table_path
+from tallyflow.sources.parquet import read_table, table_path
 from tallyflow.sources.storage import Folder
 from tallyflow.sources.topic import TopicReplay
 from tallyflow.streaming import runtime
@@ -34,7 +34,7 @@ class Replay:
         self.progress_dir = runtime.progress_folder(self.folder.path)
         batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
         self._topic = TopicReplay(
-            read_spread(spark, data_dir, "topic_messages"),
+            read_table(spark, data_dir, "topic_messages"),
             self.folder.path_of("topic"),
             slices=max(min_batches, math.ceil(self._bytes / batch_bytes)),
         )

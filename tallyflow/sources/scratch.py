@@ -3,51 +3,74 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.session import is_local
 from tallyflow.sources.storage import Folder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path nobody has used, below the folder named by `spark.checkpoint.dir`.
+    """A path that nobody has used, below the folder named by `spark.checkpoint.dir`."""
+    root = _scratch_root(spark)
+    return root.path_of(root.new_name(label))
+
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, and read them back from a Parquet table in scratch space.
+
+    This cuts the lineage, and it shows the optimizer their real size instead of an estimate. The
+    table stays until the enclosing `scratch_scope`, if there is one, ends.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyflow-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/tallyflow/{label}-{uuid.uuid4().hex}"
+    return Iterations(rows.sparkSession, "step").advance(rows)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute `rows` once and read them back from Parquet, by default in scratch space.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete, on leaving the block, the intermediate tables that were written inside it.
 
-    This cuts the lineage, and it shows the optimizer their real size instead of an estimate.
+    DataFrames that were built in the block must also be consumed in it.
     """
-    spark = rows.sparkSession
-    path = path or scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 class Iterations:
     """Holds the state of an iterative job, keeping only the newest one on disk."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
-        self._folder = Folder(spark, scratch_folder(spark, label))
+        self._root = _scratch_root(spark)
+        self._label = label
         self._newest: str | None = None
+        if cleanup := _cleanup.get():
+            cleanup.callback(self._discard_newest)
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Store `state`. The state returned before it must not be used afterwards."""
-        previous, self._newest = self._newest, self._folder.new_name("state")
-        stored = materialize(state, self._folder.path_of(self._newest))
-        if previous:
-            self._folder.discard(previous)
-        return stored
+        name = self._root.new_name(self._label)
+        state.write.parquet(self._root.path_of(name))
+        self._discard_newest()
+        self._newest = name
+        return state.sparkSession.read.schema(state.schema).parquet(self._root.path_of(name))
+
+    def _discard_newest(self) -> None:
+        if self._newest:
+            self._root.discard(self._newest)
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
+    """Only a local session may leave the setting out; it then gets a temporary folder."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyflow-"))
+        shared = context.getCheckpointDir()
+    return Folder(spark, f"{shared.rstrip('/')}/tallyflow")

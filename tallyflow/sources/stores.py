@@ -38,10 +38,12 @@ def metrics_log(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.METRICS_LOG, partitioning, sort_by=schemas.METRIC_KEY)
 
 
-def session_table(spark: SparkSession, path: str) -> KeyedTable:
+def session_table(
+    spark: SparkSession, path: str, schema: StructType = schemas.SESSION_STORE
+) -> KeyedTable:
     """One row per user and session, sorted so that a user's sessions lie together."""
     partitioning = by_hash("user_id", USER_BUCKETS)
-    return KeyedTable(spark, path, schemas.SESSION_STORE, partitioning, schemas.SESSION_KEY)
+    return KeyedTable(spark, path, schema, partitioning, schemas.SESSION_KEY)
 
 
 def message_ledger(spark: SparkSession, path: str) -> Table:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.events import message_key
 from tallyflow.operators.codec import encode_events
+from tallyflow.operators.selection import time_slices
 from tallyflow.schemas import TOPIC_MESSAGES
 from tallyflow.sources.parquet import write_folder
 from tallyflow.sources.storage import Folder
@@ -19,6 +20,7 @@ TOPIC_PARTITIONS = 3
 KAFKA_DEFAULTS = {"startingOffsets": "latest", "failOnDataLoss": "false"}
 
 _OFFSET_BITS = 48
+_LEAST_ROWS_PER_FILE = 5000
 
 
 def kafka_stream(
@@ -56,16 +58,6 @@ def folder_stream(
     return reader.options(**(options or {})).parquet(path)
 
 
-def time_slices(rows: DataFrame, time: str, slices: int) -> Column:
-    """A number below `slices` that cuts `rows` into parts of similar size, in order of `time`."""
-    if slices < 2:
-        return F.lit(0)
-    moment = F.unix_micros(time)
-    shares = [number / slices for number in range(1, slices)]
-    borders = rows.agg(F.percentile_approx(moment, shares, 100 * slices)).first()[0]
-    return F.size(F.filter(F.lit(borders), lambda border: border < moment)) if borders else F.lit(0)
-
-
 class TopicReplay:
     """Plays stored messages into a folder, a slice at a time, in the order the broker took them.
 
@@ -76,10 +68,7 @@ class TopicReplay:
         self._spark = messages.sparkSession
         self._folder = Folder(self._spark, path)
         if not self._folder.exists("waiting"):
-            draft = self._folder.new_name("draft")
-            sliced = messages.withColumn("slice", time_slices(messages, "ingest_ts", slices))
-            sliced.write.partitionBy("slice").parquet(self._folder.path_of(draft))
-            self._folder.move(draft, "waiting")
+            self._stage(messages, slices)
         self._folder.make("delivered")
 
     def stream(self) -> DataFrame:
@@ -95,6 +84,17 @@ class TopicReplay:
         for number in self.waiting()[:1]:
             self._folder.move(f"waiting/slice={number}", f"delivered/{number:06d}")
 
+    def _stage(self, messages: DataFrame, slices: int) -> None:
+        """Write each slice in enough files to occupy all cores, which takes no shuffle."""
+        parts = time_slices(messages, "ingest_ts", slices)
+        number = F.coalesce(*(F.when(in_part, index) for index, in_part in enumerate(parts)))
+        files = len(parts) * self._spark.sparkContext.defaultParallelism
+        rows_per_file = max(messages.count() // files, _LEAST_ROWS_PER_FILE)
+        draft = self._folder.new_name("draft")
+        writer = messages.withColumn("slice", number).write.partitionBy("slice")
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(self._folder.path_of(draft))
+        self._folder.move(draft, "waiting")
+
 
 def partition_of(key: Column | str, number: str, partitions: int = TOPIC_PARTITIONS) -> Column:
     """A message's partition: the same for equal keys; keyless ones are spread by their `number`."""
@@ -111,7 +111,9 @@ def publish(events: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS) ->
     order = ["topic_partition", "event_ts", "record_id"]
     in_order = (
         events.withColumn("topic_partition", partition_of(message_key(), "record_id", partitions))
-        .repartitionByRange(*order)
+        # The task that read a row breaks ties, so that even a flood of copies can be cut.
+        .withColumn("_reader", F.spark_partition_id())
+        .repartitionByRange(*order, "_reader")
         .sortWithinPartitions(*order)
     )
     messages = encode_events(in_order).select(*order, "msg_key", "msg_value")

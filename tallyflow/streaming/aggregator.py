@@ -8,13 +8,14 @@ the opposite choice.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import MINUTE, utc_date
+from tallyflow.operators import upkeep
 from tallyflow.operators.codec import accepted_events, decode_messages, rejected_messages
 from tallyflow.operators.rollups import (
     FIFTEEN_MINUTES,
@@ -24,9 +25,8 @@ from tallyflow.operators.rollups import (
     window_metrics,
 )
 from tallyflow.operators.selection import valid
-from tallyflow.operators.upkeep import with_doc_ids
 from tallyflow.operators.versions import current_rows
-from tallyflow.schemas import EVENT_DETAILS, WINDOW_METRICS
+from tallyflow.schemas import EVENT_DETAILS, TIME_TO_LIVE, WINDOW_METRICS
 from tallyflow.sources import stores
 from tallyflow.sources.tables import Batch, KeyedTable, Table
 from tallyflow.streaming import runtime
@@ -53,15 +53,20 @@ class AggregatorTables(NamedTuple):
     dead_letters: Table
 
     @classmethod
-    def create(cls, spark: SparkSession, output_dir: str) -> Self:
-        """Open the tables below `output_dir`, making those that don't exist."""
+    def at(cls, spark: SparkSession, output_dir: str) -> Self:
+        """The tables below `output_dir`. Using one that doesn't exist is an error."""
         return cls(
-            stores.metrics_table(spark, f"{output_dir}/metrics_5min").create(),
-            stores.metrics_table(spark, f"{output_dir}/metrics_15min").create(),
-            stores.metrics_log(spark, f"{output_dir}/metrics_log").create(),
-            stores.dead_letter_table(spark, f"{output_dir}/dead_letters").create(),
+            stores.metrics_table(spark, f"{output_dir}/metrics_5min"),
+            stores.metrics_table(spark, f"{output_dir}/metrics_15min"),
+            stores.metrics_log(spark, f"{output_dir}/metrics_log"),
+            stores.dead_letter_table(spark, f"{output_dir}/dead_letters"),
         )
 
+    @classmethod
+    def create(cls, spark: SparkSession, output_dir: str) -> Self:
+        """The tables below `output_dir`, making those that don't exist."""
+        return cls(*(table.create() for table in cls.at(spark, output_dir)))
+
     def sinks(self) -> AggregatorSinks:
         """The keyed 5-minute table comes first and must succeed; the log is best effort."""
         return AggregatorSinks(
@@ -70,6 +75,23 @@ class AggregatorTables(NamedTuple):
             [table_sink("dead_letters", self.dead_letters)],
         )
 
+    def tidy(self, now: datetime, time_to_live: timedelta = TIME_TO_LIVE) -> dict[str, object]:
+        """Expire old metric rows and log segments, merge small files, and say what was done.
+
+        A table has one writer at a time, so the job must be stopped meanwhile. Files that earlier
+        runs wrote are never deleted; those that no table uses any more are listed instead.
+        """
+        figures: dict[str, object] = {
+            name: upkeep.expire_rows(table, "updated_at", now, time_to_live)._asdict()
+            for name, table in self._asdict().items()
+            if isinstance(table, KeyedTable)
+        }
+        last_expired = upkeep.last_expired_segment(now, time_to_live)
+        figures["dropped_segments"] = upkeep.drop_dates_through(self.metrics_log, last_expired)
+        for table in self:
+            table.compact()
+        return {**figures, "unused_paths": [path for table in self for path in table.vacuum()]}
+
     def both_widths(self) -> DataFrame:
         """The rows of the two keyed tables, told apart by `width_minutes`."""
         return labelled_by_width(self.metrics_5min.read(), FIVE_MINUTES).unionByName(
@@ -82,7 +104,7 @@ def log_sink(metrics_log: Table) -> Sink:
 
     def write(rows: DataFrame, batch: Batch) -> int:
         first_id = (metrics_log.version() + 1) * _IDS_PER_WRITE
-        return metrics_log.append(with_doc_ids(rows, first_id), batch)
+        return metrics_log.append(upkeep.with_doc_ids(rows, first_id), batch)
 
     return Sink("metrics_log", write, required=False)
 

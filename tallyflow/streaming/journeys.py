@@ -1,4 +1,4 @@
-"""Following users on the stream: their visits, checkouts and progress through the funnel.
+"""Following users on the stream: their sessions, visits, checkouts and progress through the funnel.
 
 A user's history is never one value in the state store, since a script can make it arbitrarily
 long. What can't be folded into a few numbers is kept as rows of a table.
@@ -13,15 +13,29 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_timely, is_type
 from tallyflow.functions.times import DAY, HOUR, from_micros, interval_text, slot
+from tallyflow.operators import sessions
 from tallyflow.operators.codec import accepted_events
 from tallyflow.operators.commerce import CHECKOUT, PURCHASE_WITHIN, match_checkouts
 from tallyflow.operators.funnels import PURCHASE_FUNNEL, is_any_step, reach_times, step_events
+from tallyflow.operators.rollups import stamped
 from tallyflow.operators.selection import user_activity
-from tallyflow.operators.sessions import VISIT_GAP, span_and_counts, total_spent
+from tallyflow.operators.skew import matching
 from tallyflow.operators.upkeep import drop_dates_through
-from tallyflow.schemas import DOUBLE, FLAG, INT, LONG, PURCHASE, SESSION_KEY, TEXT, TIME, struct_of
+from tallyflow.schemas import (
+    DOUBLE,
+    FLAG,
+    INT,
+    LONG,
+    PURCHASE,
+    SESSION_KEY,
+    SESSION_STORE,
+    TEXT,
+    TIME,
+    struct_of,
+)
+from tallyflow.sources.scratch import materialize
 from tallyflow.sources.storage import Folder
-from tallyflow.sources.stores import USER_BUCKETS
+from tallyflow.sources.stores import USER_BUCKETS, session_table
 from tallyflow.sources.tables import Batch, KeyedTable, Table, by_date, by_hash
 from tallyflow.streaming.runtime import Output, Sink, StreamJob, progress_folder, table_sink
 from tallyflow.streaming.windows import timely_events
@@ -47,8 +61,32 @@ _MERGE_BEFORE_SHUFFLE = {
 }
 
 
+def user_sessions(messages: DataFrame, output_dir: str) -> StreamJob:
+    """Keep the session table current, however the events are cut into batches.
+
+    A session may go on after any pause, so the table itself is the state.
+    """
+    events = user_activity(accepted_events(messages), "session_id").select(
+        *SESSION_KEY, "event_type", "event_ts", "page", "duration_ms", "amount_usd"
+    )
+    schema = struct_of(SESSION_STORE, last_viewed_at=TIME)
+    table = session_table(messages.sparkSession, f"{output_dir}/sessions", schema).create()
+
+    def extend(new_events: DataFrame, batch: Batch) -> int:
+        fresh = materialize(sessions.summarize_sessions(new_events))
+        stored = matching(table.read(), fresh.select(*SESSION_KEY)).select(*fresh.columns)
+        extended = sessions.add_summaries(fresh.union(stored))
+        return table.upsert(stamped(extended, name="written_at"), batch)
+
+    output = Output("user_sessions", events, "append", [Sink("sessions", extend, single_pass=True)])
+    return StreamJob([output], lambda: table.read().select(*SESSION_STORE.names))
+
+
 def inactivity_sessions(
-    messages: DataFrame, output_dir: str, gap: timedelta = VISIT_GAP, tolerance: timedelta = HOUR
+    messages: DataFrame,
+    output_dir: str,
+    gap: timedelta = sessions.VISIT_GAP,
+    tolerance: timedelta = HOUR,
 ) -> StreamJob:
     """Each user's visits. One is written, and forgotten, once no timely event can extend it.
 
@@ -58,7 +96,7 @@ def inactivity_sessions(
     visits = (
         timely_events(user_activity(accepted_events(messages)), tolerance)
         .groupBy("user_id", F.session_window("event_ts", interval_text(gap)))
-        .agg(*span_and_counts(), total_spent())
+        .agg(*sessions.span_and_counts(), sessions.total_spent())
         .drop("session_window")
     )
     partitioning = by_date("start_date", "started_at")
@@ -85,7 +123,7 @@ def checkout_outcomes(
 ) -> StreamJob:
     """Every checkout with the purchases that followed it; it is abandoned until one arrives."""
     events = (
-        user_activity(accepted_events(messages), "session_id")
+        user_activity(accepted_events(messages, [CHECKOUT.page, PURCHASE]), "session_id")
         .where(is_timely(tolerance) & (CHECKOUT.matches() | is_type(PURCHASE)))
         .select(
             "message_id", *SESSION_KEY, "event_type", "event_ts", "page", "amount_usd", "ingest_ts"
@@ -99,7 +137,7 @@ def checkout_outcomes(
 def funnel_progress(messages: DataFrame, output_dir: str) -> StreamJob:
     """Each user's place in the purchase funnel, whatever the order in which their events come."""
     events = (
-        user_activity(accepted_events(messages))
+        user_activity(accepted_events(messages, [step.name for step in PURCHASE_FUNNEL]))
         .where(is_any_step(PURCHASE_FUNNEL))
         .select("user_id", "event_type", "event_ts", "page")
     )
@@ -130,23 +168,28 @@ class _CheckoutMatcher:
         ).create()
 
     def update(self, fresh: DataFrame, batch: Batch) -> None:
+        """Take in a batch. Every step can be repeated after a failure."""
         self._recent.append(fresh, batch)
-        block = slot("event_ts", PURCHASE_WITHIN)
-        recent = self._recent.read().withColumn("block", block)
-
-        def near_fresh(*distances: int) -> DataFrame:
-            blocks = F.explode(F.array(*(block + distance for distance in distances)))
-            places = fresh.select(*SESSION_KEY, blocks.alias("block")).distinct()
-            return recent.join(places, places.columns, "left_semi")
-
-        checkouts = near_fresh(-1, 0).where(CHECKOUT.matches())
-        purchases = near_fresh(-1, 0, 1).where(is_type(PURCHASE))
+        nearby = materialize(self._near(fresh))
+        checkouts, purchases = nearby.where(CHECKOUT.matches()), nearby.where(is_type(PURCHASE))
         self.outcomes.upsert(match_checkouts(checkouts, purchases), batch)
 
         arrival = from_micros(fresh.agg(F.unix_micros(F.min("ingest_ts"))).first()[0])
         oldest_needed = arrival - self._tolerance - PURCHASE_WITHIN
         drop_dates_through(self._recent, (oldest_needed - DAY).date())
 
+    def _near(self, fresh: DataFrame) -> DataFrame:
+        """The checkouts that `fresh` events may affect, and all purchases that those may match."""
+        block = slot("event_ts", PURCHASE_WITHIN)
+        distances = {CHECKOUT.event_type: (-1, 0), PURCHASE: (-1, 0, 1)}
+        places = (
+            F.struct(F.lit(event_type).alias("event_type"), (block + distance).alias("block"))
+            for event_type in distances
+            for distance in distances[event_type]
+        )
+        recent = self._recent.read().withColumn("block", block)
+        return matching(recent, fresh.select(*SESSION_KEY, F.inline(F.array(*places))))
+
 
 class _FunnelTracker:
     """Keeps the step events that could still matter, and walks the funnel for users with new ones.
@@ -166,23 +209,23 @@ class _FunnelTracker:
         ).create()
 
     def update(self, fresh: DataFrame, batch: Batch) -> None:
-        user = ["user_id"]
-        known = self.progress.read().select(*user, F.array(*STEP_TIMES).alias("reached_at"))
-        reached_at = F.get("reached_at", "step")
-        news = (
-            known.join(step_events(fresh, user, PURCHASE_FUNNEL), user, "right")
+        """Take in a batch. Every step can be repeated after a failure."""
+        news = materialize(self._could_count(step_events(fresh, ["user_id"], PURCHASE_FUNNEL)))
+        self._candidates.append(news, batch)
+        history = matching(self._candidates.read(), news.select("user_id")).select(*news.columns)
+        walked = reach_times(materialize(history), ["user_id"], len(STEP_TIMES)).select(
+            "user_id",
+            F.size(F.array_compact("reached_at")).alias("furthest_step"),
+            *(F.get("reached_at", step).alias(name) for step, name in enumerate(STEP_TIMES)),
+        )
+        self.progress.upsert(walked, batch)
+
+    def _could_count(self, moments: DataFrame) -> DataFrame:
+        known = matching(self.progress.read(), moments.select("user_id"))
+        reached_at = F.get(F.array(*STEP_TIMES), "step")
+        return (
+            moments.distinct()
+            .join(known.hint("rebalance"), "user_id", "left")
             .where(reached_at.isNull() | (F.col("event_ts") < reached_at))
-            .drop("reached_at")
-            .persist()
+            .select(*moments.columns)
         )
-        try:
-            self._candidates.append(news, batch)
-            history = self._candidates.read().join(news.select(*user).distinct(), user, "left_semi")
-            walked = reach_times(history.select(*news.columns), user, len(STEP_TIMES)).select(
-                *user,
-                F.size(F.array_compact("reached_at")).alias("furthest_step"),
-                *(F.get("reached_at", step).alias(name) for step, name in enumerate(STEP_TIMES)),
-            )
-            self.progress.upsert(walked, batch)
-        finally:
-            news.unpersist()

@@ -17,6 +17,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from tallyflow.functions.times import interval_text
 from tallyflow.session import session_settings
 from tallyflow.sources.parquet import ROWS_PER_FILE
+from tallyflow.sources.scratch import scratch_scope
 from tallyflow.sources.storage import Folder
 from tallyflow.sources.tables import Batch, KeyedTable, Table, by_date
 
@@ -27,14 +28,23 @@ TRIGGER_INTERVAL = timedelta(seconds=30)
 # The name under which a stream observes how many of its messages were `rejected`.
 VALIDATION = "validation"
 
-_POLL_SECONDS = 0.05
+# Settings for an output whose state grows with the traffic: it spills to disk instead of filling
+# the heap, and a batch saves only what it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_POLL_SECONDS = 0.02
 
 
 class Sink(NamedTuple):
     """A destination for batches. `write` must tolerate getting the same batch again.
 
     If a sink that isn't `required` fails, that is recorded and the stream goes on. A `single_pass`
-    sink reads all rows exactly once and returns their number.
+    sink reads all rows exactly once, so they needn't be cached, and returns how many it wrote.
     """
 
     name: str
@@ -78,7 +88,8 @@ class Output:
     def deliver(self, rows: DataFrame, batch: Batch) -> Delivery:
         """Compute a batch once and hand it to the sinks. An empty one changes none of them."""
         # A stateful stream turns adaptive execution off, but the sinks need it to even out skew.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        adaptive = session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, scratch_scope():
             match self.sinks:
                 case [Sink(required=True, single_pass=True) as only]:
                     delivery = Delivery(only.write(rows, batch))

@@ -42,8 +42,16 @@ from tallyflow.schemas import (
     struct_of,
 )
 from tallyflow.sources import stores
+from tallyflow.sources.scratch import materialize
 from tallyflow.sources.tables import Batch, KeyedTable, Table, by_date
-from tallyflow.streaming.runtime import Output, Sink, StreamJob, table_sink, upserting_job
+from tallyflow.streaming.runtime import (
+    LARGE_STATE,
+    Output,
+    Sink,
+    StreamJob,
+    table_sink,
+    upserting_job,
+)
 
 # The rank error of a percentile is at most one part in this many.
 PERCENTILE_ACCURACY = 2000
@@ -128,12 +136,13 @@ def deduplicated_metrics(
     table = stores.metrics_table(messages.sparkSession, path, schema).create()
 
     def add_to_totals(first_seen: DataFrame, batch: Batch) -> int:
-        added = window_totals(first_seen, FIVE_MINUTES)
+        added = materialize(window_totals(first_seen, FIVE_MINUTES))
         stored = table.read(table.partitions_of(added)).join(added, list(METRIC_KEY), "left_semi")
         totals = widen(added.unionByName(stored.select(*added.columns)), FIVE_MINUTES)
         return table.upsert(stamped(with_means(totals)), batch)
 
-    output = Output("deduplicated_metrics", fresh, "update", [Sink("metrics", add_to_totals)])
+    sinks = [Sink("metrics", add_to_totals, single_pass=True)]
+    output = Output("deduplicated_metrics", fresh, "update", sinks, LARGE_STATE)
     return StreamJob([output], lambda: table.read().select(*WINDOW_METRICS.names))
 
 

@@ -46,7 +46,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "metrics_store": _metrics_store(dice, log),
         "session_store": _session_store(dice),
         "live_frames": numbered([_live_frame(dice) for _ in range(400)], "frame_id"),
-        "dashboard_requests": numbered([_request(dice) for _ in range(400)], "request_id"),
+        "dashboard_requests": numbered(_requests(dice), "request_id"),
     }
 
 
@@ -204,6 +204,12 @@ def _live_frame(dice: Random) -> dict:
     }
 
 
+def _requests(dice: Random) -> list[dict]:
+    mixed = [_request(dice) for _ in range(400)]
+    ages = [0 * TICK, 0 * TICK, TICK, -TICK, 5 * MINUTE, DAY, 30 * DAY]
+    return mixed + [{"endpoint": "snapshot", "requested_at": NOW - age} for age in ages]
+
+
 def _request(dice: Random) -> dict:
     def sometimes(*values: object) -> object:
         return dice.choice(values) if dice.random() < 0.5 else None

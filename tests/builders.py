@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyflow import schemas
+from tallyflow.session import session_settings
 from tallyflow.sources.parquet import INPUT_TABLES, table_path
 from tests.comparison import as_tuples, sort_key
 
@@ -135,6 +138,14 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(listed(rows, *columns), key=sort_key)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that `explain` prints, with nothing abbreviated."""
+    in_full = {"spark.sql.maxMetadataStringLength": "10000"}
+    with session_settings(rows.sparkSession, in_full), redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def reports(output_dir: Path | str) -> list[dict]:
     """The run reports in a job's output folder, oldest first."""
     files = sorted((Path(output_dir) / "reports").glob("*.json"))

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyflow.session import build_session
+from tallyflow.operators.skew import HOT_KEY_MIN_ROWS
+from tallyflow.session import build_session, session_settings
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -42,3 +43,10 @@ def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7)),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture
+def splitting_small_keys(spark: SparkSession) -> Iterator[None]:
+    """Treat a key with a large share of a tiny table like one with that share of a huge table."""
+    with session_settings(spark, {HOT_KEY_MIN_ROWS: "0"}):
+        yield

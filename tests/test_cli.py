@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import inspect
+import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -40,7 +42,7 @@ def test_a_job_takes_its_parameters_and_writes_its_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(result), "step", "user_count") == [(1, 1), (2, 1), (3, 0)]
 
 
-def test_a_streamed_table_answers_dashboard_questions(tmp_path, capsys):
+def test_a_streamed_table_answers_dashboard_questions_until_it_expires(tmp_path, capsys):
     inbox, out = tmp_path / "topic", tmp_path / "out"
     inbox.mkdir()
     messages = on_topic([message(purchase("12:00", 12.5)), message(purchase("12:01", 30.0))])
@@ -54,6 +56,14 @@ def test_a_streamed_table_answers_dashboard_questions(tmp_path, capsys):
         assert cli.main([*question, *table]) == 0
         assert "42.5" in capsys.readouterr().out
 
+    assert cli.main(["tidy", "--output-dir", str(out), "--now", "2999-01-01"]) == 0
+    done = json.loads(capsys.readouterr().out)
+    assert done["metrics_5min"] == done["metrics_15min"] == {"expired_rows": 1, "kept_rows": 0}
+    assert len(done["dropped_segments"]) == 1
+    assert done["unused_paths"] and all(map(os.path.exists, done["unused_paths"]))
+    assert cli.main(["snapshot", *table]) == 0
+    assert "42.5" not in capsys.readouterr().out
+
 
 @pytest.mark.parametrize(
     ("question", "answer"),

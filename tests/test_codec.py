@@ -135,6 +135,13 @@ def test_damaged_payloads_decode_as_the_standard_library_reads_them():
     assert [(text, row) for text, row in zip(payloads, found) if row != read(text)] == []
 
 
+def test_skipping_messages_unparsed_never_loses_an_escaped_value():
+    spellings = ['"/cart"', r'"\/cart"', r'"/\u0063art"', '"/cart/2"', '"/about"']
+    payloads = [GOOD.replace("}", f', "page": {page}}}').encode() for page in spellings]
+    events = codec.accepted_events(messages_frame(*map(message, payloads)), mentioning=["/cart"])
+    assert listed(events, "page") == [("/cart",)] * 3
+
+
 def test_only_a_full_iso_date_and_time_is_readable():
     noon = at("12:00")
     times = {
@@ -205,10 +212,11 @@ def test_a_dead_letter_keeps_its_bytes_and_the_fields_that_parsed():
 def test_valid_events_are_filed_by_type_and_the_rest_is_quarantined(spark, tmp_path):
     messages = on_topic([message(view()), message(purchase()), message(b"{oops"), message(b"{}")])
     data, out = write_tables(tmp_path / "in", topic_messages=messages), tmp_path / "out"
-    assert rows_of(jobs.valid_events(spark, data, output_dir=str(out)), "message_id") == [(1,), (2,)]
-    folders = sorted(path.name for path in (out / "events").glob("event_type=*"))
-    assert folders == ["event_type=pageview", "event_type=purchase"]
-    quarantine = spark.read.parquet(str(out / "quarantine"))
+    events = jobs.valid_events(spark, data, output_dir=str(out))
+    assert rows_of(events, "message_id") == [(1,), (2,)]
+    folders = sorted(path.name for path in (out / "messages" / "outcome=valid").iterdir())
+    assert folders == ["kind=pageview", "kind=purchase"]
+    quarantine = spark.read.parquet(str(out / "messages" / "outcome=quarantined"))
     assert rows_of(quarantine, "raw", "reject_reason") == [
         (b"{oops", "malformed_json"),
         (b"{}", "missing_event_type"),

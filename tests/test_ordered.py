@@ -11,17 +11,29 @@ from pyspark.sql import functions as F
 from tallyflow.functions.times import floor_div
 from tallyflow.operators import ordered
 from tallyflow.operators.ordered import Fold
-from tallyflow.operators.percentiles import exact_percentiles
+from tallyflow.operators.percentiles import exact_percentiles, magnitude_chunk
+from tallyflow.operators.skew import SplitWindow
 from tests.builders import NOW, frame_of, listed, rows_of
 
 COLUMNS = "id int, key string, time long, value int"
 
-chunk_widths = pytest.mark.parametrize("width", [1, 7, 10_000])
+chunk_widths = pytest.mark.parametrize("width", [1, 7, 10_000, "whole", "sampled"])
+
+pytestmark = pytest.mark.usefixtures("splitting_small_keys")
+
+
+def window_of(rows, width):
+    keys, order = ["key"], ["time", "id"]
+    if width == "sampled":
+        window = SplitWindow.sampled(frame_of(COLUMNS, *rows), keys, order)
+        assert window.chunk is not None
+        return window
+    return SplitWindow(keys, order, None if width == "whole" else floor_div(F.col("time"), width))
 
 
 def random_rows(seed, count=300):
     dice = Random(seed)
-    keys = ["hot"] * 6 + ["a", "b", "", None]
+    keys = ["hot"] * 18 + [None] * 6 + ["a", "b", "c", "d", "e", ""]
     return [
         (number, dice.choice(keys), dice.randint(-40, 40), dice.choice([None, -3, 1, 5, 8]))
         for number in range(count)
@@ -42,9 +54,7 @@ def test_running_and_overall_folds(width):
     rows, value = random_rows(1), F.col("value")
     found = ordered.scan(
         frame_of(COLUMNS, *rows),
-        ["key"],
-        floor_div(F.col("time"), width),
-        ["time", "id"],
+        window_of(rows, width),
         running={"place": Fold(F.sum, F.lit(1)), "peak": Fold(F.max, value)},
         overall={"total": Fold(F.sum, value)},
     )
@@ -61,8 +71,8 @@ def test_running_and_overall_folds(width):
 
 @chunk_widths
 def test_the_previous_row_is_found_across_chunks(width):
-    rows, chunk = random_rows(2), floor_div(F.col("time"), width)
-    found = ordered.with_previous(frame_of(COLUMNS, *rows), ["key"], chunk, ["time", "id"], ["id"])
+    rows = random_rows(2)
+    found = ordered.with_previous(frame_of(COLUMNS, *rows), window_of(rows, width))
     assert rows_of(found, "id", "previous.id") == [
         (row[0], ([(None,)] + up_to(rows, row))[-2][0]) for row in rows
     ]
@@ -71,9 +81,8 @@ def test_the_previous_row_is_found_across_chunks(width):
 @chunk_widths
 def test_an_as_of_join_takes_the_latest_mark_and_never_matches_null_keys(width):
     probes, marks = random_rows(3), random_rows(4, count=60)
-    chunk = floor_div(F.col("time"), width)
     found = ordered.as_of_join(
-        frame_of(COLUMNS, *probes), frame_of(COLUMNS, *marks), ["key"], "time", chunk
+        frame_of(COLUMNS, *probes), frame_of(COLUMNS, *marks), window_of(probes, width)
     )
 
     def latest(key, time):
@@ -99,17 +108,10 @@ def test_following_marks_are_those_strictly_after_and_at_most_a_span_later():
     ]
 
 
-def test_sampled_chunks_follow_the_order_and_split_ids_with_a_long_common_prefix():
-    ids = frame_of("id string", *((f"s-long-common-prefix-{n}",) for n in range(4000)))
-    chunks = [chunk for _, chunk in rows_of(ids.select("id", ordered.sampled_chunk(ids, "id")))]
-    assert chunks == sorted(chunks)
-    assert max(map(chunks.count, set(chunks))) < 200
-
-
 def test_magnitude_chunks_never_decrease():
     values = [-(2**63), -1001, -1000, -1, 0, 1, 2, 1000, 1001, 2**53, 2**53 + 1, 2**63 - 1]
     numbers = frame_of("value long", *((value,) for value in values))
-    chunks = listed(numbers.select(ordered.magnitude_chunk(F.col("value"))))
+    chunks = listed(numbers.select(magnitude_chunk(F.col("value"))))
     assert chunks == sorted(chunks)
 
 

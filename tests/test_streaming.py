@@ -140,7 +140,8 @@ def test_dead_letters_can_go_through_any_connector(spark, feed, tmp_path):
     path = str(tmp_path / "elsewhere")
     stream.job.outputs[0].sinks = [runtime.connector_sink("orc", {"path": path}, topic.to_kafka)]
     stream.send(view(), message(b"{}"))
-    assert listed(spark.read.orc(path)) == [(None, b'{"ingest_ts":"2026-09-29T12:00:00.000+00:00"}')]
+    letter = b'{"ingest_ts":"2026-09-29T12:00:00.000+00:00"}'
+    assert listed(spark.read.orc(path)) == [(None, letter)]
 
 
 def test_the_archive_has_a_folder_per_event_date_and_each_message_once(feed):
@@ -201,6 +202,16 @@ def test_each_batch_adds_one_snapshot_and_rejected_messages_move_its_clock(spark
     assert spark.read.parquet(str(stream.output_dir / "snapshots")).count() == 3
 
 
+def test_a_late_view_becomes_the_last_page_of_a_session_that_ended_with_a_purchase(feed):
+    stream = feed(journeys.user_sessions)
+    stream.send(view("12:00", "/cart"), purchase("12:05"), view(session_id="s-idle"))
+    idle = stream.result()[-1]
+    stream.send_with_crash(view("12:03", "/checkout"))
+    columns = ("ended_at", "page_count", "purchase_count", "last_page")
+    assert stream.result(*columns) == [(at("12:00"), 1, 0, "/"), (at("12:05"), 2, 1, "/checkout")]
+    assert stream.result()[-1] == idle
+
+
 def test_a_late_event_joins_two_open_visits_and_closed_ones_leave_the_state(feed):
     stream = feed(journeys.inactivity_sessions)
     stream.send(view("12:00"), purchase("13:00"))
@@ -246,7 +257,8 @@ def test_bounded_counts_lie_between_the_safe_and_the_accepted_messages(spark, da
                  FROM accepted_messages WHERE event_ts <= ingest_ts + INTERVAL 5 MINUTE)
            GROUP BY ALL""",
     )
-    found = {r[:3]: r[3] for r in listed(jobs.stream_bounded_lateness_counts(spark, datasets[dataset]))}
+    counts = jobs.stream_bounded_lateness_counts(spark, datasets[dataset])
+    found = {row[:3]: row[3] for row in listed(counts)}
     assert found.keys() <= {row[:3] for row in bounds}
     assert all(safe <= found.get(tuple(key), 0) <= accepted for *key, safe, accepted in bounds)
 

@@ -12,7 +12,7 @@ from tallyflow.plans.metrics import jobs as metric_jobs
 from tallyflow.plans.retention import jobs as retention_jobs
 from tallyflow.schemas import METRIC_KEY, METRICS, SESSION_STORE
 from tallyflow.sources import stores, tables
-from tallyflow.sources.scratch import Iterations, scratch_folder
+from tallyflow.sources.scratch import Iterations, materialize, scratch_folder, scratch_scope
 from tallyflow.sources.storage import Folder
 from tallyflow.sources.tables import Batch, KeyedTable, by_date
 from tests.builders import (
@@ -225,3 +225,13 @@ def test_an_iterative_job_keeps_only_its_newest_state(spark):
     second = iterations.advance(first.select(first.id + 1))
     assert rows_of(second) == [(1,), (2,), (3,)]
     assert not Folder(spark, first_file).exists()
+
+
+def test_a_scope_deletes_its_own_intermediate_tables_even_after_a_failure(spark):
+    rows = spark.range(3, numPartitions=1)
+    [before] = materialize(rows).inputFiles()
+    with pytest.raises(OSError), scratch_scope():
+        [inside] = materialize(rows).inputFiles()
+        fail()
+    [after] = materialize(rows).inputFiles()
+    assert [Folder(spark, file).exists() for file in (before, inside, after)] == [True, False, True]
