@@ -6,8 +6,9 @@ import argparse
 import inspect
 import json
 import logging
+import shlex
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from tallyflow.sources.scratch import scratch_scope
 from tallyflow.streaming import aggregator, journeys, runtime, windows
 from tallyflow.streaming.progress import ProgressTable
 
+Destination = tuple[str, str, dict[str, str]]
+
 STREAMS = {
     "aggregator": aggregator.ingest,
     "event_archive": aggregator.event_archive,
@@ -70,6 +73,12 @@ def setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def destination(text: str) -> Destination:
+    """'OUTPUT FORMAT NAME=VALUE ...': also write that output through a Spark connector."""
+    output, data_format, *settings = shlex.split(text)
+    return output, data_format, dict(map(setting, settings))
+
+
 # The keyword parameters that jobs have, and how to read each from the command line.
 JOB_OPTIONS = {
     "output_dir": str,
@@ -114,55 +123,68 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, handler, **optional) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable, *shared: Callable, **optional: Callable):
+        """Add a command whose `optional` flags are passed on under their own names."""
         own = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         own.set_defaults(command=handler, passed_on=list(optional))
+        for add_arguments in shared:
+            add_arguments(own)
         for option, read in optional.items():
             explanation = None if read in (str, int) else read.__doc__
             own.add_argument(_flag(option), type=read, help=explanation)
         return own
 
     command("list", _list_jobs)
+    run = command("run", _run_job, _tables_arguments, **JOB_OPTIONS)
+    run.add_argument("job", choices=catalog.all_jobs(), metavar="JOB")
 
-    stream = command("stream", _stream)
-    stream.add_argument("name", choices=STREAMS)
-    source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--folder", help="a folder in which Parquet files of messages appear")
-    source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    stream.add_argument("--topic", default="events", help="the Kafka topic (default: events)")
-    stream.add_argument("--source-option", type=setting, action="append", default=[])
-    stream.add_argument("--output-dir", required=True, help="for the tables and the checkpoints")
-    stream.add_argument("--trigger", type=seconds, default=runtime.TRIGGER_INTERVAL, help="seconds")
-    stream.add_argument("--once", action="store_true", help="stop after the input that is there")
-
+    command("stream", _stream, _stream_arguments)
     tidy = command("tidy", _tidy, now=moment, time_to_live=days)
     tidy.add_argument("--output-dir", required=True, help="where the aggregator keeps its tables")
 
-    run = command("run", _run_job, **JOB_OPTIONS)
-    run.add_argument("job", choices=catalog.all_jobs(), metavar="JOB")
     filters = {"start": moment, "end": moment, "event_type": str, "region": str}
-    find = command("search", _search, **filters, limit=int)
-    find.add_argument("text")
-    drilldown = command("sessions", _sessions, now=moment)
-    drilldown.add_argument("user_id")
-    over_tables = (run, find, drilldown)
-    for own in over_tables:
-        own.add_argument("--data", required=True, help="the folder of the input tables")
-
-    chart = command("timeseries", _timeseries, metric=str, granularity=str, **filters, now=moment)
-    top = command("top-n", _top_n, metric=str, dimension=str, lookback=str, limit=int, now=moment)
-    over_metrics = (chart, top, command("snapshot", _snapshot, now=moment))
-    for own in over_metrics:
-        source = own.add_mutually_exclusive_group(required=True)
-        source.add_argument("--data", help="the folder of the input tables, to read the log")
-        source.add_argument("--table", help="a keyed metrics table that a job or stream wrote")
-
-    for own in (*over_tables, *over_metrics):
-        own.add_argument("--result", help="write the rows to this new Parquet folder")
-        own.add_argument("--show", type=int, default=30, help="otherwise print this many")
+    charted = {"metric": str, "now": moment}
+    command("timeseries", _timeseries, _metrics_arguments, **charted, granularity=str, **filters)
+    command("top-n", _top_n, _metrics_arguments, **charted, dimension=str, lookback=str, limit=int)
+    command("stats", _stats, _metrics_arguments, now=moment)
+    command("snapshot", _snapshot, _metrics_arguments, now=moment)
+    command("search", _search, _tables_arguments, **filters, limit=int).add_argument("text")
+    command("sessions", _sessions, _tables_arguments, now=moment).add_argument("user_id")
     return parser
 
 
+def _stream_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=STREAMS)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folder", help="a folder in which Parquet files of messages appear")
+    source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    parser.add_argument("--topic", default="events", help="the Kafka topic (default: events)")
+    parser.add_argument("--source-option", type=setting, action="append", default=[])
+    parser.add_argument("--output-dir", required=True, help="for the tables and the checkpoints")
+    parser.add_argument("--trigger", type=seconds, default=runtime.TRIGGER_INTERVAL, help="seconds")
+    parser.add_argument("--once", action="store_true", help="stop after the input that is there")
+    connector = {"type": destination, "action": "append", "default": [], "metavar": "DESTINATION"}
+    parser.add_argument("--send", help=destination.__doc__, **connector)
+    parser.add_argument("--try-send", help="like --send, but a failure is only logged", **connector)
+
+
+def _tables_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    _result_arguments(parser)
+
+
+def _metrics_arguments(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="the folder of the input tables, to read the log")
+    source.add_argument("--table", help="a keyed metrics table that a job or stream wrote")
+    _result_arguments(parser)
+
+
+def _result_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--result", help="write the rows to this new Parquet folder")
+    parser.add_argument("--show", type=int, default=30, help="otherwise print this many")
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs that `run` knows."""
     for area in catalog.AREAS:
@@ -186,14 +208,29 @@ def _stream(options: argparse.Namespace) -> None:
         messages = topic.kafka_stream(spark, options.kafka, options.topic, source_options)
     else:
         messages = topic.folder_stream(spark, options.folder, source_options)
+    outputs = STREAMS[options.name](messages, options.output_dir).outputs
+    _connect(outputs, options.send, required=True)
+    _connect(outputs, options.try_send, required=False)
     runtime.run(
-        STREAMS[options.name](messages, options.output_dir).outputs,
+        outputs,
         runtime.progress_folder(options.output_dir),
         None if options.once else options.trigger,
         ProgressTable(spark, f"{options.output_dir}/batches", options.trigger).record,
     )
 
 
+def _connect(
+    outputs: Sequence[runtime.Output], destinations: Sequence[Destination], required: bool
+) -> None:
+    by_name = {output.name: output for output in outputs if output.sinks}
+    for name, data_format, settings in destinations:
+        if name not in by_name:
+            raise InvalidParameter("send", f"the outputs to send are {list(by_name)}, not {name!r}")
+        prepare = topic.to_kafka if data_format == "kafka" else None
+        sink = runtime.connector_sink(data_format, settings, prepare, required)
+        by_name[name].sinks = [*by_name[name].sinks, sink]
+
+
 def _tidy(options: argparse.Namespace) -> None:
     """Expire and compact the stopped aggregator's tables, and print what was done as JSON."""
     tables = aggregator.AggregatorTables.at(build_session(), options.output_dir)
@@ -210,6 +247,11 @@ def _top_n(options: argparse.Namespace) -> DataFrame:
     return series.top_n(_metrics(build_session(), options), **_given(options))
 
 
+def _stats(options: argparse.Namespace) -> DataFrame:
+    """Show each event type's recent total with the list of its newest metric rows."""
+    return live.nested_stats(_metrics(build_session(), options), _now(options))
+
+
 def _snapshot(options: argparse.Namespace) -> DataFrame:
     """Show the live figures."""
     return live.snapshot(_metrics(build_session(), options), _now(options))

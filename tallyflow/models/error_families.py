@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.measures import row_count
 from tallyflow.functions.text import mask_numbers, signature, words
 from tallyflow.functions.times import WEEK, shift
-from tallyflow.operators.graphs import connected_components
+from tallyflow.operators.components import connected_components
 from tallyflow.operators.ordered import Fold, with_group_folds
 from tallyflow.operators.ranking import first_per_group
 from tallyflow.operators.reliability import service_errors

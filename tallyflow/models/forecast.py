@@ -15,6 +15,9 @@ from tallyflow.schemas import EVENT_TYPES
 
 _HOURS_PER_WEEK = WEEK // HOUR
 
+# Hours that are busier than this share of all hours are learned from as if they were just as busy.
+_ORDINARY_SHARE = 0.98
+
 
 def forecast_volume(
     events: DataFrame, start: datetime, history_weeks: int = 4, horizon: timedelta = WEEK
@@ -22,8 +25,9 @@ def forecast_volume(
     """Per type and hour from `start`: the forecast, the actual count and that of a week earlier.
 
     The forecast is the type's mean for that hour of the day, scaled by how its weekday compares
-    with the others. Each factor rests on dozens of hours, so noise and single outages wash out.
-    Only the `history_weeks` before `start` are learned from, which also leaves out wrong clocks.
+    with the others. Each factor rests on dozens of hours, so noise washes out, and outages
+    and floods are toned down first. Only the `history_weeks` before `start` are learned from,
+    which also leaves out wrong clocks.
     """
     first = (times.as_utc(start) - EPOCH) // HOUR
     hours = range(first - history_weeks * _HOURS_PER_WEEK, first + horizon // HOUR)
@@ -38,8 +42,10 @@ def forecast_volume(
     calendar = events.sparkSession.range(hours.start, hours.stop, numPartitions=1).select(
         F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"), F.col("id").alias("hour")
     )
-    past_mean = F.avg(F.when(hour < first, F.col("actual_count")))
     of_type = Window.partitionBy("event_type")
+    past = F.when(hour < first, F.col("actual_count"))
+    ceiling = F.percentile(past, _ORDINARY_SHARE).over(of_type)
+    past_mean = F.avg("learned_count")
     same_hour = Window.partitionBy("event_type", F.pmod(hour, F.lit(24)))
     same_weekday = Window.partitionBy("event_type", F.pmod(times.floor_div(hour, 24), F.lit(7)))
     weekday_factor = F.try_divide(past_mean.over(same_weekday), past_mean.over(of_type))
@@ -47,6 +53,7 @@ def forecast_volume(
     return (
         calendar.join(counts, ["event_type", "hour"], "left")
         .fillna({"actual_count": 0})
+        .withColumn("learned_count", F.when(past > ceiling, ceiling).otherwise(past))
         .withColumn("week_earlier_count", week_earlier)
         .withColumn("forecast_count", or_zero(past_mean.over(same_hour) * weekday_factor))
         .where(hour >= first)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.events import is_type
 from tallyflow.functions.measures import or_zero, row_count, sum_or_zero
 from tallyflow.functions.times import MINUTE, floor_div, micros, monday_of, utc_date
-from tallyflow.operators.graphs import connected_components
+from tallyflow.operators.components import connected_components
 from tallyflow.operators.ordered import Fold, as_of_join, with_group_folds
 from tallyflow.operators.ranking import first_per_group
 from tallyflow.operators.selection import pageviews, purchases, user_activity
@@ -126,9 +126,8 @@ def stitch_identities(events: DataFrame) -> DataFrame:
     links = with_group_folds(
         seen.dropna(), ["session_id"], ["user_id"], least=Fold(F.min, user)
     ).select(user, "least")
-    visitors = with_group_folds(
-        connected_components(links), ["component"], ["node"], members=Fold(F.sum, F.lit(1))
-    )
+    linked = connected_components(links)
+    visitors = with_group_folds(linked, ["component"], ["node"], members=Fold(F.sum, F.lit(1)))
     return (
         seen.select(user)
         .distinct()

@@ -45,7 +45,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def sift_messages(messages: DataFrame) -> DataFrame:
-    """`decode_messages` for a table that takes both outcomes. Only rejects keep their `raw` bytes."""
+    """`decode_messages` for a table of both outcomes, in which only rejects keep `raw` bytes."""
     raw = F.when(F.col("reject_reason").isNotNull(), F.col("msg_value"))
     decoded = decode_messages(messages.select("message_id", "msg_value", "ingest_ts"))
     return decoded.withColumn("raw", raw).drop("msg_value")

@@ -75,7 +75,8 @@ def answer_snapshots(requests: DataFrame, log: DataFrame) -> DataFrame:
     asked = accepted_requests(requests, "snapshot").select("request_id", "requested_at")
     moment = ["requested_at"]
     shown = materialize(_shown_at(asked.select(*moment).distinct(), log))
-    listed = top_per_group(type_totals(shown, moment), moment, _busiest_first(), LISTED_TYPES, "rank")
+    totals = type_totals(shown, moment)
+    listed = top_per_group(totals, moment, _busiest_first(), LISTED_TYPES, "rank")
     return (
         latest_per_type(shown, moment)
         .join(listed, [*moment, "event_type"])

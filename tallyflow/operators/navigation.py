@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_type, only_for
 from tallyflow.functions.measures import clamp, row_count, sum_or_zero
-from tallyflow.operators.graphs import fixed_point
 from tallyflow.operators.ordered import Fold, scan, with_group_folds, with_previous
 from tallyflow.operators.percentiles import exact_percentiles
 from tallyflow.operators.ranking import top_overall
 from tallyflow.operators.selection import pageviews, user_activity
 from tallyflow.operators.skew import SplitWindow
+from tallyflow.operators.walks import fixed_point
 from tallyflow.schemas import DURATION_RANGE_MS, EVENT_ORDER, PAGEVIEW, PURCHASE, SESSION_KEY
 from tallyflow.sources.scratch import materialize
 
@@ -125,9 +125,8 @@ def _steps_until_purchase(events: DataFrame) -> DataFrame:
 def _page_graph(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each page's totals, and the `moves` from each `origin` to each `page` with the origin's."""
     count = F.col("moves")
-    arrivals = materialize(
-        steps.groupBy(F.col("previous.page").alias("origin"), "page").agg(row_count().alias("moves"))
-    )
+    origin = F.col("previous.page").alias("origin")
+    arrivals = materialize(steps.groupBy(origin, "page").agg(row_count().alias("moves")))
     moves_in = F.when(F.col("origin").isNotNull(), count)
     inward = arrivals.select("page", count.alias("view_count"), moves_in.alias("moves_in"))
     outward = arrivals.select(F.col("origin").alias("page"), count.alias("moves_out"))

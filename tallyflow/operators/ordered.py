@@ -55,8 +55,8 @@ def scan(
 def with_group_folds(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **folds: Fold
 ) -> DataFrame:
-    """Add aggregates of each row's whole group, salting the group by the columns `spread_by`."""
-    return scan(rows, SplitWindow.salted(keys, spread_by), overall=folds)
+    """Add aggregates of each row's whole group, salting hot groups by the columns `spread_by`."""
+    return scan(rows, SplitWindow.salted(rows, keys, spread_by), overall=folds)
 
 
 def with_position(rows: DataFrame, window: SplitWindow, name: str = "position") -> DataFrame:

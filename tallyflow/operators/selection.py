@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_type, is_valid
@@ -51,10 +51,11 @@ def each_record_once(events: DataFrame, *columns: str) -> DataFrame:
 
 
 def time_slices(rows: DataFrame, time: str, slices: int) -> list[Column]:
-    """Conditions that cut `rows` into at most `slices` parts of similar size, in order of `time`."""
+    """Conditions that cut `rows` into at most `slices` parts of similar size, by `time`."""
     if slices < 2:
         return [F.lit(True)]
     shares = [number / slices for number in range(1, slices)]
     quantiles = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100 * slices)).first()[0]
     reached = [F.col(time) <= F.timestamp_micros(F.lit(q)) for q in sorted(set(quantiles or ()))]
-    return [~before & through for before, through in pairwise([F.lit(False), *reached, F.lit(True)])]
+    bounds = pairwise([F.lit(False), *reached, F.lit(True)])
+    return [~before & through for before, through in bounds]

@@ -86,7 +86,7 @@ def _page_spans(views: DataFrame) -> DataFrame:
 
 
 def _frequent(rows: DataFrame, columns: list[str], threshold: int) -> DataFrame:
-    """The values of `columns` that enough sessions have a row for, each numbered as a `sequence`."""
+    """The values of `columns` that enough sessions have, each numbered as a `sequence`."""
     counts = rows.groupBy(*columns).agg(row_count().alias("session_count"))
     frequent = counts.where(F.col("session_count") >= threshold)
     return materialize(frequent.withColumn("sequence", F.monotonically_increasing_id()))
@@ -102,7 +102,9 @@ def _advance(extended: DataFrame, views: DataFrame) -> DataFrame:
     later = F.col("mask").bitwiseAND(-_bit(done + 1))
     lowest_later = F.when(later != 0, F.bit_count(later.bitwiseAND(-later) - 1))
     known = F.when(F.col("first") > done, F.col("first")).otherwise(lowest_later)
-    moves = materialize(extended.select("session", "sequence", "page", done, known.alias("following")))
+    moves = materialize(
+        extended.select("session", "sequence", "page", done, known.alias("following"))
+    )
 
     deep_views = views.where(F.col("position") >= _MASKED_POSITIONS)
     deep_moves = as_of_join(

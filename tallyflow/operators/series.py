@@ -85,7 +85,7 @@ def ranking_order() -> list[Column]:
 def fill_gaps(
     buckets: DataFrame, keys: Sequence[str], width_micros: Column, values: Sequence[str]
 ) -> DataFrame:
-    """Add rows of zeros for the missing buckets between each key's first and last `bucket_start`."""
+    """Add rows of zeros for the buckets that are missing between each key's first and last."""
     start = F.unix_micros("bucket_start")
     following = F.lead(start).over(Window.partitionBy(*keys).orderBy("bucket_start"))
     last_empty = F.coalesce(F.col("_following") - width_micros, start)

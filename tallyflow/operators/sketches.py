@@ -33,7 +33,7 @@ def unique_visitors(sketches: DataFrame) -> DataFrame:
         .agg(F.sum("view_count").alias("view_count"), F.hll_union_agg("visitors").alias("visitors"))
         .withColumn("period", F.lit("week"))
     )
-    estimate = F.least(F.hll_sketch_estimate("visitors"), "view_count")
+    estimate = F.hll_sketch_estimate("visitors")
     return weeks.unionByName(days.drop("event_date")).select(
         "page", "period", "period_start", "view_count", estimate.alias("approx_users")
     )

@@ -1,4 +1,4 @@
-"""Windows and lookups that stay parallel when one key holds a large share of the rows.
+"""Windows and joins that stay parallel when one key holds a large share of the rows.
 
 A plain window sorts all rows of a key in one task. A `SplitWindow` cuts the rows of large keys
 into *chunks* along the sort order, and the functions in `ordered` work on the chunks side by side.
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -27,7 +27,7 @@ _DEFAULT_MIN_ROWS = "20000"
 _SAMPLES_PER_TASK = 64
 _SAMPLES_PER_CHUNK = 8
 _MAX_SAMPLES = 65_536
-_SALTS = 256
+_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,23 +52,21 @@ class SplitWindow:
         """
         place = _place(rows, keys, order)
         places = rows.select(*(value.alias(name) for name, value in place.items()))
-        sample, rows_per_sample = _sample(places)
-        min_rows = int(rows.sparkSession.conf.get(HOT_KEY_MIN_ROWS, _DEFAULT_MIN_ROWS))
-        hot = {
-            key
-            for key, drawn in Counter(key for key, *_ in sample).items()
-            if drawn >= 2 * _SAMPLES_PER_CHUNK and drawn * rows_per_sample >= min_rows
-        }
-        if not hot:
+        sample = _hot_sample(places)
+        if not sample:
             return cls(keys, order)
-        borders = sorted((row for row in sample if row[0] in hot), key=_nulls_first)
-        chunk = _borders_passed(place, borders[::_SAMPLES_PER_CHUNK], places.schema)
-        return cls(keys, order, F.when(place["_key"].isin(*hot), chunk))
+        borders = sorted(sample, key=_nulls_first)[::_SAMPLES_PER_CHUNK]
+        chunk = _borders_passed(place, borders, places.schema)
+        return cls(keys, order, F.when(_is_among(keys, sample), chunk))
 
     @classmethod
-    def salted(cls, keys: Sequence[str], spread_by: Sequence[str]) -> Self:
-        """Split every key by a hash of the columns `spread_by`, where no order is needed."""
-        return cls(keys, (), F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    def salted(cls, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Self:
+        """Split the hot keys of `rows` by a hash of the columns `spread_by`, in no order."""
+        sample = _hot_sample(rows.select(_key_hash(keys).alias("_key")))
+        if not sample:
+            return cls(keys, ())
+        salt = F.pmod(F.xxhash64(*spread_by), F.lit(_salt_count(rows)))
+        return cls(keys, (), F.when(_is_among(keys, sample), salt))
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """`rows` without copies. If no key is hot, the window's own shuffle does for both."""
@@ -84,26 +82,70 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted.distinct().hint("rebalance"), wanted.columns, "left_semi")
 
 
+def salted_join(rows: DataFrame, key: str, spread_by: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that joins a table, by a column with unique values, to the `key` of `rows`.
+
+    For plans that run without adaptive execution: a hot key's rows are dealt out by `spread_by`,
+    and its row in the table is repeated for each share.
+    """
+    sample = _hot_sample(rows.select(_key_hash([key]).alias("_key")))
+    if not sample:
+        return lambda table, column: table.join(rows, F.col(column) == F.col(key))
+
+    def shares(column: str) -> Column:
+        return F.when(_is_among([column], sample), _salt_count(rows)).otherwise(1).cast("long")
+
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares(key)))
+
+    def join(table: DataFrame, column: str) -> DataFrame:
+        repeated = table.withColumn("_share", F.explode(F.sequence(F.lit(0), shares(column) - 1)))
+        fits = (F.col(column) == F.col(key)) & (F.col("_share") == F.col("_salt"))
+        return repeated.join(salted, fits).drop("_share", "_salt")
+
+    return join
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return _SALTS_PER_TASK * task_count(rows.sparkSession)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)
+
+
+def _is_among(keys: Sequence[str], sample: list[tuple]) -> Column:
+    return _key_hash(keys).isin(*{key_hash for key_hash, *_ in sample})
+
+
 def _place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
     """Where a row stands, in values that JSON can carry: its key's hash, then its order."""
     times = {name for name, kind in rows.dtypes if kind == "timestamp"}
     values = {name: F.unix_micros(name) if name in times else F.col(name) for name in order}
-    return {"_key": F.xxhash64(F.lit(0), *keys), **values}
+    return {"_key": _key_hash(keys), **values}
 
 
-def _sample(rows: DataFrame) -> tuple[list[tuple], float]:
-    """A bounded uniform sample, and how many rows each of its members stands for.
+def _hot_sample(rows: DataFrame) -> list[tuple]:
+    """The members of a bounded, uniform sample whose first column is the hash of a hot key.
 
     Rows are dealt to lots and each lot keeps one, which takes a single pass and no count.
     """
-    lots = min(task_count(rows.sparkSession) * _SAMPLES_PER_TASK, _MAX_SAMPLES)
+    spark = rows.sparkSession
+    lots = min(task_count(spark) * _SAMPLES_PER_TASK, _MAX_SAMPLES)
     drawn = (
         rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
         .groupBy(F.pmod("_draw", F.lit(lots)))
         .agg(row_count(), *(F.min_by(name, "_draw") for name in rows.columns))
         .collect()
     )
-    return [lot[2:] for lot in drawn], sum(lot[1] for lot in drawn) / lots
+    sample = [tuple(member) for _, _, *member in drawn]
+    rows_per_member = sum(size for _, size, *_ in drawn) / lots
+    min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, _DEFAULT_MIN_ROWS))
+    hot = {
+        key_hash
+        for key_hash, members in Counter(key_hash for key_hash, *_ in sample).items()
+        if members >= 2 * _SAMPLES_PER_CHUNK and members * rows_per_member >= min_rows
+    }
+    return [member for member in sample if member[0] in hot]
 
 
 def _nulls_first(values: tuple) -> list[tuple]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import or_unknown
@@ -136,7 +136,7 @@ def reconcile(store: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def load_summary(before: DataFrame, offered: DataFrame, after: DataFrame) -> DataFrame:
-    """Per daily segment: what became of the rows `offered` to a log, from its states around that."""
+    """Per segment: what became of the rows `offered`, from the log `before` and `after`."""
     stages = {"before": before, "offered": offered, "after": after}
     labelled = (
         rows.select("updated_at", "event_count", F.lit(name).alias("stage"))

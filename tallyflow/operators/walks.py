@@ -1,7 +1,18 @@
-"""Iterative graph calculations as joins and aggregations. No graph is ever gathered in one place."""
+"""Solving the linear equations of a random walk with joins and aggregations.
+
+A node's *residual* is what its equation still lacks. A step adds each residual to the node's value
+and passes it on along the edges, which costs one shuffle. When walks are long that alone would take
+hundreds of steps, so two things speed it up:
+
+- After each *cycle* of a few steps, the solver jumps to the mix of their results that has the least
+  residual (reduced rank extrapolation). Only the residuals' inner products leave the executors.
+- If that is still slow, chains are halved in every cycle, such as the one that a crawler leaves
+  through pages that nobody else views.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -9,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import or_zero, row_count, sum_or_zero
-from tallyflow.operators.ordered import Fold, with_group_folds
-from tallyflow.session import session_settings
+from tallyflow.operators.skew import salted_join
+from tallyflow.session import session_settings, task_count
 from tallyflow.sources.scratch import Iterations, materialize
 
 _EDGES_PER_TASK = 100_000
@@ -19,25 +30,6 @@ _STEPS_PER_CYCLE = 12
 _RESIDUALS = tuple(f"residual_{step}" for step in range(_STEPS_PER_CYCLE + 1))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For the two-column `links`: each linked `node` and its `component`, the least node in it.
-
-    This is the large-star/small-star method (Kiveris et al., 2014). A chain takes a number of
-    passes that is logarithmic in its length, and the links never grow in number.
-    """
-    first, second = (F.col(name) for name in links.columns)
-    iterations = Iterations(links.sparkSession, "components")
-    edges = iterations.advance(
-        links.where(first != second)
-        .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
-        .distinct()
-    )
-    while not _is_stars(edges):
-        edges = iterations.advance(_small_star(_large_star(edges)))
-    centres = edges.select(F.col("other").alias("node"), "other").distinct()
-    return edges.unionByName(centres).withColumnRenamed("other", "component")
-
-
 def fixed_point(
     nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, max_cycles: int = 2000
 ) -> DataFrame:
@@ -46,22 +38,19 @@ def fixed_point(
     `nodes` has `node` and `base`; `edges` has `source`, `target` and `weight`, each pair once. The
     result has `node` and `value`. The weights must let plain iteration converge, as those of a
     random walk do if it ends sooner or later. Raises if `max_cycles` don't reach `tolerance`.
-
-    Plain iteration needs hundreds of shuffles when walks are long. After every few steps, this
-    jumps to the mix of their results that has the least residual (reduced rank extrapolation).
-    Only the inner products of the residuals leave the executors. If that is still slow, chains are
-    halved in every cycle, such as the one a crawler leaves through pages that nobody else views.
     """
     spark = nodes.sparkSession
     state, edges = _without_loops(nodes, edges)
     iterations = Iterations(spark, "fixed-point")
     with session_settings(spark, _static_plan(edges)):
+        send = salted_join(edges, "source", "target")
         for cycle in range(max_cycles):
             if cycle >= _CYCLES_BEFORE_SHORTCUTS:
                 state, edges = _shortcut_chains(state, edges)
-            stored, products = _run_cycle(state, edges, iterations)
+                send = salted_join(edges, "source", "target")
+            stored, products = _store_with_products(_take_steps(state, send), iterations)
             mix = _best_mix(products)
-            # Step j adds residual j to the value, so it counts with the weight of all later results.
+            # Step j adds residual j to the value, so that has the weight of all later results.
             state = stored.select(
                 "node",
                 (F.col("value") + _blend(1 - np.cumsum(mix[:-1]))).alias("value"),
@@ -72,39 +61,6 @@ def fixed_point(
     raise RuntimeError(f"no convergence within {max_cycles * _STEPS_PER_CYCLE} steps")
 
 
-def _pair(node: str, other: str) -> Column:
-    return F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
-
-
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_folds(edges, ["node"], ["other"], least=Fold(F.min, F.least("node", "other")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both_ways = edges.select(F.inline(F.array(_pair("node", "other"), _pair("other", "node"))))
-    return (
-        _with_least_neighbour(both_ways)
-        .where(F.col("other") > F.col("node"))
-        .select(F.col("other").alias("node"), F.col("least").alias("other"))
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    return (
-        _with_least_neighbour(edges.distinct())
-        .select(F.inline(F.array(_pair("node", "least"), _pair("other", "least"))))
-        .where(F.col("node") != F.col("other"))
-        .distinct()
-    )
-
-
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to another does so once and is pointed to by none."""
-    ends = edges.select(F.posexplode(F.array("node", "other")).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("end").alias("degree"))
-    return degrees.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
-
-
 def _without_loops(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Solve for each node's edge to itself, and put in its place one of weight 0.
 
@@ -136,7 +92,9 @@ def _shortcut_chains(state: DataFrame, edges: DataFrame) -> tuple[DataFrame, Dat
     relays = (
         edges.where(weight != 0)
         .groupBy(F.col("target").alias("node"))
-        .agg(row_count().alias("edges"), F.max("source").alias("origin"), F.max(weight).alias("pull"))
+        .agg(
+            row_count().alias("edges"), F.max("source").alias("origin"), F.max(weight).alias("pull")
+        )
         .where(F.col("edges") == 1)
         .join(state, "node")
         .select(F.col("node").alias("relay"), "origin", "pull", residual.alias("relayed"))
@@ -157,31 +115,36 @@ def _shortcut_chains(state: DataFrame, edges: DataFrame) -> tuple[DataFrame, Dat
 
 def _static_plan(edges: DataFrame) -> dict[str, str]:
     """All steps are of one known size, so there is nothing to gain by replanning after each."""
+    tasks = min(2 + edges.count() // _EDGES_PER_TASK, task_count(edges.sparkSession))
     return {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.shuffle.partitions": str(2 + edges.count() // _EDGES_PER_TASK),
+        "spark.sql.shuffle.partitions": str(tasks),
     }
 
 
-def _run_cycle(
-    state: DataFrame, edges: DataFrame, iterations: Iterations
-) -> tuple[DataFrame, np.ndarray]:
-    """Store each node's residuals of the next few steps, and take their inner products."""
-    # A step moves each residual one column back and puts the new one last. All steps thus have the
-    # same columns, and they share their generated code and one shuffle of the edges.
+def _take_steps(state: DataFrame, send: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Each node's residuals at the start and after every step of a cycle.
+
+    A step moves each residual one column back and puts the new one last. All steps thus have the
+    same columns, and they share their generated code and one shuffle of the edges.
+    """
     oldest, newest = _RESIDUALS[0], _RESIDUALS[-1]
     carried = [
         F.expr(f"max(if(source = target, {now}, null)) AS {then}")
         for then, now in [("value", "value"), *pairwise(_RESIDUALS)]
     ]
-    received = F.expr(f"sum(weight * {newest}) AS {newest}")
-    state = state.selectExpr("node", "value", *(f"{oldest} AS {name}" for name in _RESIDUALS))
-    sends, receiver = F.col("node") == F.col("source"), F.col("target").alias("node")
+    receiver = F.col("target").alias("node")
+    received = F.sum(F.col("weight") * F.col(newest)).alias(newest)
+    state = state.select("node", "value", *(F.col(oldest).alias(name) for name in _RESIDUALS))
     for _ in range(_STEPS_PER_CYCLE):
-        state = state.join(edges, sends).groupBy(receiver).agg(*carried, received)
+        state = send(state, "node").groupBy(receiver).agg(*carried, received)
+    return state
+
 
+def _store_with_products(state: DataFrame, iterations: Iterations) -> tuple[DataFrame, np.ndarray]:
+    """Store a cycle's residuals, and take all their inner products on the way."""
     upper = np.triu_indices(len(_RESIDUALS))
     sums = ", ".join(f"sum({_RESIDUALS[i]} * {_RESIDUALS[j]})" for i, j in zip(*upper))
     meter = Observation()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyflow import schemas
 from tallyflow.sources.tables import KeyedTable, Partitioning, Table, by_date, by_hash
 
-# Folders per user-keyed table. It doesn't limit parallelism: a folder has as many files as it needs.
+# Folders per user-keyed table. It doesn't limit parallelism: a large folder has many files.
 USER_BUCKETS = 16
 
 

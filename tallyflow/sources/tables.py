@@ -56,8 +56,10 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", INT, F.pmod(F.hash(column), F.lit(buckets)))
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Contents:
+    """One version of a table: the layers of each partition, and each writer's last batch."""
+
     version: int = 0
     layers: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
@@ -81,6 +83,7 @@ class Table:
         self._sort_by = tuple(sort_by)
         self._max_layers = max_layers
         self._folder = Folder(spark, path)
+        self._newest: dict[str, _Contents] = {}
 
     def create(self) -> Self:
         """Make the table, empty, unless it exists."""
@@ -214,7 +217,9 @@ class Table:
         versions = self._folder.find("_versions/*")
         if not versions:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        return self._load(versions[-1])
+        if versions[-1] not in self._newest:
+            self._newest = {versions[-1]: self._load(versions[-1])}
+        return self._newest[versions[-1]]
 
     def _load(self, version: str) -> _Contents:
         return _Contents(**json.loads(self._folder.read_text(version)))

@@ -23,10 +23,12 @@ USERS = ["u-hot"] * 8 + [f"u-{number}" for number in range(12)] + ["guest", "",
 SESSIONS = ["s-a"] * 4 + ["s-b", "s-c", "none", "", None]
 PAGES = ["/products", "/cart", "/checkout"] * 4 + ["/", "/products/", "/products/a", "/products/b"]
 PAGES += ["/Cart", "/￮", "/\U0001f600", "", None]
+ITEMS = [None, "", "unknown", "item-1\n", *(f"item-{number}" for number in range(14))]
 REGIONS = ["us-east", "us-east", "eu-west", "unknown", "US-EAST", None, None, None, *ODD_TEXT]
 MESSAGES = ["Shard 12 failed", "shard  7\tFAILED ", "\n \r\n second line 3\nthird", "索引 3 の", ""]
 MESSAGES += ["accès refusé", 'say "no"\\', " \t", None]
-BROKEN_VALUES = [None, b"", b"null", b"[{}]", b'"text"', b"{}", b'{"event_type": "pa', b"\xff\xfe{}"]
+BROKEN_VALUES = [None, b"", b"null", b"[{}]", b'"text"', b"{}"]
+BROKEN_VALUES += [b'{"event_type": "pa', b"\xff\xfe{}"]
 FAR_TIMES = [
     datetime(1969, 12, 31, 23, 59, 59, 999_999, timezone.utc),
     datetime(2020, 1, 1, tzinfo=timezone.utc),
@@ -62,13 +64,14 @@ def _time(dice: Random) -> datetime:
 def _event(dice: Random) -> dict:
     """An event that also carries the fields of the other types."""
     user = dice.choice(USERS)
+    own_sessions = [f"s-{user}", "none", None]
     return {
         "event_type": dice.choice(TYPES),
         "user_id": user,
-        "session_id": dice.choice(SESSIONS if dice.random() < 0.02 else [f"s-{user}", "none", None]),
+        "session_id": dice.choice(SESSIONS if dice.random() < 0.02 else own_sessions),
         "page": dice.choice(PAGES),
         "duration_ms": dice.choice([None, -5, 0, 1, 700, 700, 300_000, 300_001, 2**31 - 1]),
-        "item_id": dice.choice([None, "", "unknown", "item-1\n", *(f"item-{n}" for n in range(14))]),
+        "item_id": dice.choice(ITEMS),
         "amount_usd": dice.choice([None, -2.5, 0.0, 0.25, 10.0, 10.0, 99.75, 10_000.0]),
         "region": dice.choice(REGIONS),
         "service": dice.choice(["auth-svc", "auth-svc", "auth-svc", "Auth-Svc", "unknown", None]),
@@ -103,7 +106,9 @@ def _payload(dice: Random, time: datetime) -> dict:
     if dice.random() < 0.1:
         name = dice.choice(["duration_ms", "amount_usd", "user_id", "Region", "a.b"])
         fields[name] = dice.choice(["12", 2**31, 1.5, True, [1], {"page": "/inner"}])
-    return {name: value for name, value in fields.items() if value is not None or dice.random() < 0.3}
+    return {
+        name: value for name, value in fields.items() if value is not None or dice.random() < 0.3
+    }
 
 
 def _topic_messages(dice: Random) -> list[dict]:
@@ -195,7 +200,8 @@ def _live_frame(dice: Random) -> dict:
     snapshot = {"ts": "2026-09-29T12:00:00Z", "event_type_counts": counts, "purchase_total_usd": 4}
     rate = dice.choice([None, -1, 4.99, 5, 10, 25.5])
     bodies = [{**snapshot, "error_rate": rate}] * 6 + [snapshot, {"event_type_counts": counts}]
-    bodies += [{"type": "ping"}, {**snapshot, "type": "ping"}, {"event_type_counts": "{}"}, [counts]]
+    bodies += [{"type": "ping"}, {**snapshot, "type": "ping"}]
+    bodies += [{"event_type_counts": "{}"}, [counts]]
     seconds = dice.choice([0, 1.499999, 1.5, 3, 599.5, 600, 601, 7200])
     return {
         "connection_id": dice.choice([1] * 40 + list(range(2, 80))),

@@ -52,7 +52,7 @@ def test_a_streamed_table_answers_dashboard_questions_until_it_expires(tmp_path,
 
     table = ["--table", str(out / "metrics_5min"), "--now", "2026-09-29T12:05"]
     revenue = ["--metric", "purchase_total_usd"]
-    for question in (["timeseries", *revenue], ["top-n", *revenue], ["snapshot"]):
+    for question in (["timeseries", *revenue], ["top-n", *revenue], ["stats"], ["snapshot"]):
         assert cli.main([*question, *table]) == 0
         assert "42.5" in capsys.readouterr().out
 
@@ -65,6 +65,17 @@ def test_a_streamed_table_answers_dashboard_questions_until_it_expires(tmp_path,
     assert "42.5" not in capsys.readouterr().out
 
 
+def test_outputs_also_go_through_connectors_of_which_some_may_fail(spark, tmp_path):
+    inbox, copy = tmp_path / "topic", tmp_path / "copy"
+    inbox.mkdir()
+    pq.write_table(arrow_table(TOPIC_MESSAGES, on_topic([message(view())])), inbox / "1.parquet")
+    job = ["stream", "aggregator", "--folder", str(inbox), "--output-dir", str(tmp_path / "out")]
+    sends = ["--send", f"metrics_5min orc path={copy}", "--try-send", "metrics_5min absent"]
+    assert cli.main([*job, "--once", *sends]) == 0
+    assert rows_of(spark.read.orc(str(copy)), "event_type", "event_count") == [("pageview", 1)]
+    assert cli.main([*job, "--once", "--send", "metrics_7min orc"]) == 2
+
+
 @pytest.mark.parametrize(
     ("question", "answer"),
     [(["search", "shard failed"], "FAILED"), (["sessions", "u-1", "--now", "2026-09-30"], "s-77")],

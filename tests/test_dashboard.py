@@ -208,7 +208,8 @@ def test_a_search_needs_every_word_and_lists_each_record_once_newest_first():
         (1, 9),
         (2, 1),
     ]
-    assert listed(search.search_events(events, "shard", end=at("12:00")), "record_id") == [(2,), (1,)]
+    until_noon = search.search_events(events, "shard", end=at("12:00"))
+    assert listed(until_noon, "record_id") == [(2,), (1,)]
     assert search.search_events(events, "?!").isEmpty()
 
 

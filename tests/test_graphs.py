@@ -9,7 +9,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyflow.operators import graphs
+from tallyflow.operators.components import connected_components
+from tallyflow.operators.walks import fixed_point
 from tallyflow.plans.journeys import jobs
 from tests.builders import frame_of, listed, rows_of
 from tests.comparison import query
@@ -18,10 +19,10 @@ NODES = "node int, base double"
 EDGES = "source int, target int, weight double"
 
 
-def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring():
+def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(splitting_small_keys):
     chain = Random(1).sample(range(1000, 2000), 200)
     links = [*pairwise(chain), *((900, leaf) for leaf in range(100, 400)), (1, 2), (2, 3), (3, 1)]
-    found = graphs.connected_components(frame_of("a int, b int", *links, (2, 1), (7, 7)))
+    found = connected_components(frame_of("a int, b int", *links, (2, 1), (7, 7)))
     groups = [chain, [900, *range(100, 400)], [1, 2, 3]]
     assert rows_of(found) == sorted((node, min(group)) for group in groups for node in group)
 
@@ -29,19 +30,27 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring():
 def test_a_walk_that_almost_never_ends_is_solved_in_a_few_cycles():
     edges = [(0, 1, 0.999), (1, 0, 0.999), (2, 2, 0.999999), (3, 4, 1.0)]
     nodes = frame_of(NODES, (0, 0.001), (1, 0.0), (2, 0.0000005), (3, 0.0), (4, 0.0))
-    solved = dict(listed(graphs.fixed_point(nodes, frame_of(EDGES, *edges), max_cycles=5)))
+    solved = dict(listed(fixed_point(nodes, frame_of(EDGES, *edges), max_cycles=5)))
     first = 0.001 / (1 - 0.999**2)
     assert solved == pytest.approx({0: first, 1: 0.999 * first, 2: 0.5, 3: 0, 4: 0}, abs=1e-8)
     assert solved[4] == 0
 
 
+def test_a_hub_whose_edges_are_dealt_out_reaches_each_neighbour_once(splitting_small_keys):
+    spokes = range(1, 201)
+    nodes = frame_of(NODES, (0, 1.0), *((spoke, 0.0) for spoke in spokes))
+    edges = [edge for spoke in spokes for edge in ((0, spoke, 0.0025), (spoke, 0, 1.0))]
+    solved = dict(listed(fixed_point(nodes, frame_of(EDGES, *edges))))
+    assert solved == pytest.approx({0: 2.0, **dict.fromkeys(spokes, 0.005)})
+
+
 def test_a_value_travels_down_a_long_chain_in_far_fewer_steps_than_it_has_nodes():
     nodes = frame_of(NODES, *((node, float(node == 0)) for node in range(600)))
     edges = frame_of(EDGES, *((source, target, 1.0) for source, target in pairwise(range(600))))
-    solved = graphs.fixed_point(nodes, edges, max_cycles=12)
+    solved = fixed_point(nodes, edges, max_cycles=12)
     assert [value for _, value in rows_of(solved)] == pytest.approx([1.0] * 600, abs=1e-8)
     with pytest.raises(RuntimeError, match="no convergence"):
-        graphs.fixed_point(nodes, edges, max_cycles=1)
+        fixed_point(nodes, edges, max_cycles=1)
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])

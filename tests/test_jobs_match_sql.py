@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state returns exactly that, on sample, awkward and empty tables."""
+"""Every job returns what its SQL states, on sample, awkward and empty tables."""
 
 from __future__ import annotations
 

@@ -49,6 +49,13 @@ def test_the_forecast_ignores_everything_from_the_cutoff_on(spark, datasets):
     assert with_future == without
 
 
+def test_one_flooded_hour_barely_moves_the_forecast():
+    steady = [view(NOW - timedelta(hours=hours)) for hours in range(1, 4 * 168 + 1)]
+    flood = [view(NOW - timedelta(days=10))] * 3000
+    hours = forecast.forecast_volume(events_frame(*steady, *flood), NOW)
+    assert set(listed(hours.where("event_type = 'pageview'"), "forecast_count")) == {(1.0,)}
+
+
 @samples
 def test_next_page_guesses_beat_the_overall_favourites(spark, datasets, dataset, tmp_path):
     moves = query(
@@ -186,7 +193,9 @@ def test_the_service_that_usually_leads_is_blamed_even_when_it_shows_a_moment_la
         error(NOW - timedelta(minutes=dice.randrange(14_400)), dice.choice(["db", "web", "mail"]))
         for _ in range(100)
     ]
-    usual = [row for day in range(1, 7) for row in burst("db", day, 0, 20) + burst("web", day, 180, 40)]
+    usual = [
+        row for day in range(1, 7) for row in burst("db", day, 0, 20) + burst("web", day, 180, 40)
+    ]
     events = events_frame(*noise, *usual, *burst("web", 0, 0, 40), *burst("db", 0, 30, 20))
 
     onsets = root_cause.outage_onsets(events)
@@ -207,4 +216,5 @@ def test_the_service_that_usually_leads_is_blamed_even_when_it_shows_a_moment_la
 )
 def test_models_cope_with_awkward_and_empty_tables(spark, datasets, job):
     assert listed(job(spark, datasets["awkward"]))
-    assert len(listed(job(spark, datasets["empty"]))) == (504 if job is jobs.traffic_forecast else 0)
+    rows_from_nothing = 504 if job is jobs.traffic_forecast else 0
+    assert len(listed(job(spark, datasets["empty"]))) == rows_from_nothing

@@ -17,7 +17,17 @@ from tallyflow.sources import stores, topic
 from tallyflow.streaming import aggregator, journeys, runtime, windows
 from tallyflow.streaming.aggregator import AggregatorTables
 from tallyflow.streaming.runtime import Sink
-from tests.builders import arrow_table, at, error, listed, message, on_topic, purchase, rows_of, view
+from tests.builders import (
+    arrow_table,
+    at,
+    error,
+    listed,
+    message,
+    on_topic,
+    purchase,
+    rows_of,
+    view,
+)
 from tests.comparison import query
 
 
