@@ -135,8 +135,10 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     command("list", _list_jobs)
+    describe = command("describe", _describe_job)
     run = command("run", _run_job, _tables_arguments, **JOB_OPTIONS)
-    run.add_argument("job", choices=catalog.all_jobs(), metavar="JOB")
+    for own in (describe, run):
+        own.add_argument("job", choices=catalog.all_jobs(), metavar="JOB")
 
     command("stream", _stream, _stream_arguments)
     tidy = command("tidy", _tidy, now=moment, time_to_live=days)
@@ -193,6 +195,13 @@ def _list_jobs(_: argparse.Namespace) -> None:
             print(f"  {name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe_job(options: argparse.Namespace) -> None:
+    """Say what a job reads, writes and returns, and which options it takes."""
+    job = catalog.all_jobs()[options.job]
+    flags = [_flag(name) for name in inspect.signature(job).parameters if name in JOB_OPTIONS]
+    print(f"{inspect.getdoc(job)}\n\nOptions: {', '.join(flags) or 'none'}")
+
+
 def _run_job(options: argparse.Namespace) -> DataFrame:
     """Run a job over the input tables."""
     job, given = catalog.all_jobs()[options.job], _given(options)

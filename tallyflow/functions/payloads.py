@@ -15,6 +15,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
+    "maxStringLen": str(2**31 - 1),
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _TEXT_MAP = MapType(TEXT, TEXT)

@@ -10,34 +10,57 @@ from tallyflow.sources.parquet import read_events, write_folder, write_partition
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count exactly the daily, 7-day and 28-day active users, and the new ones."""
+    """Track the size of the audience: exact daily, weekly and monthly active users.
+
+    One row per day with page views or purchases in `stored_events`. The week and the month are the
+    7 and 28 days that end on it; new users are those first seen that day.
+    """
     return audience.active_user_counts(read_events(spark, data_dir))
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each weekly cohort of new users: how many come back, and buy, in later weeks."""
+    """Measure how well the shop keeps the users that it wins each week.
+
+    One row per week of first activity in `stored_events` and week since: the cohort's members who
+    were active, and who bought.
+    """
     return audience.cohort_retention(read_events(spark, data_dir))
 
 
 def user_burst_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each user's busiest sliding minute, to tell scripts from people."""
+    """Expose scripts by their pace: each user's most events in any 60 seconds.
+
+    One row per user of `stored_events`, with when the peak began. Replayed records count once.
+    """
     return audience.burst_rates(read_events(spark, data_dir))
 
 
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the user ids that share sessions, directly or through others, into visitors."""
+    """Recognise one person behind several user ids, by the sessions that they share.
+
+    One row per user of `stored_events`, under the least id that any chain of shared sessions leads
+    to. Only well-formed ids count, or 'guest' would link everybody.
+    """
     return audience.stitch_identities(read_events(spark, data_dir))
 
 
 def pageview_region_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break up the 'unknown' region of page views by where each user last bought."""
+    """Attribute page views to regions, although most don't carry one.
+
+    Such a view in `stored_events` takes the region of its user's latest earlier purchase. One row
+    per day, region and where that region came from.
+    """
     return audience.views_by_filled_region(read_events(spark, data_dir))
 
 
 def approx_unique_visitors(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each page's daily and weekly visitors from the `page_sketches/` that it writes."""
+    """Estimate each page's daily and weekly visitors, typically to 1%, from mergeable sketches.
+
+    Writes `page_sketches/`, one per page and day of `stored_events`. The weeks are merged from
+    those, without a second look at the events.
+    """
     folder = output_folder(spark, output_dir, "approx_unique_visitors")
     daily = sketches.page_sketches(read_events(spark, data_dir))
     written = write_partitioned(daily, folder.path_of("page_sketches"), "event_date", ["page"])
@@ -47,7 +70,10 @@ def approx_unique_visitors(
 def approx_audience_overlap(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the users shared by any two days from the `day_sketches/` that it writes."""
+    """Estimate how many users of one day return on another, for all pairs of days.
+
+    Writes `day_sketches/`, one per day of `stored_events`, and answers from those alone.
+    """
     folder = output_folder(spark, output_dir, "approx_audience_overlap")
     daily = sketches.day_sketches(read_events(spark, data_dir))
     return sketches.audience_overlap(write_folder(daily, folder.path_of("day_sketches")))

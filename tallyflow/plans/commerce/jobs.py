@@ -9,20 +9,35 @@ from tallyflow.sources.parquet import read_events
 
 
 def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total purchases, buyers and revenue by every combination of day, region and item."""
+    """Precompute a sales cube, so that any cut by day, region and item is a lookup.
+
+    Purchases, distinct buyers and revenue of `stored_events`. A dimension that a row sums over is
+    null, and `rolled_up` says which those are.
+    """
     return commerce.revenue_cube(read_events(spark, data_dir))
 
 
 def top_items_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each region's ten best-earning items, week by week."""
+    """Show what sells where: the ten items with most revenue per week and region.
+
+    From the purchases of `stored_events`, each with its share of all purchases there.
+    """
     return commerce.weekly_top_items(read_events(spark, data_dir))
 
 
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the items bought in the same session, and how much more often than by chance."""
+    """Find candidates for bundles: items that end up in the same basket.
+
+    One row per pair that two or more sessions of `stored_events` bought. A `lift` above 1 means
+    more often than their popularity explains.
+    """
     return baskets.item_pairs(read_events(spark, data_dir))
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each purchase to the last product page that its buyer viewed in the day before."""
+    """Tell which product page led to each purchase, by last touch.
+
+    One row per purchase of `stored_events`, with the buyer's last product page of the 24 hours
+    before it, if there is one.
+    """
     return commerce.attribute_purchases(read_events(spark, data_dir))

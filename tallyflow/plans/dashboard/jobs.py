@@ -28,9 +28,11 @@ def hourly_pageviews(spark: SparkSession, data_dir: str, *, now: datetime = AS_O
 def messages_to_dashboard(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Go from raw messages to the dashboard's three default panels in one batch run.
+    """Produce the dashboard's opening view from raw messages, with no stream running.
 
-    Writes `rejected/` and `metrics_5min/`, and answers the panels from the latter.
+    Writes the invalid `topic_messages` to `rejected/` and the metrics of the others to
+    `metrics_5min/`. From these it returns three panels for the 24 hours up to `now`: events per
+    hour, page views per hour, and the ten busiest regions.
     """
     folder = output_folder(spark, output_dir, "messages_to_dashboard")
     letter = ("message_id", "reject_reason", "raw")
@@ -46,7 +48,12 @@ def messages_to_dashboard(
 def serve_timeseries_requests(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer all time-series requests from the metrics log. Lists invalid ones in `refused/`."""
+    """Draw every chart that `dashboard_requests` asks for, in one pass over `metrics_log`.
+
+    One row per request and bucket. A request that leaves parameters out gets hourly events for the
+    24 hours before it came. Invalid ones get no rows and are listed in `refused/`. For a single
+    request, use `series.timeseries`.
+    """
     asked = _requests(spark, data_dir, "timeseries", output_folder(spark, output_dir, "timeseries"))
     return requests.answer_timeseries(asked, _current_metrics(spark, data_dir))
 
@@ -54,21 +61,30 @@ def serve_timeseries_requests(
 def serve_top_n_requests(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer all top-N requests from the metrics log. Lists invalid ones in `refused/`."""
+    """Make every ranking that `dashboard_requests` asks for, in one pass over `metrics_log`.
+
+    One row per request and position. A request that leaves parameters out gets the ten regions with
+    most events in the hour before it came. Invalid ones get no rows and are listed in `refused/`.
+    For a single request, use `series.top_n`.
+    """
     asked = _requests(spark, data_dir, "top_n", output_folder(spark, output_dir, "top_n"))
     return requests.answer_top_n(asked, _current_metrics(spark, data_dir))
 
 
 def serve_snapshot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all snapshot requests: each type's total and newest rows as they stood when asked."""
+    """Give every snapshot request the `current_stats` of the moment it came.
+
+    Only the versions that `metrics_log` held by then are used.
+    """
     asked = read_table(spark, data_dir, "dashboard_requests")
     return live.answer_snapshots(asked, read_table(spark, data_dir, "metrics_log"))
 
 
 def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the requests that can't be answered: each parameter at fault, and why.
+    """Explain to a client why a request came back empty.
 
-    A value is 'not_allowed' by the endpoint, or it names a user or series that is 'not_found'.
+    One row per request and parameter at fault. A value is 'not_allowed' by the endpoint, or it
+    names a user or series that is 'not_found' in `session_store` or `metrics_log`.
     """
     asked = read_table(spark, data_dir, "dashboard_requests")
     log = with_series_key(read_table(spark, data_dir, "metrics_log"))
@@ -81,15 +97,21 @@ def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all drill-down requests: a user's unexpired sessions, in the order of their ids."""
+    """Look up the sessions of each user whom `dashboard_requests` asks about.
+
+    One row per request and session in `session_store` that hadn't expired when it came, numbered in
+    the order of the session ids. The list is never cut short.
+    """
     asked = read_table(spark, data_dir, "dashboard_requests")
     return answer_drilldowns(asked, read_table(spark, data_dir, "session_store"))
 
 
 def event_search(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
-    """Answer all word searches over the stored events, newest match first.
+    """Find the newest events for each word search in `dashboard_requests`.
 
-    `index_dir` may name the `postings/` that `search_index_build` wrote for the same events.
+    An event matches if its page, item and message together hold all the words, in any case, and it
+    passes the request's filters. `index_dir` may name the `postings/` that `search_index_build`
+    wrote for the same `stored_events`.
     """
     asked = read_table(spark, data_dir, "dashboard_requests")
     events = valid(read_table(spark, data_dir, "stored_events"))
@@ -100,7 +122,11 @@ def event_search(spark: SparkSession, data_dir: str, *, index_dir: str | None =
 def search_index_build(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the daily word index `postings/`, sorted by word, and summarise it per day and word."""
+    """Index the events by word, so that a search needn't read every text.
+
+    Writes `postings/`, a row per word and valid record of `stored_events`, by event date and sorted
+    by word. Returns each day's words with their counts and newest record.
+    """
     folder = output_folder(spark, output_dir, "search_index_build")
     postings = search.postings(valid(read_table(spark, data_dir, "stored_events")))
     order = ["word", "record_id"]
@@ -109,45 +135,68 @@ def search_index_build(
 
 
 def timeseries_sum(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
-    """Chart hourly events and revenue of the last 24 hours for every series, inner gaps as 0."""
+    """Precompute the hourly events and revenue chart of every series, for 24 hours up to `now`.
+
+    From `metrics_log`. A quiet hour between a series' first and last shows as 0.
+    """
     return series.summed_series(series.range_scan(_current_metrics(spark, data_dir), now=now))
 
 
 def timeseries_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart every series' daily mean duration and amount, plain and weighted by events."""
+    """Precompute every series' daily mean view time and purchase amount.
+
+    From `metrics_log`. `mean_value` counts each window once, as charts do. `weighted_value` counts
+    it by its events, so that a quiet window can't skew the day.
+    """
     return series.averaged_series(_current_metrics(spark, data_dir))
 
 
 def top_n_sum(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
-    """Rank the ten regions with the most events in the last 24 hours."""
+    """Rank the ten regions with the most events in the 24 hours up to `now`."""
     return series.top_n(_current_metrics(spark, data_dir), "event_count", lookback="24h", now=now)
 
 
 def top_n_avg(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
-    """Rank the ten regions with the highest mean purchase amount in the last 24 hours."""
+    """Rank the ten regions with the highest mean purchase amount in the 24 hours up to `now`."""
     metrics = _current_metrics(spark, data_dir)
     return series.top_n(metrics, "avg_amount_usd", lookback="24h", now=now)
 
 
 def daily_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute every day's top ten regions and event types for each of the four metrics."""
+    """Keep past rankings ready: each day's top ten, by either dimension and every metric.
+
+    From `metrics_log`. One row per date, dimension, metric and position; ties go by name.
+    """
     return series.leaderboards(_current_metrics(spark, data_dir))
 
 
 def metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each series' hourly volume against its trailing day, its day so far and yesterday."""
+    """Tell whether an hour is unusual for its series by putting it in context.
+
+    One row per series and hour of `metrics_log`: its events, those of the last 24 hours and since
+    midnight, and the change on the same hour of the day before.
+    """
     return series.trends(_current_metrics(spark, data_dir))
 
 
 def current_stats(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
-    """Show each event type's total of the last ten minutes with its five newest metric rows."""
+    """Show what is happening now: each type's events of the last ten minutes and its newest rows.
+
+    From `metrics_log`; up to five rows for each of up to ten event types. `live.nested_stats` gives
+    the same as one row per type.
+    """
     return live.current_stats(_current_metrics(spark, data_dir), now)
 
 
 def live_snapshot(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Compute the live figures at `now`. Writes them to `snapshot/` as dashboards receive them."""
+    """Compute the headline figures that a dashboard shows at `now`.
+
+    One row from `metrics_log`: the last ten minutes' events by type, their error rate, and the
+    revenue of the five newest purchase rows. Writes it to `snapshot/` as the JSON that dashboards
+    receive.
+    """
     folder = output_folder(spark, output_dir, "live_snapshot")
     figures = materialize(live.snapshot(_current_metrics(spark, data_dir), now))
     live.snapshot_payload(figures).write.json(folder.path_of("snapshot"))
@@ -155,22 +204,37 @@ def live_snapshot(
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct the live figures minute by minute, from the versions written by then."""
+    """Replay the headline figures of the past, to see what people saw during an incident.
+
+    One `live_snapshot` per minute in which `metrics_log` was written to. Corrections that came
+    later are left out.
+    """
     return live.past_snapshots(read_table(spark, data_dir, "metrics_log"))
 
 
 def error_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every metrics window its error rate, gauge reading and health band."""
+    """Colour the past by health: the error gauge for every window.
+
+    One row per window start of `metrics_log`. The band is 'warning' from 5% errors and 'critical'
+    from 10%.
+    """
     return live.window_error_rates(_current_metrics(spark, data_dir))
 
 
 def live_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the last 60 snapshots that each dashboard received into chart points."""
+    """Rebuild the live chart of each open dashboard from the frames it received.
+
+    One row for each of a connection's last 60 snapshots in `live_frames`, oldest first.
+    """
     return frames.chart_history(read_spread(spark, data_dir, "live_frames"))
 
 
 def live_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each dashboard connection's stalls of 1.5 seconds, and its empty or broken frames."""
+    """Find the dashboards whose live feed stalled or delivered rubbish.
+
+    One row per connection in `live_frames`: its snapshots, heartbeats, and broken and empty frames,
+    and how often it waited 1.5 seconds or more for a snapshot.
+    """
     return frames.feed_health(read_spread(spark, data_dir, "live_frames"))
 
 

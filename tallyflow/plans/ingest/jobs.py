@@ -29,7 +29,11 @@ REPLAYED_MESSAGES = schemas.struct_of(
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every message into the thirteen typed event fields and the event time."""
+    """Decode each raw message into typed columns, so that nothing downstream handles JSON.
+
+    One row per message of `topic_messages`. No payload can fail the job: a field of the wrong type
+    is null on its own, and a value that isn't one JSON object gives a row of nulls.
+    """
     return codec.decode_messages(read_spread(spark, data_dir, "topic_messages")).select(
         "message_id",
         "event_type",
@@ -41,7 +45,11 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the messages that fail validation, with the reason and the type and time they claim."""
+    """Show why messages fail validation, to find the producer that needs fixing.
+
+    One row per invalid message of `topic_messages`: the first reason that applies, and the type and
+    time that it claims.
+    """
     return (
         codec.decode_messages(read_spread(spark, data_dir, "topic_messages"))
         .where(F.col("reject_reason").isNotNull())
@@ -50,11 +58,11 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_events(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Split the messages into one table of clean events per type, and a quarantine.
+    """File a batch of messages as clean events by type, and quarantine the rest.
 
-    One pass writes `messages/outcome=valid/`, with a folder per event type, and
-    `messages/outcome=quarantined/`, with the raw bytes in a folder per reason. Reports the counts
-    and returns the valid events read back.
+    One pass over `topic_messages` writes `messages/outcome=valid/`, with a folder per event type,
+    and `messages/outcome=quarantined/`, with the raw bytes in a folder per reason. Reports the
+    counts and returns the valid events read back.
     """
     folder = output_folder(spark, output_dir, "valid_events")
     filed = codec.sift_messages(read_spread(spark, data_dir, "topic_messages")).withColumns(
@@ -80,9 +88,11 @@ def publish_events(
     output_dir: str | None = None,
     partitions: int = TOPIC_PARTITIONS,
 ) -> DataFrame:
-    """Publish the valid stored events as keyed JSON messages, to replay history into a topic.
+    """Encode stored events as messages again, to feed history to a topic's consumers.
 
-    Writes `topic/`, with each key's messages in event-time order, and returns them read back.
+    Every valid row of `stored_events`, copies too, is keyed by its user, or its service if it is an
+    error. Writes `topic/`, a folder per partition with each key's messages in event-time order, and
+    returns them read back.
     """
     folder = output_folder(spark, output_dir, "publish_events")
     events = valid(read_events(spark, data_dir))
@@ -96,22 +106,31 @@ def publish_events(
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often valid events break each documented field constraint, rejecting nothing."""
+    """Audit fields against their documented formats and ranges, which ingest doesn't enforce.
+
+    One row per event type and field: how many valid `stored_events` were checked, lacked the field,
+    or held a value outside its rule.
+    """
     return count_violations(valid(read_events(spark, data_dir)))
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the dead-letter backlog by day, cause and claimed event type."""
+    """Summarise the dead-letter backlog, to see what goes wrong most and since when.
+
+    `dead_letters` record no reason, so it is worked out from the payload. One row per day, cause
+    and claimed event type, with a letter to look at.
+    """
     return dead_letters.triage(read_table(spark, data_dir, "dead_letters"))
 
 
 def dead_letter_replay(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Repair the dead letters that can be saved, and publish each payload once.
+    """Mend dead letters with a miscased type or an unreadable time, and send them again.
 
-    Appends to the tables `replayed/` and `beyond_repair/` what they don't hold yet, so it can be
-    run again as the backlog grows. Returns the published messages as ingest decodes them.
+    Appends keyed messages to the table `replayed/`, one per distinct payload, and the other letters
+    to `beyond_repair/`. Neither takes what it holds already, so the job can be run again as the
+    backlog grows. Returns the sent messages as ingest decodes them.
     """
     folder = output_folder(spark, output_dir, "dead_letter_replay")
     by_key = Partitioning("topic_partition", schemas.INT, partition_of("msg_key", "letter_id"))
@@ -143,26 +162,45 @@ def dead_letter_replay(
 
 
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure messages and kilobytes per second on the topic, in 10-second intervals."""
+    """Meter the topic's load in messages and kilobytes per second.
+
+    One row per 10 seconds of broker time in which `topic_messages` has anything, valid or not.
+    """
     return topic_audit.throughput(read_table(spark, data_dir, "topic_messages"))
 
 
 def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late events reach the topic, to choose how long windows must stay open."""
+    """Profile the delay from event to broker, the evidence for choosing a watermark.
+
+    One row per hour of arrival and event type of the valid `topic_messages`: exact percentiles of
+    the delay, and how many were dated ahead or came over ten minutes late.
+    """
     messages = read_spread(spark, data_dir, "topic_messages")
     return topic_audit.lateness(codec.accepted_events(messages))
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each partition's lost offsets, which ingest tolerates, and its heaviest key."""
+    """Reveal silent data loss and uneven load in the topic's partitions.
+
+    One row per partition of `topic_messages`: the offsets missing between its first and last, and
+    the key that sends it most.
+    """
     return topic_audit.partition_report(read_table(spark, data_dir, "topic_messages"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the keys with 1% or more of a day's messages, without counting every key."""
+    """Name the message keys that dominate a day, in fixed memory.
+
+    Lists every key with 1% or more of a day's keyed `topic_messages`, and none below 0.5%, with an
+    estimate of its messages.
+    """
     return topic_audit.hot_keys(read_table(spark, data_dir, "topic_messages"))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields and JSON types producers really send, which the fixed schema hides."""
+    """Detect schema drift: inventory the fields that producers actually send.
+
+    One row per top-level field name and JSON type in `topic_messages`, with how often and when it
+    was seen, and whether the event schema knows the name.
+    """
     return topic_audit.field_census(read_spread(spark, data_dir, "topic_messages"))

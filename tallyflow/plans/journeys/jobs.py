@@ -17,7 +17,11 @@ from tallyflow.sources.parquet import read_events, read_spread, read_table
 def user_sessions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the table `sessions/`, one row per user and session id, and return it read back."""
+    """Summarise every session for drill-down: its span, views, purchases, spend and last page.
+
+    A session is a user and session id in `stored_events`, however long its pauses. Writes the keyed
+    table `sessions/` and returns it read back.
+    """
     folder = output_folder(spark, output_dir, "user_sessions")
     table = stores.session_table(spark, folder.path_of("sessions")).create()
     summaries = sessions.summarize_sessions(read_events(spark, data_dir))
@@ -28,10 +32,11 @@ def user_sessions(
 def sessions_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Fold the topic's messages into a copy of the session table, extending and adding sessions.
+    """Update the session table with a batch of messages instead of rebuilding it.
 
-    Writes the table `sessions/`. Messages that an earlier run on the same folder loaded, which it
-    lists in `loaded_messages/`, are left out.
+    Writes `sessions/`, a copy of `session_store` in which `topic_messages` extend known sessions
+    and start new ones; only those rows get a new write time. `loaded_messages/` lists what was
+    loaded, so that a later run on the same folder counts nothing twice.
     """
     folder = output_folder(spark, output_dir, "sessions_merge")
     table = stores.session_table(spark, folder.path_of("sessions")).create()
@@ -44,52 +49,86 @@ def sessions_merge(
 
 
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each user's events into visits at pauses over 30 minutes, ignoring session ids."""
+    """Find users' real visits where session ids can't be trusted.
+
+    A pause of over 30 minutes in a user's `stored_events` starts a new visit. One row per visit,
+    numbered per user, with how many session ids it spans.
+    """
     return sessions.visits(read_events(spark, data_dir))
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare entry pages by sessions, bounces, conversions and revenue."""
+    """Judge the pages that sessions start on by what those sessions go on to do.
+
+    One row per first page viewed in `stored_events`: its sessions, those with no other event, those
+    with a purchase, and their revenue.
+    """
     return sessions.landing_pages(read_events(spark, data_dir))
 
 
 def conversion_funnel(
     spark: SparkSession, data_dir: str, *, steps: Sequence[funnels.Step] = funnels.PURCHASE_FUNNEL
 ) -> DataFrame:
-    """Count the users who take `steps` in order: by default products, cart, checkout, purchase."""
+    """Show where users are lost on the way to a purchase.
+
+    One row per step, by default the product list, the cart, the checkout and a purchase. A user
+    reaches a step by doing it strictly after the one before, in any session of `stored_events`.
+    """
     return funnels.funnel(read_events(spark, data_dir), steps)
 
 
 def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track by day where sessions drop out of the purchase funnel, and how long buying takes."""
+    """Watch the purchase funnel over time, within single sessions.
+
+    One row per day on which sessions of `stored_events` first saw the product list: how many
+    reached each later step, and the median time from there to buying.
+    """
     return funnels.daily_session_funnel(read_events(spark, data_dir))
 
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most viewed pages with their visitors and mean view time."""
+    """Rank the ten most popular pages of `stored_events`, with their reach and view time."""
     return navigation.most_viewed(read_events(spark, data_dir))
 
 
 def page_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each page's exact p50, p95 and p99 view time, and check p99 against the limit."""
+    """Show how long each page holds its viewers, and flag those whose tail is implausible.
+
+    Exact p50, p95 and p99 of the view time in `stored_events`. A page is within the limit if its
+    p99 is at most the documented five minutes.
+    """
     return navigation.duration_percentiles(read_events(spark, data_dir))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map how visitors move from page to page within sessions."""
+    """Chart the flow between pages: where visitors go next from each.
+
+    One row per two pages that a session of `stored_events` viewed one after the other.
+    """
     return navigation.transitions(read_events(spark, data_dir))
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score pages by how central they are to the way visitors navigate."""
+    """Find the pages that navigation revolves around, by PageRank over visitors' moves.
+
+    One row per page viewed in a session of `stored_events`. The scores sum to 1.
+    """
     return navigation.importance(read_events(spark, data_dir))
 
 
 def page_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each page by the chance that browsing on from it ends in a purchase."""
+    """Estimate what each page is worth: how likely a visitor on it is to end up buying.
+
+    The moves of the sessions in `stored_events`, up to their first purchase, form a Markov chain
+    that ends in buying or leaving. One row per page.
+    """
     return navigation.conversion_probability(read_events(spark, data_dir))
 
 
 def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sequences of 2 to 4 pages that 1% of sessions follow, as ideas for funnels."""
+    """Suggest funnels worth tracking, from the paths that visitors commonly take.
+
+    One row per sequence of 2 to 4 pages that at least 1% of the sessions in `stored_events`, and at
+    least five, view in that order, with or without other pages between.
+    """
     return sequences.frequent_sequences(read_events(spark, data_dir))

@@ -22,36 +22,41 @@ from tallyflow.sources.storage import Folder
 
 
 def metrics_5min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the 5-minute metrics of all valid stored events."""
+    """Compute the 5-minute metrics straight from the events, without touching a stored table.
+
+    One row per event type, region and window with valid `stored_events`: their count, the mean view
+    time, revenue and mean amount, and errors by severity. Copies count each time.
+    """
     return rollups.window_metrics(valid(read_events(spark, data_dir)), FIVE_MINUTES)
 
 
 def metrics_15min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the 15-minute metrics from the events, so that the means are exact."""
+    """Compute the same at 15 minutes, with means over events rather than over windows."""
     return rollups.window_metrics(valid(read_events(spark, data_dir)), FIFTEEN_MINUTES)
 
 
 def pageview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute page views and their mean duration per 5 minutes and region."""
+    """Compute only the page views of `metrics_5min`: their number and mean duration."""
     return rollups.type_metrics(valid(read_events(spark, data_dir)), schemas.PAGEVIEW)
 
 
 def purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute purchases, revenue and the mean amount per 5 minutes and region."""
+    """Compute only the purchases of `metrics_5min`: their number, revenue and mean amount."""
     return rollups.type_metrics(valid(read_events(spark, data_dir)), schemas.PURCHASE)
 
 
 def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute errors by severity per 5 minutes and service."""
+    """Compute only the errors of `metrics_5min`, by service and severity."""
     return rollups.type_metrics(valid(read_events(spark, data_dir)), schemas.SYSTEM_ERROR)
 
 
 def metrics_minute_and_hour(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the metrics tables at one minute and one hour, from one pass over the events.
+    """Build a 1-minute table for zooming in and an hourly one for long ranges.
 
-    Writes `metrics_1min/` and `metrics_60min/`, and returns both read back.
+    Reads `stored_events` once; the hours are added up from the minutes' sums. Writes
+    `metrics_1min/` and `metrics_60min/`, and returns both read back, told apart by `width_minutes`.
     """
     folder = output_folder(spark, output_dir, "metrics_minute_and_hour")
     minutes = materialize(rollups.window_totals(valid(read_events(spark, data_dir)), MINUTE))
@@ -61,9 +66,10 @@ def metrics_minute_and_hour(
 def metrics_downsample(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Roll the stored 5-minute rows up to 15 minutes, hours and days, without the events.
+    """Derive coarser metrics from the 5-minute table, for history whose events are gone.
 
-    Writes one table per width, and returns all three read back.
+    Counts and revenue of `metrics_store` are added, and means are weighted by events. Writes a
+    table each for 15 minutes, hours and days, and returns all three read back.
     """
     folder = output_folder(spark, output_dir, "metrics_downsample")
     totals = rollups.totals_of(read_table(spark, data_dir, "metrics_store"))
@@ -74,9 +80,11 @@ def metrics_downsample(
 def metrics_backfill(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Recompute 5-minute metrics from stored events and load them over a copy of the keyed table.
+    """Repair the keyed table after an outage or a bug by recomputing windows from the events.
 
-    Writes the table `metrics_5min/`, in which `origin` tells recomputed rows from untouched ones.
+    Writes `metrics_5min/`, a copy of `metrics_store` in which every window with valid
+    `stored_events` is replaced, however recently it was written. `origin` tells the two kinds of
+    rows apart. Reports the rejected events and the loaded and total rows.
     """
     folder = output_folder(spark, output_dir, "metrics_backfill")
     schema = schemas.struct_of(schemas.METRICS, origin=schemas.TEXT)
@@ -98,9 +106,11 @@ def metrics_backfill(
 def metrics_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the logged updates, in `batches`, into a copy of the keyed table; the last write wins.
+    """Bring the keyed table up to date with the logged updates, a batch at a time.
 
-    Writes the table `metrics_5min/`. After an interruption, run it again on the same folder.
+    Writes `metrics_5min/`, a copy of `metrics_store` into which `metrics_log` is merged in
+    `batches`. Of a key's rows the one updated last wins whole; on a tie, the log's. After an
+    interruption, run it again on the same folder.
     """
     folder = output_folder(spark, output_dir, "metrics_upsert")
     table = stores.versioned_metrics_table(spark, folder.path_of("metrics_5min")).create()
@@ -117,9 +127,10 @@ def metrics_upsert(
 def metrics_log_bulk_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the keyed table's rows into a copy of the log, filling in what failed writes lost.
+    """Restore to the log the rows that its best-effort writes lost, from the keyed table.
 
-    Writes the table `metrics_log/`, and returns the counts of each daily segment.
+    Writes `metrics_log/`, a copy of the log plus each row of `metrics_store` whose key and write
+    time it lacks, under a new `doc_id`. Returns what each daily segment held, took and skipped.
     """
     folder = output_folder(spark, output_dir, "metrics_log_bulk_load")
     log = stores.metrics_log(spark, folder.path_of("metrics_log")).create()
@@ -133,7 +144,11 @@ def metrics_log_bulk_load(
 def metrics_log_compaction(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Collapse the log to the last version of each key. Writes `compacted/` by window date."""
+    """Shrink the log to one row per window by dropping superseded running totals.
+
+    Writes each key's newest version in `metrics_log` to `compacted/`, by window date, with the
+    number of versions it had. Returns them read back.
+    """
     folder = output_folder(spark, output_dir, "metrics_log_compaction")
     compacted = versions.compact_versions(read_table(spark, data_dir, "metrics_log"))
     dated = compacted.withColumn("window_date", utc_date("window_start"))
@@ -152,10 +167,11 @@ def metrics_range_scan(
     event_type: str | None = schemas.PURCHASE,
     region: str | None = "us-east",
 ) -> DataFrame:
-    """Export a series' current rows for a time range, by default the 24 hours up to `now`.
+    """Export the stored rows behind a chart: one series, by default for the 24 hours up to `now`.
 
-    Writes the log as the daily segments `metrics_log/`. A window may be revised on any later day,
-    so all segments are consulted; they are sorted by series and window to make that cheap.
+    An empty `event_type` or `region` matches all. Writes the log as the daily segments
+    `metrics_log/`. A window may be revised on any later day, so all segments are consulted; they
+    are sorted by series and window to make that cheap.
     """
     folder = output_folder(spark, output_dir, "metrics_range_scan")
     log = stores.metrics_log(spark, folder.path_of("metrics_log")).create()
@@ -165,23 +181,39 @@ def metrics_range_scan(
 
 
 def store_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every key on which the keyed table and the best-effort log disagree."""
+    """Check that the two places the stream writes to still tell the same story.
+
+    One row per key on which `metrics_store` and the newest version in `metrics_log` differ: one
+    side lacks it, is older, or has other values for the same write.
+    """
     store = read_table(spark, data_dir, "metrics_store")
     return versions.reconcile(store, read_table(spark, data_dir, "metrics_log"))
 
 
 def log_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far summing every logged version overstates traffic, and where totals fell."""
+    """Quantify the error of summing the log without picking each window's newest version.
+
+    One row per window date and event type of `metrics_log`. `shrunk_keys` counts the totals that
+    went down, a sign that the stream lost its state.
+    """
     return versions.overcount(read_table(spark, data_dir, "metrics_log"))
 
 
 def metrics_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long windows go on being revised, to know when a chart can be trusted."""
+    """Measure how long windows go on being revised, to know when a chart can be trusted.
+
+    One row per window date and event type of `metrics_log`: exact percentiles of the time from a
+    window's end to its last write, and whether p99 is within ten minutes.
+    """
     return versions.settling_times(read_table(spark, data_dir, "metrics_log"))
 
 
 def metric_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a series has no windows, to plan backfills."""
+    """List the holes in each series, as the work list for a backfill.
+
+    One row per two neighbouring windows of a series in `metrics_log` that start more than 5 minutes
+    apart.
+    """
     return versions.series_gaps(read_table(spark, data_dir, "metrics_log"))
 
 

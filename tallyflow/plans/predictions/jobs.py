@@ -26,7 +26,11 @@ def traffic_forecast(
     output_dir: str | None = None,
     cutoff: datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Forecast a week of hourly volume per event type, to plan capacity. Writes `forecast/`."""
+    """Predict the load of the week from `cutoff`, hour by hour and per event type.
+
+    Learns the daily and weekly rhythm of `stored_events`, and writes `forecast/` beside the actual
+    counts. Reports its squared error and that of repeating the week before.
+    """
     folder = output_folder(spark, output_dir, "traffic_forecast")
     hours = forecast.forecast_volume(read_events(spark, data_dir), cutoff)
     hours = write_folder(hours, folder.path_of("forecast"))
@@ -41,7 +45,11 @@ def next_page_prediction(
     output_dir: str | None = None,
     cutoff: datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Guess the three likeliest next pages for every held-out move. Saves `model/`."""
+    """Guess the three pages that a visitor will open next, for example to prefetch them.
+
+    Saves `model/`, and returns its guesses for every move in `stored_events` from `cutoff` on.
+    Reports its hit rate and that of always guessing the three commonest pages.
+    """
     folder = output_folder(spark, output_dir, "next_page_prediction")
     moves = materialize(next_page.page_moves(read_events(spark, data_dir)))
     model = next_page.fit(moves.where(F.col("completed_at") < instant(cutoff)))
@@ -59,7 +67,11 @@ def purchase_propensity(
     output_dir: str | None = None,
     cutoff: datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Score each held-out session's chance of a purchase. Saves `model/` and `scores/`."""
+    """Spot likely buyers early: score each session at its second page view.
+
+    Saves a logistic regression as `model/`, loads it again, and writes `scores/` for the sessions
+    of `stored_events` from `cutoff` on. Reports their AUC and Brier score.
+    """
     folder = output_folder(spark, output_dir, "purchase_propensity")
     features = materialize(propensity.session_features(read_events(spark, data_dir), cutoff))
     propensity.fit(features, cutoff).save(folder.path_of("model"))
@@ -77,7 +89,12 @@ def item_recommendations(
     output_dir: str | None = None,
     cutoff: datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Suggest ten new items to each buyer. Writes the table `recommendations/`, keyed by user."""
+    """Suggest to each buyer ten items that they don't own yet.
+
+    Learns from the purchases of `stored_events` before `cutoff`, and writes `recommendations/`,
+    keyed by user. Reports how many later purchases it foresaw, and how many best-sellers would
+    have.
+    """
     folder = output_folder(spark, output_dir, "item_recommendations")
     bought = purchases(read_events(spark, data_dir), "user_id", "item_id")
     is_known = F.col("event_ts") < instant(cutoff)
@@ -94,7 +111,11 @@ def item_recommendations(
 def user_segments(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Group users into five behavioural segments. Writes their sizes and centres to `segments/`."""
+    """Divide users into five segments, from passers-by (0) to the most engaged (4).
+
+    One row per user of `stored_events`, clustered by sessions, views, purchases and spend. Writes
+    the segments' sizes and centres to `segments/`.
+    """
     folder = output_folder(spark, output_dir, "user_segments")
     profiles = materialize(segments.user_profiles(read_events(spark, data_dir)))
     assigned = segments.assign_segments(profiles)

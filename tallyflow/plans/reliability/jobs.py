@@ -12,31 +12,48 @@ from tallyflow.sources.parquet import read_events, write_folder
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each service's errors by message with the numbers masked, to see which recur."""
+    """Reduce the error log to its distinct faults, with how often and when each occurred.
+
+    Errors in `stored_events` are one fault if they have the same service and the same first line,
+    apart from case, spacing and numbers.
+    """
     return reliability.recurring_faults(read_events(spark, data_dir))
 
 
 def error_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the hours in which a service's errors jump far above its own preceding day."""
+    """Raise the hours in which a service fails far more than it has lately.
+
+    One row per service and hour with errors in `stored_events`. A spike has five or more, and lies
+    over three standard deviations above the mean of the 24 hours before.
+    """
     return reliability.hourly_spikes(read_events(spark, data_dir))
 
 
 def incident_session_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn runs of critical error rate into incidents, and count the sessions each touched."""
+    """Size each incident by the sessions, and the buying sessions, that were open during it.
+
+    An incident is an unbroken run of 5-minute windows in which a tenth or more of the valid
+    `stored_events` are errors.
+    """
     return reliability.incident_impact(read_events(spark, data_dir))
 
 
 def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn families of similar messages and stack traces, and flag those new in the last week."""
+    """Group faults that differ only in a name or share a stack trace, and point out new groups.
+
+    One row per family of errors in `stored_events`, across services. It is new if it first came in
+    the last week of the data.
+    """
     return error_families(read_events(spark, data_dir))
 
 
 def incident_root_cause(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Rank the services of each outage by how likely they are to have caused it.
+    """Suggest where to look first in each outage, from which services tend to fail before others.
 
-    Writes when each service began to fail to `onsets/`, and what it learned to `lead_lag/`.
+    One row per outage in `stored_events` and service that surged in it; position 1 is the likeliest
+    cause. Writes when each began to fail to `onsets/`, and what it learned to `lead_lag/`.
     """
     folder = output_folder(spark, output_dir, "incident_root_cause")
     onsets = root_cause.outage_onsets(read_events(spark, data_dir))

@@ -24,7 +24,11 @@ def metrics_row_expiry(
     now: datetime = AS_OF,
     time_to_live: timedelta = TIME_TO_LIVE,
 ) -> DataFrame:
-    """Expire metric rows by their last write. Writes `metrics_5min/` and returns the survivors."""
+    """Enforce the metrics table's time to live, by default 90 days.
+
+    Age runs from a row's last write, not from its window. Writes `metrics_5min/`, a copy of
+    `metrics_store` without the expired rows. Reports both counts and returns the rows kept.
+    """
     folder = output_folder(spark, output_dir, "metrics_row_expiry")
     table = stores.metrics_table(spark, folder.path_of("metrics_5min")).create()
     table.upsert(read_table(spark, data_dir, "metrics_store"), INITIAL_COPY)
@@ -40,9 +44,10 @@ def session_row_expiry(
     now: datetime = AS_OF,
     time_to_live: timedelta = TIME_TO_LIVE,
 ) -> DataFrame:
-    """Expire sessions by their last write, and show what each user has left and until when.
+    """Enforce the session table's time to live, and tell what is still held about each user.
 
-    Writes the table `sessions/`.
+    Writes `sessions/`, a copy of `session_store` without the expired rows. One row per user: their
+    sessions kept and removed, and when the next one goes.
     """
     folder = output_folder(spark, output_dir, "session_row_expiry")
     sessions = read_table(spark, data_dir, "session_store")
@@ -69,9 +74,10 @@ def log_segment_retention(
     now: datetime = AS_OF,
     time_to_live: timedelta = TIME_TO_LIVE,
 ) -> DataFrame:
-    """Roll the log into daily segments and drop the expired ones whole, rewriting nothing.
+    """Age out the metrics log a day at a time, without rewriting any file.
 
-    Writes the table `metrics_log/`, and returns each segment's rows before and after.
+    Writes `metrics_log/` with a segment per day of writing, and drops those that closed a time to
+    live ago. Returns each segment's rows before and after.
     """
     folder = output_folder(spark, output_dir, "log_segment_retention")
     rows = read_table(spark, data_dir, "metrics_log")
@@ -96,9 +102,11 @@ def log_segment_retention(
 def archive_compaction(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the event archive without the copies that replays and resent messages left.
+    """Deduplicate the event archive and pack each day into few files.
 
-    Writes `archive/` by ingest date, and returns what each day lost.
+    A row of `stored_events` is a copy if it repeats a record, or differs from an earlier one only
+    in id and broker time. Writes the others to `archive/` by ingest date, and returns how many of
+    either kind each day lost.
     """
     folder = output_folder(spark, output_dir, "archive_compaction")
     events = read_events(spark, data_dir)

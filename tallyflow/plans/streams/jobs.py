@@ -1,4 +1,4 @@
-"""Each streaming job, replayed over the stored topic with a stop and a restart between batches."""
+"""Each streaming job, replayed over `topic_messages`. On the same `output_dir`, a job resumes."""
 
 from __future__ import annotations
 
@@ -16,7 +16,12 @@ from tallyflow.streaming.progress import ProgressTable
 def streaming_aggregator(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole ingest job, and return its 5- and 15-minute tables read back."""
+    """Run the complete ingest job, from the topic to the metrics tables and the dead letters.
+
+    Three outputs, each with its own checkpoint, keep `metrics_5min/` with `metrics_log/`,
+    `metrics_15min/` and `dead_letters/`. Returns the two keyed tables read back. For a live source,
+    use `aggregator.run_aggregator`.
+    """
     replay = Replay(spark, data_dir, output_dir)
     tables = AggregatorTables.create(spark, replay.folder.path)
     replay.feed(lambda: run_aggregator(replay.messages, tables.sinks(), replay.progress_dir, None))
@@ -26,7 +31,11 @@ def streaming_aggregator(
 def stream_progress_report(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the ingest job and record each output's batches: rows, sink failures and punctuality."""
+    """Monitor the ingest job: what each batch read, wrote and rejected, and how long it took.
+
+    Writes `batches/`, one row per output and batch, with the sinks that failed and whether the
+    batch finished within the trigger interval.
+    """
     replay = Replay(spark, data_dir, output_dir)
     sinks = AggregatorTables.create(spark, replay.folder.path).sinks()
     batches = ProgressTable(spark, replay.folder.path_of("batches"))
@@ -39,21 +48,31 @@ def stream_progress_report(
 def stream_metrics_5min(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Deliver running 5-minute totals to the keyed table and the log; return what each holds."""
+    """Fan 5-minute totals out to the keyed table and then to the log.
+
+    A failed write to the table stops the job; one to the log is only recorded. Returns each
+    window's newest row in either `sink`, and normally the two agree.
+    """
     return Replay(spark, data_dir, output_dir, min_batches=3).run(aggregator.metrics_5min)
 
 
 def stream_metrics_15min(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the 15-minute metrics table current, across a stop and a restart."""
-    return Replay(spark, data_dir, output_dir).run(aggregator.metrics_15min)
+    """Maintain the 15-minute table through a restart, carrying the totals over from the checkpoint.
+
+    Returns `metrics_15min/` read back.
+    """
+    return Replay(spark, data_dir, output_dir, in_order=True).run(aggregator.metrics_15min)
 
 
 def stream_dead_letters(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Route every invalid message to the dead-letter table, with its bytes and the reason."""
+    """Lose no bad message: keep each, byte for byte, with the reason it was rejected.
+
+    Returns `dead_letters/` read back.
+    """
     letters = Replay(spark, data_dir, output_dir).run(aggregator.dead_letters)
     return letters.select("message_id", "reject_reason", "raw", "ingest_ts")
 
@@ -61,7 +80,11 @@ def stream_dead_letters(
 def stream_event_archive(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Archive valid events in daily folders, and describe the archive per day and type."""
+    """Keep every valid event whole, as the raw material for search and analysis.
+
+    Appends to `event_archive/`, a folder per event date. Returns what the archive holds per date
+    and event type.
+    """
     archive = Replay(spark, data_dir, output_dir).run(aggregator.event_archive)
     return archive.groupBy("event_date", "event_type").agg(
         row_count().alias("event_count"),
@@ -75,75 +98,115 @@ def stream_event_archive(
 def stream_live_snapshots(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the live figures after each batch of messages, and return the last of them."""
+    """Publish fresh headline figures after every batch, for open dashboards.
+
+    Keeps `metrics_5min/` and appends to `snapshots/`, as of the newest broker time. Returns the
+    last snapshot.
+    """
     return Replay(spark, data_dir, output_dir).run(windows.live_snapshots)
 
 
 def stream_late_revisions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Let late events of any age revise their windows, and count how many came late."""
-    return Replay(spark, data_dir, output_dir, min_batches=3).run(windows.late_revisions)
+    """Show how much of each window's count arrived after the window had ended.
+
+    No event is too old to count. Returns `late_revisions/`, one row per series and 5 minutes.
+    """
+    replay = Replay(spark, data_dir, output_dir, min_batches=3, in_order=True)
+    return replay.run(windows.late_revisions)
 
 
 def stream_bounded_lateness_counts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Count 5-minute windows in bounded memory, accepting events up to ten minutes late."""
-    return Replay(spark, data_dir, output_dir).run(windows.bounded_lateness_counts)
+    """Count windows in constant memory, at the price of events over ten minutes late.
+
+    Events dated over five minutes ahead of their arrival go to `future_dated/`. Returns
+    `window_counts/`, one row per series and 5 minutes.
+    """
+    return Replay(spark, data_dir, output_dir, in_order=True).run(windows.bounded_lateness_counts)
 
 
 def stream_deduplicated_metrics(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep 5-minute metrics that count a resent message only once."""
-    return Replay(spark, data_dir, output_dir).run(windows.deduplicated_metrics)
+    """Keep 5-minute metrics that a producer's retries don't inflate.
+
+    Messages with the same bytes are one event. Those dated over a day from their arrival are left
+    out, which bounds how long a message must be remembered. Returns `deduplicated_metrics/`.
+    """
+    return Replay(spark, data_dir, output_dir, in_order=True).run(windows.deduplicated_metrics)
 
 
 def stream_sliding_error_rate(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a ten-minute error rate that moves every minute, with its band, for alerting."""
+    """Feed alerts with the error rate of the last ten minutes, updated every minute.
+
+    Returns `sliding_error_rate/`, one row per window, with its health band.
+    """
     return Replay(spark, data_dir, output_dir).run(windows.sliding_error_rate)
 
 
 def stream_approx_duration_percentiles(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly p50, p95 and p99 of the view time without retaining every value."""
+    """Follow the view time's p50, p95 and p99 by the hour, from a summary of bounded size.
+
+    Returns `duration_percentiles/`, one row per hour of event time.
+    """
     return Replay(spark, data_dir, output_dir).run(windows.duration_percentiles)
 
 
 def stream_top_pages(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each hour's ten most viewed pages current."""
+    """Maintain a trending list: the ten most viewed pages of every hour.
+
+    Late views count, and may change the list of a past hour. Returns `top_pages/`.
+    """
     return Replay(spark, data_dir, output_dir).run(windows.top_pages)
 
 
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the per-user session table current, so that a drill-down shows sessions as they go."""
+    """Keep the session table current, so that a drill-down shows sessions as they happen.
+
+    Returns `sessions/`, which holds what `user_sessions` would make of the same events.
+    """
     return Replay(spark, data_dir, output_dir).run(journeys.user_sessions).drop("written_at")
 
 
 def stream_inactivity_sessions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Maintain each user's visits, closing one after 30 idle minutes; return open ones too."""
-    return Replay(spark, data_dir, output_dir).run(journeys.inactivity_sessions)
+    """Detect visits as they happen; 30 minutes without an event end one.
+
+    Events dated over an hour from their arrival are left out. Returns the finished visits from
+    `visits/` together with those still open.
+    """
+    return Replay(spark, data_dir, output_dir, in_order=True).run(journeys.inactivity_sessions)
 
 
 def stream_checkout_outcomes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Match checkouts with the purchases of the next 30 minutes, and mark the abandoned ones."""
-    return Replay(spark, data_dir, output_dir).run(journeys.checkout_outcomes)
+    """Spot abandoned checkouts: those that no purchase of the session follows in 30 minutes.
+
+    Either may arrive first, if within a day of its own time. Returns `checkout_outcomes/`, one row
+    per view of the checkout, with what was bought after it.
+    """
+    return Replay(spark, data_dir, output_dir, in_order=True).run(journeys.checkout_outcomes)
 
 
 def stream_funnel_progress(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every user's place in the purchase funnel current while events come out of order."""
+    """Know at any time how far each user has come on the way to a purchase.
+
+    A late event may move a user's steps earlier or complete them. Returns `funnel_progress/`, one
+    row per user who has seen the product list.
+    """
     return Replay(spark, data_dir, output_dir).run(journeys.funnel_progress)

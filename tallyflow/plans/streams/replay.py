@@ -11,7 +11,7 @@ from tallyflow.plans.common import output_folder
 from tallyflow.session import session_settings
 from tallyflow.sources.parquet import read_table, table_path
 from tallyflow.sources.storage import Folder
-from tallyflow.sources.topic import TopicReplay
+from tallyflow.sources.topic import TopicReplay, folder_stream
 from tallyflow.streaming import runtime
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -19,38 +19,48 @@ _BYTES_PER_STATE_PARTITION = 2 * 2**20
 
 
 class Replay:
-    """The stored topic as the stream `messages`, delivered in at least `min_batches` slices.
+    """The stored topic as the stream `messages`, in at least `min_batches` batches.
 
-    The job is started for each slice and stops once it has caught up, so every batch but the first
-    resumes from a checkpoint. Given the same `output_dir`, an interrupted replay resumes as well.
+    A topic with enough files is streamed where it lies. One with too few, or one whose batches must
+    come `in_order` of broker time, is first cut into slices; the job is then stopped after each and
+    resumes from its checkpoint. Given the same `output_dir`, an interrupted replay resumes as well.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, min_batches: int = 2
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        min_batches: int = 2,
+        in_order: bool = False,
     ) -> None:
+        table = read_table(spark, data_dir, "topic_messages")
+        stored = Folder(spark, table_path(data_dir, "topic_messages"))
         self._spark = spark
-        self._bytes = Folder(spark, table_path(data_dir, "topic_messages")).size()
+        self._bytes, files = stored.usage()
         self.folder = output_folder(spark, output_dir, "stream")
         self.progress_dir = runtime.progress_folder(self.folder.path)
+
         batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        self._topic = TopicReplay(
-            read_table(spark, data_dir, "topic_messages"),
-            self.folder.path_of("topic"),
-            slices=max(min_batches, math.ceil(self._bytes / batch_bytes)),
-        )
-        self.messages = self._topic.stream()
+        batches = max(min_batches, math.ceil(self._bytes / batch_bytes))
+        if in_order or files < 2 * batches:
+            self._slices = TopicReplay(table, self.folder.path_of("topic"), batches)
+            self.messages = self._slices.stream()
+        else:
+            self._slices = None
+            pace = {"maxFilesPerTrigger": str(files // batches)}
+            self.messages = folder_stream(spark, stored.path, pace)
 
     def feed(self, catch_up: Callable[[], object]) -> None:
-        """Deliver the slices one by one, calling `catch_up` after each."""
+        """Call `catch_up`, which must process what the stream holds, until it has seen all."""
         with session_settings(self._spark, self._settings()):
-            while True:
-                self._topic.deliver()
+            if self._slices:
+                self._slices.play(catch_up)
+            else:
                 catch_up()
-                if not self._topic.waiting():
-                    return
 
     def run(self, build: Callable[[DataFrame, str], runtime.StreamJob]) -> DataFrame:
-        """Build a job on the stream, run it over all slices, and return its result."""
+        """Build a job on the stream, run it over all messages, and return its result."""
         job = build(self.messages, self.folder.path)
         self.feed(lambda: runtime.run(job.outputs, self.progress_dir, trigger=None))
         return job.result()

@@ -55,7 +55,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table` for costly work per row: a table too small to be split is dealt to all cores."""
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = Folder(spark, table_path(data_dir, name)).size()
+    size, _ = Folder(spark, table_path(data_dir, name)).usage()
     return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 

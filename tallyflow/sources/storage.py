@@ -41,9 +41,10 @@ class Folder:
         """Whether `name` exists; by default, whether the folder itself does."""
         return self._files.exists(self._locate(name))
 
-    def size(self) -> int:
-        """The bytes stored in and below the folder."""
-        return self._files.getContentSummary(self._locate("")).getLength()
+    def usage(self) -> tuple[int, int]:
+        """How many bytes and how many files are stored in and below the folder."""
+        summary = self._files.getContentSummary(self._locate(""))
+        return summary.getLength(), summary.getFileCount()
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match the glob `pattern`."""

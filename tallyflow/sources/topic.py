@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +67,8 @@ class TopicReplay:
     def __init__(self, messages: DataFrame, path: str, slices: int) -> None:
         self._spark = messages.sparkSession
         self._folder = Folder(self._spark, path)
-        if not self._folder.exists("waiting"):
+        self._is_resumed = self._folder.exists("waiting")
+        if not self._is_resumed:
             self._stage(messages, slices)
         self._folder.make("delivered")
 
@@ -75,23 +76,30 @@ class TopicReplay:
         """The messages delivered so far and from now on."""
         return folder_stream(self._spark, self._folder.path_of("delivered"))
 
-    def waiting(self) -> list[int]:
-        """The numbers of the slices that haven't been delivered."""
-        return sorted(int(name.split("=")[1]) for name in self._folder.find("waiting/slice=*"))
-
-    def deliver(self) -> None:
-        """Make all files of the next slice, if there is one, visible to the stream at once."""
-        for number in self.waiting()[:1]:
-            self._folder.move(f"waiting/slice={number}", f"delivered/{number:06d}")
+    def play(self, catch_up: Callable[[], object]) -> None:
+        """Deliver each waiting slice, all its files at once, and have `catch_up` consume it.
+
+        The slices are only copies; those that this object wrote are deleted at the end.
+        """
+        waiting = self._folder.find("waiting/slice=*")
+        if self._is_resumed or not waiting:
+            catch_up()
+        delivered = {name: self._folder.new_name("delivered/slice") for name in waiting}
+        for name, target in delivered.items():
+            self._folder.move(name, target)
+            catch_up()
+        if not self._is_resumed:
+            for target in delivered.values():
+                self._folder.discard(target)
 
     def _stage(self, messages: DataFrame, slices: int) -> None:
         """Write each slice in enough files to occupy all cores, which takes no shuffle."""
         parts = time_slices(messages, "ingest_ts", slices)
-        number = F.coalesce(*(F.when(in_part, index) for index, in_part in enumerate(parts)))
+        name = F.coalesce(*(F.when(part, f"{number:06d}") for number, part in enumerate(parts)))
         files = len(parts) * self._spark.sparkContext.defaultParallelism
         rows_per_file = max(messages.count() // files, _LEAST_ROWS_PER_FILE)
         draft = self._folder.new_name("draft")
-        writer = messages.withColumn("slice", number).write.partitionBy("slice")
+        writer = messages.withColumn("slice", name).write.partitionBy("slice")
         writer.option("maxRecordsPerFile", rows_per_file).parquet(self._folder.path_of(draft))
         self._folder.move(draft, "waiting")
 

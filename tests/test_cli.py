@@ -34,6 +34,11 @@ def test_every_job_is_listed_and_all_its_parameters_can_be_given(capsys):
         assert set(list(inspect.signature(job).parameters)[2:]) <= cli.JOB_OPTIONS.keys()
 
 
+def test_a_job_describes_itself_and_its_options(capsys):
+    assert cli.main(["describe", "metrics_row_expiry"]) == 0
+    assert "Options: --output-dir, --now, --time-to-live" in capsys.readouterr().out
+
+
 def test_a_job_takes_its_parameters_and_writes_its_result(spark, tmp_path):
     data = write_tables(tmp_path / "in", stored_events=stored([view("11:00", "/a"), purchase()]))
     result = str(tmp_path / "result")

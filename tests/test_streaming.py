@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyflow.plans.streams import jobs
+from tallyflow.plans.streams.replay import Replay
 from tallyflow.schemas import TOPIC_MESSAGES
 from tallyflow.sources import stores, topic
 from tallyflow.streaming import aggregator, journeys, runtime, windows
@@ -27,6 +28,7 @@ from tests.builders import (
     purchase,
     rows_of,
     view,
+    write_tables,
 )
 from tests.comparison import query
 
@@ -288,6 +290,38 @@ def test_streamed_percentiles_are_within_half_a_percent_in_rank(spark, datasets,
             assert hours[hour][lowest] <= estimate <= hours[hour][highest]
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_an_interrupted_replay_resumes_and_a_finished_one_adds_nothing(spark, tmp_path, files):
+    stored, out = tmp_path / "topic_messages.parquet", tmp_path / "out"
+    stored.mkdir()
+    messages = on_topic([message(b"{oops", f"12:{minute}") for minute in range(10, 22)])
+    for part in range(files):
+        rows = arrow_table(TOPIC_MESSAGES, messages[part::files])
+        pq.write_table(rows, stored / f"{part}.parquet")
+
+    def dying_in_the_second_batch(stream, output_dir):
+        job = aggregator.dead_letters(stream, output_dir)
+        crash = Sink("crash", lambda _, batch: batch.number and fail())
+        job.outputs[0].sinks = [*job.outputs[0].sinks, crash]
+        return job
+
+    with pytest.raises(StreamingQueryException, match="sink is down"):
+        Replay(spark, str(tmp_path), str(out)).run(dying_in_the_second_batch)
+    for _ in range(2):
+        letters = jobs.stream_dead_letters(spark, str(tmp_path), output_dir=str(out))
+        assert rows_of(letters, "message_id") == [(number,) for number in range(1, 13)]
+    assert (out / "topic").exists() == (files == 1)
+
+
+def test_a_replay_deletes_its_copy_of_the_topic_and_can_still_be_repeated(spark, tmp_path):
+    messages = on_topic([message(view("12:00")), message(view("12:01"))])
+    data, out = write_tables(tmp_path / "in", topic_messages=messages), tmp_path / "out"
+    for _ in range(2):
+        metrics = jobs.stream_metrics_15min(spark, data, output_dir=str(out))
+        assert listed(metrics, "event_count") == [(2,)]
+        assert not list((out / "topic").rglob("*.parquet"))
+
+
 def test_the_progress_report_accounts_for_every_message(spark, datasets):
     data = datasets["awkward"]
     [(sent,)] = query(data, "SELECT count(*) FROM topic_messages")
