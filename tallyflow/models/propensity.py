@@ -18,6 +18,7 @@ from tallyflow.functions.text import site_section
 from tallyflow.functions.times import HOUR, instant, millis_between, slot
 from tallyflow.operators.ranking import top_per_group
 from tallyflow.operators.selection import each_record_once, pageviews, purchases, user_activity
+from tallyflow.operators.skew import colocate
 from tallyflow.schemas import DURATION_RANGE_MS, EVENT_ORDER, PURCHASE, SESSION_KEY
 
 CATEGORIES = ("entry_section", "second_section")
@@ -99,9 +100,8 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
 
 def _openings(events: DataFrame) -> DataFrame:
     """Per session with two views: where it began, where it went, and how long that took."""
-    views = each_record_once(
-        pageviews(events, *SESSION_KEY), *SESSION_KEY, "event_ts", "page", "duration_ms"
-    )
+    by_session = colocate(pageviews(events, *SESSION_KEY), SESSION_KEY)
+    views = each_record_once(by_session, *SESSION_KEY, "event_ts", "page", "duration_ms")
     in_order = Window.partitionBy(*SESSION_KEY).orderBy(*EVENT_ORDER)
     return (
         top_per_group(views, SESSION_KEY, EVENT_ORDER, 2)

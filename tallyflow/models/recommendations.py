@@ -6,13 +6,13 @@ for a user who buys the whole catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import row_count
 from tallyflow.operators.ordered import Fold, with_group_folds, with_position, with_previous
 from tallyflow.operators.ranking import top_per_group
-from tallyflow.operators.skew import SplitWindow
+from tallyflow.operators.skew import SplitWindow, has_hot_key
 from tallyflow.schemas import EVENT_ORDER
 from tallyflow.session import task_count
 from tallyflow.sources.scratch import materialize
@@ -32,27 +32,26 @@ _USER_ITEM = ["user_id", "item_id"]
 
 
 class Recommender:
-    """Learns from `bought`, purchases with a user and an item, and suggests what is new to each."""
+    """Learns from `bought`, purchases with a user and an item, and suggests what is new to each.
+
+    A user's *cues* are the items they own and the leading best-seller ranks. Each cue scores some
+    items, and the user's list has those with the highest sum.
+    """
 
     def __init__(self, bought: DataFrame, length: int = LIST_LENGTH) -> None:
         self._length = length
         self._owned = materialize(bought.select(*_USER_ITEM).distinct())
         self._best_sellers = materialize(_rank_by_buyers(self._owned))
+        self._cues = _cues(self._owned, length)
         self.rules = materialize(_association_rules(bought))
 
     def recommend(self) -> DataFrame:
         """Each user's list, scored by the summed confidence of the rules from what they own."""
-        # Each owned item fans out to its rules, so the work is far greater than the rows' size.
-        owned = self._owned.repartition(task_count(self._owned.sparkSession), *_USER_ITEM)
-        by_rule = owned.join(self.rules, "item_id").select(
-            "user_id", F.col("suggested").alias("item_id"), F.col("confidence").alias("score")
-        )
-        evidence = by_rule.unionByName(self._popular_candidates())
-        return self._lists(evidence.groupBy(*_USER_ITEM).agg(F.sum("score").alias("score")))
+        return self._lists(self.rules)
 
     def baseline(self) -> DataFrame:
         """Each user's list of the items with the most buyers that they don't own."""
-        return self._lists(self._popular_candidates())
+        return self._lists(self.rules.limit(0))
 
     def hits(self, lists: DataFrame, bought_later: DataFrame) -> dict[str, int]:
         """How many first purchases of known users and items `lists` and the baseline foresaw."""
@@ -70,22 +69,45 @@ class Recommender:
         counts = (F.count(name).alias(name) for name in contenders)
         return targets.agg(row_count().alias("targets"), *counts).first().asDict()
 
-    def _popular_candidates(self) -> DataFrame:
-        """For each user, enough best-sellers to fill a list even if all they own is among them."""
-        depth = F.col("owned") + self._length
-        return (
-            self._owned.groupBy("user_id")
-            .agg(row_count().alias("owned"))
-            .select("user_id", F.explode(F.sequence(F.lit(1), depth)).alias("rank"))
-            .join(self._best_sellers, "rank")
-            .select(*_USER_ITEM, (_POPULARITY_WEIGHT / F.col("rank")).alias("score"))
+    def _lists(self, rules: DataFrame) -> DataFrame:
+        unowned = (
+            self._cues.join(self._suggestions(rules), "cue")
+            .groupBy("user_id", F.col("suggested").alias("item_id"))
+            .agg(F.sum("score").alias("score"), F.bool_or("is_owned").alias("is_owned"))
+            .where(F.isnull("is_owned"))
         )
-
-    def _lists(self, scored: DataFrame) -> DataFrame:
-        unowned = scored.join(self._owned, _USER_ITEM, "left_anti")
         best = top_per_group(unowned, ["user_id"], [F.desc("score"), "item_id"], self._length)
         return best.select("user_id", "position", "item_id", "score")
 
+    def _suggestions(self, rules: DataFrame) -> DataFrame:
+        """What each cue says: an item follows its rules and bars itself; a rank names its item."""
+        itself = F.col("item_id").alias("suggested")
+        popularity = (_POPULARITY_WEIGHT / F.col("rank")).alias("score")
+        barred = self._best_sellers.select("item_id", itself, F.lit(True).alias("is_owned"))
+        by_rank = self._best_sellers.select("rank", itself, popularity)
+        return (
+            rules.withColumnRenamed("confidence", "score")
+            .unionByName(barred, allowMissingColumns=True)
+            .unionByName(by_rank, allowMissingColumns=True)
+            .select(_cue(), "suggested", "score", "is_owned")
+        )
+
+
+def _cue() -> Column:
+    return F.struct("item_id", "rank").alias("cue")
+
+
+def _cues(owned: DataFrame, length: int) -> DataFrame:
+    """Each user's items, and enough ranks to fill a list even if all they own is among those.
+
+    Each cue fans out to its rules, so they are dealt to all tasks, and by user unless one is hot.
+    """
+    depth = F.sequence(F.lit(1), row_count() + length).alias("ranks")
+    ranks = owned.groupBy("user_id").agg(depth).select("user_id", F.explode("ranks").alias("rank"))
+    cues = owned.unionByName(ranks, allowMissingColumns=True).select("user_id", _cue())
+    keys = cues.columns if has_hot_key(owned, ["user_id"]) else ["user_id"]
+    return cues.repartition(task_count(owned.sparkSession), *keys)
+
 
 def _rank_by_buyers(owned: DataFrame) -> DataFrame:
     items = materialize(owned.groupBy("item_id").agg((-row_count()).alias("negated_buyers")))

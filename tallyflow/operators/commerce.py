@@ -86,22 +86,17 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = DAY) -> DataFra
     )
 
 
-def match_checkouts(
-    checkouts: DataFrame, bought: DataFrame, within: timedelta = PURCHASE_WITHIN
-) -> DataFrame:
-    """Each checkout message with the purchases of its session that follow it `within` a span."""
-    moments = bought.groupBy(*SESSION_KEY, "event_ts").agg(
-        row_count().alias("purchases"), F.sum("amount_usd").alias("spent")
-    )
+def match_checkouts(events: DataFrame, within: timedelta = PURCHASE_WITHIN) -> DataFrame:
+    """Each checkout among the messages `events`, with its session's purchases `within` a span."""
     matched = fold_following(
-        checkouts.select("message_id", *SESSION_KEY, "event_ts"),
-        moments,
+        events.where(CHECKOUT.matches()).select("message_id", *SESSION_KEY, "event_ts"),
+        purchases(events).select("message_id", *SESSION_KEY, "event_ts", "amount_usd"),
         SESSION_KEY,
         "event_ts",
         within,
-        purchases=Fold(F.sum, F.col("purchases")),
+        purchases=Fold(F.sum, F.lit(1)),
         first_purchase_ts=Fold(F.min, F.col("event_ts")),
-        spent=Fold(F.sum, F.col("spent")),
+        spent=Fold(F.sum, F.col("amount_usd")),
     )
     return matched.select(
         "message_id",

@@ -121,8 +121,8 @@ def daily_session_funnel(events: DataFrame) -> DataFrame:
 
 def _decisive(chunked: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
     """Per chunk, the moments that a walk uses if it comes into the chunk waiting at any step."""
-    every_step = range(step_count)
-    walked = _walk(chunked.distinct(), [*keys, "_chunk"], step_count, every_step)
+    every_step, chunk = range(step_count), [*keys, "_chunk"]
+    walked = _walk(chunked.distinct().repartition(*chunk), chunk, step_count, every_step)
     used = [F.array(*(_reached(entry, step) for entry in range(step + 1))) for step in every_step]
     is_used = F.array_contains(F.get(F.array(*used), "step"), F.col("event_ts"))
     return walked.where(is_used).select(*chunked.columns)

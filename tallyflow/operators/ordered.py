@@ -106,19 +106,19 @@ def fold_following(
     moment = F.unix_micros(time)
     block = floor_div(moment, length)
 
-    def place(direction: str, in_block: Column, reach: Column) -> Column:
-        return F.struct(
-            F.lit(direction).alias("_direction"), in_block.alias("_block"), reach.alias("_reach")
-        )
-
-    asked = F.array(place("back", block, -moment - 1), place("on", block + 1, moment + length))
-    offered = F.array(place("back", block, -moment), place("on", block, moment))
+    def placed(rows: DataFrame, back: Sequence[Column], ahead: Sequence[Column]) -> DataFrame:
+        """Each row twice: at a block and position of the backward run, and of the forward one."""
+        places = F.stack(F.lit(2), F.lit(False), *back, F.lit(True), *ahead)
+        spread = F.hash(*rows.columns).alias("_spread")
+        return rows.select("*", spread, places.alias("_ahead", "_block", "_position"))
+
+    # Marks take the even positions, and a probe the odd one just after the last mark in its range.
+    asked = placed(probes, (block, -2 * moment - 1), (block + 1, 2 * (moment + length) + 1))
+    offered = placed(marks, (block, -2 * moment), (block, 2 * moment))
+    runs, order = [*keys, "_ahead", "_block"], ["_position", "_spread"]
     values = (fold.value.alias(name) for name, fold in folds.items())
-    merged = _interleave(
-        probes.select("*", F.xxhash64(*probes.columns).alias("_spread"), F.inline(asked)),
-        marks.select(*keys, *values, F.inline(offered)),
-    )
-    window = SplitWindow.sampled(merged, [*keys, "_direction", "_block"], ["_reach", "_spread"])
+    merged = _interleave(asked, offered.select(*runs, *order, *values))
+    window = SplitWindow.sampled(merged, runs, order)
     partial_folds = {name: Fold(fold.merge, F.col(name)) for name, fold in folds.items()}
     return (
         _answer_probes(merged, window, partial_folds)
@@ -155,6 +155,8 @@ def _over_chunks(
     in_chunk = Window.partitionBy(*window.keys, "_chunk").orderBy(F.isnull("_is_head"), *order)
     return (
         chunked.unionByName(heads, allowMissingColumns=True)
+        # The window alone would be content with rows that are already partitioned by key.
+        .repartition(*window.keys, "_chunk")
         .withColumns(results(in_chunk))
         .where(F.isnull("_is_head"))
         .drop("_chunk", "_is_head")

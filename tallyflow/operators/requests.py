@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.measures import or_zero
+from tallyflow.functions.measures import or_zero, sum_or_zero
 from tallyflow.functions.times import DAY, HOUR, floor_time, from_micros, micros, shift, slot
 from tallyflow.operators import parameters
 from tallyflow.operators.parameters import DIMENSION, GRANULARITY, LOOKBACK, METRIC, ROW_LIMIT
@@ -30,6 +30,9 @@ ENDPOINT_PARAMETERS = {
     "search": (ROW_LIMIT,),
 }
 
+# What is kept of each metric until the end, because these add up and a mean doesn't.
+_PARTS = ("sum", "count")
+
 
 def accepted_requests(requests: DataFrame, endpoint: str) -> DataFrame:
     """The valid requests to `endpoint`, with defaults filled in and empty filters as null."""
@@ -95,11 +98,13 @@ def answer_timeseries(requests: DataFrame, metrics: DataFrame) -> DataFrame:
         .where(F.col("window_start").between(F.col("start"), F.col("end")))
         .withColumn("bucket_start", floor_time("window_start", F.col("width")))
         .groupBy("request_id", "metric", "width", "bucket_start")
-        .agg(_requested_value())
+        .agg(*_requested_parts())
+    )
+    return (
+        fill_gaps(buckets, ["request_id", "metric"], F.col("width"), _PARTS)
+        .select("request_id", "bucket_start", _value_of_parts().alias("metric_value"))
+        .dropna(subset="metric_value")
     )
-    sums = fill_gaps(buckets.where(~_asks_mean()), ["request_id"], F.col("width"), ["metric_value"])
-    means = buckets.where(_asks_mean() & F.col("metric_value").isNotNull())
-    return sums.unionByName(means.select(*sums.columns))
 
 
 def answer_top_n(requests: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -124,7 +129,8 @@ def answer_top_n(requests: DataFrame, metrics: DataFrame) -> DataFrame:
         .join(rollups, ["hour", "dimension"])
         .where(F.col("window_start").between(F.col("start"), F.col("end")))
         .groupBy("request_id", "metric", "row_limit", "group_key")
-        .agg(_requested_value())
+        .agg(*_requested_parts())
+        .withColumn("metric_value", _value_of_parts())
     )
     return (
         top_per_group(groups, ["request_id"], ranking_order(), parameters.MAX_ROWS)
@@ -147,7 +153,7 @@ def _series_rollups(metrics: DataFrame, asked: DataFrame) -> DataFrame:
     )
     groups = ["window_start", "event_type", "named_region"]
     finest = (
-        metrics.join(materialize(named), F.col("region") == F.col("named_region"), "left")
+        metrics.join(named, F.col("region") == F.col("named_region"), "left")
         .groupBy(*groups)
         .agg(*_partial_values())
     )
@@ -172,22 +178,22 @@ def _length_of(column: str, spans: Mapping[str, timedelta]) -> Column:
     return F.coalesce(*lengths).cast("long")
 
 
-def _asks_mean() -> Column:
-    return F.col("metric").isin(*filter(parameters.is_mean, CHART_METRICS))
-
-
 def _partial_values() -> list[Column]:
     sums = [F.sum(name).cast("double").alias(f"sum_{name}") for name in CHART_METRICS]
     return sums + [F.count(name).alias(f"count_{name}") for name in CHART_METRICS]
 
 
-def _requested_value() -> Column:
-    metric = F.col("metric")
+def _requested_parts() -> list[Column]:
+    """The `sum` and the `count` of the values of the metric that a group's request names."""
+
+    def chosen(part: str) -> Column:
+        metric = F.col("metric")
+        return F.coalesce(*(F.when(metric == m, F.col(f"{part}_{m}")) for m in CHART_METRICS))
+
+    return [sum_or_zero(chosen(part)).alias(part) for part in _PARTS]
 
-    def requested(part: str) -> Column:
-        choices = (F.when(metric == name, F.col(f"{part}_{name}")) for name in CHART_METRICS)
-        return F.sum(F.coalesce(*choices))
 
-    total = requested("sum")
-    mean = F.try_divide(total, requested("count"))
-    return F.when(_asks_mean(), mean).otherwise(or_zero(total)).alias("metric_value")
+def _value_of_parts() -> Column:
+    """The requested metric: a sum is 0 without values, and a mean is null."""
+    asks_mean = F.col("metric").isin(*filter(parameters.is_mean, CHART_METRICS))
+    return F.when(asks_mean, F.try_divide("sum", "count")).otherwise(F.col("sum"))

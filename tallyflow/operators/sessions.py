@@ -13,7 +13,7 @@ from tallyflow.functions.times import as_utc, instant, shift, slot
 from tallyflow.operators.ordered import with_position
 from tallyflow.operators.requests import accepted_requests
 from tallyflow.operators.selection import each_record_once, user_activity
-from tallyflow.operators.skew import SplitWindow
+from tallyflow.operators.skew import SplitWindow, colocate
 from tallyflow.schemas import PAGEVIEW, PURCHASE, SESSION_KEY, SESSIONS, TIME_TO_LIVE
 from tallyflow.sources.scratch import materialize
 
@@ -138,7 +138,7 @@ def visits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 def landing_pages(events: DataFrame) -> DataFrame:
     """Per entry page: its sessions, and how many of them bounced, converted and spent."""
     records = each_record_once(
-        user_activity(events, "session_id"),
+        colocate(user_activity(events, "session_id"), SESSION_KEY),
         *SESSION_KEY,
         "event_type",
         "event_ts",

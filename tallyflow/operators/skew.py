@@ -62,7 +62,7 @@ class SplitWindow:
     @classmethod
     def salted(cls, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Self:
         """Split the hot keys of `rows` by a hash of the columns `spread_by`, in no order."""
-        sample = _hot_sample(rows.select(_key_hash(keys).alias("_key")))
+        sample = _hot_key_sample(rows, keys)
         if not sample:
             return cls(keys, ())
         salt = F.pmod(F.xxhash64(*spread_by), F.lit(_salt_count(rows)))
@@ -73,6 +73,19 @@ class SplitWindow:
         return (rows.repartition(*self.keys) if self.chunk is None else rows).distinct()
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample of `rows` shows a key that is too large for one task."""
+    return bool(_hot_key_sample(rows, keys))
+
+
+def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle `rows` by `keys`, so that later steps within a key need no shuffle of their own.
+
+    If a key is hot, the rows stay where they are, and each step combines them before it shuffles.
+    """
+    return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
+
+
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `rows` that equal some row of `wanted` in all of its columns.
 
@@ -88,7 +101,7 @@ def salted_join(rows: DataFrame, key: str, spread_by: str) -> Callable[[DataFram
     For plans that run without adaptive execution: a hot key's rows are dealt out by `spread_by`,
     and its row in the table is repeated for each share.
     """
-    sample = _hot_sample(rows.select(_key_hash([key]).alias("_key")))
+    sample = _hot_key_sample(rows, [key])
     if not sample:
         return lambda table, column: table.join(rows, F.col(column) == F.col(key))
 
@@ -124,6 +137,10 @@ def _place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[s
     return {"_key": _key_hash(keys), **values}
 
 
+def _hot_key_sample(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
+    return _hot_sample(rows.select(_key_hash(keys).alias("_key")))
+
+
 def _hot_sample(rows: DataFrame) -> list[tuple]:
     """The members of a bounded, uniform sample whose first column is the hash of a hot key.
 

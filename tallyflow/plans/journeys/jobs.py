@@ -58,7 +58,7 @@ def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the pages that sessions start on by what those sessions go on to do.
+    """Rate the pages that sessions start on by what those sessions go on to do.
 
     One row per first page viewed in `stored_events`: its sessions, those with no other event, those
     with a purchase, and their revenue.

@@ -22,6 +22,9 @@ KAFKA_DEFAULTS = {"startingOffsets": "latest", "failOnDataLoss": "false"}
 _OFFSET_BITS = 48
 _LEAST_ROWS_PER_FILE = 5000
 
+# Payloads hardly ever repeat, and trying to build a dictionary of them doubles the time to write.
+_PLAIN = {"parquet.enable.dictionary": "false"}
+
 
 def kafka_stream(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
@@ -99,7 +102,7 @@ class TopicReplay:
         files = len(parts) * self._spark.sparkContext.defaultParallelism
         rows_per_file = max(messages.count() // files, _LEAST_ROWS_PER_FILE)
         draft = self._folder.new_name("draft")
-        writer = messages.withColumn("slice", name).write.partitionBy("slice")
+        writer = messages.withColumn("slice", name).write.partitionBy("slice").options(**_PLAIN)
         writer.option("maxRecordsPerFile", rows_per_file).parquet(self._folder.path_of(draft))
         self._folder.move(draft, "waiting")
 

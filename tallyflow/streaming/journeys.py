@@ -37,7 +37,14 @@ from tallyflow.sources.scratch import materialize
 from tallyflow.sources.storage import Folder
 from tallyflow.sources.stores import USER_BUCKETS, session_table
 from tallyflow.sources.tables import Batch, KeyedTable, Table, by_date, by_hash
-from tallyflow.streaming.runtime import Output, Sink, StreamJob, progress_folder, table_sink
+from tallyflow.streaming.runtime import (
+    LARGE_STATE,
+    Output,
+    Sink,
+    StreamJob,
+    progress_folder,
+    table_sink,
+)
 from tallyflow.streaming.windows import timely_events
 
 STEP_TIMES = ("products_at", "cart_at", "checkout_at", "purchased_at")
@@ -114,7 +121,8 @@ def inactivity_sessions(
         still_open = state.select(F.inline(F.array(F.col("value").cast(layout)))).drop("window")
         return written.unionByName(still_open.fillna({"total_spent_usd": 0.0}))
 
-    output = Output(name, visits, "append", [table_sink(name, closed)], _MERGE_BEFORE_SHUFFLE)
+    settings = LARGE_STATE | _MERGE_BEFORE_SHUFFLE
+    output = Output(name, visits, "append", [table_sink(name, closed)], settings)
     return StreamJob([output], all_visits)
 
 
@@ -170,9 +178,7 @@ class _CheckoutMatcher:
     def update(self, fresh: DataFrame, batch: Batch) -> None:
         """Take in a batch. Every step can be repeated after a failure."""
         self._recent.append(fresh, batch)
-        nearby = materialize(self._near(fresh))
-        checkouts, purchases = nearby.where(CHECKOUT.matches()), nearby.where(is_type(PURCHASE))
-        self.outcomes.upsert(match_checkouts(checkouts, purchases), batch)
+        self.outcomes.upsert(match_checkouts(materialize(self._near(fresh))), batch)
 
         arrival = from_micros(fresh.agg(F.unix_micros(F.min("ingest_ts"))).first()[0])
         oldest_needed = arrival - self._tolerance - PURCHASE_WITHIN
@@ -180,15 +186,16 @@ class _CheckoutMatcher:
 
     def _near(self, fresh: DataFrame) -> DataFrame:
         """The checkouts that `fresh` events may affect, and all purchases that those may match."""
-        block = slot("event_ts", PURCHASE_WITHIN)
+        block = slot("event_ts", PURCHASE_WITHIN).alias("block")
         distances = {CHECKOUT.event_type: (-1, 0), PURCHASE: (-1, 0, 1)}
         places = (
-            F.struct(F.lit(event_type).alias("event_type"), (block + distance).alias("block"))
-            for event_type in distances
-            for distance in distances[event_type]
+            F.struct(F.lit(kind).alias("event_type"), (F.col("block") + distance).alias("block"))
+            for kind in distances
+            for distance in distances[kind]
         )
-        recent = self._recent.read().withColumn("block", block)
-        return matching(recent, fresh.select(*SESSION_KEY, F.inline(F.array(*places))))
+        touched = fresh.select(*SESSION_KEY, block).distinct()
+        wanted = touched.select(*SESSION_KEY, F.inline(F.array(*places)))
+        return self._recent.read().select("*", block).join(wanted, wanted.columns, "left_semi")
 
 
 class _FunnelTracker:

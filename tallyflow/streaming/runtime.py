@@ -6,10 +6,12 @@ import json
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -37,7 +39,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 1
 
 
 class Sink(NamedTuple):
@@ -223,7 +225,7 @@ def run(
             queries.append(_start(output, progress_dir, trigger))
         next_report = time.monotonic()
         while not _is_over(queries, any_stop_ends=trigger is not None):
-            time.sleep(_POLL_SECONDS)
+            _wait_briefly(queries)
             if time.monotonic() >= next_report:
                 report()
                 next_report += (trigger or TRIGGER_INTERVAL).total_seconds()
@@ -252,6 +254,14 @@ def _is_over(queries: Sequence[StreamingQuery], any_stop_ends: bool) -> bool:
     return any(any_stop_ends or query.exception() for query in stopped)
 
 
+def _wait_briefly(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for one running query to end, but not for long. The caller deals with failures."""
+    running = next((query for query in queries if query.isActive), None)
+    if running:
+        with suppress(StreamingQueryException):
+            running.awaitTermination(_POLL_SECONDS)
+
+
 def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
     # An idle query reports progress too, but without having run a batch.
     return [p for p in query.recentProgress if p.batchId > batch_id and "addBatch" in p.durationMs]

@@ -210,7 +210,7 @@ def top_pages(messages: DataFrame, output_dir: str, limit: int = 10) -> StreamJo
         order = [F.desc("view_count"), "page"]
         return lists.upsert(top_per_group(contenders, ["hour_start"], order, limit), batch)
 
-    output = Output("top_pages", counts, "update", [Sink("top_pages", replace_lists)])
+    output = Output("top_pages", counts, "update", [Sink("top_pages", replace_lists)], LARGE_STATE)
     return StreamJob([output], lambda: lists.read().select(*key, *counts.columns[1:]))
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.operators.ordered import with_position
 from tallyflow.operators.skew import SplitWindow, matching
 from tallyflow.plans.catalog import all_jobs
 from tallyflow.plans.expected import expected_sql
@@ -46,6 +47,16 @@ def test_a_flood_of_identical_rows_is_folded_before_the_shuffle(spark):
     assert plan.rindex("HashAggregate") > plan.rindex("Exchange")
 
 
+def test_a_hot_key_is_split_even_if_the_rows_arrive_partitioned_by_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = traffic(session).repartition(8, "key")
+    numbered = with_position(rows, SplitWindow.sampled(rows, ["key"], ["id"]))
+    hot = listed(numbered.withColumn("task", F.spark_partition_id()).where("key < 0"))
+    assert all(position == number // 3 + 1 for number, _, _, position, _ in hot)
+    assert len({task for *_, task in hot}) > 3
+
+
 def test_ids_with_a_long_common_prefix_are_split_in_order(splitting_small_keys):
     ids = frame_of("id string", *((f's-long-"common"-prefix-é{n}',) for n in range(4000)))
     chunk = SplitWindow.sampled(ids, [], ["id"]).chunk
