@@ -116,7 +116,7 @@ def _deliver(result: DataFrame | None, options: argparse.Namespace) -> None:
     if options.result:
         result.write.parquet(options.result)
     else:
-        result.show(options.show, truncate=80)
+        result.orderBy(*result.columns[:2]).show(options.show, truncate=80)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -156,16 +156,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _stream_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("name", choices=STREAMS)
+    parser.add_argument("name", choices=STREAMS, metavar="NAME", help=", ".join(STREAMS))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="a folder in which Parquet files of messages appear")
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     parser.add_argument("--topic", default="events", help="the Kafka topic (default: events)")
-    parser.add_argument("--source-option", type=setting, action="append", default=[])
+    repeated = {"action": "append", "default": []}
+    parser.add_argument("--source-option", type=setting, help="NAME=VALUE", **repeated)
     parser.add_argument("--output-dir", required=True, help="for the tables and the checkpoints")
     parser.add_argument("--trigger", type=seconds, default=runtime.TRIGGER_INTERVAL, help="seconds")
     parser.add_argument("--once", action="store_true", help="stop after the input that is there")
-    connector = {"type": destination, "action": "append", "default": [], "metavar": "DESTINATION"}
+    connector = {"type": destination, "metavar": "DESTINATION", **repeated}
     parser.add_argument("--send", help=destination.__doc__, **connector)
     parser.add_argument("--try-send", help="like --send, but a failure is only logged", **connector)
 

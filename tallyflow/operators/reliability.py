@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_type, or_unknown
-from tallyflow.functions.measures import CRITICAL_RATE, or_zero, row_count, sum_or_zero
+from tallyflow.functions.measures import CRITICAL_RATE, or_zero, row_count
 from tallyflow.functions.text import signature
 from tallyflow.functions.times import HOUR, floor_div, slot, slot_start
 from tallyflow.operators.ordered import Fold, scan
@@ -93,10 +93,7 @@ def incident_impact(events: DataFrame, width: timedelta = FIVE_MINUTES) -> DataF
         .groupBy(slot("event_ts", width).alias("window"))
         .agg(row_count().alias("events"), F.count_if(is_type(SYSTEM_ERROR)).alias("errors"))
     )
-    parts = traffic.unionByName(_session_edges(events, width), allowMissingColumns=True)
-    timeline = materialize(
-        parts.groupBy(window).agg(*(sum_or_zero(name).alias(name) for name in parts.columns[1:]))
-    )
+    timeline = materialize(traffic.join(_session_edges(events, width), "window", "full").fillna(0))
     is_critical = (F.col("errors") > 0) & (F.col("errors") * 100 >= F.col("events") * CRITICAL_RATE)
     running = {
         name: Fold(F.sum, F.col(name)) for name in ("begun", "over", "buying_begun", "buying_over")

@@ -160,12 +160,13 @@ def top_n(
 def default_panels(metrics: DataFrame, now: datetime) -> DataFrame:
     """What the dashboard opens with: hourly events, hourly page views and top regions of a day."""
     event_count = F.col("metric_value").cast("long").alias("event_count")
-    events, views = (
-        timeseries(metrics, event_type=event_type, now=now).withColumn("panel", F.lit(panel))
-        for panel, event_type in {"events": None, "pageviews": PAGEVIEW}.items()
-    )
-    position = F.row_number().over(Window.partitionBy("panel").orderBy("bucket_start"))
-    charts = events.union(views).withColumn("position", position)
+    position = F.row_number().over(Window.orderBy("bucket_start"))
+
+    def chart(panel: str, event_type: str | None = None) -> DataFrame:
+        hours = timeseries(metrics, event_type=event_type, now=now)
+        return hours.withColumns({"panel": F.lit(panel), "position": position})
+
+    charts = chart("events").union(chart("pageviews", PAGEVIEW))
     regions = top_n(metrics, lookback="24h", now=now).withColumn("panel", F.lit("regions"))
     return charts.unionByName(regions, allowMissingColumns=True).select(
         "panel", "position", "bucket_start", F.col("group_key").alias("region"), event_count

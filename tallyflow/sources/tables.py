@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +31,9 @@ MAX_LAYERS = 16
 # How far a reader may fall behind a long-running writer before its files are cleared away.
 KEPT_VERSIONS = 64
 
+# Per partition, the names of its layers, oldest first. Each begins with the version that added it.
+_Layers = dict[str, list[str]]
+
 
 class Batch(NamedTuple):
     """Names a write. A table ignores a batch unless its number is the writer's highest so far."""
@@ -61,7 +65,7 @@ class _Contents:
     """One version of a table: the layers of each partition, and each writer's last batch."""
 
     version: int = 0
-    layers: dict[str, list[str]] = field(default_factory=dict)
+    layers: _Layers = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
 
@@ -114,30 +118,29 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or the given partitions as of now, with the partition column."""
-        layers = self._contents().layers
-        if partitions is not None:
-            layers = {value: layers[value] for value in partitions if value in layers}
+        layers = self._contents().layers if partitions is None else self._layers_of(partitions)
         return self._resolve(layers).drop(LAYER)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add `rows` and return their number; 0 if `batch` has been written before."""
         if batch and self.has(batch):
             return 0
-        written = self._change((), rows, batch)
-        self._compact_beyond(self._max_layers)
+        written = self._change({}, rows, batch)
+        crowded = self._layers_beyond(self._max_layers)
+        self._merge({value: _recent_layers(names) for value, names in crowded.items()})
         return written
 
     def replace(self, partitions: Collection[str], rows: DataFrame) -> int:
         """Swap the content of `partitions` for `rows`, which may be computed from the table."""
-        return self._change(partitions, rows)
+        return self._change(self._layers_of(partitions), rows)
 
     def drop(self, partitions: Collection[str]) -> None:
         """Take `partitions` out of the table without reading or rewriting any rows."""
-        self._change(partitions, None)
+        self._change(self._layers_of(partitions), None)
 
     def compact(self) -> None:
         """Rewrite as one layer each partition that has several."""
-        self._compact_beyond(1)
+        self._merge(self._layers_beyond(1))
 
     def vacuum(self, keep_versions: int = 1) -> list[str]:
         """Delete what this object wrote and the last `keep_versions` versions don't use.
@@ -155,10 +158,10 @@ class Table:
         unused += versions[:-keep_versions]
         return [self._folder.path_of(name) for name in unused if not self._folder.discard(name)]
 
-    def _resolve(self, layers: dict[str, list[str]]) -> DataFrame:
+    def _resolve(self, layers: _Layers) -> DataFrame:
         return self._scan(layers)
 
-    def _scan(self, layers: dict[str, list[str]]) -> DataFrame:
+    def _scan(self, layers: _Layers) -> DataFrame:
         folder_columns = {self.partitioning.name: self.partitioning.kind, LAYER: TEXT}
         schema = struct_of(self.schema, **folder_columns)
         paths = [self._folder.path_of(name) for name in self._layer_folders(layers)]
@@ -168,24 +171,33 @@ class Table:
             reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
             return reader.parquet(*paths)
 
-    def _layer_folders(self, layers: dict[str, list[str]]) -> list[str]:
+    def _layer_folders(self, layers: _Layers) -> list[str]:
         return [
             f"{self.partitioning.name}={value}/{LAYER}={name}"
             for value, names in layers.items()
             for name in names
         ]
 
-    def _compact_beyond(self, max_layers: int) -> None:
+    def _layers_of(self, partitions: Collection[str]) -> _Layers:
         layers = self._contents().layers
-        crowded = [value for value, names in layers.items() if len(names) > max_layers]
-        if crowded:
-            self.replace(crowded, self.read(crowded))
+        return {value: layers[value] for value in partitions if value in layers}
+
+    def _layers_beyond(self, limit: int) -> _Layers:
+        layers = self._contents().layers
+        return {value: names for value, names in layers.items() if len(names) > limit}
+
+    def _merge(self, layers: _Layers) -> None:
+        if layers:
+            self._change(layers, self._resolve(layers))
 
-    def _change(
-        self, dropped: Collection[str], rows: DataFrame | None, batch: Batch | None = None
-    ) -> int:
+    def _change(self, dropped: _Layers, rows: DataFrame | None, batch: Batch | None = None) -> int:
+        """Publish a version without the `dropped` layers and with a new one of `rows`."""
         before = self._contents()
-        layers = {value: names for value, names in before.layers.items() if value not in dropped}
+        layers = {
+            value: kept
+            for value, names in before.layers.items()
+            if (kept := [name for name in names if name not in dropped.get(value, ())])
+        }
         written = 0
         if rows is not None:
             layer = self._folder.new_name(f"{before.version + 1:012d}")
@@ -235,8 +247,8 @@ class KeyedTable(Table):
     """A table with one row per key. The key must determine the partition.
 
     An upsert costs as much as its own rows, however large the table: it adds a layer, and readers
-    keep each key's winner. A partition with too many layers is merged into one, and a partition
-    with one layer is read without a shuffle.
+    keep each key's winner. A partition with too many layers has its recent ones merged, and a
+    partition with one layer is read without a shuffle.
 
     The winner has the greatest values in the columns `precedence`, nulls least; if those tie or
     none are given, it is the row written last.
@@ -260,7 +272,7 @@ class KeyedTable(Table):
         """Insert or replace whole rows, of which there must be at most one per key."""
         return self.append(rows, batch)
 
-    def _resolve(self, layers: dict[str, list[str]]) -> DataFrame:
+    def _resolve(self, layers: _Layers) -> DataFrame:
         merged = {value: names for value, names in layers.items() if len(names) == 1}
         layered = {value: names for value, names in layers.items() if len(names) > 1}
         if not layered:
@@ -270,3 +282,17 @@ class KeyedTable(Table):
         key = [self.partitioning.name, *self.key]
         winners = first_per_group(self._scan(layered), key, winner_first)
         return winners.unionByName(self._scan(merged)) if merged else winners
+
+
+def _recent_layers(names: list[str]) -> list[str]:
+    """More than half of the layers, sparing old ones that hold more writes than all later ones.
+
+    Merging everything each time would have a stream rewrite a day's rows about a hundred times.
+    """
+    versions = [0, *(int(name.split("-")[0]) for name in names)]
+    spared = 0
+    for previous, own in pairwise(versions[: len(names) // 2]):
+        if own - previous <= versions[-1] - own:
+            break
+        spared += 1
+    return names[spared:]

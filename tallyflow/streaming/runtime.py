@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
@@ -242,7 +243,9 @@ def _start(output: Output, progress_dir: str, trigger: timedelta | None) -> Stre
     spark = output.rows.sparkSession
     checkpoint = Folder(spark, f"{progress_dir}/{output.name}")
     pace = {"availableNow": True} if trigger is None else {"processingTime": interval_text(trigger)}
-    writer = output.writer(checkpoint).queryName(output.name).outputMode(output.mode)
+    # The suffix is the same after a restart, and lets two jobs with like outputs share a session.
+    name = f"{output.name}-{zlib.crc32(progress_dir.encode()):08x}"
+    writer = output.writer(checkpoint).queryName(name).outputMode(output.mode)
     with session_settings(spark, output.settings):
         return writer.option("checkpointLocation", checkpoint.path).trigger(**pace).start()
 

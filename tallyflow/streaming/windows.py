@@ -36,6 +36,7 @@ from tallyflow.schemas import (
     INT,
     LONG,
     METRIC_KEY,
+    PAGEVIEW,
     SNAPSHOTS,
     SYSTEM_ERROR,
     WINDOW_METRICS,
@@ -174,7 +175,7 @@ def duration_percentiles(messages: DataFrame, output_dir: str) -> StreamJob:
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     summary = F.percentile_approx("duration_ms", list(shares.values()), PERCENTILE_ACCURACY)
     hours = (
-        pageviews(accepted_events(messages), "duration_ms")
+        pageviews(accepted_events(messages, mentioning=[PAGEVIEW]), "duration_ms")
         .groupBy(floor_time("event_ts", HOUR).alias("hour_start"))
         .agg(row_count().alias("view_count"), summary.alias("values"))
         .withColumns({name: F.get("values", index) for index, name in enumerate(shares)})
@@ -190,7 +191,7 @@ def top_pages(messages: DataFrame, output_dir: str, limit: int = 10) -> StreamJo
     its old list and the pages that the batch changed; the other pages needn't be read.
     """
     counts = (
-        pageviews(accepted_events(messages), "page")
+        pageviews(accepted_events(messages, mentioning=[PAGEVIEW]), "page")
         .groupBy(floor_time("event_ts", HOUR).alias("hour_start"), "page")
         .agg(row_count().alias("view_count"), F.avg("duration_ms").alias("avg_duration_ms"))
     )

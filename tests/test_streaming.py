@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyflow.plans.expected import expected_sql
 from tallyflow.plans.streams import jobs
 from tallyflow.plans.streams.replay import Replay
 from tallyflow.schemas import TOPIC_MESSAGES
@@ -30,7 +32,7 @@ from tests.builders import (
     view,
     write_tables,
 )
-from tests.comparison import query
+from tests.comparison import assert_same_table, query, run_sql
 
 
 class Feed:
@@ -139,7 +141,7 @@ def test_a_triggered_job_runs_until_any_output_is_stopped(spark, feed):
 
     def stop_one(_):
         if not names:
-            names.extend(sorted(query.name for query in spark.streams.active))
+            names.extend(sorted(query.name.split("-")[0] for query in spark.streams.active))
             threading.Thread(target=spark.streams.active[0].stop).start()
 
     runtime.run(stream.job.outputs, stream.progress_dir, timedelta(seconds=1), stop_one)
@@ -290,6 +292,26 @@ def test_streamed_percentiles_are_within_half_a_percent_in_rank(spark, datasets,
             assert hours[hour][lowest] <= estimate <= hours[hour][highest]
 
 
+def test_streams_with_memory_end_the_same_after_many_small_batches(spark, datasets):
+    builds = {
+        "stream_deduplicated_metrics": windows.deduplicated_metrics,
+        "stream_top_pages": windows.top_pages,
+        "stream_user_sessions": journeys.user_sessions,
+        "stream_inactivity_sessions": journeys.inactivity_sessions,
+        "stream_checkout_outcomes": journeys.checkout_outcomes,
+        "stream_funnel_progress": journeys.funnel_progress,
+    }
+
+    def check(name):
+        expected = run_sql(datasets["awkward"], expected_sql()[name])
+        replay = Replay(spark.newSession(), datasets["awkward"], None, min_batches=9)
+        found = replay.run(builds[name]).select(*expected.column_names)
+        assert_same_table(found.toArrow(), expected)
+
+    with ThreadPoolExecutor(len(builds)) as pool:
+        list(pool.map(check, builds))
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_an_interrupted_replay_resumes_and_a_finished_one_adds_nothing(spark, tmp_path, files):
     stored, out = tmp_path / "topic_messages.parquet", tmp_path / "out"

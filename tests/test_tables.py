@@ -107,6 +107,20 @@ def test_a_long_run_keeps_few_layers_and_few_files(spark, tmp_path, monkeypatch)
     assert untouched in data_files(tmp_path) and len(data_files(tmp_path)) <= 5
 
 
+def test_merging_small_layers_leaves_a_large_older_one_alone(spark, tmp_path):
+    partitioning = by_date("window_date", "window_start")
+    table = KeyedTable(spark, str(tmp_path), METRICS, partitioning, METRIC_KEY, max_layers=3)
+    table.create()
+    for count in (1, 2, 3, 4):
+        table.upsert(metrics_frame(metric(f"12:0{count}", count)))
+    [merged] = table.read().inputFiles()
+    for count in (5, 6, 7):
+        table.upsert(metrics_frame(metric("12:01", count)))
+    assert counts(table) == [7, 2, 3, 4]
+    files = table.read().inputFiles()
+    assert merged in files and len(files) == 2
+
+
 def test_only_files_of_the_same_run_are_ever_deleted(spark, tmp_path):
     stores.metrics_table(spark, str(tmp_path)).create().upsert(metrics_frame(metric("12:00", 1)))
     [earlier] = data_files(tmp_path)
