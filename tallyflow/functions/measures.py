@@ -48,7 +48,7 @@ def error_rate(errors: Column, total: Column) -> Column:
 
     The rounding is done on integers, because a double can land on either side of an exact tie.
     """
-    scaled = errors.cast("long") * 10_000
+    scaled = errors.cast("decimal(19, 0)") * 10_000
     hundredths = floor_div(scaled, total)
     twice_remainder = F.pmod(scaled, total) * 2
     round_up = (twice_remainder > total) | ((twice_remainder == total) & (hundredths % 2 != 0))

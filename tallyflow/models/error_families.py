@@ -27,13 +27,10 @@ MIN_SIMILARITY = 0.6
 _BANDS = 16
 
 
-def error_families(
-    events: DataFrame, min_similarity: float = MIN_SIMILARITY, new_within: timedelta = WEEK
-) -> DataFrame:
-    """One row per family, named by its commonest signature.
+def family_members(events: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Per signature and service: its errors, and its `family`, named by its commonest signature.
 
-    A family `is_new` if it first arrived less than `new_within` before the newest error. Broker
-    times are used, since one wrong clock would otherwise make a new family look years old.
+    Times are the broker's, since one wrong clock would make a new family look years old.
     """
     faults = service_errors(events).withColumn("signature", signature("message"))
     seen = materialize(
@@ -44,23 +41,31 @@ def error_families(
         )
     )
     links = _similar_signatures(_token_sets(seen, faults), min_similarity)
-    members = seen.join(
-        connected_components(links).withColumnRenamed("node", "signature"), "signature", "left"
-    ).withColumn("component", F.coalesce("component", "signature"))
-    names = first_per_group(
-        members.groupBy("component", "signature").agg(F.sum("errors").alias("errors")),
-        ["component"],
-        [F.desc("errors"), "signature"],
-    ).select("component", F.col("signature").alias("family"))
-    figures = members.groupBy("component").agg(
-        F.count_distinct("signature").alias("signature_count"),
-        F.count_distinct("service").alias("service_count"),
-        F.sum("errors").alias("error_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    components = connected_components(links).withColumnRenamed("node", "signature")
+    members = seen.join(components, "signature", "left").withColumn(
+        "component", F.coalesce("component", "signature")
+    )
+    sizes = members.groupBy("component", F.col("signature").alias("family")).agg(
+        F.sum("errors").alias("size")
+    )
+    names = first_per_group(sizes, ["component"], [F.desc("size"), "family"])
+    return members.join(names.hint("rebalance"), "component").select("family", *seen.columns)
+
+
+def describe_families(members: DataFrame, new_within: timedelta = WEEK) -> DataFrame:
+    """One row per family. It `is_new` if it began less than `new_within` before the last error."""
+    long_ago = shift(members.agg(F.max("last_seen")).scalar(), -new_within)
+    return (
+        members.groupBy("family")
+        .agg(
+            F.count_distinct("signature").alias("signature_count"),
+            F.count_distinct("service").alias("service_count"),
+            F.sum("errors").alias("error_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .withColumn("is_new", F.col("first_seen") > long_ago)
     )
-    is_new = F.col("first_seen") > shift(seen.agg(F.max("last_seen")).scalar(), -new_within)
-    return names.join(figures, "component").drop("component").withColumn("is_new", is_new)
 
 
 def _token_sets(seen: DataFrame, faults: DataFrame) -> DataFrame:

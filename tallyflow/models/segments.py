@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -10,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.measures import row_count
+from tallyflow.functions.measures import clamp, row_count
 from tallyflow.operators.selection import user_activity
 from tallyflow.operators.sessions import span_and_counts, total_spent
 from tallyflow.sources.scratch import materialize
@@ -66,7 +67,7 @@ def describe_segments(assigned: DataFrame) -> DataFrame:
 
 def _standardised(profiles: DataFrame) -> Column:
     """The traits on a log scale, each with mean 0 and variance 1, or 0 if it is constant."""
-    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in TRAITS]
+    logs = [F.log1p(clamp(F.col(name), 0.0, sys.float_info.max)) for name in TRAITS]
     moments = profiles.agg(
         *(F.array(F.avg(log), F.stddev_pop(log), F.max(log) - F.min(log)) for log in logs)
     ).first()

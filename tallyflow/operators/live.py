@@ -191,7 +191,8 @@ def _shown_at(moments: DataFrame, log: DataFrame) -> DataFrame:
 def _runs_on_show(log: DataFrame) -> DataFrame:
     """The minutes in which a version is both its key's newest and recent, cut at midnights.
 
-    The cut keeps a window that is dated years ahead from becoming one enormous run.
+    A window that is dated years ahead stays recent for years. Its run is kept only for the days
+    that have writes, of which there are no more than the log has segments.
     """
     first, last, day = F.col("first_minute"), F.col("last_minute"), F.col("day")
     per_day = DAY // MINUTE
@@ -203,11 +204,12 @@ def _runs_on_show(log: DataFrame) -> DataFrame:
     )
     versions = first_per_group(candidates, [*METRIC_KEY, "first_minute"], newest_version_first())
     replaced_at = F.lead(first).over(Window.partitionBy(*METRIC_KEY).orderBy(first))
-    final_minute = log.agg(F.max(_shown_from())).scalar()
-    days = F.sequence(floor_div(first, per_day), floor_div(last, per_day))
+    first_day, last_day = floor_div(first, per_day), floor_div(last, per_day)
+    write_days = F.lit(log.agg(F.collect_set(floor_div(_shown_from(), per_day))).first()[0])
+    in_run = F.filter(write_days.cast("array<long>"), lambda one: one.between(first_day, last_day))
+    days = F.when(first_day == last_day, F.array(first_day)).otherwise(in_run)
     return (
         versions.withColumn("last_minute", F.least(last, replaced_at - 1))
-        .withColumn("last_minute", F.least(last, final_minute))
         .withColumn("day", F.explode(days))
         .select(
             *METRIC_KEY,

@@ -52,12 +52,14 @@ def audience_overlap(sketches: DataFrame) -> DataFrame:
     """For every two days of `day_sketches`: the estimated users of either and of both.
 
     The pairs are the result itself. They are listed from the dates alone, which the calendar
-    bounds, and the sketches are joined on afterwards.
+    bounds, and dealt to all cores before the sketches are joined on.
     """
     calendar = sketches.agg(F.sort_array(F.collect_list("event_date")).alias("dates"))
     later = F.slice("dates", F.col("index") + 2, F.size("dates"))
-    pairs = calendar.select("dates", F.posexplode("dates").alias("index", "first_date")).select(
-        "first_date", F.explode(later).alias("second_date")
+    pairs = (
+        calendar.select("dates", F.posexplode("dates").alias("index", "first_date"))
+        .select("first_date", F.explode(later).alias("second_date"))
+        .repartition(sketches.sparkSession.sparkContext.defaultParallelism)
     )
     for side in ("first", "second"):
         named = sketches.select(

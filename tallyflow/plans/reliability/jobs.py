@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.models import root_cause
-from tallyflow.models.error_families import error_families
+from tallyflow.models import error_families, root_cause
 from tallyflow.operators import reliability
 from tallyflow.plans.common import output_folder
 from tallyflow.sources.parquet import read_events, write_folder
@@ -38,13 +37,17 @@ def incident_session_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.incident_impact(read_events(spark, data_dir))
 
 
-def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_message_clusters(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Group faults that differ only in a name or share a stack trace, and point out new groups.
 
     One row per family of errors in `stored_events`, across services. It is new if it first came in
-    the last week of the data.
+    the last week of the data. Writes the faults that make up each family to `members/`.
     """
-    return error_families(read_events(spark, data_dir))
+    folder = output_folder(spark, output_dir, "error_message_clusters")
+    members = error_families.family_members(read_events(spark, data_dir))
+    return error_families.describe_families(write_folder(members, folder.path_of("members")))
 
 
 def incident_root_cause(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,6 +35,12 @@ def test_every_job_is_listed_and_all_its_parameters_can_be_given(capsys):
         assert set(list(inspect.signature(job).parameters)[2:]) <= cli.JOB_OPTIONS.keys()
 
 
+def test_the_readme_says_of_each_job_what_the_job_says():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert f"| `{name}` | {inspect.getdoc(job).splitlines()[0]} |" in readme
+
+
 def test_a_job_describes_itself_and_its_options(capsys):
     assert cli.main(["describe", "metrics_row_expiry"]) == 0
     assert "Options: --output-dir, --now, --time-to-live" in capsys.readouterr().out

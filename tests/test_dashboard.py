@@ -160,6 +160,12 @@ def test_the_snapshot_is_written_as_dashboards_receive_it(spark, tmp_path):
     }
 
 
+def test_a_window_thousands_of_years_ahead_is_in_every_later_snapshot():
+    far = at("12:00").replace(year=9000)
+    log = log_frame(metric(far, 5, updated_at=at("12:00")), metric(far, 1, region="late"))
+    assert rows_of(live.past_snapshots(log), "ts", "total") == [(at("12:00"), 5), (far, 6)]
+
+
 def test_nested_stats_list_each_types_newest_rows_in_order():
     rows = [metric(time, 2, region=region) for time in ("23:50", "23:55") for region in "cba"]
     [(event_type, total, latest)] = listed(live.nested_stats(metrics_frame(*rows), NOW))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.times import instant
 from tallyflow.models import forecast, propensity, root_cause
-from tallyflow.models.error_families import error_families
+from tallyflow.models.error_families import describe_families, family_members
 from tallyflow.plans.catalog import jobs_of
 from tallyflow.plans.common import HOLDOUT_START
 from tallyflow.plans.predictions import jobs
@@ -175,7 +175,7 @@ def test_error_families_join_what_differs_in_a_name_or_shares_a_stack_trace():
         *(error(NOW, message=f"tenant {name} is over its disk quota of 5 GB") for name in names),
     )
     columns = ("family", "signature_count", "service_count", "error_count", "is_new")
-    assert rows_of(error_families(events), *columns) == [
+    assert rows_of(describe_families(family_members(events)), *columns) == [
         ("pool exhausted", 2, 1, 3, False),
         ("tenant ash is over its disk quota of # gb", 4, 1, 4, True),
         ("word list oak failed to load", 5, 2, 6, False),
