@@ -33,7 +33,7 @@ def exact_percentiles(
         rows.where(number.isNotNull()).groupBy(*keys, value).agg(row_count().alias("_weight"))
     )
     tally = Fold(F.sum, weight)
-    ascending = SplitWindow(keys, [value], magnitude_chunk(number))
+    ascending = SplitWindow.fixed(keys, [value], magnitude_chunk(number))
     ranked = scan(histogram, ascending, running={"_through": tally}, overall={"_total": tally})
 
     def percentile(percent: int) -> Column:

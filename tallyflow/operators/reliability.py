@@ -28,7 +28,7 @@ def service_errors(events: DataFrame) -> DataFrame:
 
 def along_time_line() -> SplitWindow:
     """The order of rows that each stand for one numbered `window` of time."""
-    return SplitWindow([], ["window"], floor_div(F.col("window"), _WINDOWS_PER_CHUNK))
+    return SplitWindow.fixed([], ["window"], floor_div(F.col("window"), _WINDOWS_PER_CHUNK))
 
 
 def recurring_faults(events: DataFrame) -> DataFrame:

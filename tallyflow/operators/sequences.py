@@ -107,10 +107,11 @@ def _advance(extended: DataFrame, views: DataFrame) -> DataFrame:
     )
 
     deep_views = views.where(F.col("position") >= _MASKED_POSITIONS)
+    chunk = floor_div(F.col("rewound"), _CHUNK_VIEWS)
     deep_moves = as_of_join(
         moves.where(following.isNull()).withColumn("rewound", -(done + 1)),
         deep_views.select("session", "page", (-F.col("position")).alias("rewound")),
-        SplitWindow(["session", "page"], ["rewound"], floor_div(F.col("rewound"), _CHUNK_VIEWS)),
+        SplitWindow.fixed(["session", "page"], ["rewound"], chunk),
     )
     return (
         moves.where(following.isNotNull())

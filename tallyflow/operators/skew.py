@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyflow.functions.measures import row_count
+from tallyflow.functions.measures import or_zero, row_count
 from tallyflow.session import task_count
 
 # A key with fewer rows than this setting is never split, whatever its share of a small table.
@@ -42,6 +42,12 @@ class SplitWindow:
     order: Sequence[str]
     chunk: Column | None = None
 
+    @classmethod
+    def fixed(cls, keys: Sequence[str], order: Sequence[str], chunk: Column) -> Self:
+        """Split every key by `chunk`, where the order itself bounds how many rows one can hold."""
+        # With no null chunks to filter out, both passes over the rows share their earlier shuffles.
+        return cls(keys, order, or_zero(chunk))
+
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Split the keys that a sample of `rows` shows to be hot, into chunks of similar size.
@@ -181,4 +187,4 @@ def _borders_passed(place: dict[str, Column], borders: list[tuple], schema: Stru
         return F.when(border <= here, passed + step).otherwise(passed)
 
     # Known to be non-null, the search is left out of filters that only ask whether a key is split.
-    return F.coalesce(F.aggregate(steps, F.lit(0), narrow), F.lit(0))
+    return or_zero(F.aggregate(steps, F.lit(0), narrow))

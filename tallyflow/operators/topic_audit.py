@@ -16,6 +16,7 @@ from tallyflow.operators.percentiles import exact_percentiles
 from tallyflow.operators.ranking import first_per_group
 from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import EVENT
+from tallyflow.sources.scratch import materialize
 
 METER_INTERVAL = timedelta(seconds=10)
 LATE_AFTER_MS = 600_000
@@ -78,13 +79,14 @@ def offset_coverage(messages: DataFrame) -> DataFrame:
         F.bit_or(bit_of(offset)).alias("present"),
     )
     chunk = floor_div(F.col("block"), _BLOCKS_PER_CHUNK)
+    ascending = SplitWindow.fixed(["topic_partition"], ["block"], chunk)
     zeros = F.regexp_extract_all(F.bin("present"), F.lit("(0+)1"))
     inner_gaps = F.transform(zeros, lambda run: F.length(run).cast("long"))
     gap_before = F.col("first") - F.col("previous.last") - 1
     gaps = F.filter(F.array_append(inner_gaps, gap_before), lambda gap: gap > 0)
     missing = F.aggregate("gaps", F.lit(0).cast("long"), lambda so_far, gap: so_far + gap)
     return (
-        with_previous(blocks, SplitWindow(["topic_partition"], ["block"], chunk), "last")
+        with_previous(materialize(blocks), ascending, "last")
         .withColumn("gaps", gaps)
         .groupBy("topic_partition")
         .agg(

@@ -41,6 +41,13 @@ def test_filters_on_decoded_fields_do_not_parse_the_payload_again(spark, dataset
     assert "Python" not in plan
 
 
+def test_percentiles_of_decoded_messages_scan_the_topic_once(spark, datasets):
+    delays = ingest.event_lateness_profile(spark, datasets["sf0.001"])
+    assert listed(delays)
+    final_plan = physical_plan(delays).split("Initial Plan")[0]
+    assert sum("from_json" in step for step in final_plan.splitlines()) == 1
+
+
 def test_without_hot_sessions_one_shuffle_removes_copies_and_links_views(spark, datasets):
     views = navigation.linked_views(read_events(spark, datasets["sf0.001"]))
     assert physical_plan(views).count("Exchange") == 1
