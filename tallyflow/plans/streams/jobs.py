@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def streaming_aggregator(
     """
     replay = Replay(spark, data_dir, output_dir)
     tables = AggregatorTables.create(spark, replay.folder.path)
-    replay.feed(lambda: run_aggregator(replay.messages, tables.sinks(), replay.progress_dir, None))
+    _replay_aggregator(replay, tables, replay.report_batches)
     return tables.both_widths()
 
 
@@ -37,11 +39,9 @@ def stream_progress_report(
     batch finished within the trigger interval.
     """
     replay = Replay(spark, data_dir, output_dir)
-    sinks = AggregatorTables.create(spark, replay.folder.path).sinks()
+    tables = AggregatorTables.create(spark, replay.folder.path)
     batches = ProgressTable(spark, replay.folder.path_of("batches"))
-    replay.feed(
-        lambda: run_aggregator(replay.messages, sinks, replay.progress_dir, None, batches.record)
-    )
+    _replay_aggregator(replay, tables, batches.record)
     return batches.read()
 
 
@@ -210,3 +210,10 @@ def stream_funnel_progress(
     row per user who has seen the product list.
     """
     return Replay(spark, data_dir, output_dir).run(journeys.funnel_progress)
+
+
+def _replay_aggregator(replay: Replay, tables: AggregatorTables, on_progress: Callable) -> None:
+    def catch_up() -> None:
+        run_aggregator(replay.messages, tables.sinks(), replay.progress_dir, None, on_progress)
+
+    replay.feed(catch_up)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.plans.common import output_folder
+from tallyflow.plans.common import output_folder, report
 from tallyflow.session import session_settings
 from tallyflow.sources.parquet import read_table, table_path
 from tallyflow.sources.storage import Folder
@@ -62,9 +62,14 @@ class Replay:
     def run(self, build: Callable[[DataFrame, str], runtime.StreamJob]) -> DataFrame:
         """Build a job on the stream, run it over all messages, and return its result."""
         job = build(self.messages, self.folder.path)
-        self.feed(lambda: runtime.run(job.outputs, self.progress_dir, trigger=None))
+        self.feed(lambda: runtime.run(job.outputs, self.progress_dir, None, self.report_batches))
         return job.result()
 
+    def report_batches(self, batches: Sequence[runtime.BatchRecord]) -> None:
+        """Report the rows that each batch read, rejected and wrote, and the sinks that failed."""
+        figures = [{**b._asdict(), "started_at": b.started_at.isoformat()} for b in batches]
+        report(self.folder, batches=figures)
+
     def _settings(self) -> dict[str, str]:
         """Every state partition costs files in every batch, so a small topic gets only a few."""
         configured = int(self._spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,6 +28,7 @@ from tests.builders import (
     message,
     on_topic,
     purchase,
+    reports,
     rows_of,
     view,
     write_tables,
@@ -344,6 +345,14 @@ def test_a_replay_deletes_its_copy_of_the_topic_and_can_still_be_repeated(spark,
         assert not list((out / "topic").rglob("*.parquet"))
 
 
+def test_a_replay_reports_the_rows_of_each_batch(spark, tmp_path):
+    times = ["12:00", "12:01", "12:04", "12:05", "12:06", "12:07"]
+    data = write_tables(tmp_path / "in", topic_messages=on_topic([message(view(t)) for t in times]))
+    jobs.stream_metrics_5min(spark, data, output_dir=str(tmp_path / "out"))
+    batches = [batch for report in reports(tmp_path / "out") for batch in report["batches"]]
+    assert [(b["rows_read"], b["rows_written"]) for b in batches] == [(2, 1), (2, 2), (2, 1)]
+
+
 def test_the_progress_report_accounts_for_every_message(spark, datasets):
     data = datasets["awkward"]
     [(sent,)] = query(data, "SELECT count(*) FROM topic_messages")
