@@ -1,18 +1,25 @@
-WITH sessions AS (
-    SELECT min(event_ts) FILTER (event_type = 'pageview' AND page = '/products') AS entered_at,
-           list(event_ts) FILTER (event_type = 'pageview' AND page = '/cart') AS carts,
-           list(event_ts) FILTER (event_type = 'pageview' AND page = '/checkout') AS checkouts,
-           list(event_ts) FILTER (event_type = 'purchase') AS purchases
+WITH listing AS (
+    SELECT user_id, session_id, min(event_ts) AS entered_at
     FROM user_records
-    WHERE session_id IS NOT NULL
-    GROUP BY user_id, session_id
+    WHERE event_type = 'pageview' AND page = '/products' AND session_id IS NOT NULL GROUP BY ALL
+), cart AS (
+    SELECT user_id, session_id, min(event_ts) AS cart_at
+    FROM user_records JOIN listing USING (user_id, session_id)
+    WHERE event_type = 'pageview' AND page = '/cart' AND event_ts > entered_at GROUP BY ALL
+), checkout AS (
+    SELECT user_id, session_id, min(event_ts) AS checkout_at
+    FROM user_records JOIN cart USING (user_id, session_id)
+    WHERE event_type = 'pageview' AND page = '/checkout' AND event_ts > cart_at GROUP BY ALL
+), bought AS (
+    SELECT user_id, session_id, min(event_ts) AS purchased_at
+    FROM user_records JOIN checkout USING (user_id, session_id)
+    WHERE event_type = 'purchase' AND event_ts > checkout_at GROUP BY ALL
 ), walked AS (
-    SELECT entered_at,
-           list_min([t FOR t IN carts IF t > entered_at]) AS cart_at,
-           list_min([t FOR t IN checkouts IF t > cart_at]) AS checkout_at,
-           list_min([t FOR t IN purchases IF t > checkout_at]) AS purchased_at
-    FROM sessions
-    WHERE entered_at IS NOT NULL
+    SELECT *
+    FROM listing
+    LEFT JOIN cart USING (user_id, session_id)
+    LEFT JOIN checkout USING (user_id, session_id)
+    LEFT JOIN bought USING (user_id, session_id)
 )
 SELECT (entered_at AT TIME ZONE 'UTC')::DATE AS entry_date,
        count(*) AS entered,

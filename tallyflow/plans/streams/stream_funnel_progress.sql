@@ -1,20 +1,21 @@
-WITH users AS (
-    SELECT user_id,
-           min(event_ts) FILTER (event_type = 'pageview' AND page = '/products') AS products_at,
-           list(event_ts) FILTER (event_type = 'pageview' AND page = '/cart') AS carts,
-           list(event_ts) FILTER (event_type = 'pageview' AND page = '/checkout') AS checkouts,
-           list(event_ts) FILTER (event_type = 'purchase') AS purchases
-    FROM accepted_messages
-    WHERE user_id IS NOT NULL
-    GROUP BY ALL
-), walked AS (
-    SELECT user_id, products_at,
-           list_min([t FOR t IN carts IF t > products_at]) AS cart_at,
-           list_min([t FOR t IN checkouts IF t > cart_at]) AS checkout_at,
-           list_min([t FOR t IN purchases IF t > checkout_at]) AS purchased_at
-    FROM users
-    WHERE products_at IS NOT NULL
+WITH listing AS (
+    SELECT user_id, min(event_ts) AS products_at FROM accepted_messages
+    WHERE event_type = 'pageview' AND page = '/products' AND user_id IS NOT NULL GROUP BY ALL
+), cart AS (
+    SELECT user_id, min(event_ts) AS cart_at FROM accepted_messages JOIN listing USING (user_id)
+    WHERE event_type = 'pageview' AND page = '/cart' AND event_ts > products_at GROUP BY ALL
+), checkout AS (
+    SELECT user_id, min(event_ts) AS checkout_at FROM accepted_messages JOIN cart USING (user_id)
+    WHERE event_type = 'pageview' AND page = '/checkout' AND event_ts > cart_at GROUP BY ALL
+), bought AS (
+    SELECT user_id, min(event_ts) AS purchased_at
+    FROM accepted_messages JOIN checkout USING (user_id)
+    WHERE event_type = 'purchase' AND event_ts > checkout_at GROUP BY ALL
 )
-SELECT user_id, list_count([products_at, cart_at, checkout_at, purchased_at])::INT AS furthest_step,
+SELECT user_id,
+       list_count([products_at, cart_at, checkout_at, purchased_at])::INT AS furthest_step,
        products_at, cart_at, checkout_at, purchased_at
-FROM walked
+FROM listing
+LEFT JOIN cart USING (user_id)
+LEFT JOIN checkout USING (user_id)
+LEFT JOIN bought USING (user_id)
