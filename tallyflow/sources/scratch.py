@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.session import is_local
 from tallyflow.sources.storage import Folder
 
-_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_Arguments = ParamSpec("_Arguments")
+
+_in_scope: ContextVar[list[Iterations] | None] = ContextVar("in_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -25,20 +29,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and read them back from a Parquet table in scratch space.
 
     This cuts the lineage, and it shows the optimizer their real size instead of an estimate. The
-    table stays until the enclosing `scratch_scope`, if there is one, ends.
+    table stays until an enclosing `scratch_scope` or `releases_scratch` function deletes it.
     """
     return Iterations(rows.sparkSession, "step").advance(rows)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[Iterations]]:
     """Delete, on leaving the block, the intermediate tables that were written inside it.
 
     DataFrames that were built in the block must also be consumed in it.
     """
-    with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+    tables: list[Iterations] = []
+    outer = _in_scope.set(tables)
+    try:
+        yield tables
+    finally:
+        _in_scope.reset(outer)
+        for table in tables:
+            table.discard()
+
+
+def releases_scratch(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make `build` delete those of its intermediate tables that its result doesn't read."""
+
+    @functools.wraps(build)
+    def build_and_release(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        with scratch_scope() as tables:
+            result = build(*args, **kwargs)
+            folders = {path.split("/")[-2] for path in result.inputFiles()} if tables else set()
+            needed = [table for table in tables if table.name in folders]
+            tables[:] = [table for table in tables if table.name not in folders]
+        _hand_to_scope(needed)
+        return result
+
+    return build_and_release
 
 
 class Iterations:
@@ -47,30 +72,37 @@ class Iterations:
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._root = _scratch_root(spark)
         self._label = label
-        self._newest: str | None = None
-        if cleanup := _cleanup.get():
-            cleanup.callback(self._discard_newest)
+        self.name: str | None = None
+        _hand_to_scope([self])
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Store `state`. The state returned before it must not be used afterwards."""
         name = self._root.new_name(self._label)
         state.write.parquet(self._root.path_of(name))
-        self._discard_newest()
-        self._newest = name
+        self.discard()
+        self.name = name
         return state.sparkSession.read.schema(state.schema).parquet(self._root.path_of(name))
 
-    def _discard_newest(self) -> None:
-        if self._newest:
-            self._root.discard(self._newest)
+    def discard(self) -> None:
+        """Delete the newest state."""
+        if self.name:
+            self._root.discard(self.name)
+            self.name = None
+
+
+def _hand_to_scope(tables: list[Iterations]) -> None:
+    if (scope := _in_scope.get()) is not None:
+        scope.extend(tables)
 
 
 def _scratch_root(spark: SparkSession) -> Folder:
     """Only a local session may leave the setting out; it then gets a temporary folder."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyflow-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, f"{shared.rstrip('/')}/tallyflow")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, f"{(shared or _local_folder()).rstrip('/')}/tallyflow")
+
+
+@functools.cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tallyflow-')}"
