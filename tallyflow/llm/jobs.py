@@ -2,24 +2,142 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import exact_dedup
+from tallyflow.llm import (
+    byte_bpe,
+    exact_dedup,
+    impact_search,
+    language_id,
+    line_dedup,
+    packing,
+    pseudo_likelihood,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from tallyflow.llm.token_cache import tokenizer_file
 from tallyflow.sources.parquet import table_path
 
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table `documents`, `labels` or `embeddings`, with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth, by the CRC-32 of its id, that models don't learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Tokenize every document and decode it again, to count tokens and prove that nothing is lost.
+
+    Gives `doc_id`, `n_tokens`, `ids_sha256` of the ids joined by commas, and `decoded_sha256`.
+    """
+    vocabulary = byte_bpe.load_vocabulary(tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    return byte_bpe.encode(read_input(spark, data_dir), vocabulary, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language from its text alone, learning from four fifths of them.
+
+    Gives `doc_id`, `held_out`, `lang_pred`, the cosine `score`, and whether it is `rejected`.
+    """
+    docs = read_input(spark, data_dir)
+    judged = language_id.identify(docs, language_id.fit(docs.where(~is_held_out())))
+    held_out = is_held_out().alias("held_out")
+    return judged.select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Lay all documents out in as few training sequences of 4,096 tokens as possible."""
+    return packing_plan(read_input(spark, data_dir), tokenizer_dir)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id` and `offset`."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag abusive documents, learning from `labels`: first of junk, then of abuse given junk.
+
+    Gives `doc_id`, `toxic`, `toxic_probability` and `junk_probability`.
+    """
+    docs = read_input(spark, data_dir)
+    labels = read_input(spark, data_dir, "labels").withColumn("junk", F.col("quality") == 0)
+    scored = toxicity.score(docs, toxicity.fit(docs, labels, ["junk", "toxic"]))
+    toxic = (F.col("toxic_probability") > 0.5).alias("toxic")
+    return scored.select("doc_id", toxic, "toxic_probability", "junk_probability")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints are linked by steps of at most four bits.
+
+    Gives `doc_id`, the `fingerprint` in 16 hex digits, and `component_id`, the group's least id.
+    """
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return simhash.near_duplicates(read_input(spark, data_dir)).withColumn("fingerprint", digits)
+
+
+def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how well each document fits a masked language model that is trained on them all.
+
+    Gives `doc_id`, `n_tokens`, `log_likelihood` and `pseudo_perplexity`.
+    """
+    docs = read_input(spark, data_dir)
+    return pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """Find the ten best matches, by exact inner product, of each embedding with a round id.
+
+    Gives `query_id`, `rank`, `vec_id` and `score`, with components counted in 1,024ths.
+    """
+    vectors = impact_search.quantised(read_input(spark, data_dir, "embeddings"))
+    return impact_search.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strip from each document the blocks of lines that it shares with an earlier one.
+
+    Gives `doc_id`, the remaining `text`, `removed_lines` and their `source_ids`.
+    """
+    return line_dedup.remove_common_blocks(read_input(spark, data_dir))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which of the copies of its text stays, white space aside.
 
     Gives `doc_id`, `keep_id`, `group_size`, `kept`, and the normalised text's `text_sha256`.
     """
     groups = exact_dedup.group_copies(
-        read_input(spark, data_dir), lambda row: F.sha2(exact_dedup.normalised(row["text"]), 256)
+        read_input(spark, data_dir).select("doc_id", "text"),
+        lambda row: F.sha2(exact_dedup.normalised(row["text"]), 256),
     )
     return groups.withColumnRenamed("payload", "text_sha256")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strip from each document the passages of 50 words or more that an earlier one has.
+
+    Gives `doc_id`, the remaining `text`, `removed_words` and `removed_spans`.
+    """
+    return substring_dedup.find_repeats(read_input(spark, data_dir))
