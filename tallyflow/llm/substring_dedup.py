@@ -132,7 +132,8 @@ def _repeated_spans(texts: DataFrame, repeats: Repeats) -> DataFrame:
     wanted = materialize(wanted.join(copies, list(IDENTITY), "left_anti"))
     evidence = materialize(_evidence(texts.join(wanted, list(IDENTITY)), repeats))
 
-    payloads = evidence.select(F.inline("paragraphs")).dropDuplicates(["item"])
+    shingled = evidence.select(F.inline("paragraphs")).dropDuplicates(["item"])
+    payloads = shingled.withColumn("payload", F.array_distinct("payload"))
     components = similar_components(
         seated, payloads, lambda shingles: jaccard_test(shingles, repeats.threshold)
     )
@@ -195,7 +196,7 @@ def _sketches(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _evidence(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per row: the windows, and the paragraphs with their shingle sets, that its `keys` name."""
+    """Per row: the windows, and the paragraphs with their shingles, that its `keys` name."""
 
     def gather_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
