@@ -45,7 +45,7 @@ def identity() -> list[Column]:
 
 
 def boxed(docs: DataFrame) -> DataFrame:
-    """The `IDENTITY` and the whole `row` as a struct, where no name can clash with a working one."""
+    """The `IDENTITY` and the whole `row` as a struct, where its names clash with nothing."""
     return docs.select(*identity(), F.struct("*").alias("row"))
 
 

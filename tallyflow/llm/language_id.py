@@ -151,7 +151,8 @@ def _gram_counts(texts: pa.Array, letters: np.ndarray) -> SparseRows:
     is_kept[starts[:-1]] = True
     lengths = np.add.reduceat(is_kept, starts[:-1], dtype=np.int32)
     points = points[is_kept]
-    text = np.repeat(np.arange(len(padded), dtype=np.uint32) << _FEATURE_BITS, lengths)
+    first_keys = np.arange(len(padded) + 1, dtype=np.uint32) << _FEATURE_BITS
+    text = np.repeat(first_keys[:-1], lengths)
 
     hashes, keys = points * _HASH_MULTIPLIER, []
     for extra in range(1, max(_GRAM_LENGTHS)):
@@ -162,7 +163,7 @@ def _gram_counts(texts: pa.Array, letters: np.ndarray) -> SparseRows:
     keys = np.sort(np.concatenate(keys))
     firsts = run_starts(keys)
     distinct = keys[firsts]
-    offsets = np.searchsorted(distinct, np.arange(len(padded) + 1, dtype=np.uint32) << _FEATURE_BITS)
+    offsets = np.searchsorted(distinct, first_keys)
     counts = np.diff(firsts, append=len(keys)).astype(np.float32)
     return SparseRows(offsets, (distinct & (_FEATURES - 1)).astype(np.intp), counts)
 

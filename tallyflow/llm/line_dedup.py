@@ -161,6 +161,5 @@ def _block_lines(earlier: list, later: list, sizes: list[int], min_bytes: int) -
     matches = enumerate(patience_diff(earlier, later))
     runs = groupby(matches, lambda entry: (entry[1][0] - entry[0], entry[1][1] - entry[0]))
     blocks = ([line for _, (_, line) in run] for _, run in runs)
-    return [
-        line for block in blocks if sum(sizes[line] for line in block) >= min_bytes for line in block
-    ]
+    weighty = (block for block in blocks if sum(sizes[line] for line in block) >= min_bytes)
+    return [line for block in weighty for line in block]
