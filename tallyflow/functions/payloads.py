@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ _STRICT = {
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _TEXT_MAP = MapType(TEXT, TEXT)
+_SEAL = secrets.token_hex(8)
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -106,15 +108,20 @@ def explode_field_types(rows: DataFrame, text: Column) -> DataFrame:
 def _whole(text: Column, schema: StructType | MapType) -> Column:
     """`text` parsed as `schema`; null if it is anything but one object, or if any field misfits.
 
-    `from_json` stops at the end of the first value and would overlook whatever follows it, so
-    the text is parsed as the first of two array elements.
+    `from_json` stops at the end of the first value and would overlook whatever follows it, so the
+    text is parsed as the middle one of three array elements. The other two hold a secret in a text
+    field, which keeps a payload from closing or reopening that frame itself.
     """
-    framed = F.concat(F.lit('{"framed_values":['), text, F.lit(",null]}"))
+    fields = schema.fields if isinstance(schema, StructType) else [StructField("seal", TEXT)]
+    name = min((field.name for field in fields if field.dataType == TEXT), key=len)
+    seal = f'{{"{name}":"{_SEAL}"}}'
+    framed = F.concat(F.lit(f'{{"framed_values":[{seal},'), text, F.lit(f",{seal}]}}"))
     frame_schema = struct_of(framed_values=ArrayType(schema), misfit=TEXT)
 
     def unframe(frame: Column) -> Column:
         values = frame["framed_values"]
-        return F.when(frame["misfit"].isNull() & (F.size(values) == 2), values[0])
+        is_sealed = (F.get(values, 0)[name] == _SEAL) & (F.get(values, 2)[name] == _SEAL)
+        return F.when(frame["misfit"].isNull() & is_sealed, values[1])
 
     return _let(F.from_json(framed, frame_schema, _STRICT), unframe)
 

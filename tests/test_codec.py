@@ -14,6 +14,7 @@ from tallyflow.functions.events import region_key
 from tallyflow.functions.payloads import explode_field_types
 from tallyflow.functions.times import format_time, parse_time
 from tallyflow.operators import codec
+from tallyflow.plans.dashboard.jobs import live_history
 from tallyflow.plans.ingest import jobs
 from tallyflow.schemas import EVENT_DETAILS
 from tallyflow.sources import topic
@@ -57,6 +58,9 @@ def test_each_message_gets_the_first_reason_that_applies():
         f"{GOOD}{GOOD}": "malformed_json",
         f"{GOOD},{GOOD}": "malformed_json",
         f"{GOOD}]}}": "malformed_json",
+        f'{GOOD},null],"x":[1': "malformed_json",
+        f'{GOOD},{GOOD}],"x":[1': "malformed_json",
+        f'null],"framed_values":[{GOOD},{GOOD}': "malformed_json",
         GOOD[:-1]: "malformed_json",
         GOOD.replace('"', "'"): "malformed_json",
         GOOD.encode().replace(b"page", b"\xff"): "malformed_json",
@@ -71,6 +75,20 @@ def test_each_message_gets_the_first_reason_that_applies():
     assert decode(reasons, "reject_reason") == [(reason,) for reason in reasons.values()]
 
 
+def test_no_job_takes_a_payload_that_closes_the_parsers_frame_for_an_object(spark, tmp_path):
+    forged = f'{GOOD},null],"x":[1'
+    data = write_tables(
+        tmp_path,
+        topic_messages=on_topic([message(forged.encode())]),
+        dead_letters=[{"letter_id": 1, "payload": forged, "queued_at": NOW}],
+        live_frames=[{"frame_id": 1, "connection_id": 1, "received_at": NOW, "payload": forged}],
+    )
+    assert listed(jobs.parse_events(spark, data), "event_type", "event_ts") == [(None, None)]
+    assert listed(jobs.dead_letter_triage(spark, data), "cause") == [("unreadable",)]
+    for job in (jobs.payload_field_census, jobs.dead_letter_replay, live_history):
+        assert job(spark, data).isEmpty()
+
+
 def test_a_mistyped_number_nulls_only_its_own_field():
     numbers = {
         "12": (12, 12.0),
