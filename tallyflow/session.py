@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and setting: its original value, then that of each block which is holding it.
+_held: WeakKeyDictionary[SparkSession, dict[str, dict[object, str | None]]] = WeakKeyDictionary()
+_held_lock = threading.Lock()
+
 
 def build_session(
     name: str = "tallyflow", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,16 +49,33 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` inside the block and put the earlier values back afterwards."""
-    current = {name: spark.conf.get(name, None) for name in settings}
-    earlier = {name: value for name, value in current.items() if value != settings[name]}
+    """Apply `settings` inside the block and put the earlier values back afterwards.
+
+    Blocks of several threads may overlap. The original value returns when the last one ends.
+    """
+    with ExitStack() as blocks:
+        for name, value in settings.items():
+            blocks.enter_context(_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block = object()
+    with _held_lock:
+        holders = _held.setdefault(spark, {})
+        values = holders.get(name) or {None: spark.conf.get(name, None)}
+        spark.conf.set(name, value)
+        holders[name] = {**values, block: value}
     try:
-        for name in earlier:
-            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        with _held_lock:
+            del holders[name][block]
+            *earlier, restored = holders[name].values()
+            if not earlier:
+                del holders[name]
+            if restored is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, restored)
