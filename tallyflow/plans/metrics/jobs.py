@@ -132,10 +132,10 @@ def metrics_log_bulk_load(
     Writes `metrics_log/`, a copy of the log plus each row of `metrics_store` whose key and write
     time it lacks, under a new `doc_id`. Returns what each daily segment held, took and skipped.
     """
+    store = read_table(spark, data_dir, "metrics_store", exact=True)
     folder = output_folder(spark, output_dir, "metrics_log_bulk_load")
     log = stores.metrics_log(spark, folder.path_of("metrics_log")).create()
     log.append(read_table(spark, data_dir, "metrics_log"), INITIAL_COPY)
-    store = read_table(spark, data_dir, "metrics_store")
     before = log.read()
     report(folder, loaded_rows=upkeep.load_into_log(log, store))
     return versions.load_summary(before, store, log.read())

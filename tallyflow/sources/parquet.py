@@ -1,9 +1,10 @@
-"""Reading the input tables, and writing plain Parquet outputs that are made once."""
+"""Reading the input tables, and writing plain Parquet outputs, each attempt to a new folder."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
+from itertools import chain, count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,22 +28,36 @@ ROWS_PER_FILE = 5_000_000
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# The stored types that each type can be read from without changing a value.
+_WIDENED_FROM = {
+    "int": {"tinyint", "smallint"},
+    "bigint": {"tinyint", "smallint", "int"},
+    "double": {"tinyint", "smallint", "int", "float"},
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table `name` lies: one Parquet file, or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, exact: bool = False) -> DataFrame:
     """Read the input table `name` in its fixed schema.
 
-    A table that is absent or lacks a column is an error; it must not pass for a quiet day.
+    A table that is absent or lacks a column is an error; it must not pass for a quiet day. Unless
+    it has to be `exact`, it may have more columns and narrower numbers, but never wider ones.
     """
     schema = INPUT_TABLES[name]
     rows = spark.read.parquet(table_path(data_dir, name))
-    missing = sorted(set(schema.names) - set(rows.columns))
-    if missing:
+    stored = dict(rows.dtypes)
+    if missing := sorted(set(schema.names) - stored.keys()):
         raise ValueError(f"{table_path(data_dir, name)} lacks the columns {', '.join(missing)}")
+    if exact:
+        return schemas.require_schema(rows, schema)
+    for field in schema:
+        wanted, found = field.dataType.simpleString(), stored[field.name]
+        if found != wanted and found not in _WIDENED_FROM.get(wanted, ()):
+            raise ValueError(f"{name}.{field.name}: expected {wanted}, found {found}")
     return rows.to(schema)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tallyflow.sources.storage import Folder
 from tallyflow.sources.tables import Batch, KeyedTable, by_date
 from tests.builders import (
     NOW,
+    arrow_table,
     at,
     events_frame,
     frame,
@@ -170,6 +173,24 @@ def test_a_bulk_load_gives_unused_ids_and_adds_nothing_the_second_time(spark, tm
         upkeep.load_into_log(log, store.drop("updated_at"))
 
 
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [
+        ({"event_count": [1.9]}, "event_count: expected bigint, found double"),
+        ({"note": ["a 14th column"]}, "note: expected no such column"),
+    ],
+)
+def test_a_bulk_load_checks_the_schema_as_it_is_stored(spark, tmp_path, change, complaint):
+    data, store = write_tables(tmp_path), arrow_table(METRICS, [metric()])
+    columns = {**dict(zip(store.column_names, store.columns)), **change}
+    pq.write_table(pa.table(columns), tmp_path / "metrics_store.parquet")
+    with pytest.raises(ValueError, match=complaint):
+        metric_jobs.metrics_log_bulk_load(spark, data)
+    if "event_count" in change:
+        with pytest.raises(ValueError, match=complaint):
+            metric_jobs.metrics_downsample(spark, data)
+
+
 def test_messages_are_folded_into_sessions_once_even_across_a_failure(spark, tmp_path, monkeypatch):
     table = stores.session_table(spark, str(tmp_path / "sessions")).create()
     ledger = stores.message_ledger(spark, str(tmp_path / "ledger")).create()
