@@ -14,7 +14,14 @@ from tallyflow.operators.sessions import answer_drilldowns
 from tallyflow.operators.versions import current_rows, with_series_key
 from tallyflow.plans.common import AS_OF, output_folder
 from tallyflow.schemas import METRIC_KEY, PAGEVIEW, SNAPSHOTS
-from tallyflow.sources.parquet import read_spread, read_table, write_folder, write_partitioned
+from tallyflow.sources.parquet import (
+    newest_output,
+    next_attempt,
+    read_spread,
+    read_table,
+    write_folder,
+    write_partitioned,
+)
 from tallyflow.sources.scratch import materialize
 from tallyflow.sources.storage import Folder
 
@@ -115,7 +122,7 @@ def event_search(spark: SparkSession, data_dir: str, *, index_dir: str | None =
     """
     asked = read_table(spark, data_dir, "dashboard_requests")
     events = valid(read_table(spark, data_dir, "stored_events"))
-    index = spark.read.parquet(index_dir) if index_dir else None
+    index = spark.read.parquet(newest_output(spark, index_dir)) if index_dir else None
     return search.answer_searches(asked, events, index)
 
 
@@ -199,7 +206,7 @@ def live_snapshot(
     """
     folder = output_folder(spark, output_dir, "live_snapshot")
     figures = materialize(live.snapshot(_current_metrics(spark, data_dir), now))
-    live.snapshot_payload(figures).write.json(folder.path_of("snapshot"))
+    live.snapshot_payload(figures).write.json(next_attempt(spark, folder.path_of("snapshot")))
     return figures.select(*SNAPSHOTS.names)
 
 

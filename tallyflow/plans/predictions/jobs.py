@@ -13,7 +13,7 @@ from tallyflow.models import forecast, next_page, propensity, segments
 from tallyflow.models.recommendations import Recommender
 from tallyflow.operators.selection import purchases
 from tallyflow.plans.common import HOLDOUT_START, output_folder, report
-from tallyflow.sources.parquet import read_events, write_folder
+from tallyflow.sources.parquet import next_attempt, read_events, write_folder
 from tallyflow.sources.scratch import materialize
 from tallyflow.sources.stores import USER_BUCKETS
 from tallyflow.sources.tables import KeyedTable, by_hash
@@ -74,8 +74,9 @@ def purchase_propensity(
     """
     folder = output_folder(spark, output_dir, "purchase_propensity")
     features = materialize(propensity.session_features(read_events(spark, data_dir), cutoff))
-    propensity.fit(features, cutoff).save(folder.path_of("model"))
-    model = PipelineModel.load(folder.path_of("model"))
+    model_dir = next_attempt(spark, folder.path_of("model"))
+    propensity.fit(features, cutoff).save(model_dir)
+    model = PipelineModel.load(model_dir)
     held_out = features.where(F.col("scored_at") >= instant(cutoff))
     scores = write_folder(propensity.score(model, held_out), folder.path_of("scores"))
     report(folder, **propensity.quality(scores))

@@ -98,9 +98,26 @@ def arrange_files(
     return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
 
 
+def next_attempt(spark: SparkSession, path: str) -> str:
+    """The first of `path`, `path-2`, `path-3` and so on that doesn't exist.
+
+    A job can thus be run again on its output folder, after a crash too, and touches nothing there.
+    """
+    return next(folder.path for folder in _attempts(spark, path) if not folder.exists())
+
+
+def newest_output(spark: SparkSession, path: str) -> str:
+    """The last attempt at `path` that was finished, as Spark's `_SUCCESS` file shows."""
+    made = takewhile(Folder.exists, _attempts(spark, path))
+    if finished := [folder.path for folder in made if folder.exists("_SUCCESS")]:
+        return finished[-1]
+    raise FileNotFoundError(f"there is no finished output at {path}")
+
+
 def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `rows` as they are distributed now to the new folder `path`, and read them back."""
+    """Write `rows` as they are distributed now to `path`'s `next_attempt`, and read them back."""
     spark = rows.sparkSession
+    path = next_attempt(spark, path)
     with many_folders(spark):
         writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.partitionBy(*partition_by).parquet(path)
@@ -112,3 +129,8 @@ def write_partitioned(
 ) -> DataFrame:
     """Write one folder of few, sorted files per value of `partition`, and read them back."""
     return write_folder(arrange_files(rows, [partition], sort_by), path, [partition])
+
+
+def _attempts(spark: SparkSession, path: str) -> Iterator[Folder]:
+    suffixes = chain([""], (f"-{number}" for number in count(2)))
+    return (Folder(spark, path.rstrip("/") + suffix) for suffix in suffixes)

@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.operators import upkeep
+from tallyflow.plans.dashboard.jobs import messages_to_dashboard
+from tallyflow.plans.journeys.jobs import sessions_merge
 from tallyflow.plans.metrics import jobs as metric_jobs
 from tallyflow.plans.retention import jobs as retention_jobs
 from tallyflow.schemas import METRIC_KEY, METRICS, SESSION_STORE
 from tallyflow.sources import stores, tables
+from tallyflow.sources.parquet import newest_output
 from tallyflow.sources.scratch import Iterations, materialize, scratch_folder, scratch_scope
 from tallyflow.sources.storage import Folder
 from tallyflow.sources.tables import Batch, KeyedTable, by_date
@@ -247,6 +250,18 @@ def test_a_second_expiry_run_removes_nothing(spark, tmp_path):
     ]
 
 
+def test_a_batch_job_can_be_run_again_on_its_folder_even_after_a_crash(spark, tmp_path):
+    out = tmp_path / "out"
+    for sent in (1, 2):
+        messages = on_topic([message(view())] * sent)
+        data = write_tables(tmp_path / f"in{sent}", topic_messages=messages)
+        panels = messages_to_dashboard(spark, data, output_dir=str(out))
+        assert listed(panels, "event_count") == [(sent,)] * 3
+        (out / f"metrics_5min-{2 * sent}" / "_temporary").mkdir(parents=True)
+        written = spark.read.parquet(newest_output(spark, str(out / "metrics_5min")))
+        assert listed(written, "event_count") == [(sent,)]
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     path = scratch_folder(spark, "label")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
