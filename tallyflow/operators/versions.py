@@ -20,7 +20,7 @@ from tallyflow.operators.percentiles import exact_percentiles
 from tallyflow.operators.ranking import first_per_group
 from tallyflow.operators.rollups import FIVE_MINUTES
 from tallyflow.operators.skew import SplitWindow
-from tallyflow.schemas import MEASURES, METRIC_KEY, METRICS_LOG, SERIES_KEY
+from tallyflow.schemas import MEASURES, METRIC_KEY, METRICS_LOG, SERIES_KEY, UNKNOWN
 
 # How soon after its end a window should have its final totals.
 SETTLED_WITHIN = timedelta(minutes=10)
@@ -38,11 +38,14 @@ def newest_version_first() -> list[Column]:
     return [F.desc(name) for name in _RECENCY]
 
 
-def current_rows(log: DataFrame) -> DataFrame:
-    """Each key's newest version.
+def current_rows(log: DataFrame, region: str | None = None) -> DataFrame:
+    """Each key's newest version, in all regions or in one.
 
-    Filters on the key and column selections that are applied afterwards still reach the scan.
+    Later column selections, and filters on the type and the window, still reach the scan.
     """
+    if region:
+        is_named = F.col("region") == region
+        log = log.where(is_named | F.isnull("region") if region == UNKNOWN else is_named)
     return first_per_group(with_series_key(log), METRIC_KEY, newest_version_first())
 
 

@@ -1,4 +1,4 @@
-"""What jobs share: their default times, their output folder and their run report."""
+"""What jobs share: their default times, output folder, working copies and run report."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ import json
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.sources.scratch import scratch_folder
 from tallyflow.sources.storage import Folder
-from tallyflow.sources.tables import Batch
+from tallyflow.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +22,8 @@ AS_OF = datetime(2026, 9, 30, tzinfo=timezone.utc)
 # By default, models learn from what happened before this time and are judged on the rest.
 HOLDOUT_START = datetime(2026, 9, 21, tzinfo=timezone.utc)
 
-# The write that fills a working copy of an input table. A second run on the same folder skips it.
-INITIAL_COPY = Batch("initial-copy", 0)
+# The writer that fills a working copy. Its batch number is a digest of what it copied.
+_COPIER = "input-copy"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
@@ -30,6 +31,21 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return Folder(spark, output_dir or scratch_folder(spark, job))
 
 
+def fill_working_copy(table: Table, rows: DataFrame, renewable: bool = True) -> None:
+    """Start `table` from the input `rows`, unless an earlier run started it from the same ones.
+
+    If they have changed, the table starts afresh. That is an error for one that isn't `renewable`,
+    because later loads, which can't be repeated, have built on the old copy.
+    """
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
+    (digest,) = rows.agg(F.coalesce(F.pmod(total, F.lit(2**62)).cast("long"), F.lit(-1))).first()
+    if digest == table.last_batch(_COPIER):
+        return
+    if table.version() and not renewable:
+        raise ValueError("the input has changed since this output folder began; use a new folder")
+    table.replace(table.partitions(), rows, Batch(_COPIER, digest))
+
+
 def report(folder: Folder, **figures: object) -> None:
     """Log a run's figures, and keep them as a JSON file below `reports/` in its output folder."""
     text = json.dumps(figures)

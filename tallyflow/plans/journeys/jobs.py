@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import funnels, navigation, sequences, sessions, upkeep
 from tallyflow.operators.rollups import stamped
-from tallyflow.plans.common import INITIAL_COPY, output_folder, report
+from tallyflow.plans.common import fill_working_copy, output_folder, report
 from tallyflow.schemas import SESSIONS
 from tallyflow.sources import stores
 from tallyflow.sources.parquet import read_events, read_spread, read_table
@@ -40,7 +40,7 @@ def sessions_merge(
     """
     folder = output_folder(spark, output_dir, "sessions_merge")
     table = stores.session_table(spark, folder.path_of("sessions")).create()
-    table.upsert(read_table(spark, data_dir, "session_store"), INITIAL_COPY)
+    fill_working_copy(table, read_table(spark, data_dir, "session_store"), renewable=False)
     ledger = stores.message_ledger(spark, folder.path_of("loaded_messages")).create()
     messages = read_spread(spark, data_dir, "topic_messages")
     report(folder, changed_sessions=upkeep.load_sessions(table, ledger, messages))

@@ -14,7 +14,7 @@ from tallyflow.functions.times import DAY, HOUR, MINUTE, utc_date
 from tallyflow.operators import rollups, series, upkeep, versions
 from tallyflow.operators.rollups import FIFTEEN_MINUTES, FIVE_MINUTES
 from tallyflow.operators.selection import time_slices, valid
-from tallyflow.plans.common import AS_OF, INITIAL_COPY, output_folder, report
+from tallyflow.plans.common import AS_OF, fill_working_copy, output_folder, report
 from tallyflow.sources import stores
 from tallyflow.sources.parquet import read_events, read_table, write_partitioned
 from tallyflow.sources.scratch import materialize
@@ -90,7 +90,7 @@ def metrics_backfill(
     schema = schemas.struct_of(schemas.METRICS, origin=schemas.TEXT)
     table = stores.metrics_table(spark, folder.path_of("metrics_5min"), schema).create()
     store = read_table(spark, data_dir, "metrics_store")
-    table.upsert(store.withColumn("origin", F.lit("store")), INITIAL_COPY)
+    fill_working_copy(table, store.withColumn("origin", F.lit("store")))
 
     events = read_events(spark, data_dir)
     computed = rollups.stamped(rollups.window_metrics(valid(events)))
@@ -115,7 +115,7 @@ def metrics_upsert(
     folder = output_folder(spark, output_dir, "metrics_upsert")
     table = stores.versioned_metrics_table(spark, folder.path_of("metrics_5min")).create()
     store = read_table(spark, data_dir, "metrics_store")
-    table.upsert(store.withColumn("doc_id", F.lit(None).cast("long")), INITIAL_COPY)
+    fill_working_copy(table, store.withColumn("doc_id", F.lit(None).cast("long")))
 
     log = read_table(spark, data_dir, "metrics_log")
     for in_batch in time_slices(log, "updated_at", batches):
@@ -135,7 +135,7 @@ def metrics_log_bulk_load(
     store = read_table(spark, data_dir, "metrics_store", exact=True)
     folder = output_folder(spark, output_dir, "metrics_log_bulk_load")
     log = stores.metrics_log(spark, folder.path_of("metrics_log")).create()
-    log.append(read_table(spark, data_dir, "metrics_log"), INITIAL_COPY)
+    fill_working_copy(log, read_table(spark, data_dir, "metrics_log"))
     before = log.read()
     report(folder, loaded_rows=upkeep.load_into_log(log, store))
     return versions.load_summary(before, store, log.read())
@@ -175,8 +175,9 @@ def metrics_range_scan(
     """
     folder = output_folder(spark, output_dir, "metrics_range_scan")
     log = stores.metrics_log(spark, folder.path_of("metrics_log")).create()
-    log.append(read_table(spark, data_dir, "metrics_log"), INITIAL_COPY)
-    rows = series.range_scan(versions.current_rows(log.read()), start, end, event_type, region, now)
+    fill_working_copy(log, read_table(spark, data_dir, "metrics_log"))
+    current = versions.current_rows(log.read(), region)
+    rows = series.range_scan(current, start, end, event_type, region, now)
     return rows.select(*schemas.METRICS.names)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.measures import or_zero, row_count
 from tallyflow.functions.times import shift, utc_date
 from tallyflow.operators import upkeep
-from tallyflow.plans.common import AS_OF, INITIAL_COPY, output_folder, report
+from tallyflow.plans.common import AS_OF, fill_working_copy, output_folder, report
 from tallyflow.schemas import METRICS, TIME_TO_LIVE
 from tallyflow.sources import stores
 from tallyflow.sources.parquet import read_events, read_table, write_partitioned
@@ -31,7 +31,7 @@ def metrics_row_expiry(
     """
     folder = output_folder(spark, output_dir, "metrics_row_expiry")
     table = stores.metrics_table(spark, folder.path_of("metrics_5min")).create()
-    table.upsert(read_table(spark, data_dir, "metrics_store"), INITIAL_COPY)
+    fill_working_copy(table, read_table(spark, data_dir, "metrics_store"))
     report(folder, **upkeep.expire_rows(table, "updated_at", now, time_to_live)._asdict())
     return table.read().select(*METRICS.names)
 
@@ -52,7 +52,7 @@ def session_row_expiry(
     folder = output_folder(spark, output_dir, "session_row_expiry")
     sessions = read_table(spark, data_dir, "session_store")
     table = stores.session_table(spark, folder.path_of("sessions")).create()
-    table.upsert(sessions, INITIAL_COPY)
+    fill_working_copy(table, sessions)
     report(folder, **upkeep.expire_rows(table, "written_at", now, time_to_live)._asdict())
 
     before = sessions.groupBy("user_id").agg(row_count().alias("stored"))
@@ -82,7 +82,7 @@ def log_segment_retention(
     folder = output_folder(spark, output_dir, "log_segment_retention")
     rows = read_table(spark, data_dir, "metrics_log")
     log = stores.metrics_log(spark, folder.path_of("metrics_log")).create()
-    log.append(rows, INITIAL_COPY)
+    fill_working_copy(log, rows)
     last_expired = upkeep.last_expired_segment(now, time_to_live)
     report(folder, dropped_segments=upkeep.drop_dates_through(log, last_expired))
 

@@ -130,9 +130,11 @@ class Table:
         self._merge({value: _recent_layers(names) for value, names in crowded.items()})
         return written
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> int:
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None
+    ) -> int:
         """Swap the content of `partitions` for `rows`, which may be computed from the table."""
-        return self._change(self._layers_of(partitions), rows)
+        return self._change(self._layers_of(partitions), rows, batch)
 
     def drop(self, partitions: Collection[str]) -> None:
         """Take `partitions` out of the table without reading or rewriting any rows."""

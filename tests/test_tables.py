@@ -262,6 +262,23 @@ def test_a_batch_job_can_be_run_again_on_its_folder_even_after_a_crash(spark, tm
         assert listed(written, "event_count") == [(sent,)]
 
 
+def test_a_reused_folder_follows_an_input_that_has_grown(spark, tmp_path):
+    def run(job, *columns):
+        return listed(job(spark, data, output_dir=str(tmp_path / job.__name__)), *columns)
+
+    for size in (1, 2):
+        log = [metric(f"12:{n}0", event_type="purchase", doc_id=n) for n in range(size)]
+        store = [{"user_id": "u-1", "session_id": f"s-{n}", "written_at": NOW} for n in range(size)]
+        data = write_tables(tmp_path / "in", metrics_log=log, session_store=store)
+        assert len(run(metric_jobs.metrics_range_scan)) == size
+        assert run(retention_jobs.log_segment_retention, "rows_after") == [(size,)]
+        assert run(retention_jobs.session_row_expiry, "kept_sessions") == [(size,)]
+        if size == 1:
+            assert run(sessions_merge, "session_id") == [("s-0",)]
+    with pytest.raises(ValueError, match="input has changed"):
+        run(sessions_merge)
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     path = scratch_folder(spark, "label")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
