@@ -22,13 +22,14 @@ from tallyflow.operators.ordered import Fold, as_of_join, scan
 from tallyflow.operators.selection import pageviews
 from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import SESSION_KEY
-from tallyflow.sources.scratch import materialize
+from tallyflow.sources.scratch import materialize, releases_scratch
 
 # Positions below this are also kept as the bits of one number, which covers most sessions whole.
 _MASKED_POSITIONS = 62
 _CHUNK_VIEWS = 4096
 
 
+@releases_scratch
 def frequent_sequences(
     events: DataFrame, min_share: float = 0.01, min_sessions: int = 5, max_length: int = 4
 ) -> DataFrame:

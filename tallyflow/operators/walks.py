@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.measures import or_zero, row_count, sum_or_zero
 from tallyflow.operators.skew import salted_join
 from tallyflow.session import session_settings, task_count
-from tallyflow.sources.scratch import Iterations, materialize
+from tallyflow.sources.scratch import Iterations, materialize, releases_scratch
 
 _EDGES_PER_TASK = 100_000
 _CYCLES_BEFORE_SHORTCUTS = 4
@@ -30,6 +30,7 @@ _STEPS_PER_CYCLE = 12
 _RESIDUALS = tuple(f"residual_{step}" for step in range(_STEPS_PER_CYCLE + 1))
 
 
+@releases_scratch
 def fixed_point(
     nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, max_cycles: int = 2000
 ) -> DataFrame:

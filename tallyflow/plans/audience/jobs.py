@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.operators import audience, sketches
 from tallyflow.plans.common import output_folder
 from tallyflow.sources.parquet import read_events, write_folder, write_partitioned
+from tallyflow.sources.scratch import releases_scratch
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,7 @@ def user_burst_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.burst_rates(read_events(spark, data_dir))
 
 
+@releases_scratch
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise one person behind several user ids, by the sessions that they share.
 

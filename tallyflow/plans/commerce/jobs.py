@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import baskets, commerce
 from tallyflow.sources.parquet import read_events
+from tallyflow.sources.scratch import releases_scratch
 
 
 def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,7 @@ def top_items_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return commerce.weekly_top_items(read_events(spark, data_dir))
 
 
+@releases_scratch
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find candidates for bundles: items that end up in the same basket.
 

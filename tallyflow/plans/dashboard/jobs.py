@@ -22,7 +22,7 @@ from tallyflow.sources.parquet import (
     write_folder,
     write_partitioned,
 )
-from tallyflow.sources.scratch import materialize
+from tallyflow.sources.scratch import materialize, releases_scratch
 from tallyflow.sources.storage import Folder
 
 
@@ -32,6 +32,7 @@ def hourly_pageviews(spark: SparkSession, data_dir: str, *, now: datetime = AS_O
     return series.timeseries(rollups.window_metrics(events), event_type=PAGEVIEW, now=now)
 
 
+@releases_scratch
 def messages_to_dashboard(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyflow.operators.ranking import first_per_group
 from tallyflow.operators.selection import valid
 from tallyflow.plans.common import output_folder, report
 from tallyflow.sources.parquet import read_events, read_spread, read_table, write_folder
-from tallyflow.sources.scratch import materialize
+from tallyflow.sources.scratch import materialize, releases_scratch
 from tallyflow.sources.tables import Partitioning, Table, by_date
 from tallyflow.sources.topic import TOPIC_PARTITIONS, partition_of, publish
 
@@ -123,6 +123,7 @@ def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters.triage(read_table(spark, data_dir, "dead_letters"))
 
 
+@releases_scratch
 def dead_letter_replay(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyflow.plans.common import fill_working_copy, output_folder, report
 from tallyflow.schemas import SESSIONS
 from tallyflow.sources import stores
 from tallyflow.sources.parquet import read_events, read_spread, read_table
+from tallyflow.sources.scratch import releases_scratch
 
 
 def user_sessions(
@@ -116,6 +117,7 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.importance(read_events(spark, data_dir))
 
 
+@releases_scratch
 def page_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what each page is worth: how likely a visitor on it is to end up buying.
 

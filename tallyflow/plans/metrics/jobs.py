@@ -17,7 +17,7 @@ from tallyflow.operators.selection import time_slices, valid
 from tallyflow.plans.common import AS_OF, fill_working_copy, output_folder, report
 from tallyflow.sources import stores
 from tallyflow.sources.parquet import read_events, read_table, write_partitioned
-from tallyflow.sources.scratch import materialize
+from tallyflow.sources.scratch import materialize, releases_scratch
 from tallyflow.sources.storage import Folder
 
 
@@ -50,6 +50,7 @@ def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.type_metrics(valid(read_events(spark, data_dir)), schemas.SYSTEM_ERROR)
 
 
+@releases_scratch
 def metrics_minute_and_hour(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

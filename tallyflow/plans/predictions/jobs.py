@@ -14,7 +14,7 @@ from tallyflow.models.recommendations import Recommender
 from tallyflow.operators.selection import purchases
 from tallyflow.plans.common import HOLDOUT_START, output_folder, report
 from tallyflow.sources.parquet import next_attempt, read_events, write_folder
-from tallyflow.sources.scratch import materialize
+from tallyflow.sources.scratch import materialize, releases_scratch
 from tallyflow.sources.stores import USER_BUCKETS
 from tallyflow.sources.tables import KeyedTable, by_hash
 
@@ -60,6 +60,7 @@ def next_page_prediction(
     return predictions.select("record_id", "page", "next_page", *guesses)
 
 
+@releases_scratch
 def purchase_propensity(
     spark: SparkSession,
     data_dir: str,
@@ -83,6 +84,7 @@ def purchase_propensity(
     return scores
 
 
+@releases_scratch
 def item_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -109,6 +111,7 @@ def item_recommendations(
     return stored
 
 
+@releases_scratch
 def user_segments(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

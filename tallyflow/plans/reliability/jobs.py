@@ -8,6 +8,7 @@ from tallyflow.models import error_families, root_cause
 from tallyflow.operators import reliability
 from tallyflow.plans.common import output_folder
 from tallyflow.sources.parquet import read_events, write_folder
+from tallyflow.sources.scratch import releases_scratch
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,7 @@ def incident_session_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.incident_impact(read_events(spark, data_dir))
 
 
+@releases_scratch
 def error_message_clusters(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -50,6 +52,7 @@ def error_message_clusters(
     return error_families.describe_families(write_folder(members, folder.path_of("members")))
 
 
+@releases_scratch
 def incident_root_cause(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

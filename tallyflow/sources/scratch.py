@@ -57,9 +57,8 @@ def releases_scratch(build: Callable[_Arguments, DataFrame]) -> Callable[_Argume
     def build_and_release(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
         with scratch_scope() as tables:
             result = build(*args, **kwargs)
-            folders = {path.split("/")[-2] for path in result.inputFiles()} if tables else set()
-            needed = [table for table in tables if table.name in folders]
-            tables[:] = [table for table in tables if table.name not in folders]
+            needed = _read_by(result, tables) if tables else []
+            tables[:] = [table for table in tables if table not in needed]
         _hand_to_scope(needed)
         return result
 
@@ -90,6 +89,14 @@ class Iterations:
             self.name = None
 
 
+def _read_by(result: DataFrame, tables: list[Iterations]) -> list[Iterations]:
+    """`inputFiles` doesn't look into subqueries, so a result with any is taken to read all."""
+    if not result._jdf.queryExecution().analyzed().subqueriesAll().isEmpty():
+        return list(tables)
+    folders = {path.split("/")[-2] for path in result.inputFiles()}
+    return [table for table in tables if table.name in folders]
+
+
 def _hand_to_scope(tables: list[Iterations]) -> None:
     if (scope := _in_scope.get()) is not None:
         scope.extend(tables)

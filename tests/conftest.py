@@ -13,13 +13,14 @@ from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "tallyflow-tests",
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, off the whole hour and with daylight saving: no result may depend on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             # Lets the many sessions of the suite share their generated code.

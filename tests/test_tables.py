@@ -17,7 +17,13 @@ from tallyflow.plans.retention import jobs as retention_jobs
 from tallyflow.schemas import METRIC_KEY, METRICS, SESSION_STORE
 from tallyflow.sources import stores, tables
 from tallyflow.sources.parquet import newest_output
-from tallyflow.sources.scratch import Iterations, materialize, scratch_folder, scratch_scope
+from tallyflow.sources.scratch import (
+    Iterations,
+    materialize,
+    releases_scratch,
+    scratch_folder,
+    scratch_scope,
+)
 from tallyflow.sources.storage import Folder
 from tallyflow.sources.tables import Batch, KeyedTable, by_date
 from tests.builders import (
@@ -281,8 +287,32 @@ def test_a_reused_folder_follows_an_input_that_has_grown(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     path = scratch_folder(spark, "label")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert path.startswith(shared) and path != scratch_folder(spark, "label")
+    assert path.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert path != scratch_folder(spark, "label")
+
+
+def test_a_function_releases_the_tables_that_its_result_does_not_read(spark):
+    files = []
+
+    @releases_scratch
+    def build():
+        first = materialize(spark.range(3, numPartitions=1))
+        second = materialize(first.select(first.id + 1))
+        files.extend([*first.inputFiles(), *second.inputFiles()])
+        return second
+
+    with scratch_scope():
+        assert rows_of(build()) == [(1,), (2,), (3,)]
+        assert [Folder(spark, file).exists() for file in files] == [False, True]
+    assert not Folder(spark, files[1]).exists()
+
+
+def test_a_table_that_only_a_subquery_reads_is_not_released(spark):
+    @releases_scratch
+    def build():
+        return spark.range(1).select(materialize(spark.range(3)).agg(F.max("id")).scalar())
+
+    assert listed(build()) == [(2,)]
 
 
 def test_an_iterative_job_keeps_only_its_newest_state(spark):
