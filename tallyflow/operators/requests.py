@@ -14,7 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import or_zero, sum_or_zero
-from tallyflow.functions.times import DAY, HOUR, floor_time, from_micros, micros, shift, slot
+from tallyflow.functions.text import words
+from tallyflow.functions.times import (
+    DAY,
+    HOUR,
+    floor_time,
+    format_time,
+    from_micros,
+    micros,
+    shift,
+    slot,
+)
 from tallyflow.operators import parameters
 from tallyflow.operators.parameters import DIMENSION, GRANULARITY, LOOKBACK, METRIC, ROW_LIMIT
 from tallyflow.operators.ranking import top_per_group
@@ -48,42 +58,62 @@ def accepted_requests(requests: DataFrame, endpoint: str) -> DataFrame:
 def refusals(requests: DataFrame) -> DataFrame:
     """One row per refused request and `parameter` at fault, with the `value` that was sent."""
     endpoint = F.col("endpoint")
-
-    def fault(condition: Column, name: str) -> Column:
-        value = F.col(name).cast("string").alias("value")
-        return F.when(condition, F.struct(F.lit(name).alias("parameter"), value))
-
-    faults = [fault(~endpoint.isin(*ENDPOINT_PARAMETERS), "endpoint")] + [
-        fault((endpoint == name) & ~parameter.is_allowed(), parameter.name)
+    faults = (
+        _fault((endpoint == name) & ~parameter.is_allowed(), parameter.name)
         for name, own in ENDPOINT_PARAMETERS.items()
         for parameter in own
-    ]
-    return requests.select("request_id", "endpoint", F.inline(F.array_compact(F.array(*faults))))
+    )
+    return _listed(requests, _fault(~endpoint.isin(*ENDPOINT_PARAMETERS), "endpoint"), *faults)
 
 
 def unknown_names(requests: DataFrame, metrics: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Like `refusals`, for chart filters that match no metric row and users without a session."""
+    """Like `refusals`, for chart filters that match no metric row and users without a session.
 
-    def absent(asked: DataFrame, name: str, stored: DataFrame) -> DataFrame:
-        return asked.join(stored.select(name).distinct(), name, "left_anti").select(
-            "request_id", "endpoint", F.lit(name).alias("parameter"), F.col(name).alias("value")
+    A type and a region that are each known, but never together, are reported as the `series`.
+    """
+
+    def faults(asked: DataFrame, parameter: str, value: Column) -> DataFrame:
+        return asked.select(
+            "request_id", "endpoint", F.lit(parameter).alias("parameter"), value.alias("value")
         )
 
-    charts = requests.where(F.col("endpoint") == "timeseries")
-    unknown = absent(requests.where(F.col("endpoint") == "sessions"), "user_id", sessions)
+    users = sessions.select("user_id").distinct()
+    strangers = requests.where(F.col("endpoint") == "sessions").join(users, "user_id", "left_anti")
+    unknown = faults(strangers, "user_id", F.col("user_id"))
+
+    series = materialize(metrics.select(*SERIES_KEY).distinct())
+    charts = each_known = requests.where(F.col("endpoint") == "timeseries")
     for name in SERIES_KEY:
-        unknown = unknown.union(absent(charts.where(F.col(name) != ""), name, metrics))
-    return unknown
+        names, is_given = series.select(name).distinct(), F.col(name) != ""
+        absent = charts.where(is_given).join(names, name, "left_anti")
+        unknown = unknown.union(faults(absent, name, F.col(name)))
+        each_known = each_known.where(is_given).join(names, name, "left_semi")
+    unpaired = each_known.join(series, list(SERIES_KEY), "left_anti")
+    return unknown.union(faults(unpaired, "series", F.concat_ws("/", *SERIES_KEY)))
+
+
+def self_defeating(requests: DataFrame) -> DataFrame:
+    """Like `refusals`, for searches without a word and for ranges that end before they start."""
+    is_chart, is_search = (F.col("endpoint") == name for name in ("timeseries", "search"))
+    chart_start, chart_end = _chart_range()
+    start = F.when(is_chart, chart_start).when(is_search, F.col("range_start"))
+    end = F.when(is_chart, chart_end).when(is_search, F.col("range_end"))
+    return _listed(
+        requests,
+        _fault(is_search & (F.size(words("search_text")) == 0), "search_text"),
+        _fault(start > end, "range", F.concat_ws("/", format_time(start), format_time(end))),
+    )
 
 
 def answer_timeseries(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """What `series.timeseries` would answer to each valid request, under its `request_id`."""
+    start, end = _chart_range()
     asked = accepted_requests(requests, "timeseries").select(
         "request_id",
         "metric",
         _length_of("granularity", parameters.GRANULARITIES).alias("width"),
-        F.coalesce("range_start", shift("requested_at", -parameters.DEFAULT_RANGE)).alias("start"),
-        F.coalesce("range_end", "requested_at").alias("end"),
+        start.alias("start"),
+        end.alias("end"),
         F.struct(*SERIES_KEY).alias("series"),
     )
     rollups = materialize(_series_rollups(_within_any_range(metrics, asked), asked))
@@ -139,6 +169,20 @@ def answer_top_n(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+def _fault(condition: Column, parameter: str, value: Column | None = None) -> Column:
+    sent = (F.col(parameter) if value is None else value).cast("string")
+    return F.when(condition, F.struct(F.lit(parameter).alias("parameter"), sent.alias("value")))
+
+
+def _listed(requests: DataFrame, *faults: Column) -> DataFrame:
+    return requests.select("request_id", "endpoint", F.inline(F.array_compact(F.array(*faults))))
+
+
+def _chart_range() -> tuple[Column, Column]:
+    default_start = shift("requested_at", -parameters.DEFAULT_RANGE)
+    return F.coalesce("range_start", default_start), F.coalesce("range_end", "requested_at")
+
+
 def _series_rollups(metrics: DataFrame, asked: DataFrame) -> DataFrame:
     """Partial values per window and `series` filter, in which a null matches all, as in requests.
 

@@ -92,15 +92,18 @@ def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain to a client why a request came back empty.
 
     One row per request and parameter at fault. A value is 'not_allowed' by the endpoint, or it
-    names a user or series that is 'not_found' in `session_store` or `metrics_log`.
+    names a user or series that is 'not_found' in `session_store` or `metrics_log`, or it is a
+    reversed range or a search without words, which 'matches_nothing'.
     """
     asked = read_table(spark, data_dir, "dashboard_requests")
     log = with_series_key(read_table(spark, data_dir, "metrics_log"))
     unknown = requests.unknown_names(asked, log, read_table(spark, data_dir, "session_store"))
+    hopeless = requests.self_defeating(asked)
     return (
         requests.refusals(asked)
         .withColumn("reason", F.lit("not_allowed"))
         .unionByName(unknown.withColumn("reason", F.lit("not_found")))
+        .unionByName(hopeless.withColumn("reason", F.lit("matches_nothing")))
     )
 
 

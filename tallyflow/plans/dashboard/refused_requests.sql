@@ -29,3 +29,25 @@ SELECT request_id, endpoint, 'region', region, 'not_found'
 FROM dashboard_requests
 WHERE endpoint = 'timeseries' AND region <> ''
   AND region NOT IN (SELECT coalesce(region, 'unknown') FROM metrics_log)
+UNION ALL
+SELECT request_id, endpoint, 'series', event_type || '/' || region, 'not_found'
+FROM dashboard_requests ANTI JOIN current_metrics USING (event_type, region)
+WHERE endpoint = 'timeseries' AND event_type <> '' AND region <> ''
+  AND event_type IN (SELECT event_type FROM current_metrics)
+  AND region IN (SELECT region FROM current_metrics)
+UNION ALL
+SELECT request_id, endpoint, 'search_text', search_text, 'matches_nothing'
+FROM dashboard_requests
+WHERE endpoint = 'search' AND NOT regexp_matches(coalesce(search_text, ''), '[\p{L}\p{Nd}]')
+UNION ALL
+SELECT request_id, endpoint, 'range',
+       strftime(since, '%Y-%m-%dT%H:%M:%S.%g+00:00/')
+           || strftime(until, '%Y-%m-%dT%H:%M:%S.%g+00:00'),
+       'matches_nothing'
+FROM (
+    SELECT *, if(endpoint = 'timeseries', requested_at, NULL) AS default_end,
+           coalesce(range_start, default_end - INTERVAL 24 HOUR) AS since,
+           coalesce(range_end, default_end) AS until
+    FROM dashboard_requests
+)
+WHERE endpoint IN ('timeseries', 'search') AND since > until

@@ -112,6 +112,31 @@ def test_an_invalid_parameter_is_refused_by_name(ask, arguments, at_fault):
     assert refusal.value.parameter == at_fault
 
 
+def test_absent_series_wordless_searches_and_reversed_ranges_are_explained(spark, tmp_path):
+    asked = [
+        {"endpoint": "timeseries", "event_type": "pageview", "region": "us-east"},
+        {"endpoint": "timeseries", "event_type": "pageview", "region": "payment-svc"},
+        {"endpoint": "timeseries", "event_type": "pageview", "region": "mars"},
+        {"endpoint": "search", "search_text": " ?! "},
+        {"endpoint": "search", "search_text": "cart", "range_start": NOW, "range_end": at("12:00")},
+        {"endpoint": "timeseries", "range_start": at("12:00", days=1)},
+        {"endpoint": "search", "search_text": "cart", "range_start": at("12:00", days=1)},
+    ]
+    log = [metric(), metric(event_type="system_error", region="payment-svc")]
+    data = write_tables(
+        tmp_path,
+        dashboard_requests=numbered([{"requested_at": NOW, **own} for own in asked], "request_id"),
+        metrics_log=numbered(log, "doc_id"),
+    )
+    assert rows_of(jobs.refused_requests(spark, data), "request_id", "parameter", "reason") == [
+        (2, "series", "not_found"),
+        (3, "region", "not_found"),
+        (4, "search_text", "matches_nothing"),
+        (5, "range", "matches_nothing"),
+        (6, "range", "matches_nothing"),
+    ]
+
+
 def test_serving_lists_the_refused_requests(spark, tmp_path):
     asked = [{"metric": "x", "granularity": "2m"}, {"granularity": "1d"}, {"dimension": "x"}]
     requests = [{"endpoint": "timeseries", "requested_at": NOW, **own} for own in asked]
