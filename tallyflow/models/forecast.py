@@ -12,35 +12,43 @@ from tallyflow.functions.measures import or_zero, row_count
 from tallyflow.functions.times import EPOCH, HOUR, WEEK
 from tallyflow.operators.selection import valid
 from tallyflow.schemas import EVENT_TYPES
+from tallyflow.sources.scratch import materialize
 
 _HOURS_PER_WEEK = WEEK // HOUR
 
 # Hours that are busier than this share of all hours are learned from as if they were just as busy.
 _ORDINARY_SHARE = 0.98
 
+# A day has regular traffic if it reaches this share of the middle one of the few busiest days.
+_REGULAR_SHARE = 0.1
+_BUSIEST_DAYS = 5
 
-def forecast_volume(
-    events: DataFrame, start: datetime, history_weeks: int = 4, horizon: timedelta = WEEK
-) -> DataFrame:
+
+def forecast_volume(events: DataFrame, start: datetime, horizon: timedelta = WEEK) -> DataFrame:
     """Per type and hour from `start`: the forecast, the actual count and that of a week earlier.
 
     The forecast is the type's mean for that hour of the day, scaled by how its weekday compares
     with the others. Each factor rests on dozens of hours, so noise washes out, and outages
-    and floods are toned down first. Only the `history_weeks` before `start` are learned from,
-    which also leaves out wrong clocks.
+    and floods are toned down first. All days with regular traffic before `start` are learned from,
+    however many or few; the stray dates of wrong clocks and the times without data are not.
     """
     first = (times.as_utc(start) - EPOCH) // HOUR
-    hours = range(first - history_weeks * _HOURS_PER_WEEK, first + horizon // HOUR)
-    hour, time = F.col("hour"), F.col("event_ts")
-    counts = (
+    stop = first + horizon // HOUR
+    hour = F.col("hour")
+    counts = materialize(
         valid(events)
-        .where(time >= times.instant(EPOCH + hours.start * HOUR))
-        .where(time < times.instant(EPOCH + hours.stop * HOUR))
-        .groupBy("event_type", times.slot(time, HOUR).alias("hour"))
+        .where(F.col("event_ts") < times.instant(EPOCH + stop * HOUR))
+        .groupBy("event_type", times.slot("event_ts", HOUR).alias("hour"))
         .agg(row_count().alias("actual_count"))
     )
-    calendar = events.sparkSession.range(hours.start, hours.stop, numPartitions=1).select(
-        F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"), F.col("id").alias("hour")
+    ahead = events.sparkSession.range(first, stop, numPartitions=1).toDF("hour")
+    calendar = ahead.union(_regular_hours(counts.where(hour < first))).select(
+        F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"), hour
+    )
+    week_earlier = counts.select(
+        "event_type",
+        (hour + _HOURS_PER_WEEK).alias("hour"),
+        F.col("actual_count").alias("week_earlier_count"),
     )
     of_type = Window.partitionBy("event_type")
     past = F.when(hour < first, F.col("actual_count"))
@@ -48,13 +56,13 @@ def forecast_volume(
     past_mean = F.avg("learned_count")
     same_hour = Window.partitionBy("event_type", F.pmod(hour, F.lit(24)))
     same_weekday = Window.partitionBy("event_type", F.pmod(times.floor_div(hour, 24), F.lit(7)))
-    weekday_factor = F.try_divide(past_mean.over(same_weekday), past_mean.over(of_type))
-    week_earlier = F.lag("actual_count", _HOURS_PER_WEEK).over(of_type.orderBy(hour))
+    weekday_share = F.try_divide(past_mean.over(same_weekday), past_mean.over(of_type))
+    weekday_factor = F.coalesce(weekday_share, F.lit(1.0))
     return (
         calendar.join(counts, ["event_type", "hour"], "left")
-        .fillna({"actual_count": 0})
+        .join(week_earlier, ["event_type", "hour"], "left")
+        .fillna(0)
         .withColumn("learned_count", F.when(past > ceiling, ceiling).otherwise(past))
-        .withColumn("week_earlier_count", week_earlier)
         .withColumn("forecast_count", or_zero(past_mean.over(same_hour) * weekday_factor))
         .where(hour >= first)
         .select(
@@ -75,3 +83,18 @@ def forecast_errors(forecast: DataFrame) -> dict[str, float]:
         for name, column in guesses.items()
     )
     return forecast.agg(*squared).first().asDict()
+
+
+def _regular_hours(counts: DataFrame) -> DataFrame:
+    """Every hour of the regular days, from the first event on such a day to the last."""
+    day = F.col("day")
+    days = counts.groupBy(times.floor_div(F.col("hour"), 24).alias("day")).agg(
+        F.sum("actual_count").alias("events"),
+        F.min("hour").alias("opens"),
+        F.max("hour").alias("closes"),
+    )
+    busy = days.orderBy(F.desc("events")).limit(_BUSIEST_DAYS).agg(F.median("events")).first()[0]
+    regular = days.where(F.col("events") >= _REGULAR_SHARE * (busy or 0))
+    opens, closes = regular.agg(F.min("opens"), F.max("closes")).first()
+    hours = regular.select(F.explode(F.sequence(day * 24, day * 24 + 23)).alias("hour"))
+    return hours.where(F.col("hour").between(F.lit(opens), F.lit(closes)))

@@ -56,6 +56,15 @@ def test_one_flooded_hour_barely_moves_the_forecast():
     assert set(listed(hours.where("event_type = 'pageview'"), "forecast_count")) == {(1.0,)}
 
 
+@pytest.mark.parametrize(("weeks", "idle_weeks", "level"), [(2, 0, 1), (8, 0, 2), (2, 6, 1)])
+def test_the_forecast_learns_from_all_regular_history_and_no_more(weeks, idle_weeks, level):
+    ages = [age for age in range(1, weeks * 168 + 1) for _ in range(1 if age <= 4 * 168 else 3)]
+    wrong_clock = view(NOW - timedelta(days=2000))
+    events = events_frame(wrong_clock, *(view(NOW - timedelta(hours=age)) for age in ages))
+    hours = forecast.forecast_volume(events, NOW + timedelta(weeks=idle_weeks))
+    assert set(listed(hours.where("event_type = 'pageview'"), "forecast_count")) == {(level,)}
+
+
 @samples
 def test_next_page_guesses_beat_the_overall_favourites(spark, datasets, dataset, tmp_path):
     moves = query(
