@@ -139,12 +139,13 @@ def _surges(minutes: DataFrame) -> DataFrame:
 
 
 def _encounters(onsets: DataFrame) -> DataFrame:
-    """Each outage's first service against each of the others, seen from both sides."""
-    opener = F.min(F.struct("onset", "service")).over(Window.partitionBy("outage_start"))
-    lag = (F.unix_micros("onset") - F.unix_micros("opener.onset")) / 1e6
-    sides = F.stack(F.lit(2), "opener.service", "service", lag, "service", "opener.service", -lag)
+    """Every two services that surged in one outage, from both sides. Services are few."""
+    others = onsets.select(
+        "outage_start", F.col("service").alias("other"), F.col("onset").alias("other_onset")
+    )
+    lead = (F.unix_micros("other_onset") - F.unix_micros("onset")) / 1e6
     return (
-        onsets.withColumn("opener", opener)
-        .where(F.col("service") != F.col("opener.service"))
-        .select("outage_start", sides.alias("service", "other", "lead_seconds"))
+        onsets.join(others, "outage_start")
+        .where(F.col("service") != F.col("other"))
+        .select("outage_start", "service", "other", lead.alias("lead_seconds"))
     )

@@ -215,6 +215,15 @@ def test_the_service_that_usually_leads_is_blamed_even_when_it_shows_a_moment_la
     assert rows_of(ranking, "position", "service") == [(1, "db")] * 7 + [(2, "web")] * 7
 
 
+def test_the_lag_between_two_followers_is_learned_too():
+    starts = {"a": "12:00", "b": "12:01", "c": "12:04"}
+    events = events_frame(*(error(time, name) for name, time in starts.items() for _ in range(20)))
+    quiet_start = events_frame(error(at("12:00", days=-5), "a"))
+    lead_lag = root_cause.learn_lead_lag(root_cause.outage_onsets(events.union(quiet_start)))
+    leads = lead_lag.where("service < other").select("service", "other", "median_lead_seconds")
+    assert rows_of(leads) == [("a", "b", 60), ("a", "c", 240), ("b", "c", 180)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
