@@ -25,6 +25,7 @@ MIN_SIMILARITY = 0.6
 
 # With two hashes per band, texts at the least similarity share a band 99.9% of the time.
 _BANDS = 16
+_TEXTS_PER_LOT = 1024
 
 
 def family_members(events: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -40,11 +41,7 @@ def family_members(events: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
             F.max("ingest_ts").alias("last_seen"),
         )
     )
-    links = _similar_signatures(_token_sets(seen, faults), min_similarity)
-    components = connected_components(links).withColumnRenamed("node", "signature")
-    members = seen.join(components, "signature", "left").withColumn(
-        "component", F.coalesce("component", "signature")
-    )
+    members = _with_component(seen, _components(_token_sets(seen, faults), min_similarity))
     sizes = members.groupBy("component", F.col("signature").alias("family")).agg(
         F.sum("errors").alias("size")
     )
@@ -81,10 +78,11 @@ def _token_sets(seen: DataFrame, faults: DataFrame) -> DataFrame:
     return materialize(headlines.unionByName(traces).distinct()).where(F.size("tokens") > 0)
 
 
-def _similar_signatures(token_sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Compare each text with one leader per MinHash bucket: linear, even if a bucket is huge.
+def _components(token_sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The connected components of all similar texts that share a MinHash bucket.
 
-    Every band draws other leaders, and members that miss each other meet through third ones.
+    Comparing each text with its bucket's leader is linear, and joins nearly everything. Only what
+    that leaves in different components is then compared pair by pair.
     """
     band = F.col("band")
 
@@ -95,8 +93,44 @@ def _similar_signatures(token_sets: DataFrame, min_similarity: float) -> DataFra
         "bucket", F.xxhash64(least_hash(0), least_hash(1))
     )
     entrant = F.struct(F.xxhash64("tokens", band).alias("draw"), "signature", "tokens")
-    led = with_group_folds(bucketed, ["bucket"], ["tokens"], leader=Fold(F.min, entrant))
-    shared = F.size(F.array_intersect("tokens", "leader.tokens"))
-    return led.where(
-        shared >= F.size(F.array_union("tokens", "leader.tokens")) * min_similarity
-    ).select("signature", F.col("leader.signature").alias("similar"))
+    led = with_group_folds(bucketed, ["bucket"], ["tokens"], other=Fold(F.min, entrant))
+    rough = connected_components(_links(led, min_similarity))
+    apart = _pairs_across_components(materialize(_with_component(bucketed, rough)))
+    missed = materialize(_links(apart, min_similarity))
+    return rough if missed.isEmpty() else connected_components(rough.union(missed))
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(components.toDF("signature", "component"), "signature", "left")
+    return joined.withColumn("component", F.coalesce("component", "signature"))
+
+
+def _pairs_across_components(texts: DataFrame) -> DataFrame:
+    """Each text outside its bucket's largest component, beside every `other` that it is apart from.
+
+    A bucket is cut into lots of bounded size, and its outsiders visit each.
+    """
+    sizes = texts.groupBy("bucket", "component").agg(row_count().alias("texts"))
+    buckets = sizes.groupBy("bucket").agg(
+        row_count().alias("components"),
+        F.max(F.struct("texts", "component"))["component"].alias("largest"),
+        F.ceil(F.sum("texts") / _TEXTS_PER_LOT).alias("lots"),
+    )
+    mixed = texts.join(buckets.where(F.col("components") > 1).hint("rebalance"), "bucket")
+    others = mixed.select(
+        "bucket",
+        F.pmod(F.xxhash64("tokens"), "lots").alias("lot"),
+        F.struct("signature", "tokens", "component").alias("other"),
+    )
+    return (
+        mixed.where(F.col("component") != F.col("largest"))
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        .join(others, ["bucket", "lot"])
+        .where(F.col("component") != F.col("other.component"))
+    )
+
+
+def _links(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    shared = F.size(F.array_intersect("tokens", "other.tokens"))
+    is_similar = shared / F.size(F.array_union("tokens", "other.tokens")) >= min_similarity
+    return pairs.where(is_similar).select("signature", F.col("other.signature").alias("similar"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -191,6 +192,25 @@ def test_error_families_join_what_differs_in_a_name_or_shares_a_stack_trace():
     ]
 
 
+def test_error_families_are_the_components_of_exact_similarity():
+    # Made-up messages. Their common words put unlike texts into one bucket, and so in its lead.
+    dice = Random(2)
+    names = ["".join(letters) for letters in product("bcdfghjk", repeat=2)]
+    texts = {frozenset(["the", "pool", "has", "no", *dice.sample(names, 4)]) for _ in range(200)}
+    families = {text: frozenset([text]) for text in texts}
+    for one, other in combinations(texts, 2):
+        if len(one & other) / len(one | other) >= 0.6:
+            united = families[one] | families[other]
+            families.update(dict.fromkeys(united, united))
+
+    events = events_frame(*(error(message=" ".join(sorted(text))) for text in texts))
+    found = defaultdict(set)
+    for family, signature in listed(family_members(events), "family", "signature"):
+        found[family].add(frozenset(signature.split()))
+    assert set(map(frozenset, found.values())) == set(families.values())
+    assert len(found) < len(texts)
+
+
 def test_the_service_that_usually_leads_is_blamed_even_when_it_shows_a_moment_late():
     dice = Random(1)
 
