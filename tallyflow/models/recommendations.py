@@ -19,14 +19,14 @@ from tallyflow.sources.scratch import materialize
 
 LIST_LENGTH = 10
 
-# A rule must explain this share of what is bought next to its item; weaker ones are mostly chance.
-MIN_CONFIDENCE = 0.005
-
 # Imagined unrelated links per item. They keep one coincidence from making a confident rule.
 _PRIOR_LINKS = 10
 
-# What being the best-seller adds to a score: enough to settle ties, less than any rule.
-_POPULARITY_WEIGHT = MIN_CONFIDENCE / 2
+# What being the best-seller adds to a score: as much as a rule that is mostly chance.
+_POPULARITY_WEIGHT = 0.0025
+
+# Nearly every user needs the same few best-seller ranks, so these are broadcast, not shuffled.
+_BROADCAST_RANKS = 1024
 
 _USER_ITEM = ["user_id", "item_id"]
 
@@ -34,24 +34,37 @@ _USER_ITEM = ["user_id", "item_id"]
 class Recommender:
     """Learns from `bought`, purchases with a user and an item, and suggests what is new to each.
 
-    A user's *cues* are the items they own and the leading best-seller ranks. Each cue scores some
-    items, and the user's list has those with the highest sum.
+    An item's score sums the confidence of every rule that leads to it from what the user owns. The
+    best-sellers that they don't own get a little more, and fill lists that rules leave short.
     """
 
     def __init__(self, bought: DataFrame, length: int = LIST_LENGTH) -> None:
         self._length = length
         self._owned = materialize(bought.select(*_USER_ITEM).distinct())
         self._best_sellers = materialize(_rank_by_buyers(self._owned))
-        self._cues = _cues(self._owned, length)
         self.rules = materialize(_association_rules(bought))
+        self.baseline = materialize(self._best(self._unowned_best_sellers()))
 
     def recommend(self) -> DataFrame:
-        """Each user's list, scored by the summed confidence of the rules from what they own."""
-        return self._lists(self.rules)
-
-    def baseline(self) -> DataFrame:
-        """Each user's list of the items with the most buyers that they don't own."""
-        return self._lists(self.rules.limit(0))
+        """Each user's list: `user_id`, `position`, `item_id` and `score`."""
+        barred = self._best_sellers.select(
+            "item_id", F.col("item_id").alias("suggested"), F.lit(True).alias("is_owned")
+        )
+        effects = self.rules.unionByName(barred, allowMissingColumns=True)
+        # An owned item fans out to its rules, so the rows are first dealt to all tasks.
+        keys = _USER_ITEM if has_hot_key(self._owned, ["user_id"]) else ["user_id"]
+        ruled = (
+            self._owned.repartition(task_count(effects.sparkSession), *keys)
+            .join(effects, "item_id")
+            .select("user_id", "suggested", "confidence", "is_owned")
+            .toDF(*_USER_ITEM, "score", "is_owned")
+        )
+        return self._best(
+            ruled.unionByName(self.baseline.drop("position"), allowMissingColumns=True)
+            .groupBy(*_USER_ITEM)
+            .agg(F.sum("score").alias("score"), F.bool_or("is_owned").alias("is_owned"))
+            .where(F.isnull("is_owned"))
+        )
 
     def hits(self, lists: DataFrame, bought_later: DataFrame) -> dict[str, int]:
         """How many first purchases of known users and items `lists` and the baseline foresaw."""
@@ -62,53 +75,32 @@ class Recommender:
             .join(self._owned.select("user_id").distinct(), "user_id", "left_semi")
             .join(self._best_sellers, "item_id", "left_semi")
         )
-        contenders = {"model_hits": lists, "baseline_hits": self.baseline()}
+        contenders = {"model_hits": lists, "baseline_hits": self.baseline}
         for name, listed in contenders.items():
             found = listed.select(*_USER_ITEM, F.col("position").alias(name))
             targets = targets.join(found, _USER_ITEM, "left")
         counts = (F.count(name).alias(name) for name in contenders)
         return targets.agg(row_count().alias("targets"), *counts).first().asDict()
 
-    def _lists(self, rules: DataFrame) -> DataFrame:
-        unowned = (
-            self._cues.join(self._suggestions(rules), "cue")
-            .groupBy("user_id", F.col("suggested").alias("item_id"))
-            .agg(F.sum("score").alias("score"), F.bool_or("is_owned").alias("is_owned"))
-            .where(F.isnull("is_owned"))
-        )
-        best = top_per_group(unowned, ["user_id"], [F.desc("score"), "item_id"], self._length)
+    def _best(self, scored: DataFrame) -> DataFrame:
+        best = top_per_group(scored, ["user_id"], [F.desc("score"), "item_id"], self._length)
         return best.select("user_id", "position", "item_id", "score")
 
-    def _suggestions(self, rules: DataFrame) -> DataFrame:
-        """What each cue says: an item follows its rules and bars itself; a rank names its item."""
-        itself = F.col("item_id").alias("suggested")
-        popularity = (_POPULARITY_WEIGHT / F.col("rank")).alias("score")
-        barred = self._best_sellers.select("item_id", itself, F.lit(True).alias("is_owned"))
-        by_rank = self._best_sellers.select("rank", itself, popularity)
+    def _unowned_best_sellers(self) -> DataFrame:
+        """Enough of the leading items to fill each user's list, even if they own only such."""
+        rank, depth = F.col("rank"), F.sequence(F.lit(1), row_count() + self._length)
+        depths = self._owned.groupBy("user_id").agg(depth.alias("ranks"))
+        wanted = depths.select("user_id", F.explode("ranks").alias("rank"))
+        leading = F.broadcast(self._best_sellers.where(rank <= _BROADCAST_RANKS))
+        deeper = wanted.where(rank > _BROADCAST_RANKS).hint("rebalance")
         return (
-            rules.withColumnRenamed("confidence", "score")
-            .unionByName(barred, allowMissingColumns=True)
-            .unionByName(by_rank, allowMissingColumns=True)
-            .select(_cue(), "suggested", "score", "is_owned")
+            wanted.join(leading, "rank")
+            .unionByName(deeper.join(self._best_sellers, "rank"))
+            .join(self._owned, _USER_ITEM, "left_anti")
+            .withColumn("score", _POPULARITY_WEIGHT / rank)
         )
 
 
-def _cue() -> Column:
-    return F.struct("item_id", "rank").alias("cue")
-
-
-def _cues(owned: DataFrame, length: int) -> DataFrame:
-    """Each user's items, and enough ranks to fill a list even if all they own is among those.
-
-    Each cue fans out to its rules, so they are dealt to all tasks, and by user unless one is hot.
-    """
-    depth = F.sequence(F.lit(1), row_count() + length).alias("ranks")
-    ranks = owned.groupBy("user_id").agg(depth).select("user_id", F.explode("ranks").alias("rank"))
-    cues = owned.unionByName(ranks, allowMissingColumns=True).select("user_id", _cue())
-    keys = cues.columns if has_hot_key(owned, ["user_id"]) else ["user_id"]
-    return cues.repartition(task_count(owned.sparkSession), *keys)
-
-
 def _rank_by_buyers(owned: DataFrame) -> DataFrame:
     items = materialize(owned.groupBy("item_id").agg((-row_count()).alias("negated_buyers")))
     most_first = SplitWindow.sampled(items, [], ["negated_buyers", "item_id"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.times import instant
 from tallyflow.models import forecast, propensity, root_cause
 from tallyflow.models.error_families import describe_families, family_members
+from tallyflow.models.recommendations import Recommender
 from tallyflow.plans.catalog import jobs_of
 from tallyflow.plans.common import HOLDOUT_START
 from tallyflow.plans.predictions import jobs
@@ -146,6 +147,15 @@ def test_recommendations_are_new_items_and_beat_best_sellers(spark, datasets, da
     assert dataset == "awkward" or hits >= 1.5 * baseline_hits
 
 
+def test_an_item_with_hundreds_of_equally_common_partners_keeps_its_rules():
+    bought = [
+        purchase(time, user_id=f"u-{number}", item_id=item)
+        for number in range(300)
+        for time, item in (("12:00", "hub"), ("12:01", f"item-{number}"))
+    ]
+    assert Recommender(events_frame(*bought)).rules.where("item_id = 'hub'").count() == 300
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_compact_and_users_lie_nearest_their_own(spark, datasets, dataset, tmp_path):
     profiles = query(
