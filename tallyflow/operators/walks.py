@@ -6,8 +6,8 @@ hundreds of steps, so two things speed it up:
 
 - After each *cycle* of a few steps, the solver jumps to the mix of their results that has the least
   residual (reduced rank extrapolation). Only the residuals' inner products leave the executors.
-- If that is still slow, chains are halved in every cycle, such as the one that a crawler leaves
-  through pages that nobody else views.
+- If that is still slow, chains are halved in every cycle until none is left, such as the one that
+  a crawler leaves through pages that nobody else views.
 """
 
 from __future__ import annotations
@@ -45,10 +45,14 @@ def fixed_point(
     iterations = Iterations(spark, "fixed-point")
     with session_settings(spark, _static_plan(edges)):
         send = salted_join(edges, "source", "target")
+        relays, hops = Iterations(spark, "relays"), Iterations(spark, "hops")
+        has_chains = True
         for cycle in range(max_cycles):
-            if cycle >= _CYCLES_BEFORE_SHORTCUTS:
-                state, edges = _shortcut_chains(state, edges)
-                send = salted_join(edges, "source", "target")
+            if has_chains and cycle >= _CYCLES_BEFORE_SHORTCUTS:
+                relaying = relays.advance(_relays(state, edges))
+                if has_chains := _has_chains(relaying):
+                    state, edges = _bypass(state, hops.advance(send(relaying, "relay")))
+                    send = salted_join(edges, "source", "target")
             stored, products = _store_with_products(_take_steps(state, send), iterations)
             mix = _best_mix(products)
             # Step j adds residual j to the value, so that has the weight of all later results.
@@ -87,28 +91,37 @@ def _without_loops(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataF
     return start, materialize(between.union(carriers))
 
 
-def _shortcut_chains(state: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Let edges bypass the nodes that hang on a single edge, taking their residuals along."""
-    weight, residual = F.col("weight"), F.col(_RESIDUALS[0])
-    relays = (
+def _relays(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every node as a `relay`; one that hangs on a single edge has its `origin` and `pull`."""
+    weight = F.col("weight")
+    single = (
         edges.where(weight != 0)
         .groupBy(F.col("target").alias("node"))
         .agg(
             row_count().alias("edges"), F.max("source").alias("origin"), F.max(weight).alias("pull")
         )
         .where(F.col("edges") == 1)
-        .join(state, "node")
-        .select(F.col("node").alias("relay"), "origin", "pull", residual.alias("relayed"))
-    )
-    hops = materialize(
-        edges.join(materialize(relays), (F.col("source") == F.col("relay")) & (weight != 0), "left")
     )
+    relayed = F.when(F.isnotnull("pull"), F.col(_RESIDUALS[0])).alias("relayed")
+    relay = F.col("node").alias("relay")
+    return state.join(single, "node", "left").select(relay, "origin", "pull", relayed)
+
+
+def _has_chains(relays: DataFrame) -> bool:
+    """Whether some node that hangs on a single edge hangs on another such node."""
+    hanging = relays.dropna(subset="pull")
+    return not hanging.select("origin").distinct().intersect(hanging.select("relay")).isEmpty()
+
+
+def _bypass(state: DataFrame, hops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let edges, joined to their source's relay row, skip it and take its residual along."""
+    weight, residual = F.col("weight"), F.col(_RESIDUALS[0])
     gains = hops.groupBy(F.col("target").alias("node")).agg(
         sum_or_zero(weight * F.col("relayed")).alias("gain")
     )
     advanced = state.join(gains, "node").withColumn(_RESIDUALS[0], residual + F.col("gain"))
     return advanced.drop("gain"), hops.select(
-        F.coalesce("origin", "source").alias("source"),
+        F.coalesce(F.when(weight != 0, F.col("origin")), "source").alias("source"),
         "target",
         (weight * F.coalesce("pull", F.lit(1.0))).alias("weight"),
     )

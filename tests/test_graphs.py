@@ -53,6 +53,14 @@ def test_a_value_travels_down_a_long_chain_in_far_fewer_steps_than_it_has_nodes(
         fixed_point(nodes, edges, max_cycles=1)
 
 
+def test_a_chain_that_ends_in_a_hub_is_shortened_with_the_hub_dealt_out(splitting_small_keys):
+    chain, spokes = range(100), range(100, 400)
+    nodes = frame_of(NODES, *((node, float(node == 0)) for node in range(400)))
+    edges = [*((*link, 1.0) for link in pairwise(chain)), *((99, spoke, 0.001) for spoke in spokes)]
+    solved = rows_of(fixed_point(nodes, frame_of(EDGES, *edges), max_cycles=8))
+    assert [value for _, value in solved] == pytest.approx([1.0] * 100 + [0.001] * 300, abs=1e-8)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])
 def test_page_importance_is_the_stationary_distribution(spark, datasets, dataset):
     views = query(datasets[dataset], "SELECT page, next_page FROM numbered_views")
