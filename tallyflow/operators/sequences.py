@@ -46,11 +46,15 @@ def frequent_sequences(
     spans = spans.join(pages, "page", "left_semi")
     levels = [pages.withColumn("pages", F.array("page"))]
     for length in range(2, max_length + 1):
-        extended = (
-            followed.withColumnRenamed("sequence", "prefix")
-            .join(spans, "session")
-            .where(F.col("last") > F.col("done"))
-        )
+        begun = followed.withColumnRenamed("sequence", "prefix")
+        if length == 2:
+            extended = begun.join(spans, "session")
+        else:
+            hoped = begun.join(materialize(_candidates(levels[-1])), "prefix")
+            extended = hoped.join(spans, ["session", "page"])
+        extended = extended.where(F.col("last") > F.col("done"))
+        if length < max_length:
+            extended = materialize(extended)
         frequent = _frequent(extended, ["prefix", "page"], threshold)
         prefixes = levels[-1].select(F.col("sequence").alias("prefix"), "pages")
         spelled = F.array_append("pages", F.col("page"))
@@ -93,6 +97,14 @@ def _frequent(rows: DataFrame, columns: list[str], threshold: int) -> DataFrame:
     return materialize(frequent.withColumn("sequence", F.monotonically_increasing_id()))
 
 
+def _candidates(level: DataFrame) -> DataFrame:
+    """The `page` that may extend each `prefix`: without its first page, the result is frequent."""
+    overlap = F.size("pages") - 1
+    heads = level.select(F.slice("pages", 2, overlap), "sequence").toDF("middle", "prefix")
+    tails = level.select(F.slice("pages", 1, overlap).alias("middle"), "page")
+    return heads.join(tails, "middle").select("prefix", "page")
+
+
 def _advance(extended: DataFrame, views: DataFrame) -> DataFrame:
     """Move `done` on to the session's next view of `page`.
 
