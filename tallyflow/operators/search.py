@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import or_zero, row_count
+from tallyflow.functions.payloads import evaluate_once
 from tallyflow.functions.text import words
-from tallyflow.functions.times import instant, utc_date
+from tallyflow.functions.times import from_micros, instant, utc_date
 from tallyflow.operators.parameters import MAX_ROWS, ROW_LIMIT
-from tallyflow.operators.ranking import top_overall, top_per_group
+from tallyflow.operators.ranking import first_per_group, top_overall, top_per_group
 from tallyflow.operators.requests import accepted_requests
 from tallyflow.operators.selection import each_record_once
 from tallyflow.operators.series import of_series
+from tallyflow.operators.skew import matching
 from tallyflow.schemas import EVENT_ORDER, SERIES_KEY
 from tallyflow.sources.scratch import materialize
 
@@ -73,11 +77,7 @@ def search_events(
 ) -> DataFrame:
     """The newest of the valid `events` that hold every word of `text`, whatever its case."""
     limit = ROW_LIMIT.resolve(limit)
-    candidates = of_series(events, event_type, region)
-    if start:
-        candidates = candidates.where(F.col("event_ts") >= instant(start))
-    if end:
-        candidates = candidates.where(F.col("event_ts") <= instant(end))
+    candidates = _between(of_series(events, event_type, region), start, end)
     wanted = words(F.lit(text))
     lacking = F.array_except(wanted, words(*SEARCHED_FIELDS))
     matches = candidates.where((F.size(wanted) > 0) & (F.size(lacking) == 0)).select(*_SHOWN)
@@ -85,46 +85,94 @@ def search_events(
 
 
 def answer_searches(
-    requests: DataFrame, events: DataFrame, index: DataFrame | None = None
+    requests: DataFrame,
+    events: DataFrame,
+    index: DataFrame | None = None,
+    identity: Sequence[str] = ("record_id",),
 ) -> DataFrame:
     """What `search_events` would answer to each valid search request, under its `request_id`.
 
-    With the postings `index` of `events`, their texts aren't split into words again.
+    The events are read once. Each meets the requests whose key word it holds, is tested for their
+    other words in its own row, and is shuffled only if it is among its task's newest hits. With the
+    postings `index` of `events`, a request's key word is its rarest, and only the records that hold
+    one are split into words. The columns `identity` name an event and settle ties, descending.
     """
+    searches = materialize(_searches(requests))
+    if index is not None:
+        searches = materialize(_with_rarest_word(searches, index))
+        events = matching(events, _candidates(searches, index))
+    shown = [*identity, *_SHOWN[1:]]
+    newest_first = [F.desc(name) for name in ("event_ts", *identity)]
+    # Copies of a record share a rank, so they crowd nothing out, and stay apart by their task.
+    in_task = F.dense_rank().over(Window.partitionBy("request_id", "task").orderBy(*newest_first))
+    contenders = (
+        evaluate_once(_in_any_range(events, searches), "words", _word_set(*SEARCHED_FIELDS))
+        .withColumn("word", F.explode("words"))
+        .join(searches, "word")
+        .where(_passes_filters() & (F.size(F.array_except("wanted_words", "words")) == 0))
+        .select("request_id", "row_limit", *shown, F.spark_partition_id().alias("task"))
+        .withColumn("rank", in_task)
+        .where((F.col("rank") <= MAX_ROWS) & (F.col("rank") <= F.col("row_limit")))
+        .drop("task", "rank")
+        .distinct()
+    )
+    return (
+        top_per_group(contenders, ["request_id"], newest_first, MAX_ROWS)
+        .where(F.col("position") <= F.col("row_limit"))
+        .select("request_id", "position", *shown)
+    )
+
+
+def _candidates(searches: DataFrame, index: DataFrame) -> DataFrame:
+    """The `record_id` of each posting that has a search's key word and passes its filters."""
+    found = _in_any_range(index, searches).join(searches, "word")
+    return found.where(_passes_filters()).select("record_id")
+
+
+def _word_set(*texts: str) -> Column:
+    return F.array_distinct(words(*texts))
+
+
+def _searches(requests: DataFrame) -> DataFrame:
+    """The valid searches. The key `word` is the longest, which tends to be the rarest."""
+    sized = F.transform("wanted_words", lambda word: F.struct(F.length(word), word.alias("word")))
     searches = accepted_requests(requests, "search").select(
         "request_id",
         "row_limit",
         "range_start",
         "range_end",
         *(F.col(name).alias(f"wanted_{name}") for name in SERIES_KEY),
-        F.array_distinct(words("search_text")).alias("wanted_words"),
+        _word_set("search_text").alias("wanted_words"),
     )
-    if index is None:
-        index = events.withColumn("word", F.explode(F.array_distinct(words(*SEARCHED_FIELDS))))
-    hits = materialize(
-        top_per_group(_matches(searches, index), ["request_id"], _newest_first(), MAX_ROWS)
-        .where(F.col("position") <= F.col("row_limit"))
-        .select("request_id", "position", "record_id")
-    )
-    return events.join(hits, "record_id").select("request_id", "position", *_SHOWN).distinct()
+    return searches.withColumn("word", F.array_max(sized)["word"]).dropna(subset="word")
 
 
-def _matches(searches: DataFrame, index: DataFrame) -> DataFrame:
-    """A search meets the postings of each of its words, and keeps the records found for all.
+def _with_rarest_word(searches: DataFrame, index: DataFrame) -> DataFrame:
+    terms = searches.withColumn("word", F.explode("wanted_words"))
+    found = _in_any_range(index, searches).join(terms, "word", "left_semi")
+    counted = terms.join(found.groupBy("word").agg(row_count().alias("records")), "word", "left")
+    return first_per_group(counted, ["request_id"], ["records", "word"]).drop("records")
 
-    A replayed record has all its postings several times, so the number of words found is measured
-    against how often the search's first word was.
-    """
-    word_count = F.size("wanted_words").alias("word_count")
-    terms = searches.select("*", word_count, F.posexplode("wanted_words").alias("term", "word"))
-    return (
-        index.select("word", *_FILTERED)
-        .join(terms, "word")
-        .where(_passes_filters())
-        .groupBy("request_id", "row_limit", "word_count", *EVENT_ORDER)
-        .agg(row_count().alias("found"), F.count_if(F.col("term") == 0).alias("copies"))
-        .where(F.col("found") == F.col("word_count") * F.col("copies"))
-    )
+
+def _in_any_range(rows: DataFrame, searches: DataFrame) -> DataFrame:
+    """Narrow the scan with literal bounds, on each side on which all `searches` have one."""
+
+    def bound(name: str, outermost: Column) -> Column:
+        return F.when(F.count(name) == row_count(), F.unix_micros(outermost))
+
+    bounds = bound("range_start", F.min("range_start")), bound("range_end", F.max("range_end"))
+    found = searches.agg(*bounds).first()
+    return _between(rows, *(None if time is None else from_micros(time) for time in found))
+
+
+def _between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The rows from `start` to `end`. Of a table by `event_date`, only those dates are read."""
+    for time, holds in ((start, operator.ge), (end, operator.le)):
+        if time:
+            rows = rows.where(holds(F.col("event_ts"), instant(time)))
+            if "event_date" in rows.columns:
+                rows = rows.where(holds(F.col("event_date"), utc_date(instant(time))))
+    return rows
 
 
 def _passes_filters() -> Column:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 
-from tallyflow.operators import navigation, series
+from tallyflow.operators import navigation, search, series
 from tallyflow.plans.dashboard import jobs as dashboard
 from tallyflow.plans.ingest import jobs as ingest
 from tallyflow.plans.metrics import jobs as metrics
+from tallyflow.schemas import DASHBOARD_REQUESTS
 from tallyflow.sources import stores
 from tallyflow.sources.parquet import read_events
-from tests.builders import NOW, at, listed, metric, metrics_frame, physical_plan
+from tests.builders import NOW, at, frame, listed, metric, metrics_frame, physical_plan
 
 
 def columns_read(plan):
@@ -60,3 +61,24 @@ def test_a_chart_opens_no_file_of_another_date(spark, tmp_path):
     for file in tmp_path.glob("window_date=2026-09-20/*/*.parquet"):
         file.write_text("made unreadable for this test")
     assert listed(series.timeseries(table.read(), now=NOW)) == [(at("12:00"), 2.0)]
+
+
+def test_searches_scan_the_events_once_and_shuffle_only_their_best_hits(spark, datasets):
+    plan = physical_plan(dashboard.event_search(spark, datasets["sf0.01"]))
+    assert plan.count("stored_events.parquet") == 1
+    before_any_shuffle = plan.rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"WindowGroupLimit.*Partial", before_any_shuffle)
+    assert "array_except" in before_any_shuffle and "stored_events.parquet" in before_any_shuffle
+
+
+def test_a_search_with_a_range_reads_only_those_dates_of_the_index(spark, datasets, tmp_path):
+    dashboard.search_index_build(spark, datasets["sf0.001"], output_dir=str(tmp_path))
+    index = spark.read.parquet(str(tmp_path / "postings"))
+    span = {"range_start": at("00:00", days=-9), "range_end": at("00:00", days=-7)}
+    asked = {"request_id": 1, "endpoint": "search", "search_text": "products", **span}
+    events = read_events(spark, datasets["sf0.001"])
+    hits = search.answer_searches(frame(DASHBOARD_REQUESTS, [asked]), events, index)
+    plan = physical_plan(hits)
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2026-09-20[^]]*<= 2026-09-22", plan)
+    assert "GreaterThanOrEqual(event_ts" in pushed_filters(plan)
+    assert listed(hits)
