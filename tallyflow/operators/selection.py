@@ -52,10 +52,20 @@ def each_record_once(events: DataFrame, *columns: str) -> DataFrame:
 
 def time_slices(rows: DataFrame, time: str, slices: int) -> list[Column]:
     """Conditions that cut `rows` into at most `slices` parts of similar size, by `time`."""
+    return slices_at(time, time_borders(rows, time, slices))
+
+
+def time_borders(rows: DataFrame, time: str, slices: int) -> list[int]:
+    """The epoch microseconds at which `time_slices` cuts."""
     if slices < 2:
-        return [F.lit(True)]
+        return []
     shares = [number / slices for number in range(1, slices)]
     quantiles = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100 * slices)).first()[0]
-    reached = [F.col(time) <= F.timestamp_micros(F.lit(q)) for q in sorted(set(quantiles or ()))]
+    return sorted(set(quantiles or ()))
+
+
+def slices_at(time: str, borders: Sequence[int]) -> list[Column]:
+    """Conditions for the rows through each of the ascending `borders`, and for the rest."""
+    reached = [F.col(time) <= F.timestamp_micros(F.lit(border)) for border in borders]
     bounds = pairwise([F.lit(False), *reached, F.lit(True)])
     return [~before & through for before, through in bounds]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from tallyflow.functions.measures import row_count
 from tallyflow.functions.times import utc_date
 from tallyflow.plans.streams.replay import Replay
 from tallyflow.streaming import aggregator, journeys, windows
-from tallyflow.streaming.aggregator import AggregatorTables, run_aggregator
 from tallyflow.streaming.progress import ProgressTable
 
 
@@ -24,10 +21,7 @@ def streaming_aggregator(
     `metrics_15min/` and `dead_letters/`. Returns the two keyed tables read back. For a live source,
     use `aggregator.run_aggregator`.
     """
-    replay = Replay(spark, data_dir, output_dir)
-    tables = AggregatorTables.create(spark, replay.folder.path)
-    _replay_aggregator(replay, tables, replay.report_batches)
-    return tables.both_widths()
+    return Replay(spark, data_dir, output_dir).run(aggregator.ingest)
 
 
 def stream_progress_report(
@@ -36,12 +30,11 @@ def stream_progress_report(
     """Monitor the ingest job: what each batch read, wrote and rejected, and how long it took.
 
     Writes `batches/`, one row per output and batch, with the sinks that failed and whether the
-    batch finished within the trigger interval.
+    batch finished within the trigger interval. A batch that stops the job gets its row too.
     """
     replay = Replay(spark, data_dir, output_dir)
-    tables = AggregatorTables.create(spark, replay.folder.path)
     batches = ProgressTable(spark, replay.folder.path_of("batches"))
-    _replay_aggregator(replay, tables, batches.record)
+    replay.feed(aggregator.ingest(replay.messages, replay.folder.path).outputs, batches.record)
     return batches.read()
 
 
@@ -63,7 +56,8 @@ def stream_metrics_15min(
 
     Returns `metrics_15min/` read back.
     """
-    return Replay(spark, data_dir, output_dir, in_order=True).run(aggregator.metrics_15min)
+    replay = Replay(spark, data_dir, output_dir, min_batches=2)
+    return replay.run(aggregator.metrics_15min, interrupt=True)
 
 
 def stream_dead_letters(
@@ -210,10 +204,3 @@ def stream_funnel_progress(
     row per user who has seen the product list.
     """
     return Replay(spark, data_dir, output_dir).run(journeys.funnel_progress)
-
-
-def _replay_aggregator(replay: Replay, tables: AggregatorTables, on_progress: Callable) -> None:
-    def catch_up() -> None:
-        run_aggregator(replay.messages, tables.sinks(), replay.progress_dir, None, on_progress)
-
-    replay.feed(catch_up)

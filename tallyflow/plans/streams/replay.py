@@ -8,22 +8,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.plans.common import output_folder, report
-from tallyflow.session import session_settings
 from tallyflow.sources.parquet import read_table, table_path
-from tallyflow.sources.storage import Folder
-from tallyflow.sources.topic import TopicReplay, folder_stream
+from tallyflow.sources.topic import StoredTopic
 from tallyflow.streaming import runtime
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
-_BYTES_PER_STATE_PARTITION = 2 * 2**20
+_FEWEST_BATCHES = 2
 
 
 class Replay:
-    """The stored topic as the stream `messages`, in at least `min_batches` batches.
+    """The stored topic as the stream `messages`. On the same `output_dir`, it resumes.
 
-    A topic with enough files is streamed where it lies. One with too few, or one whose batches must
-    come `in_order` of broker time, is first cut into slices; the job is then stopped after each and
-    resumes from its checkpoint. Given the same `output_dir`, an interrupted replay resumes as well.
+    The topic is streamed where it lies. But Spark neither sorts files nor splits one between
+    batches. So a job that needs its batches `in_order` of broker time, or that is to show more
+    `min_batches` than there are files, reads slices that are copied one at a time. An output folder
+    keeps the way it began, whatever becomes of the topic.
     """
 
     def __init__(
@@ -31,47 +30,57 @@ class Replay:
         spark: SparkSession,
         data_dir: str,
         output_dir: str | None,
-        min_batches: int = 2,
+        min_batches: int = 1,
         in_order: bool = False,
     ) -> None:
-        table = read_table(spark, data_dir, "topic_messages")
-        stored = Folder(spark, table_path(data_dir, "topic_messages"))
-        self._spark = spark
-        self._bytes, files = stored.usage()
+        # A stream would read a missing column as nulls; this raises instead.
+        read_table(spark, data_dir, "topic_messages")
         self.folder = output_folder(spark, output_dir, "stream")
-        self.progress_dir = runtime.progress_folder(self.folder.path)
+        self._progress_dir = runtime.progress_folder(self.folder.path)
+        path = table_path(data_dir, "topic_messages")
+        self._topic = topic = StoredTopic(spark, path, self.folder.path_of("topic"))
+        self._is_first_run = topic.is_sliced is None
 
+        # An interrupted run has no new files, and goes on at the pace that suits them all.
+        sizes = (topic.new_files or topic.files).values()
+        files = len(sizes)
         batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        batches = max(min_batches, math.ceil(self._bytes / batch_bytes))
-        if in_order or files < 2 * batches:
-            self._slices = TopicReplay(table, self.folder.path_of("topic"), batches)
-            self.messages = self._slices.stream()
+        batches = max(min_batches, math.ceil(sum(sizes) / batch_bytes), _FEWEST_BATCHES)
+        if topic.is_sliced or self._is_first_run and (in_order or files < min_batches):
+            self.messages = topic.stream_in_slices(batches)
         else:
-            self._slices = None
-            pace = {"maxFilesPerTrigger": str(files // batches)}
-            self.messages = folder_stream(spark, stored.path, pace)
-
-    def feed(self, catch_up: Callable[[], object]) -> None:
-        """Call `catch_up`, which must process what the stream holds, until it has seen all."""
-        with session_settings(self._spark, self._settings()):
-            if self._slices:
-                self._slices.play(catch_up)
-            else:
-                catch_up()
-
-    def run(self, build: Callable[[DataFrame, str], runtime.StreamJob]) -> DataFrame:
+            self.messages = topic.stream_in_place(max(files // batches, 1))
+
+    def run(
+        self, build: Callable[[DataFrame, str], runtime.StreamJob], interrupt: bool = False
+    ) -> DataFrame:
         """Build a job on the stream, run it over all messages, and return its result."""
         job = build(self.messages, self.folder.path)
-        self.feed(lambda: runtime.run(job.outputs, self.progress_dir, None, self.report_batches))
+        self.feed(job.outputs, interrupt=interrupt)
         return job.result()
 
-    def report_batches(self, batches: Sequence[runtime.BatchRecord]) -> None:
-        """Report the rows that each batch read, rejected and wrote, and the sinks that failed."""
+    def feed(
+        self,
+        outputs: Sequence[runtime.Output],
+        on_progress: runtime.Reporter | None = None,
+        interrupt: bool = False,
+    ) -> None:
+        """Run `outputs` until they have seen all messages, and by default report their batches.
+
+        They are stopped and resumed after every slice; with `interrupt`, after the first batch too.
+        """
+        on_progress = on_progress or self._report_batches
+
+        def catch_up() -> None:
+            runtime.run(outputs, self._progress_dir, None, on_progress)
+
+        if self._topic.is_sliced:
+            self._topic.play(catch_up)
+            return
+        if interrupt and self._is_first_run:
+            runtime.run(outputs, self._progress_dir, on_progress=on_progress, stop_after_batch=0)
+        catch_up()
+
+    def _report_batches(self, batches: Sequence[runtime.BatchRecord]) -> None:
         figures = [{**b._asdict(), "started_at": b.started_at.isoformat()} for b in batches]
         report(self.folder, batches=figures)
-
-    def _settings(self) -> dict[str, str]:
-        """Every state partition costs files in every batch, so a small topic gets only a few."""
-        configured = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        useful = 1 + self._bytes // _BYTES_PER_STATE_PARTITION
-        return {"spark.sql.shuffle.partitions": str(min(configured, useful))}

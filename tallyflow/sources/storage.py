@@ -41,10 +41,24 @@ class Folder:
         """Whether `name` exists; by default, whether the folder itself does."""
         return self._files.exists(self._locate(name))
 
-    def usage(self) -> tuple[int, int]:
-        """How many bytes and how many files are stored in and below the folder."""
-        summary = self._files.getContentSummary(self._locate(""))
-        return summary.getLength(), summary.getFileCount()
+    def size(self) -> int:
+        """How many bytes are stored in and below the folder."""
+        return self._files.getContentSummary(self._locate("")).getLength()
+
+    def data_files(self) -> dict[str, int]:
+        """The sizes, by name, of the files that Spark would read here. A lone file is named ''."""
+        root = self._files.makeQualified(self._locate("")).toString()
+        sizes, waiting = {}, [self._locate("")]
+        while waiting:
+            for status in self._files.listStatus(waiting.pop()):
+                name = status.getPath().toString().removeprefix(root).lstrip("/")
+                if name.rpartition("/")[2].startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                else:
+                    sizes[name] = status.getLen()
+        return sizes
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match the glob `pattern`."""

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import message_key
 from tallyflow.operators.codec import encode_events
-from tallyflow.operators.selection import time_slices
+from tallyflow.operators.selection import slices_at, time_borders
 from tallyflow.schemas import TOPIC_MESSAGES
 from tallyflow.sources.parquet import write_folder
-from tallyflow.sources.storage import Folder
+from tallyflow.sources.storage import Folder, escape_glob
 
 TOPIC_PARTITIONS = 3
 
@@ -22,6 +23,9 @@ KAFKA_DEFAULTS = {"startingOffsets": "latest", "failOnDataLoss": "false"}
 _OFFSET_BITS = 48
 _LEAST_ROWS_PER_FILE = 5000
 
+# Unless told otherwise, Spark skips a file that is a week older than the newest it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 # Payloads hardly ever repeat, and trying to build a dictionary of them doubles the time to write.
 _PLAIN = {"parquet.enable.dictionary": "false"}
 
@@ -58,53 +62,91 @@ def folder_stream(
 ) -> DataFrame:
     """Stream the Parquet files of topic messages that appear in or below `path`."""
     reader = spark.readStream.schema(TOPIC_MESSAGES).option("recursiveFileLookup", True)
-    return reader.options(**(options or {})).parquet(path)
+    return reader.options(**{**_ANY_AGE, **(options or {})}).parquet(path)
 
 
-class TopicReplay:
-    """Plays stored messages into a folder, a slice at a time, in the order the broker took them.
+class StoredTopic:
+    """A Parquet file or folder of messages, which may gain files between the runs of a job.
 
-    A replay that is opened on the same folder again goes on where the last one stopped.
+    The folder `state_dir` records the files that each run found. If one of them has been rewritten
+    since, there is no telling which of its messages are new, and that is an error.
     """
 
-    def __init__(self, messages: DataFrame, path: str, slices: int) -> None:
-        self._spark = messages.sparkSession
-        self._folder = Folder(self._spark, path)
-        self._is_resumed = self._folder.exists("waiting")
-        if not self._is_resumed:
-            self._stage(messages, slices)
-        self._folder.make("delivered")
-
-    def stream(self) -> DataFrame:
-        """The messages delivered so far and from now on."""
-        return folder_stream(self._spark, self._folder.path_of("delivered"))
+    def __init__(self, spark: SparkSession, path: str, state_dir: str) -> None:
+        self._spark = spark
+        self._stored = Folder(spark, path)
+        self._state = Folder(spark, state_dir)
+        names = self._state.find("arrivals/*.json")
+        self._arrivals = [json.loads(self._state.read_text(name)) for name in names]
+        known = {name: size for found in self._arrivals for name, size in found["files"].items()}
+        self.files = present = self._stored.data_files()
+        # A lone file has no name, and is rewritten even if it has become a folder.
+        if any(present.get(name, size if name else None) != size for name, size in known.items()):
+            raise ValueError(f"{path} has been rewritten since this output folder began")
+        self.new_files = {name: size for name, size in present.items() if name not in known}
+
+    @property
+    def is_sliced(self) -> bool | None:
+        """Whether earlier runs played the topic in slices; None if there were none."""
+        return self._arrivals[0]["borders"] is not None if self._arrivals else None
+
+    def stream_in_place(self, files_per_batch: int) -> DataFrame:
+        """The messages, read where they lie."""
+        self._record(None)
+        # Spark streams a lone file only if a pattern names it.
+        parent, slash, name = escape_glob(self._stored.path).rpartition("/")
+        pace = {"maxFilesPerTrigger": str(files_per_batch)}
+        return folder_stream(self._spark, f"{parent}{slash}{{{name}}}", pace)
+
+    def stream_in_slices(self, slices: int) -> DataFrame:
+        """The messages that `play` delivers, with new files cut into `slices` of broker time."""
+        files = self.new_files
+        self._record(time_borders(self._read(files), "ingest_ts", slices) if files else [])
+        self._state.make("delivered")
+        return folder_stream(self._spark, self._state.path_of("delivered"))
 
     def play(self, catch_up: Callable[[], object]) -> None:
-        """Deliver each waiting slice, all its files at once, and have `catch_up` consume it.
+        """Deliver each slice that no run has finished, and have `catch_up` consume it.
 
-        The slices are only copies; those that this object wrote are deleted at the end.
+        A slice's copy is deleted once it is consumed, so only one is on disk at a time.
         """
-        waiting = self._folder.find("waiting/slice=*")
-        if self._is_resumed or not waiting:
+        waiting = {
+            f"{number:06d}-{part:06d}": (arrival["files"], condition)
+            for number, arrival in enumerate(self._arrivals)
+            for part, condition in enumerate(slices_at("ingest_ts", arrival["borders"]))
+            if arrival["files"] and not self._state.exists(f"played/{number:06d}-{part:06d}")
+        }
+        if not waiting:
             catch_up()
-        delivered = {name: self._folder.new_name("delivered/slice") for name in waiting}
-        for name, target in delivered.items():
-            self._folder.move(name, target)
+        for name, (files, condition) in waiting.items():
+            copy = self._deliver(name, self._read(files).where(condition))
             catch_up()
-        if not self._is_resumed:
-            for target in delivered.values():
-                self._folder.discard(target)
-
-    def _stage(self, messages: DataFrame, slices: int) -> None:
-        """Write each slice in enough files to occupy all cores, which takes no shuffle."""
-        parts = time_slices(messages, "ingest_ts", slices)
-        name = F.coalesce(*(F.when(part, f"{number:06d}") for number, part in enumerate(parts)))
-        files = len(parts) * self._spark.sparkContext.defaultParallelism
-        rows_per_file = max(messages.count() // files, _LEAST_ROWS_PER_FILE)
-        draft = self._folder.new_name("draft")
-        writer = messages.withColumn("slice", name).write.partitionBy("slice").options(**_PLAIN)
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(self._folder.path_of(draft))
-        self._folder.move(draft, "waiting")
+            self._state.publish_text(f"played/{name}", "")
+            self._state.discard(copy)
+
+    def _deliver(self, name: str, messages: DataFrame) -> str:
+        """Copy a slice, in enough files for all cores, less what an interrupted run delivered."""
+        if begun := self._state.find(f"delivered/{name}-*"):
+            delivered = self._reader().parquet(*map(self._state.path_of, begun))
+            messages = messages.join(delivered, "message_id", "left_anti")
+        share = messages.count() // self._spark.sparkContext.defaultParallelism
+        copy = self._state.new_name(f"delivered/{name}")
+        writer = messages.write.option("maxRecordsPerFile", max(share, _LEAST_ROWS_PER_FILE))
+        writer.options(**_PLAIN).parquet(self._state.path_of(copy))
+        return copy
+
+    def _record(self, borders: list[int] | None) -> None:
+        if self.new_files or not self._arrivals:
+            arrival = {"files": self.new_files, "borders": borders}
+            name = f"arrivals/{len(self._arrivals):06d}.json"
+            self._state.publish_text(name, json.dumps(arrival))
+            self._arrivals.append(arrival)
+
+    def _read(self, files: Iterable[str]) -> DataFrame:
+        return self._reader().parquet(*(escape_glob(self._stored.path_of(name)) for name in files))
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.schema(TOPIC_MESSAGES)
 
 
 def partition_of(key: Column | str, number: str, partitions: int = TOPIC_PARTITIONS) -> Column:

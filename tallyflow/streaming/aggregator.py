@@ -7,7 +7,7 @@ the opposite choice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple, Self
 
@@ -141,7 +141,7 @@ def run_aggregator(
     sinks: AggregatorSinks,
     progress_dir: str,
     trigger: timedelta | None = runtime.TRIGGER_INTERVAL,
-    on_progress: Callable[[list[runtime.BatchRecord]], object] | None = None,
+    on_progress: runtime.Reporter | None = None,
 ) -> None:
     """Run the whole job until any output stops, or with no `trigger` until it has caught up."""
     runtime.run(aggregator_outputs(messages, sinks), progress_dir, trigger, on_progress)

@@ -77,6 +77,9 @@ class BatchRecord(NamedTuple):
     failed_sinks: list[str]
 
 
+Reporter = Callable[[list[BatchRecord]], object]
+
+
 @dataclass
 class Output:
     """A stream whose batches go to each of `sinks` in turn. `settings` apply to it alone."""
@@ -200,13 +203,15 @@ def run(
     outputs: Sequence[Output],
     progress_dir: str,
     trigger: timedelta | None = TRIGGER_INTERVAL,
-    on_progress: Callable[[list[BatchRecord]], object] | None = None,
+    on_progress: Reporter | None = None,
+    stop_after_batch: int | None = None,
 ) -> None:
     """Run `outputs`, each resuming from its own checkpoint below `progress_dir`.
 
     With a `trigger` interval, this returns when any output stops. Without one, it returns when
-    all have processed the input that is there now. If one fails, the others are stopped and its
-    error is raised. `on_progress` is told of the batches as they finish.
+    all have processed the input that is there now. It also does once all are past the batch
+    `stop_after_batch`. If one fails, the others are stopped and its error is raised. `on_progress`
+    is told of the batches as they end.
     """
     queries: list[StreamingQuery] = []
     reported = {output.name: -1 for output in outputs}
@@ -230,6 +235,9 @@ def run(
             if time.monotonic() >= next_report:
                 report()
                 next_report += (trigger or TRIGGER_INTERVAL).total_seconds()
+            if stop_after_batch is not None:
+                if all(_batches_after(query, stop_after_batch - 1) for query in queries):
+                    break
     finally:
         for query in queries:
             query.stop()

@@ -329,11 +329,44 @@ def test_an_interrupted_replay_resumes_and_a_finished_one_adds_nothing(spark, tm
         return job
 
     with pytest.raises(StreamingQueryException, match="sink is down"):
-        Replay(spark, str(tmp_path), str(out)).run(dying_in_the_second_batch)
+        Replay(spark, str(tmp_path), str(out), min_batches=2).run(dying_in_the_second_batch)
     for _ in range(2):
         letters = jobs.stream_dead_letters(spark, str(tmp_path), output_dir=str(out))
         assert rows_of(letters, "message_id") == [(number,) for number in range(1, 13)]
-    assert (out / "topic").exists() == (files == 1)
+    assert (out / "topic" / "delivered").exists() == (files == 1)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_sliding_error_rate", "stream_metrics_15min", "stream_late_revisions"]
+)
+def test_a_topic_that_has_grown_resumes_to_the_result_of_a_fresh_run(spark, tmp_path, name):
+    messages = on_topic([message(view(f"12:{minute}")) for minute in range(10, 28)])
+    whole = write_tables(tmp_path / "whole", topic_messages=messages)
+
+    def check(growth):
+        data = tmp_path / "from{}to{}".format(*growth)
+        stored = data / "topic_messages.parquet"
+        stored.mkdir(parents=True)
+        for rows, files in ((messages[:12], range(growth[0])), (messages[12:], range(*growth))):
+            for part, number in enumerate(files):
+                table = arrow_table(TOPIC_MESSAGES, rows[part :: len(files)])
+                pq.write_table(table, stored / f"{number}.parquet")
+            found = getattr(jobs, name)(spark.newSession(), str(data), output_dir=str(data / "out"))
+        assert_same_table(found.toArrow(), run_sql(whole, expected_sql()[name]))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [(1, 2), (4, 5), (1, 4)]))
+
+
+def test_a_topic_is_streamed_in_place_and_may_not_be_rewritten(spark, tmp_path):
+    def run(count):
+        data = write_tables(tmp_path / "in", topic_messages=on_topic([message(b"{")] * count))
+        return jobs.stream_dead_letters(spark, data, output_dir=str(tmp_path / "out"))
+
+    assert run(1).count() == 1
+    assert not (tmp_path / "out" / "topic" / "delivered").exists()
+    with pytest.raises(ValueError, match="rewritten"):
+        run(50)
 
 
 def test_a_replay_deletes_its_copy_of_the_topic_and_can_still_be_repeated(spark, tmp_path):
