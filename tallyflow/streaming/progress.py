@@ -1,4 +1,4 @@
-"""A table with one row for every batch that a streaming output has finished."""
+"""A table with one row for every batch that a streaming output has finished or failed in."""
 
 from __future__ import annotations
 

@@ -6,16 +6,21 @@ import json
 import logging
 import time
 import zlib
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    StreamingQueryListener,
+    StreamingQueryProgress,
+)
 
 from tallyflow.functions.times import interval_text
 from tallyflow.session import session_settings
@@ -64,16 +69,16 @@ class Delivery(NamedTuple):
 
 
 class BatchRecord(NamedTuple):
-    """One finished batch of one output. Counts that the output doesn't take are None."""
+    """One batch of one output. Counts that it didn't take, or failed before taking, are None."""
 
     output: str
     batch_id: int
     started_at: datetime
     duration_ms: int
-    rows_read: int
+    rows_read: int | None
     rows_rejected: int | None
     rows_written: int | None
-    state_rows: int
+    state_rows: int | None
     failed_sinks: list[str]
 
 
@@ -90,17 +95,18 @@ class Output:
     sinks: Sequence[Sink] = ()
     settings: Mapping[str, str] = field(default_factory=dict)
     deliveries: dict[int, Delivery] = field(default_factory=dict, init=False)
+    failure: BatchRecord | None = field(default=None, init=False)
 
     def deliver(self, rows: DataFrame, batch: Batch) -> Delivery:
         """Compute a batch once and hand it to the sinks. An empty one changes none of them."""
         # A stateful stream turns adaptive execution off, but the sinks need it to even out skew.
         adaptive = session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-        with adaptive, scratch_scope():
+        with adaptive, scratch_scope(), self._recording_failure(batch) as unreached:
             match self.sinks:
                 case [Sink(required=True, single_pass=True) as only]:
                     delivery = Delivery(only.write(rows, batch))
                 case _:
-                    delivery = self._fan_out(rows, batch)
+                    delivery = self._fan_out(rows, batch, unreached)
         log.info("%s: batch %d had %d rows", self.name, batch.number, delivery.rows)
         self.deliveries[batch.number] = delivery
         return delivery
@@ -115,14 +121,29 @@ class Output:
 
         return self.rows.writeStream.foreachBatch(on_batch)
 
-    def _fan_out(self, rows: DataFrame, batch: Batch) -> Delivery:
+    @contextmanager
+    def _recording_failure(self, batch: Batch) -> Iterator[list[str]]:
+        """Spark reports no progress for a failed batch, so note which sinks it didn't reach."""
+        started_at, unreached = datetime.now(timezone.utc), [sink.name for sink in self.sinks]
+        try:
+            yield unreached
+        except Exception:
+            duration = (datetime.now(timezone.utc) - started_at) // timedelta(milliseconds=1)
+            counts = dict.fromkeys(("rows_read", "rows_rejected", "rows_written", "state_rows"))
+            self.failure = BatchRecord(
+                self.name, batch.number, started_at, duration, **counts, failed_sinks=unreached
+            )
+            raise
+
+    def _fan_out(self, rows: DataFrame, batch: Batch, unreached: list[str]) -> Delivery:
         rows.persist()
         try:
             # Counting runs every task, which the state store needs even if no sink reads the rows.
             count = rows.count()
-            sinks = self.sinks if count else ()
-            failed = tuple(sink.name for sink in sinks if not self._write(sink, rows, batch))
-            return Delivery(count, failed)
+            for sink in self.sinks:
+                if not count or self._write(sink, rows, batch):
+                    unreached.remove(sink.name)
+            return Delivery(count, tuple(unreached))
         finally:
             rows.unpersist()
 
@@ -214,51 +235,88 @@ def run(
     is told of the batches as they end.
     """
     queries: list[StreamingQuery] = []
-    reported = {output.name: -1 for output in outputs}
+    journal, streams = _Journal(), outputs[0].rows.sparkSession.streams
 
-    def report() -> None:
+    def report(*failures: BatchRecord) -> None:
         records = [
             _record(output, progress)
             for output, query in zip(outputs, queries)
-            for progress in _batches_after(query, reported[output.name])
+            for progress in journal.take(query)
         ]
-        reported.update({record.output: record.batch_id for record in records})
-        if records and on_progress:
-            on_progress(records)
+        if on_progress and (records or failures):
+            on_progress([*records, *failures])
 
+    streams.addListener(journal)
     try:
         for output in outputs:
-            queries.append(_start(output, progress_dir, trigger))
+            queries.append(_start(output, progress_dir, trigger, journal))
         next_report = time.monotonic()
-        while not _is_over(queries, any_stop_ends=trigger is not None):
+        while not _is_over(queries, trigger is not None, stop_after_batch):
             _wait_briefly(queries)
             if time.monotonic() >= next_report:
                 report()
                 next_report += (trigger or TRIGGER_INTERVAL).total_seconds()
-            if stop_after_batch is not None:
-                if all(_batches_after(query, stop_after_batch - 1) for query in queries):
-                    break
     finally:
         for query in queries:
             query.stop()
-    report()
-    for query in queries:
-        if failure := query.exception():
-            raise failure
+        streams.removeListener(journal)
+    errors = [query.exception() for query in queries]
+    report(*(output.failure for output, error in zip(outputs, errors) if error and output.failure))
+    for error in filter(None, errors):
+        raise error
+
+
+class _Journal(StreamingQueryListener):
+    """Keeps each batch's progress from its end until it is taken; a query keeps only its latest."""
+
+    def __init__(self) -> None:
+        self._ended: dict[str, deque[StreamingQueryProgress]] = {}
+        self._taken: dict[str, int] = {}
+
+    def follow(self, name: str) -> None:
+        self._ended[name], self._taken[name] = deque(), -1
 
+    def take(self, query: StreamingQuery) -> list[StreamingQueryProgress]:
+        """The batches since the last call. The query knows those whose event is on its way."""
+        name = query.name
+        heard = [self._ended[name].popleft() for _ in range(len(self._ended[name]))]
+        batches = {p.batchId: p for p in [*heard, *query.recentProgress] if _ran_batch(p)}
+        fresh = sorted(number for number in batches if number > self._taken[name])
+        self._taken[name] = max(fresh, default=self._taken[name])
+        return [batches[number] for number in fresh]
 
-def _start(output: Output, progress_dir: str, trigger: timedelta | None) -> StreamingQuery:
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if event.progress.name in self._ended:
+            self._ended[event.progress.name].append(event.progress)
+
+    def onQueryStarted(self, event: object) -> None:
+        pass
+
+    def onQueryTerminated(self, event: object) -> None:
+        pass
+
+
+def _start(
+    output: Output, progress_dir: str, trigger: timedelta | None, journal: _Journal
+) -> StreamingQuery:
     spark = output.rows.sparkSession
     checkpoint = Folder(spark, f"{progress_dir}/{output.name}")
     pace = {"availableNow": True} if trigger is None else {"processingTime": interval_text(trigger)}
     # The suffix is the same after a restart, and lets two jobs with like outputs share a session.
     name = f"{output.name}-{zlib.crc32(progress_dir.encode()):08x}"
+    journal.follow(name)
+    output.failure = None
     writer = output.writer(checkpoint).queryName(name).outputMode(output.mode)
     with session_settings(spark, output.settings):
         return writer.option("checkpointLocation", checkpoint.path).trigger(**pace).start()
 
 
-def _is_over(queries: Sequence[StreamingQuery], any_stop_ends: bool) -> bool:
+def _is_over(queries: Sequence[StreamingQuery], any_stop_ends: bool, last_batch: int | None) -> bool:
+    def is_past_last_batch(query: StreamingQuery) -> bool:
+        return any(_ran_batch(p) and p.batchId >= last_batch for p in query.recentProgress)
+
+    if last_batch is not None and all(map(is_past_last_batch, queries)):
+        return True
     stopped = [query for query in queries if not query.isActive]
     if len(stopped) == len(queries):
         return True
@@ -273,9 +331,9 @@ def _wait_briefly(queries: Sequence[StreamingQuery]) -> None:
             running.awaitTermination(_POLL_SECONDS)
 
 
-def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
-    # An idle query reports progress too, but without having run a batch.
-    return [p for p in query.recentProgress if p.batchId > batch_id and "addBatch" in p.durationMs]
+def _ran_batch(progress: StreamingQueryProgress) -> bool:
+    """An idle query reports progress too, but without having run a batch."""
+    return "addBatch" in progress.durationMs
 
 
 def _record(output: Output, progress: StreamingQueryProgress) -> BatchRecord:

@@ -16,9 +16,11 @@ from tallyflow.plans.expected import expected_sql
 from tallyflow.plans.streams import jobs
 from tallyflow.plans.streams.replay import Replay
 from tallyflow.schemas import TOPIC_MESSAGES
+from tallyflow.session import session_settings
 from tallyflow.sources import stores, topic
 from tallyflow.streaming import aggregator, journeys, runtime, windows
 from tallyflow.streaming.aggregator import AggregatorTables
+from tallyflow.streaming.progress import ProgressTable
 from tallyflow.streaming.runtime import Sink
 from tests.builders import (
     arrow_table,
@@ -108,6 +110,7 @@ def test_a_restart_reads_only_new_input_and_an_empty_batch_writes_nothing(spark,
     stream.send(view())
     assert stream.result("event_count") == [(3,)]
     assert [(r.rows_read, r.rows_rejected, r.rows_written) for r in stream.records] == [
+        (None, None, None),
         (2, 0, 1),
         (1, 1, 0),
         (1, 0, 1),
@@ -135,6 +138,23 @@ def test_a_failing_table_ends_all_outputs_before_the_log_is_written(spark, feed)
     assert AggregatorTables.create(spark, str(stream.output_dir)).metrics_log.read().isEmpty()
 
 
+def test_the_progress_table_has_every_batch_and_the_one_that_failed(spark, tmp_path):
+    stored = tmp_path / "topic_messages.parquet"
+    stored.mkdir()
+    for row in on_topic([message(b"{oops")] * 4):
+        pq.write_table(arrow_table(TOPIC_MESSAGES, [row]), stored / f"{row['message_id']}.parquet")
+    replay = Replay(spark, str(tmp_path), None, min_batches=4)
+    [output] = aggregator.dead_letters(replay.messages, replay.folder.path).outputs
+    output.sinks = [*output.sinks, Sink("flaky", lambda _, batch: batch.number == 3 and fail())]
+    batches = ProgressTable(spark, str(tmp_path / "batches"))
+
+    forgetful = session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    with forgetful, pytest.raises(StreamingQueryException, match="sink is down"):
+        replay.feed([output], batches.record)
+    found = rows_of(batches.read(), "batch_id", "rows_written", "failed_sinks")
+    assert found == [(0, 1, ""), (1, 1, ""), (2, 1, ""), (3, None, "flaky")]
+
+
 def test_a_triggered_job_runs_until_any_output_is_stopped(spark, feed):
     stream = feed(aggregator.ingest)
     stream.put(view())
