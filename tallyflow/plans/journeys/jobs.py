@@ -36,8 +36,8 @@ def sessions_merge(
     """Update the session table with a batch of messages instead of rebuilding it.
 
     Writes `sessions/`, a copy of `session_store` in which `topic_messages` extend known sessions
-    and start new ones; only those rows get a new write time. `loaded_messages/` lists what was
-    loaded, so that a later run on the same folder counts nothing twice.
+    and start new ones; only those rows are written, with a new write time. `loaded_messages/` lists
+    what was loaded, so that a later run on the same folder counts nothing twice.
     """
     folder = output_folder(spark, output_dir, "sessions_merge")
     table = stores.session_table(spark, folder.path_of("sessions")).create()
@@ -45,7 +45,6 @@ def sessions_merge(
     ledger = stores.message_ledger(spark, folder.path_of("loaded_messages")).create()
     messages = read_spread(spark, data_dir, "topic_messages")
     report(folder, changed_sessions=upkeep.load_sessions(table, ledger, messages))
-    table.compact()
     return table.read().select(*SESSIONS.names)
 
 

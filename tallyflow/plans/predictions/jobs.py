@@ -15,8 +15,8 @@ from tallyflow.operators.selection import purchases
 from tallyflow.plans.common import HOLDOUT_START, output_folder, report
 from tallyflow.sources.parquet import next_attempt, read_events, write_folder
 from tallyflow.sources.scratch import materialize, releases_scratch
-from tallyflow.sources.stores import USER_BUCKETS
-from tallyflow.sources.tables import KeyedTable, by_hash
+from tallyflow.sources.stores import by_user
+from tallyflow.sources.tables import KeyedTable
 
 
 def traffic_forecast(
@@ -103,8 +103,8 @@ def item_recommendations(
     is_known = F.col("event_ts") < instant(cutoff)
     recommender = Recommender(bought.where(is_known))
     lists = recommender.recommend()
-    path, buckets = folder.path_of("recommendations"), by_hash("user_id", USER_BUCKETS)
-    table = KeyedTable(spark, path, lists.schema, buckets, ["user_id", "position"]).create()
+    path, key = folder.path_of("recommendations"), ["user_id", "position"]
+    table = KeyedTable(spark, path, lists.schema, by_user(spark, path), key).create()
     table.replace(table.partitions(), lists)
     stored = table.read().select(*lists.columns)
     report(folder, **recommender.hits(stored, bought.where(~is_known)))

@@ -7,10 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow import schemas
+from tallyflow.sources.storage import Folder
 from tallyflow.sources.tables import KeyedTable, Partitioning, Table, by_date, by_hash
 
-# Folders per user-keyed table. It doesn't limit parallelism: a large folder has many files.
-USER_BUCKETS = 16
+# Folders in a new user-keyed table. It doesn't limit parallelism: a large folder has many files.
+USER_BUCKETS = "spark.tallyflow.userBuckets"
+_DEFAULT_BUCKETS = "16"
+
+
+def by_user(spark: SparkSession, path: str) -> Partitioning:
+    """Buckets of users for the table at `path`, which keeps the number that it was made with."""
+    folder = Folder(spark, path)
+    if not folder.exists("_buckets"):
+        is_new = not folder.exists("_versions")
+        wanted = spark.conf.get(USER_BUCKETS, _DEFAULT_BUCKETS) if is_new else _DEFAULT_BUCKETS
+        folder.publish_text("_buckets", wanted)
+    return by_hash("user_id", int(folder.read_text("_buckets")))
 
 
 def metrics_table(
@@ -38,12 +50,9 @@ def metrics_log(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.METRICS_LOG, partitioning, sort_by=schemas.METRIC_KEY)
 
 
-def session_table(
-    spark: SparkSession, path: str, schema: StructType = schemas.SESSION_STORE
-) -> KeyedTable:
+def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per user and session, sorted so that a user's sessions lie together."""
-    partitioning = by_hash("user_id", USER_BUCKETS)
-    return KeyedTable(spark, path, schema, partitioning, schemas.SESSION_KEY)
+    return KeyedTable(spark, path, schemas.SESSION_STORE, by_user(spark, path), schemas.SESSION_KEY)
 
 
 def message_ledger(spark: SparkSession, path: str) -> Table:

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_timely, is_type
-from tallyflow.functions.times import DAY, HOUR, from_micros, interval_text, slot
+from tallyflow.functions.times import DAY, HOUR, from_micros, interval_text, slot, slot_start
 from tallyflow.operators import sessions
 from tallyflow.operators.codec import accepted_events
 from tallyflow.operators.commerce import CHECKOUT, PURCHASE_WITHIN, match_checkouts
@@ -35,8 +35,8 @@ from tallyflow.schemas import (
 )
 from tallyflow.sources.scratch import materialize
 from tallyflow.sources.storage import Folder
-from tallyflow.sources.stores import USER_BUCKETS, session_table
-from tallyflow.sources.tables import Batch, KeyedTable, Table, by_date, by_hash
+from tallyflow.sources.stores import by_user, session_table
+from tallyflow.sources.tables import Batch, KeyedTable, Table, by_date
 from tallyflow.streaming.runtime import (
     LARGE_STATE,
     Output,
@@ -71,21 +71,13 @@ _MERGE_BEFORE_SHUFFLE = {
 def user_sessions(messages: DataFrame, output_dir: str) -> StreamJob:
     """Keep the session table current, however the events are cut into batches.
 
-    A session may go on after any pause, so the table itself is the state.
+    The state has a summary of fixed size per session, so a batch touches only its own sessions. As
+    a session may go on after any pause, none is ever forgotten.
     """
-    events = user_activity(accepted_events(messages), "session_id").select(
-        *SESSION_KEY, "event_type", "event_ts", "page", "duration_ms", "amount_usd"
-    )
-    schema = struct_of(SESSION_STORE, last_viewed_at=TIME)
-    table = session_table(messages.sparkSession, f"{output_dir}/sessions", schema).create()
-
-    def extend(new_events: DataFrame, batch: Batch) -> int:
-        fresh = materialize(sessions.summarize_sessions(new_events))
-        stored = matching(table.read(), fresh.select(*SESSION_KEY)).select(*fresh.columns)
-        extended = sessions.add_summaries(fresh.union(stored))
-        return table.upsert(stamped(extended, name="written_at"), batch)
-
-    output = Output("user_sessions", events, "append", [Sink("sessions", extend, single_pass=True)])
+    summaries = stamped(sessions.summarize_sessions(accepted_events(messages)), name="written_at")
+    table = session_table(messages.sparkSession, f"{output_dir}/sessions").create()
+    sinks = [table_sink("sessions", table)]
+    output = Output("user_sessions", summaries, "update", sinks, LARGE_STATE)
     return StreamJob([output], lambda: table.read().select(*SESSION_STORE.names))
 
 
@@ -164,9 +156,8 @@ class _CheckoutMatcher:
     def __init__(self, events: DataFrame, output_dir: str, tolerance: timedelta) -> None:
         spark = events.sparkSession
         self._tolerance = tolerance
-        self._recent = Table(
-            spark, f"{output_dir}/recent_events", events.schema, by_date("event_date", "event_ts")
-        ).create()
+        path, dates = f"{output_dir}/recent_events", by_date("event_date", "event_ts")
+        self._recent = Table(spark, path, events.schema, dates).create()
         self.outcomes = KeyedTable(
             spark,
             f"{output_dir}/checkout_outcomes",
@@ -195,44 +186,68 @@ class _CheckoutMatcher:
         )
         touched = fresh.select(*SESSION_KEY, block).distinct()
         wanted = touched.select(*SESSION_KEY, F.inline(F.array(*places)))
-        return self._recent.read().select("*", block).join(wanted, wanted.columns, "left_semi")
+        starts = wanted.select(slot_start(F.col("block"), PURCHASE_WITHIN).alias("event_ts"))
+        on_those_dates = self._recent.read(self._recent.partitions_of(starts))
+        return on_those_dates.select("*", block).join(wanted, wanted.columns, "left_semi")
 
 
 class _FunnelTracker:
     """Keeps the step events that could still matter, and walks the funnel for users with new ones.
 
-    A late event can only make a step's time earlier. An event at or after the time at which its
-    step was reached will therefore never count, and it is dropped on arrival.
+    A late event can only make a step's time earlier. An event after the time at which its step was
+    reached will therefore never count. It isn't stored, or is pruned once that time has moved.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        buckets = by_hash("user_id", USER_BUCKETS)
+        path = f"{output_dir}/funnel_progress"
+        buckets = by_user(spark, path)
         moments = struct_of(user_id=TEXT, event_ts=TIME, step=INT)
+        self.progress = KeyedTable(spark, path, FUNNEL_PROGRESS, buckets, ["user_id"]).create()
         self._candidates = Table(
             spark, f"{output_dir}/funnel_events", moments, buckets, sort_by=["user_id"]
         ).create()
-        self.progress = KeyedTable(
-            spark, f"{output_dir}/funnel_progress", FUNNEL_PROGRESS, buckets, ["user_id"]
-        ).create()
 
     def update(self, fresh: DataFrame, batch: Batch) -> None:
-        """Take in a batch. Every step can be repeated after a failure."""
-        news = materialize(self._could_count(step_events(fresh, ["user_id"], PURCHASE_FUNNEL)))
-        self._candidates.append(news, batch)
-        history = matching(self._candidates.read(), news.select("user_id")).select(*news.columns)
-        walked = reach_times(materialize(history), ["user_id"], len(STEP_TIMES)).select(
-            "user_id",
-            F.size(F.array_compact("reached_at")).alias("furthest_step"),
-            *(F.get("reached_at", step).alias(name) for step, name in enumerate(STEP_TIMES)),
+        """Take in a batch, reading only its users' buckets. Every step can be repeated."""
+        moments = step_events(fresh, ["user_id"], PURCHASE_FUNNEL).distinct()
+        known = _rows_of_users(self.progress, moments)
+        is_new = F.coalesce(F.col("event_ts") < _reached_at(0), F.lit(True))
+        news = materialize(_beside_progress(moments, known).where(is_new))
+
+        # Progress changes only through an event whose preceding step was reached before it.
+        movers = news.where((F.col("step") == 0) | (F.col("event_ts") > _reached_at(-1)))
+        stored = _rows_of_users(self._candidates, movers).select(*moments.columns)
+        news = news.select(*moments.columns)
+        history = materialize(stored.union(matching(news, movers.select("user_id"))))
+        walked = materialize(
+            reach_times(history, ["user_id"], len(STEP_TIMES)).select(
+                "user_id",
+                F.size(F.array_compact("reached_at")).alias("furthest_step"),
+                *(F.get("reached_at", step).alias(name) for step, name in enumerate(STEP_TIMES)),
+            )
         )
+        self._candidates.append(_still_useful(news, walked), batch)
         self.progress.upsert(walked, batch)
 
-    def _could_count(self, moments: DataFrame) -> DataFrame:
-        known = matching(self.progress.read(), moments.select("user_id"))
-        reached_at = F.get(F.array(*STEP_TIMES), "step")
-        return (
-            moments.distinct()
-            .join(known.hint("rebalance"), "user_id", "left")
-            .where(reached_at.isNull() | (F.col("event_ts") < reached_at))
-            .select(*moments.columns)
-        )
+        # Pruning at doubling intervals costs as much, in all, as rewriting the table twice.
+        if batch.number > 1 and batch.number.bit_count() == 1:
+            useful = _still_useful(self._candidates.read().drop("bucket"), self.progress.read())
+            self._candidates.replace(self._candidates.partitions(), useful.distinct())
+
+
+def _rows_of_users(table: Table, rows: DataFrame) -> DataFrame:
+    return matching(table.read(table.partitions_of(rows)), rows.select("user_id"))
+
+
+def _beside_progress(moments: DataFrame, progress: DataFrame) -> DataFrame:
+    return moments.join(progress.hint("rebalance"), "user_id", "left")
+
+
+def _reached_at(distance: int) -> Column:
+    """When the user reached the step at that `distance` from the event's own; null if never."""
+    return F.get(F.array(*STEP_TIMES), F.col("step") + distance)
+
+
+def _still_useful(moments: DataFrame, progress: DataFrame) -> DataFrame:
+    could_count = F.coalesce(F.col("event_ts") <= _reached_at(0), F.lit(True))
+    return _beside_progress(moments, progress).where(could_count).select(*moments.columns)

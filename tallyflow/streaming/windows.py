@@ -242,7 +242,8 @@ def live_snapshots(messages: DataFrame, output_dir: str) -> StreamJob:
         clocks = changed.select("clock").union(newest_day().select(F.unix_micros("ts")))
         now = from_micros(clocks.agg(F.max("clock")).first()[0])
         number = F.lit(snapshots.version()).cast("long")
-        taken = snapshot(metrics.read(), now).withColumn("snapshot_number", number)
+        dates = [day for day in metrics.partitions() if day >= (now - DAY).date().isoformat()]
+        taken = snapshot(metrics.read(dates), now).withColumn("snapshot_number", number)
         return snapshots.append(taken, batch)
 
     def last_snapshot() -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.errors import StreamingQueryException
 from tallyflow.plans.expected import expected_sql
 from tallyflow.plans.streams import jobs
 from tallyflow.plans.streams.replay import Replay
-from tallyflow.schemas import TOPIC_MESSAGES
+from tallyflow.schemas import INT, TEXT, TIME, TOPIC_MESSAGES, struct_of
 from tallyflow.session import session_settings
 from tallyflow.sources import stores, topic
+from tallyflow.sources.tables import Table
 from tallyflow.streaming import aggregator, journeys, runtime, windows
 from tallyflow.streaming.aggregator import AggregatorTables
 from tallyflow.streaming.progress import ProgressTable
@@ -282,6 +283,39 @@ def test_a_late_first_step_lets_the_steps_received_earlier_count(feed):
     assert stream.result() == [("u-1", 3, at("12:00"), at("12:10"), at("12:20"), None)]
 
 
+def spoil(files):
+    spoiled = [file.write_text("made unreadable for this test") for file in files]
+    assert spoiled
+
+
+def test_a_batch_of_sessions_reads_nothing_of_the_stored_table(feed):
+    stream = feed(journeys.user_sessions)
+    stream.send(view(), view(session_id="s-2"))
+    spoil(stream.output_dir.glob("sessions/*/*/*.parquet"))
+    stream.send(view("12:01"))
+    assert [record.rows_written for record in stream.records] == [2, 1]
+
+
+def test_a_batch_of_checkouts_reads_only_the_dates_around_it(feed):
+    stream = feed(journeys.checkout_outcomes)
+    stream.send(purchase(at("20:00", days=-1)))
+    spoil(stream.output_dir.glob("recent_events/*/*/*.parquet"))
+    stream.send(view("12:00", "/checkout"))
+    assert stream.result("abandoned") == [(True,)]
+
+
+def test_funnel_events_that_can_no_longer_count_are_pruned(spark, feed):
+    stream = feed(journeys.funnel_progress)
+    stream.send(*(view(f"12:{minute}", "/cart") for minute in range(10, 20)))
+    stream.send(view("12:11", "/products"), view("12:30", "/products"))
+    stream.send(view("12:40", "/cart"))
+    path = str(stream.output_dir / "funnel_events")
+    schema = struct_of(user_id=TEXT, event_ts=TIME, step=INT)
+    kept = Table(spark, path, schema, stores.by_user(spark, path)).read()
+    expected = [(0, at("12:11")), (1, at("12:10")), (1, at("12:11")), (1, at("12:12"))]
+    assert rows_of(kept, "step", "event_ts") == expected
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])
 def test_bounded_counts_lie_between_the_safe_and_the_accepted_messages(spark, datasets, dataset):
     bounds = query(

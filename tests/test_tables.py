@@ -15,6 +15,7 @@ from tallyflow.plans.journeys.jobs import sessions_merge
 from tallyflow.plans.metrics import jobs as metric_jobs
 from tallyflow.plans.retention import jobs as retention_jobs
 from tallyflow.schemas import METRIC_KEY, METRICS, SESSION_STORE
+from tallyflow.session import session_settings
 from tallyflow.sources import stores, tables
 from tallyflow.sources.parquet import newest_output
 from tallyflow.sources.scratch import (
@@ -220,6 +221,20 @@ def test_messages_are_folded_into_sessions_once_even_across_a_failure(spark, tmp
     ]
 
 
+def test_merging_sessions_leaves_stored_files_alone_and_keeps_the_buckets(spark, tmp_path):
+    store = [{"user_id": f"u-{n}", "session_id": "s-1", "written_at": NOW} for n in range(20)]
+
+    def merge(*messages):
+        data = write_tables(tmp_path / "in", session_store=store, topic_messages=on_topic(messages))
+        return sessions_merge(spark, data, output_dir=str(tmp_path / "out"))
+
+    with session_settings(spark, {stores.USER_BUCKETS: "3"}):
+        copied = set(merge().inputFiles())
+    merged = merge(message(view()))
+    assert len(copied) == 3 and copied < set(merged.inputFiles())
+    assert merged.count() == 20 and len(merged.inputFiles()) == 4
+
+
 def test_compacting_events_keeps_the_first_arrival_and_is_idempotent():
     resent = [view(record_id=1, ingest_ts=NOW), view(record_id=3), view(record_id=2)]
     once = upkeep.without_copies(events_frame(*resent, resent[2], view(page=None, record_id=4)))
