@@ -83,6 +83,9 @@ def destination(text: str) -> Destination:
 JOB_OPTIONS = {
     "output_dir": str,
     "index_dir": str,
+    "log_dir": str,
+    "archive_dir": str,
+    "letters_dir": str,
     "now": moment,
     "cutoff": moment,
     "start": moment,

@@ -1,4 +1,7 @@
-"""Jobs that answer dashboard requests and compute what the dashboard shows."""
+"""Jobs that answer dashboard requests and compute what the dashboard shows.
+
+Given a `log_dir` or an `archive_dir`, a job reads what a stream wrote there instead of its table.
+"""
 
 from __future__ import annotations
 
@@ -24,6 +27,7 @@ from tallyflow.sources.parquet import (
 )
 from tallyflow.sources.scratch import materialize, releases_scratch
 from tallyflow.sources.storage import Folder
+from tallyflow.sources.streamed import events_from, log_from
 
 
 def hourly_pageviews(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
@@ -54,7 +58,7 @@ def messages_to_dashboard(
 
 
 def serve_timeseries_requests(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
     """Draw every chart that `dashboard_requests` asks for, in one pass over `metrics_log`.
 
@@ -63,11 +67,11 @@ def serve_timeseries_requests(
     request, use `series.timeseries`.
     """
     asked = _requests(spark, data_dir, "timeseries", output_folder(spark, output_dir, "timeseries"))
-    return requests.answer_timeseries(asked, _current_metrics(spark, data_dir))
+    return requests.answer_timeseries(asked, current_rows(log_from(spark, data_dir, log_dir)))
 
 
 def serve_top_n_requests(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
     """Make every ranking that `dashboard_requests` asks for, in one pass over `metrics_log`.
 
@@ -76,19 +80,23 @@ def serve_top_n_requests(
     For a single request, use `series.top_n`.
     """
     asked = _requests(spark, data_dir, "top_n", output_folder(spark, output_dir, "top_n"))
-    return requests.answer_top_n(asked, _current_metrics(spark, data_dir))
+    return requests.answer_top_n(asked, current_rows(log_from(spark, data_dir, log_dir)))
 
 
-def serve_snapshot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_snapshot_requests(
+    spark: SparkSession, data_dir: str, *, log_dir: str | None = None
+) -> DataFrame:
     """Give every snapshot request the `current_stats` of the moment it came.
 
     Only the versions that `metrics_log` held by then are used.
     """
     asked = read_table(spark, data_dir, "dashboard_requests")
-    return live.answer_snapshots(asked, read_table(spark, data_dir, "metrics_log"))
+    return live.answer_snapshots(asked, log_from(spark, data_dir, log_dir))
 
 
-def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def refused_requests(
+    spark: SparkSession, data_dir: str, *, log_dir: str | None = None
+) -> DataFrame:
     """Explain to a client why a request came back empty.
 
     One row per request and parameter at fault. A value is 'not_allowed' by the endpoint, or it
@@ -96,7 +104,7 @@ def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     reversed range or a search without words, which 'matches_nothing'.
     """
     asked = read_table(spark, data_dir, "dashboard_requests")
-    log = with_series_key(read_table(spark, data_dir, "metrics_log"))
+    log = with_series_key(log_from(spark, data_dir, log_dir))
     unknown = requests.unknown_names(asked, log, read_table(spark, data_dir, "session_store"))
     hopeless = requests.self_defeating(asked)
     return (
@@ -117,7 +125,13 @@ def user_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_drilldowns(asked, read_table(spark, data_dir, "session_store"))
 
 
-def event_search(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
+def event_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    index_dir: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Find the newest events for each word search in `dashboard_requests`.
 
     An event matches if its page, item and message together hold all the words, in any case, and it
@@ -125,13 +139,17 @@ def event_search(spark: SparkSession, data_dir: str, *, index_dir: str | None =
     wrote for the same `stored_events`.
     """
     asked = read_table(spark, data_dir, "dashboard_requests")
-    events = valid(read_table(spark, data_dir, "stored_events"))
+    events = valid(events_from(spark, data_dir, archive_dir))
     index = spark.read.parquet(newest_output(spark, index_dir)) if index_dir else None
     return search.answer_searches(asked, events, index)
 
 
 def search_index_build(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Index the events by word, so that a search needn't read every text.
 
@@ -139,7 +157,7 @@ def search_index_build(
     by word. Returns each day's words with their counts and newest record.
     """
     folder = output_folder(spark, output_dir, "search_index_build")
-    postings = search.postings(valid(read_table(spark, data_dir, "stored_events")))
+    postings = search.postings(valid(events_from(spark, data_dir, archive_dir)))
     order = ["word", "record_id"]
     index = write_partitioned(postings, folder.path_of("postings"), "event_date", order)
     return search.index_summary(index)

@@ -1,4 +1,7 @@
-"""Jobs on raw messages and dead letters."""
+"""Jobs on raw messages and dead letters.
+
+Given a `letters_dir`, a job reads the letters that a stream wrote there instead of `dead_letters`.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +19,7 @@ from tallyflow.operators.selection import valid
 from tallyflow.plans.common import output_folder, report
 from tallyflow.sources.parquet import read_events, read_spread, read_table, write_folder
 from tallyflow.sources.scratch import materialize, releases_scratch
+from tallyflow.sources.streamed import letters_from
 from tallyflow.sources.tables import Partitioning, Table, by_date
 from tallyflow.sources.topic import TOPIC_PARTITIONS, partition_of, publish
 
@@ -114,18 +118,24 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(valid(read_events(spark, data_dir)))
 
 
-def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_triage(
+    spark: SparkSession, data_dir: str, *, letters_dir: str | None = None
+) -> DataFrame:
     """Summarise the dead-letter backlog, to see what goes wrong most and since when.
 
     `dead_letters` record no reason, so it is worked out from the payload. One row per day, cause
     and claimed event type, with a letter to look at.
     """
-    return dead_letters.triage(read_table(spark, data_dir, "dead_letters"))
+    return dead_letters.triage(letters_from(spark, data_dir, letters_dir))
 
 
 @releases_scratch
 def dead_letter_replay(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    letters_dir: str | None = None,
 ) -> DataFrame:
     """Mend dead letters with a miscased type or an unreadable time, and send them again.
 
@@ -139,7 +149,7 @@ def dead_letter_replay(
     by_day = by_date("queued_date", "queued_at")
     hopeless = Table(spark, folder.path_of("beyond_repair"), schemas.DEAD_LETTERS, by_day).create()
 
-    letters = materialize(dead_letters.repair(read_spread(spark, data_dir, "dead_letters")))
+    letters = materialize(dead_letters.repair(letters_from(spark, data_dir, letters_dir)))
     repaired = letters.where("is_repaired").withColumn("payload_digest", F.sha2("payload", 256))
     unpublished = first_per_group(repaired, ["payload_digest"], ["letter_id"]).join(
         replayed.read(), "payload_digest", "left_anti"

@@ -1,4 +1,7 @@
-"""Jobs that follow users through their sessions."""
+"""Jobs that follow users through their sessions.
+
+Given an `archive_dir`, a job reads the events that a stream wrote there instead of `stored_events`.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +16,15 @@ from tallyflow.schemas import SESSIONS
 from tallyflow.sources import stores
 from tallyflow.sources.parquet import read_events, read_spread, read_table
 from tallyflow.sources.scratch import releases_scratch
+from tallyflow.sources.streamed import events_from
 
 
 def user_sessions(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Summarise every session for drill-down: its span, views, purchases, spend and last page.
 
@@ -25,7 +33,7 @@ def user_sessions(
     """
     folder = output_folder(spark, output_dir, "user_sessions")
     table = stores.session_table(spark, folder.path_of("sessions")).create()
-    summaries = sessions.summarize_sessions(read_events(spark, data_dir))
+    summaries = sessions.summarize_sessions(events_from(spark, data_dir, archive_dir))
     table.upsert(stamped(summaries, name="written_at"))
     return table.read().select(*SESSIONS.names)
 
@@ -48,42 +56,52 @@ def sessions_merge(
     return table.read().select(*SESSIONS.names)
 
 
-def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactivity_sessions(
+    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
+) -> DataFrame:
     """Find users' real visits where session ids can't be trusted.
 
     A pause of over 30 minutes in a user's `stored_events` starts a new visit. One row per visit,
     numbered per user, with how many session ids it spans.
     """
-    return sessions.visits(read_events(spark, data_dir))
+    return sessions.visits(events_from(spark, data_dir, archive_dir))
 
 
-def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_page_performance(
+    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
+) -> DataFrame:
     """Rate the pages that sessions start on by what those sessions go on to do.
 
     One row per first page viewed in `stored_events`: its sessions, those with no other event, those
     with a purchase, and their revenue.
     """
-    return sessions.landing_pages(read_events(spark, data_dir))
+    return sessions.landing_pages(events_from(spark, data_dir, archive_dir))
 
 
 def conversion_funnel(
-    spark: SparkSession, data_dir: str, *, steps: Sequence[funnels.Step] = funnels.PURCHASE_FUNNEL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    steps: Sequence[funnels.Step] = funnels.PURCHASE_FUNNEL,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Show where users are lost on the way to a purchase.
 
     One row per step, by default the product list, the cart, the checkout and a purchase. A user
     reaches a step by doing it strictly after the one before, in any session of `stored_events`.
     """
-    return funnels.funnel(read_events(spark, data_dir), steps)
+    return funnels.funnel(events_from(spark, data_dir, archive_dir), steps)
 
 
-def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_funnel_daily(
+    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
+) -> DataFrame:
     """Watch the purchase funnel over time, within single sessions.
 
     One row per day on which sessions of `stored_events` first saw the product list: how many
     reached each later step, and the median time from there to buying.
     """
-    return funnels.daily_session_funnel(read_events(spark, data_dir))
+    return funnels.daily_session_funnel(events_from(spark, data_dir, archive_dir))
 
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:

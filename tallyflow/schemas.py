@@ -97,6 +97,11 @@ STORED_EVENTS = struct_of(
     struct_of(record_id=LONG, event_type=TEXT, event_ts=TIME), EVENT_DETAILS, ingest_ts=TIME
 )
 
+# An archive of both origins names an event by its record's id or by its message's.
+HISTORY = "history"
+STREAM = "stream"
+ARCHIVED_EVENTS = struct_of(struct_of(origin=TEXT, source_id=LONG), STORED_EVENTS[1:])
+
 TOPIC_MESSAGES = struct_of(
     message_id=LONG,
     topic_partition=LONG,

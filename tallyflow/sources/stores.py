@@ -65,3 +65,9 @@ def message_ledger(spark: SparkSession, path: str) -> Table:
 def dead_letter_table(spark: SparkSession, path: str) -> Table:
     """Messages that were set aside, raw and with the reason, by day of arrival."""
     return Table(spark, path, schemas.REJECTED_MESSAGES, by_date("ingest_date", "ingest_ts"))
+
+
+def live_archive(spark: SparkSession, path: str) -> Table:
+    """The valid events of history and of the stream, by event date."""
+    partitioning = by_date("event_date", "event_ts")
+    return Table(spark, path, schemas.ARCHIVED_EVENTS, partitioning, sort_by=["event_ts"])
