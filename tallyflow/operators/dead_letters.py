@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_valid
 from tallyflow.functions.measures import row_count
-from tallyflow.functions.payloads import evaluate_once, json_fields
-from tallyflow.functions.times import parse_time, utc_date
+from tallyflow.functions.payloads import evaluate_once, json_fields, utf8_text
+from tallyflow.functions.times import format_time, parse_time, utc_date
 from tallyflow.operators.codec import decode_payloads
 from tallyflow.schemas import EVENT_TYPES
 
@@ -49,17 +49,21 @@ def repair(letters: DataFrame) -> DataFrame:
     A type loses its padding and capitals. An unreadable time gives way to the time the broker
     took the message, and `time_source` names the field that was used.
     """
+    decoded = decode_payloads(letters, F.col("payload"), extra_fields=["ingest_ts"])
+    return _mended(decoded, F.col("ingest_ts")).drop("ingest_ts")
+
+
+def repair_raw(rejected: DataFrame) -> DataFrame:
+    """`repair` for a stream's own dead letters, from their `raw` bytes and their `ingest_ts`."""
+    return _mended(decode_payloads(rejected, utf8_text("raw")), format_time("ingest_ts"))
+
+
+def _mended(decoded: DataFrame, broker_time: Column) -> DataFrame:
     has_own_time = F.col("event_ts").isNotNull()
-    broker_time = F.col("ingest_ts")
     mended = {
         "event_type": F.lower(F.trim("event_type")),
         "timestamp_text": F.when(has_own_time, F.col("timestamp_text")).otherwise(broker_time),
         "time_source": F.when(has_own_time, "timestamp").otherwise("ingest_ts"),
         "event_ts": F.coalesce("event_ts", parse_time(broker_time)),
     }
-    return (
-        decode_payloads(letters, F.col("payload"), extra_fields=["ingest_ts"])
-        .withColumns(mended)
-        .withColumn("is_repaired", is_valid())
-        .drop("is_object", "ingest_ts")
-    )
+    return decoded.withColumns(mended).withColumn("is_repaired", is_valid()).drop("is_object")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_type
+from tallyflow.functions.measures import row_count
 from tallyflow.functions.times import millis_between, utc_date
 from tallyflow.operators.percentiles import exact_percentiles
 from tallyflow.operators.skew import SplitWindow
@@ -119,6 +120,31 @@ def daily_session_funnel(events: DataFrame) -> DataFrame:
     return counts.join(medians.drop("value_count"), "entry_date", "left")
 
 
+def user_journeys(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per user of `events`: their span, the totals of their `sessions`, and how far they came."""
+
+    def steps_reached(*keys: str) -> DataFrame:
+        moments = step_events(events, keys, PURCHASE_FUNNEL)
+        reached = reach_times(moments, keys, len(PURCHASE_FUNNEL))
+        return reached.select("user_id", F.size(F.array_compact("reached_at")).alias("steps"))
+
+    spans = events.groupBy("user_id").agg(
+        F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")
+    )
+    totals = sessions.groupBy("user_id").agg(
+        row_count().alias("session_count"),
+        *(F.sum(name).alias(name) for name in ("page_count", "purchase_count", "total_spent_usd")),
+    )
+    is_complete = F.col("steps") == len(PURCHASE_FUNNEL)
+    by_user = steps_reached(*SESSION_KEY).groupBy("user_id")
+    return (
+        spans.join(totals, "user_id", "left")
+        .join(steps_reached("user_id").toDF("user_id", "furthest_step"), "user_id", "left")
+        .join(by_user.agg(F.count_if(is_complete).alias("converted_sessions")), "user_id", "left")
+        .fillna(0)
+    )
+
+
 def _decisive(chunked: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
     """Per chunk, the moments that a walk uses if it comes into the chunk waiting at any step."""
     every_step, chunk = range(step_count), [*keys, "_chunk"]

@@ -21,6 +21,7 @@ AREAS = (
     "reliability",
     "predictions",
     "streams",
+    "workflows",
 )
 
 

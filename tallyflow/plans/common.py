@@ -31,14 +31,18 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return Folder(spark, output_dir or scratch_folder(spark, job))
 
 
-def fill_working_copy(table: Table, rows: DataFrame, renewable: bool = True) -> None:
+def fill_working_copy(
+    table: Table, rows: DataFrame, renewable: bool = True, made_from: DataFrame | None = None
+) -> None:
     """Start `table` from the input `rows`, unless an earlier run started it from the same ones.
 
     If they have changed, the table starts afresh. That is an error for one that isn't `renewable`,
-    because later loads, which can't be repeated, have built on the old copy.
+    because later loads, which can't be repeated, have built on the old copy. Computed rows are
+    recognised by the input that they are `made_from`.
     """
-    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
-    (digest,) = rows.agg(F.coalesce(F.pmod(total, F.lit(2**62)).cast("long"), F.lit(-1))).first()
+    source = rows if made_from is None else made_from
+    total = F.sum(F.xxhash64(*source.columns).cast("decimal(38, 0)"))
+    (digest,) = source.agg(F.coalesce(F.pmod(total, F.lit(2**62)).cast("long"), F.lit(-1))).first()
     if digest == table.last_batch(_COPIER):
         return
     if table.version() and not renewable:

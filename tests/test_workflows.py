@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
+
+from tallyflow.operators import codec, requests, rollups
+from tallyflow.operators.selection import valid
 from tallyflow.plans.dashboard import jobs as dashboard
 from tallyflow.plans.ingest import jobs as ingest
 from tallyflow.plans.journeys import jobs as journeys
 from tallyflow.plans.streams import jobs as streams
+from tallyflow.plans.workflows import jobs
+from tallyflow.sources.parquet import INPUT_TABLES, read_events, read_table
 from tests.builders import (
+    arrow_table,
     at,
     listed,
     message,
@@ -14,9 +23,11 @@ from tests.builders import (
     on_topic,
     purchase,
     rows_of,
+    stored,
     view,
     write_tables,
 )
+from tests.comparison import assert_same_table
 
 MESSAGES = [
     message(view("12:00", "/products")),
@@ -53,3 +64,42 @@ def test_batch_jobs_work_on_the_streams_log_archive_and_dead_letters(spark, tmp_
     assert causes == [("unknown_event_type",), ("unreadable",)]
     replayed = ingest.dead_letter_replay(spark, data, **letters)
     assert listed(replayed, "letter_id", "event_type") == [(2, "purchase")]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "empty"])
+def test_streamed_answers_equal_those_from_all_events_at_once(spark, datasets, dataset):
+    data, columns = datasets[dataset], rollups.METRIC_INPUTS
+    streamed = codec.accepted_events(read_table(spark, data, "topic_messages")).select(*columns)
+    events = streamed.union(valid(read_events(spark, data)).select(*columns))
+    asked, metrics = read_table(spark, data, "dashboard_requests"), rollups.window_metrics(events)
+
+    found = jobs.stream_to_dashboard_answers(spark, data).toArrow()
+    answers = {"timeseries": requests.answer_timeseries, "top_n": requests.answer_top_n}
+    for endpoint, answer in answers.items():
+        expected = answer(asked, metrics).toArrow()
+        own = found.filter(pc.field("endpoint") == endpoint)
+        assert_same_table(own.select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "columns", "expected"),
+    [
+        (jobs.stream_to_dashboard_answers, ["metric_value"], [(3,), (3,)]),
+        (jobs.live_archive_search, ["origin", "source_id"], [("stream", 3)]),
+        (jobs.live_archive_journeys, ["page_count", "furthest_step"], [(3, 3)]),
+        (jobs.dead_letter_recovery, ["event_count", "recovered_count"], [(1, 1), (2, 0)]),
+    ],
+)
+def test_a_workflow_resumes_on_a_topic_that_has_grown(spark, tmp_path, job, columns, expected):
+    def add(table, rows, part=0):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(INPUT_TABLES[table], rows), folder / f"{part}.parquet")
+
+    add("stored_events", stored([view("12:02", "/checkout")]))
+    add("dashboard_requests", REQUESTS)
+    messages = on_topic([*MESSAGES, MESSAGES[1]])
+    for part, rows in enumerate([messages[:2], messages[2:]]):
+        add("topic_messages", rows, part)
+        found = job(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+    assert rows_of(found, *columns) == expected
