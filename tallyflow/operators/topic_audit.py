@@ -8,14 +8,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.events import is_type, message_key
 from tallyflow.functions.measures import bit_of, block_of, or_zero, row_count, sum_or_zero
 from tallyflow.functions.payloads import explode_field_types, utf8_text
 from tallyflow.functions.times import HOUR, floor_div, floor_time, millis_between, utc_date
-from tallyflow.operators.ordered import with_previous
+from tallyflow.operators.ordered import Fold, scan, with_previous
 from tallyflow.operators.percentiles import exact_percentiles
 from tallyflow.operators.ranking import first_per_group
 from tallyflow.operators.skew import SplitWindow
-from tallyflow.schemas import EVENT
+from tallyflow.schemas import EVENT, SYSTEM_ERROR
 from tallyflow.sources.scratch import materialize
 
 METER_INTERVAL = timedelta(seconds=10)
@@ -101,6 +102,34 @@ def offset_coverage(messages: DataFrame) -> DataFrame:
     )
 
 
+def owner_order(events: DataFrame) -> DataFrame:
+    """Per user or service: its decoded messages that are miskeyed, scattered or out of order."""
+    owner, lane = ["owner_kind", "owner_id"], ["owner_kind", "owner_id", "topic_partition"]
+    owned = materialize(
+        events.select(
+            F.when(is_type(SYSTEM_ERROR), "service").otherwise("user").alias("owner_kind"),
+            message_key().alias("owner_id"),
+            (~F.col("msg_key").eqNullSafe(message_key().cast("binary"))).alias("is_miskeyed"),
+            "topic_partition",
+            "topic_offset",
+            "event_ts",
+        ).dropna(subset="owner_id")
+    )
+    # Messages at one offset come in time order, so none of them counts against another.
+    by_offset = SplitWindow.sampled(owned, lane, ["topic_offset", "event_ts"])
+    return (
+        scan(owned, by_offset, running={"newest": Fold(F.max, F.col("event_ts"))})
+        .groupBy(*owner)
+        .agg(
+            row_count().alias("message_count"),
+            F.count_if("is_miskeyed").alias("miskeyed_count"),
+            F.count_distinct("topic_partition").alias("partition_count"),
+            F.count_if(F.col("newest") > F.col("event_ts")).alias("out_of_order_count"),
+            F.max(millis_between("event_ts", "newest")).alias("max_setback_ms"),
+        )
+    )
+
+
 def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Per day: every key with at least `share` of the keyed messages, and none below half of it.
 

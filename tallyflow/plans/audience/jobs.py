@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.operators import audience, sketches
+from tallyflow.operators import audience, concurrency, sketches
 from tallyflow.plans.common import output_folder
-from tallyflow.sources.parquet import read_events, write_folder, write_partitioned
+from tallyflow.sources.parquet import read_events, read_table, write_folder, write_partitioned
 from tallyflow.sources.scratch import releases_scratch
 
 
@@ -19,6 +19,15 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.active_user_counts(read_events(spark, data_dir))
 
 
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart how many sessions and users were on the site at the same moment.
+
+    One row per 5 minutes in which a session of `session_store` was open, both its ends included:
+    the sessions open and started, their peak and when it was first reached, and the peak of users.
+    """
+    return concurrency.session_peaks(read_table(spark, data_dir, "session_store"))
+
+
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the shop keeps the users that it wins each week.
 

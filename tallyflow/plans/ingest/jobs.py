@@ -199,6 +199,16 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.partition_report(read_table(spark, data_dir, "topic_messages"))
 
 
+def message_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each user's or service's messages carry its key, stay together and come in order.
+
+    One row per owner of valid `topic_messages`: those with another key, the partitions used, and
+    those dated before one at a lower offset of their partition, with the longest such setback.
+    """
+    messages = read_spread(spark, data_dir, "topic_messages")
+    return topic_audit.owner_order(codec.accepted_events(messages))
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the message keys that dominate a day, in fixed memory.
 
