@@ -6,7 +6,7 @@ for a user who buys the whole catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import row_count
@@ -121,8 +121,5 @@ def _association_rules(bought: DataFrame) -> DataFrame:
         .agg(F.count_distinct("user_id").alias("users"))
     )
     confidence = (users / (F.col("all_users") + _PRIOR_LINKS)).alias("confidence")
-    return (
-        with_group_folds(links, ["item_id"], ["suggested"], all_users=Fold(F.sum, users))
-        .select("item_id", "suggested", confidence)
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-    )
+    totalled = with_group_folds(links, ["item_id"], ["suggested"], all_users=Fold(F.sum, users))
+    return totalled.select("item_id", "suggested", confidence)

@@ -311,7 +311,9 @@ def _start(
         return writer.option("checkpointLocation", checkpoint.path).trigger(**pace).start()
 
 
-def _is_over(queries: Sequence[StreamingQuery], any_stop_ends: bool, last_batch: int | None) -> bool:
+def _is_over(
+    queries: Sequence[StreamingQuery], any_stop_ends: bool, last_batch: int | None
+) -> bool:
     def is_past_last_batch(query: StreamingQuery) -> bool:
         return any(_ran_batch(p) and p.batchId >= last_batch for p in query.recentProgress)
 

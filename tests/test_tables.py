@@ -39,6 +39,7 @@ from tests.builders import (
     messages_frame,
     metric,
     metrics_frame,
+    on_topic,
     purchase,
     reports,
     rows_of,
