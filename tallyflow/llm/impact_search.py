@@ -25,7 +25,6 @@ _PROOF_ATTEMPTS = 16
 _QUERIES_AT_ONCE = 256
 _RESCORED_SHARE = 1 / 32
 _SHARD_COMPONENTS = 2**20
-_LARGEST_SQUARED_NORM = 2.0**56
 
 
 def quantised(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -85,9 +84,12 @@ class ImpactIndex:
         starts = run_starts(segment[order])
         self._postings = np.split(rows[order], starts[1:])
         self._dimensions = dimension[order[starts]]
-        self._impacts = np.append(level[order[starts]] * self._step, 0)
+        self._impacts = np.append(level[order[starts]] * self._step, 0).astype(np.float32)
         shares = np.linspace(0, len(order), _PROOF_ATTEMPTS + 1)[1:]
         self._pauses = np.unique(np.searchsorted(starts, shares))
+        # Per unit of a query's weight: what quantising and 32-bit arithmetic can hide at most.
+        rounding = _IMPACT_LEVELS * (dimensions + 8) * float(np.finfo(np.float32).eps)
+        self._error = self._step * (0.5 + rounding)
         self._vectors = vectors
         self.postings_read = 0
 
@@ -95,15 +97,13 @@ class ImpactIndex:
         self, queries: np.ndarray, barred: np.ndarray, k: int
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each query's number, its `k` best rows except those `barred[row, query]`, and scores."""
-        largest = (int(np.abs(self._impacts[0])) + self._step) * np.abs(queries).sum(axis=1).max()
-        kind = np.int32 if largest < 2**29 else np.int64
-        waiting, weights = np.arange(len(queries)), queries.T.astype(kind, order="C")
-        partial = np.where(barred, kind(np.iinfo(kind).min // 4 * 3), kind(0))
+        waiting, weights = np.arange(len(queries)), queries.T.astype(np.float32, order="C")
+        partial = np.where(barred, np.float32(-np.inf), np.float32(0))
         done = 0
         for pause in self._pauses:
             for segment in range(done, pause):
                 rows = self._postings[segment]
-                partial[rows] += weights[self._dimensions[segment]] * kind(self._impacts[segment])
+                partial[rows] += weights[self._dimensions[segment]] * self._impacts[segment]
                 self.postings_read += len(rows) * len(waiting)
             done = pause
             possible = self._possible(partial, queries[waiting], abs(self._impacts[done]), k)
@@ -122,7 +122,7 @@ class ImpactIndex:
                 weights, partial = (part.compress(~proven, axis=1) for part in (weights, partial))
 
     def _possible(
-        self, partial: np.ndarray, queries: np.ndarray, unread: int, k: int
+        self, partial: np.ndarray, queries: np.ndarray, unread: float, k: int
     ) -> np.ndarray:
         """Which rows may be among each query's best, while no unread impact exceeds `unread`.
 
@@ -133,10 +133,10 @@ class ImpactIndex:
         stripes = np.array_split(np.arange(self._size), min(8 * k, self._size))
         leaders = np.stack([rows[partial[rows[0] : rows[-1] + 1].argmax(0)] for rows in stripes])
         exact = np.einsum("sqd,qd->sq", self._vectors[leaders], queries)
-        is_barred = np.take_along_axis(partial, leaders, 0) < np.iinfo(partial.dtype).min // 2
-        floor = np.sort(np.where(is_barred, -(2**61), exact), axis=0)[-k]
-        slack = np.abs(queries).sum(axis=1) * (unread + self._step // 2)
-        return partial >= (floor - slack).clip(np.iinfo(partial.dtype).min).astype(partial.dtype)
+        is_barred = np.isinf(np.take_along_axis(partial, leaders, 0))
+        floor = np.sort(np.where(is_barred, -np.inf, exact), axis=0)[-k]
+        slack = np.abs(queries).sum(axis=1, dtype=float) * (float(unread) + self._error)
+        return partial >= (floor - slack).astype(np.float32)
 
 
 def _dealt(vectors: DataFrame, lot: str, components: int) -> tuple[DataFrame, int]:
@@ -159,7 +159,10 @@ def _search(asking: pa.Table, shard: pa.Table, k: int) -> Iterator[np.ndarray]:
         return
     shard = shard.sort_by("vec_id")
     width = max(pc.max(pc.list_value_length(part["vector"])).as_py() for part in (asking, shard))
-    index, queries = ImpactIndex(_matrix(shard["vector"], width)), _matrix(asking["vector"], width)
+    vectors, queries = _matrix(shard["vector"], width), _matrix(asking["vector"], width)
+    if math.prod(np.linalg.norm(part, axis=1).max() for part in (vectors, queries)) >= 2**63:
+        raise ValueError("scores might overflow 64 bits; quantise with a smaller scale")
+    index = ImpactIndex(vectors)
     ids, query_ids = shard["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)
@@ -171,6 +174,4 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), width), dtype=np.int64)
     matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    if np.square(matrix, dtype=float).sum(axis=1).max() * math.sqrt(width) > _LARGEST_SQUARED_NORM:
-        raise ValueError("scores would overflow 64 bits; quantise with a smaller scale")
     return matrix

@@ -26,7 +26,7 @@ def test_the_job_returns_what_its_sql_states(spark, sample_dir):
 
 
 @pytest.mark.parametrize("size", [1, 15, 25, 3000])
-@pytest.mark.parametrize("scale", [0, 1, 100, 10**6])
+@pytest.mark.parametrize("scale", [0, 1, 100, 10**6, 10**8])
 def test_the_index_is_exact_at_any_size_and_scale(size, scale):
     random = np.random.default_rng(size + scale)
     vectors, queries = (random.laplace(0, scale, (n, 24)).astype(np.int64) for n in (size, 20))
