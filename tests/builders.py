@@ -22,9 +22,20 @@ from tests.comparison import as_tuples, sort_key
 
 NOW = datetime(2026, 9, 30, tzinfo=timezone.utc)
 
+# Every state partition of a stream costs files in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
 Time = datetime | str
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for a small stream."""
+    session = spark.newSession()
+    for name, value in SMALL_STATE.items():
+        session.conf.set(name, value)
+    return session
+
+
 def at(time: Time, days: int = 0) -> datetime:
     """A clock time like '12:05:30' on the day before `NOW`, or `days` later."""
     if isinstance(time, str):

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tallyflow.operators.skew import HOT_KEY_MIN_ROWS
 from tallyflow.session import build_session, session_settings
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
+from tests.builders import SMALL_STATE, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -51,3 +51,9 @@ def splitting_small_keys(spark: SparkSession) -> Iterator[None]:
     """Treat a key with a large share of a tiny table like one with that share of a huge table."""
     with session_settings(spark, {HOT_KEY_MIN_ROWS: "0"}):
         yield
+
+
+@pytest.fixture
+def few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, SMALL_STATE):
+        yield

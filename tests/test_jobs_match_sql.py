@@ -8,11 +8,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-from tallyflow.plans.catalog import all_jobs
+from tallyflow.plans.catalog import all_jobs, jobs_of
 from tallyflow.plans.expected import expected_sql
+from tests.builders import stream_session
 from tests.comparison import assert_same_table, run_sql
 
 JOBS = all_jobs()
+STREAMING = jobs_of("streams") | jobs_of("workflows")
 EXPECTED = expected_sql()
 
 
@@ -21,7 +23,8 @@ def results(request, spark, datasets) -> Iterator[dict[tuple[str, str], Future]]
     """The selected jobs, run a few at a time, since one alone leaves most cores idle."""
 
     def run(job: str, dataset: str) -> pa.Table:
-        return JOBS[job](spark.newSession(), datasets[dataset]).toArrow()
+        session = stream_session(spark) if job in STREAMING else spark.newSession()
+        return JOBS[job](session, datasets[dataset]).toArrow()
 
     cases = [
         (item.callspec.params["job"], item.callspec.params["dataset"])

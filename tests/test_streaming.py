@@ -33,11 +33,14 @@ from tests.builders import (
     purchase,
     reports,
     rows_of,
+    stream_session,
     view,
     write_tables,
 )
 from tests.comparison import assert_same_table, query, run_sql
 
+pytestmark = pytest.mark.usefixtures("few_state_partitions")
+
 
 class Feed:
     """A topic folder that a test fills by hand, and a job that is restarted for every batch."""
@@ -359,7 +362,7 @@ def test_streams_with_memory_end_the_same_after_many_small_batches(spark, datase
 
     def check(name):
         expected = run_sql(datasets["awkward"], expected_sql()[name])
-        replay = Replay(spark.newSession(), datasets["awkward"], None, min_batches=9)
+        replay = Replay(stream_session(spark), datasets["awkward"], None, min_batches=9)
         found = replay.run(builds[name]).select(*expected.column_names)
         assert_same_table(found.toArrow(), expected)
 
@@ -405,7 +408,7 @@ def test_a_topic_that_has_grown_resumes_to_the_result_of_a_fresh_run(spark, tmp_
             for part, number in enumerate(files):
                 table = arrow_table(TOPIC_MESSAGES, rows[part :: len(files)])
                 pq.write_table(table, stored / f"{number}.parquet")
-            found = getattr(jobs, name)(spark.newSession(), str(data), output_dir=str(data / "out"))
+            found = getattr(jobs, name)(stream_session(spark), str(data), output_dir=f"{data}/out")
         assert_same_table(found.toArrow(), run_sql(whole, expected_sql()[name]))
 
     with ThreadPoolExecutor() as pool:

@@ -29,6 +29,8 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_table
 
+pytestmark = pytest.mark.usefixtures("few_state_partitions")
+
 MESSAGES = [
     message(view("12:00", "/products")),
     message(purchase(event_type=" Purchase")),
