@@ -113,11 +113,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(_Codec(shared.value)) as codec:
-            cache = TokenCache(codec.encode_words)
+            cache = TokenCache()
             split = regex.compile(shared.value.pattern).findall
             for batch in small_batches(batches, 2**21):
-                words = map(split, batch["text"].to_pylist())
-                ids = cache.encode(pa.array(words, pa.list_(pa.string()), size=batch.num_rows))
+                texts = batch["text"].to_pylist()
+                words = pa.array(map(split, texts), pa.list_(pa.string()), size=len(texts))
+                ids = cache.encode(words, codec.encode_words)
                 decoded = {"decoded": codec.decode(ids)} if round_trip else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
@@ -159,9 +160,9 @@ class _Codec:
     def close(self) -> None:
         self._database.close()
 
-    def encode_words(self, words: list[str]) -> pa.ListArray:
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. One that is itself a token isn't merged at all."""
-        spelled = pa.array(words, pa.binary())
+        spelled = words.cast(pa.binary())
         whole = pc.index_in(spelled, self._spellings)
         is_token = whole.is_valid().to_numpy(zero_copy_only=False)
         is_long = ~is_token & (pc.binary_length(spelled).to_numpy() > _WINDOW_BYTES)

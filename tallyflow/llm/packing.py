@@ -17,20 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallyflow.llm.arrays import as_lists, offsets_of, owners, ranges
+from tallyflow.llm.arrays import offsets_of, owners, ranges
 from tallyflow.llm.documents import small_batches, spread, texts_of
 from tallyflow.llm.shared import Shared
-from tallyflow.llm.token_cache import TokenCache
-from tallyflow.llm.words import split_words, bytes_of
+from tallyflow.llm.word_tokenizer import WordTokenizer
 from tallyflow.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
 
 _SHARD_PIECES = 2**16
-_WORDS_PER_CALL = 128
-_DIVIDER = " ~ "
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -41,19 +37,16 @@ def cut_pieces(
 
     Gives `doc_id`, `piece` (from 0), `start`, `length` and `ids` as little-endian 32-bit numbers.
     A null or empty text is the end id alone, and a repeated row gives its pieces again. The
-    tokenizer must fold case, drop white space and split punctuation from letters, which lets a
-    task encode each distinct word just once.
+    tokenizer must be of the kind that `WordTokenizer` describes.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_independent_words(Tokenizer.from_str(definition))
+    WordTokenizer(definition).verify()
     shared = Shared(docs.sparkSession, definition)
 
     def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        cache = TokenCache(lambda words: _encode_words(tokenizer, words))
+        tokenizer = WordTokenizer(shared.value)
         for batch in small_batches(batches, 2**21):
-            ids = cache.encode(split_words(_simplified(batch["text"])).strings())
-            yield _pieces(batch["doc_id"], ids, end_id, capacity)
+            yield _pieces(batch["doc_id"], tokenizer.encode(batch["text"]), end_id, capacity)
 
     return spread(texts_of(docs)).mapInArrow(cut_partition, _PIECES)
 
@@ -166,49 +159,6 @@ class _Unpacked:
         return best
 
 
-def _simplified(texts: pa.Array) -> pa.Array:
-    """`texts` with a blank between a-z and a comma or full stop, and no capital after a blank.
-
-    The ids stay the same, and there are only half as many distinct words to encode.
-    """
-    utf8, offsets = bytes_of(texts)
-    before = np.roll(utf8, 1)
-    is_initial = (before == ord(" ")) & (utf8 - np.uint8(ord("A")) < 26)
-    # An accent may compose with a small letter where it wouldn't with the capital.
-    is_initial &= np.roll(utf8, -1) < 128
-    is_stop = (before - np.uint8(ord("a")) < 26) & ((utf8 == ord(",")) | (utf8 == ord(".")))
-    stops = np.flatnonzero(is_stop)
-    spaced = np.insert(utf8 + is_initial * np.uint8(ord("a") - ord("A")), stops, ord(" "))
-    buffers = pa.py_buffer(offsets + np.searchsorted(stops, offsets)), pa.py_buffer(spaced)
-    return pa.LargeStringArray.from_buffers(len(texts), *buffers)
-
-
-def _require_independent_words(tokenizer: Tokenizer) -> None:
-    texts = ["two Words,\n  spaced.", "two", "words", ",", "spaced", "."]
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-    if whole != [token for word in words for token in word]:
-        raise ValueError("the tokenizer must fold case, drop white space and split off punctuation")
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    """The ids of each word. Many words per call, with a divider between, cost half as much."""
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    ((divider,),) = encode([_DIVIDER])
-    parts = []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL]
-        ids = np.array(encode([_DIVIDER.join(["", *some, ""])])[0], np.int32)
-        borders = np.flatnonzero(ids == divider)
-        if len(borders) == len(some) + 1:
-            parts.append(as_lists(ids[ids != divider], borders - np.arange(len(borders))))
-        else:
-            parts.append(pa.array(encode(some), pa.list_(pa.int32())))
-    return pa.concat_arrays(parts)
-
-
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
     borders = ids.offsets.to_numpy()
     tokens = np.insert(ids.values.to_numpy(), borders[1:], end_id).astype("<u4")

@@ -21,31 +21,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TokenCache:
-    """Remembers the ids that `encode_words` gave. It starts afresh when it outgrows 96 MB."""
+    """Remembers the ids of words. It starts afresh when it outgrows 96 MB."""
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]) -> None:
-        self._encode_words = encode_words
+    def __init__(self) -> None:
         self._forget()
 
-    def encode(self, words: pa.ListArray) -> pa.ListArray:
-        """The ids of texts, each given as the list of its words."""
-        coded = words.values.dictionary_encode()
-        rows = self._rows_of(coded.dictionary.to_numpy(zero_copy_only=False))
-        by_word = self._ids.take(rows).take(coded.indices)
-        return as_lists(by_word.values, by_word.offsets.to_numpy()[words.offsets.to_numpy()])
-
-    def _rows_of(self, words: np.ndarray) -> np.ndarray:
+    def encode(
+        self, words: pa.ListArray, encode_words: Callable[[pa.Array], pa.ListArray]
+    ) -> pa.ListArray:
+        """The ids of texts that are given as lists of `words`. New words go to `encode_words`."""
         if self._word_bytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._rows.get, distinct, repeat(-1)), np.int64, len(distinct))
         unknown = np.flatnonzero(rows < 0)
         if len(unknown):
-            fresh = words[unknown].tolist()
+            fresh = coded.dictionary.take(unknown)
             rows[unknown] = len(self._rows) + np.arange(len(fresh))
-            self._rows.update(zip(fresh, rows[unknown].tolist()))
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(fresh)])
-            self._word_bytes += sum(map(len, fresh)) + _ENTRY_BYTES * len(fresh)
-        return rows
+            self._rows.update(zip(distinct[unknown], rows[unknown].tolist()))
+            self._ids = pa.concat_arrays([self._ids, encode_words(fresh)])
+            self._word_bytes += fresh.nbytes + _ENTRY_BYTES * len(fresh)
+        by_word = self._ids.take(rows).take(coded.indices)
+        return as_lists(by_word.values, by_word.offsets.to_numpy()[words.offsets.to_numpy()])
 
     def _forget(self) -> None:
         self._rows: dict[str, int] = {}
