@@ -43,7 +43,8 @@ def remove_common_blocks(
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
-    return rows.join(removals, list(IDENTITY), "left").select(
+    # The removals grow with the corpus, and compress so well that they would pass for small.
+    return rows.join(removals.hint("merge"), list(IDENTITY), "left").select(
         "doc_id",
         F.array_join(F.transform(remaining, lambda line: F.get("lines", line)), "\n").alias("text"),
         removed.alias("removed_lines"),
