@@ -196,13 +196,20 @@ def _inverse_frequencies(labelled: DataFrame, letters: Shared) -> np.ndarray:
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Each language's `size` distinct texts of least hash, chosen before any text is shuffled."""
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = drawn.select("lang", "draw").distinct().withColumn("order", order)
-    chosen = materialize(draws.where(F.col("order") <= size))
-    if chosen.where(F.col("order") == 1).count() > _MAX_LANGUAGES:
+    draws = materialize(drawn.select("lang", "draw").distinct())
+    totals = materialize(draws.groupBy("lang").agg(F.count("*").alias("total")))
+    if totals.count() > _MAX_LANGUAGES:
         raise ValueError(f"lang has over {_MAX_LANGUAGES} values")
-    picked = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
-    return picked.distinct()
+    # Hashes are uniform, so only the lowest few of a language need to meet and be ranked.
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("total")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = (
+        draws.join(F.broadcast(totals), "lang")
+        .where(expected_rank <= 2 * size + 50)
+        .select("lang", "draw", rank.alias("rank"))
+        .where(F.col("rank") <= size)
+    )
+    return drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
 
 
 def _spherical_k_means(vectors: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
