@@ -121,7 +121,7 @@ def _without_repeats(docs: DataFrame, repeats: Repeats) -> DataFrame:
 def _repeated_spans(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """The identity of each document that repeats something, and those `spans`; they may overlap."""
     sketches = materialize(_sketches(texts, repeats))
-    copies = materialize(_after_first(sketches.select(*IDENTITY, "digest"), ["digest"]).distinct())
+    copies = materialize(_after_first(sketches, ["digest"]).select(*IDENTITY).distinct())
 
     paragraphs = sketches.select(*IDENTITY, F.inline("paragraphs"))
     seated = colliding(_band_members(paragraphs))
