@@ -27,6 +27,7 @@ from tallyflow.llm.documents import (
     texts_of,
 )
 from tallyflow.llm.linking import colliding, similar_components
+from tallyflow.session import task_count
 from tallyflow.sources.scratch import materialize, releases_scratch
 
 SHINGLE_WORDS = 4
@@ -96,7 +97,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
     items = fingerprints.toDF("item")
     masks = np.array(covering_masks(max_distance), np.uint64).view(np.int64).tolist()
     keys = (F.xxhash64(F.lit(mask), F.col("item").bitwiseAND(mask)) for mask in masks)
-    members = items.select(
+    # Fingerprints are so compact that one file split would fan out to far too many rows.
+    members = items.repartition(task_count(items.sparkSession), "item").select(
         F.explode(F.array(*keys)).alias("bucket"), "item", F.lit(1 / block_size).alias("load")
     )
 
