@@ -33,6 +33,23 @@ from tallyflow.llm.words import bytes_of
 # The words within which the public byte-level vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16, whose tables tiktoken has. It takes
+# them for punctuation, like the stand-in, which will never be assigned.
+_NEWER_CHARACTERS = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4"
+    "\ua7dd\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959"
+    "\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb"
+    "\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191"
+    "\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    "\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de"
+    "\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+_STAND_IN = "\uffff"
+
 # A token's id is its rank. Packing rank and position into one number makes `min` pick the leftmost.
 _CONTRACT_PAIRS = """
 WITH RECURSIVE parts(word, start, stop, previous, token, settled) AS (
@@ -114,10 +131,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(_Codec(shared.value)) as codec:
             cache = TokenCache()
-            split = regex.compile(shared.value.pattern).findall
             for batch in small_batches(batches, 2**21):
-                texts = batch["text"].to_pylist()
-                words = pa.array(map(split, texts), pa.list_(pa.string()), size=len(texts))
+                words = split_texts(batch["text"], shared.value.pattern)
                 ids = cache.encode(words, codec.encode_words)
                 decoded = {"decoded": codec.decode(ids)} if round_trip else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
@@ -143,6 +158,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(decode_partition, "doc_id long, decoded binary")
 
 
+def split_texts(texts: pa.Array, pattern: str) -> pa.ListArray:
+    """The matches of `pattern` in each text, with the character classes of Unicode 16."""
+    word, newer = regex.compile(pattern), f"[{_NEWER_CHARACTERS}]"
+
+    def split(text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return word.findall(text)
+        matches = word.finditer(regex.sub(newer, _STAND_IN, text))
+        return [text[match.start() : match.end()] for match in matches]
+
+    words = map(split, texts.to_pylist(), pc.match_substring_regex(texts, newer).to_pylist())
+    return pa.array(words, pa.list_(pa.string()), size=len(texts))
+
+
 class _Codec:
     """One task's in-process database, which holds the merge table and the tokens' spellings."""
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import random
+import sys
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -79,3 +81,19 @@ def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):
 
 def test_no_documents_give_no_rows(vocabulary):
     assert byte_bpe.encode(documents([]), vocabulary, round_trip=True).isEmpty()
+
+
+def test_every_character_splits_as_in_the_library(vocabulary):
+    points = (point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    everything = "".join(map(chr, points))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        matched = library_encoder(vocabulary._replace(pattern=kind, ranks=single_bytes))(everything)
+        words = byte_bpe.split_texts(pa.array([everything]), kind)
+        assert "".join(words[0].as_py()).encode() == bytes(matched)
+
+
+def test_letters_that_are_newer_than_the_library_count_as_punctuation(vocabulary):
+    texts = ["it\u088f's", "a \U00011de0'll do", "plain's", "\U000323b0\U000323b1'd 12\U00011de1!"]
+    found = dict(rows_of(byte_bpe.encode(documents(enumerate(texts)), vocabulary)))
+    assert found == dict(enumerate(map(library_encoder(vocabulary), texts)))
