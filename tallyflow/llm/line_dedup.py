@@ -1,7 +1,7 @@
 """Line deduplication by aligning overlapping documents with patience diff.
 
 A line names one partner at most, the earliest document that has it, so pairs never outnumber lines.
-One rare line in common shows that two documents overlap. Frequent lines show it only by their bulk,
+Rare lines in common show that two documents overlap. Frequent lines show it only by their bulk,
 which spares a lone boilerplate line and still finds a text that was copied a million times.
 Pairs are aligned on line digests alone; texts are shuffled once, to delete the common blocks.
 """
@@ -28,9 +28,9 @@ def remove_common_blocks(
     """Per row of `docs`: `doc_id`, the remaining `text`, `removed_lines` and their `source_ids`.
 
     Lines end at a line feed, are numbered from 0, and compare without surrounding blanks, tabs and
-    carriage returns. A document is aligned with the earliest holder of each line of at least
-    `min_block_bytes` that up to `rare_limit` documents have, and with the earliest holder of any
-    other lines that come to `frequent_bytes`. Aligned blocks of at least `min_block_bytes` go.
+    carriage returns. A line is rare if up to `rare_limit` documents have it. A document is aligned
+    with each that is the earliest holder of `min_block_bytes` of its rare lines, or of
+    `frequent_bytes` of any of its lines. Aligned blocks of at least `min_block_bytes` go.
 
     Only a lesser id is earlier, so rows with the same id, null or not, take nothing from each
     other. Null and empty texts come back empty.
@@ -107,7 +107,7 @@ def _outline(line: Column) -> Column:
 
 
 def _overlapping_pairs(
-    outlines: DataFrame, min_line_bytes: int, rare_limit: int, frequent_bytes: int
+    outlines: DataFrame, rare_bytes: int, rare_limit: int, frequent_bytes: int
 ) -> DataFrame:
     """The identity of a document, and that of an earlier `source` which it overlaps."""
     lines = outlines.select(*IDENTITY, F.inline(F.array_distinct("outline"))).where("size > 0")
@@ -116,12 +116,12 @@ def _overlapping_pairs(
         .agg(F.count("*").alias("holders"), F.min(F.struct(*IDENTITY)).alias("source"))
         .where(F.col("holders") > 1)
     )
-    is_rare = (F.col("holders") <= rare_limit) & (F.col("size") >= min_line_bytes)
+    rare_size = F.sum(F.when(F.col("holders") <= rare_limit, F.col("size")).otherwise(0))
     return (
         look_up(lines, shared, ["digest"])
         .where(F.col("source.place") < F.col("place"))
         .groupBy(*IDENTITY, "source")
-        .agg((F.bool_or(is_rare) | (F.sum("size") >= frequent_bytes)).alias("overlaps"))
+        .agg(((rare_size >= rare_bytes) | (F.sum("size") >= frequent_bytes)).alias("overlaps"))
         .where("overlaps")
     )
 

@@ -71,3 +71,10 @@ def test_odd_rows_come_back_one_for_one():
     found = line_dedup.remove_common_blocks(documents(odd_documents()))
     assert bag(rows_of(found, "doc_id", "text")) == bag(expected)
     assert line_dedup.remove_common_blocks(documents([])).isEmpty()
+
+
+def test_a_block_of_rare_lines_goes_even_if_each_of_them_is_short():
+    recipe = ("two eggs", "a cup of flour", "some salt")
+    rows = [(1, text_of(1, *recipe)), (2, text_of(2, *recipe, 3)), (3, text_of(4, "some salt"))]
+    found = rows_of(line_dedup.remove_common_blocks(documents(rows)), "doc_id", "text")
+    assert bag(found) == bag([rows[0], (2, text_of(2, 3)), rows[2]])
