@@ -88,7 +88,8 @@ def identify(docs: DataFrame, model: LanguageModel, min_share: float = 0.4) -> D
 
     `score` is the cosine to the nearest centroid; ties go to the first language by name. A text is
     rejected as too distant if that is below `min_share` of what is usual for the language and the
-    text's length. Without a letter, or without a learned language, it gets `und`, 0 and rejected.
+    text's length. Without a letter it gets `und`, 0 and rejected. A model that learned no language
+    has no distance to judge by: it answers `und` and 0, and rejects only texts without a letter.
     """
     verdict = _verdict(Shared(docs.sparkSession, model), min_share)
     judged = spread(texts_of(docs)).select("doc_id", verdict("text").alias("verdict"))
@@ -118,10 +119,11 @@ def _judge(texts: pa.Array, model: LanguageModel, min_share: float) -> pa.Struct
     nearest = np.where(grams > 0, cosines.argmax(axis=1), -1)
     score = cosines.max(axis=1).clip(0, 1)
     usual = np.append(model.usual, 0).clip(0, 1)[nearest] * _noise_discount(grams)
+    is_distant = (score < min_share * usual) | (score == 0)
     verdict = {
         "lang_pred": np.array([*model.languages, UNDETERMINED])[nearest],
         "score": score,
-        "rejected": (score < min_share * usual) | (score == 0),
+        "rejected": is_distant if model.languages else grams == 0,
     }
     return pa.record_batch(verdict).to_struct_array()
 

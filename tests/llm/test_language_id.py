@@ -64,8 +64,9 @@ def test_dropping_keeps_the_other_rows_as_they_are(model):
     assert bag(rows_of(kept)) == bag(row for row in rows_of(docs) if len(row[1] or "") > 100)
 
 
-def test_without_training_documents_everything_is_undetermined():
+def test_without_training_documents_everything_is_undetermined_and_words_are_kept():
     untrained = language_id.fit(documents([], lang=[]))
     assert language_id.identify(documents([]), untrained).isEmpty()
-    judged = language_id.identify(documents([(1, "word")]), untrained)
-    assert rows_of(judged) == [(1, "und", 0, True)]
+    judged = language_id.identify(documents([(1, "word"), (2, "123"), (3, None)]), untrained)
+    expected = [(1, "und", 0, False), (2, "und", 0, True), (3, "und", 0, True)]
+    assert sorted(rows_of(judged)) == expected
