@@ -57,16 +57,18 @@ def fit(
     """Train on at most `max_examples` documents, drawn by a hash of `doc_id` from `labels`.
 
     `categories` names its 0/1 columns in the order of the chain. A row with a null there or in its
-    id is no example. If an id has several rows, any 1 counts; if it has several texts, the least.
+    id is no example, nor is one whose document `docs` lacks. If an id has several rows, any 1
+    counts; if it has several texts, the least.
     """
     flags = [F.col(name).cast("boolean") for name in categories]
-    drawn = (
+    targets = (
         labels.dropna(subset=["doc_id", *categories])
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.array(*map(F.max, flags)).alias("targets"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    # Both sides grow with the corpus, and ids compress so well that they would pass for small.
+    examples = targets.join(texts_of(docs).select("doc_id").hint("merge"), "doc_id", "left_semi")
+    drawn = examples.orderBy(F.xxhash64("doc_id")).limit(max_examples)
 
     def train_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")

@@ -71,3 +71,13 @@ def test_without_examples_nothing_is_flagged(spark):
     chain = toxicity.fit(documents([]), spark.createDataFrame([], LABELS), CATEGORIES)
     assert rows_of(toxicity.score(documents([(1, "some text")]), chain)) == [(1, 0, 0, 0)]
     assert toxicity.score(documents([]), chain).isEmpty()
+
+
+def test_labels_of_absent_documents_take_no_room_in_the_sample(spark):
+    rows, labels = zip(*labelled(range(300)))
+    absent = [(number, 0, 0, 0) for number in range(10_000, 40_000)]
+    labels = spark.createDataFrame([*labels, *absent], LABELS)
+    chain = toxicity.fit(documents(rows), labels, CATEGORIES, max_examples=300)
+    unseen, truth = zip(*labelled(range(1000, 1070)))
+    found = rows_of(toxicity.score(documents(unseen), chain))
+    assert bag((doc_id, *map(round, chances)) for doc_id, *chances in found) == bag(truth)
