@@ -69,10 +69,15 @@ def packed_sequences(
     return packing_plan(read_input(spark, data_dir), tokenizer_dir)
 
 
+def tokenized_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' tokens, each closed by the end id, in pieces that fit a training sequence."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id` and `offset`."""
-    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT)
+    pieces = tokenized_pieces(docs, tokenizer_dir)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
