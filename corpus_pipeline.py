@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written to the shared checkpoint folder and read again, so a lost executor costs only the
-tasks of the current stage. All stages but the last return the columns that they were given.
+tasks of the current stage. All stages but the last return the columns that they were given,
+whatever their names. Each works on whole texts of any length, and gives no rows for an empty table.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
@@ -10,36 +11,60 @@ tasks of the current stage. All stages but the last return the columns that they
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.llm import exact_dedup, jobs, language_id, simhash, substring_dedup
+from tallyflow.llm import exact_dedup, jobs, language_id, packing, simhash, substring_dedup
 from tallyflow.session import build_session
-from tallyflow.sources.scratch import Iterations, scratch_scope
+from tallyflow.sources.parquet import write_folder
+from tallyflow.sources.scratch import Iterations, materialize, scratch_scope
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are far from every language that the corpus is labelled with."""
+    """Drop the documents that are far from every language that the corpus is labelled with.
+
+    Texts without a letter go too, null and empty ones among them. Repeated rows, and rows with a
+    null id or `lang`, are judged like any other. Without any label, every text with a letter stays.
+    """
     return language_id.drop_rejected(docs, language_id.fit(docs.where(~jobs.is_held_out())))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents whose texts differ in white space at most."""
+    """Keep the first of the documents whose texts differ in white space at most.
+
+    The least id is first and a null id last. A null text equals an empty one, and of repeated rows
+    one stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near SimHash fingerprints."""
+    """Keep the first document of each group of near SimHash fingerprints.
+
+    The least id is first and a null id last; a hash of the text breaks ties. Null, empty and blank
+    texts are one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop the documents that this empties."""
+    """Cut the passages that an earlier document has, and drop the documents that this empties.
+
+    Null and empty texts stay as they are. A null id comes last, and rows with the same id, repeated
+    ones among them, take nothing from each other.
+    """
     return substring_dedup.drop_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
+    """Tokenize the documents and give each piece its place in a training sequence.
+
+    Every row is packed, even a repeated one or one with a null id. A null or empty text is the end
+    token alone, and only a text that is longer than a sequence is cut.
+    """
     return jobs.packing_plan(docs)
 
 
@@ -54,9 +79,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in the folder `sf_dir`."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def export(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Write what training needs, where `run` gives only the layout and checksums.
+
+    `documents/` has the cleaned texts, `sequences/` the tokens as `packing.assemble` gives them,
+    and `pieces/` tells which document each stretch of a sequence came from.
+    """
+    with scratch_scope():
+        docs = write_folder(_apply(STAGES[:-1], spark, sf_dir), f"{output_dir}/documents")
+        packed = materialize(packing.pack(jobs.tokenized_pieces(docs)))
+        write_folder(packed.drop("ids"), f"{output_dir}/pieces")
+        write_folder(packing.assemble(packed), f"{output_dir}/sequences")
+
+
+def _apply(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.read_input(spark, sf_dir)
     results = Iterations(spark, "corpus")
-    for _, stage in STAGES:
+    for _, stage in stages:
         with scratch_scope():
             docs = results.advance(stage(spark, docs, sf_dir))
     return docs
@@ -66,10 +108,9 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="the folder for the cleaned documents and their sequences")
     arguments = parser.parse_args()
-    with scratch_scope():
-        run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    export(build_session("corpus-pipeline"), arguments.data, arguments.output)
 
 
 if __name__ == "__main__":
