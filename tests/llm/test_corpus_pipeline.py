@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pytest
+
 import corpus_pipeline
 from tallyflow.llm import jobs
 from tests.llm.samples import bag, documents, edited, odd_documents, prose, rows_of
 
 PIECE = ("doc_id", "piece", "length", "ids_crc32")
 
+# What each filtering stage takes from `odd_documents`.
+REPEATED, NAMELESS_COPY = (9007, prose(9007, 70)), (None, prose(9007, 70))
+BLANK = [(9001, None), (9002, ""), (None, None), (9003, " \t\r\n")]
+ODD_ROWS_DROPPED = {
+    "language_id": [*BLANK, (9004, "12345 !!! ???")],
+    "exact_dedup": [*BLANK[1:3], REPEATED, NAMELESS_COPY],
+    "simhash_near_dedup": [*BLANK[1:], REPEATED, NAMELESS_COPY],
+    "substring_dedup": [NAMELESS_COPY],
+}
+
 
 def run_on(spark, folder, rows):
     documents(rows, lang=["aa"] * len(rows)).write.parquet(str(folder / "documents.parquet"))
@@ -29,3 +43,31 @@ def test_each_stage_removes_its_kind_of_waste(spark, tmp_path):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert run_on(spark, tmp_path, []).isEmpty()
+
+
+@pytest.mark.parametrize("name", ODD_ROWS_DROPPED)
+def test_each_stage_treats_odd_unlabelled_rows_as_it_says(spark, tmp_path, name):
+    rows = odd_documents()
+    docs = documents(rows, lang=[None] * len(rows))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert bag(rows_of(kept, "doc_id", "text")) == bag(rows) - bag(ODD_ROWS_DROPPED[name])
+
+
+def test_the_exported_sequences_hold_the_tokens_of_the_exported_documents(spark, tmp_path):
+    passage = prose(101, 60)
+    clean = [(1, prose(1, 5000)), (2, f"{prose(2, 150)} {passage}"), (3, prose(3, 150))]
+    planned = run_on(spark, tmp_path, [*clean, (4, clean[2][1]), (5, f"{passage} {prose(5, 150)}")])
+    corpus_pipeline.export(spark, str(tmp_path), str(tmp_path / "out"))
+
+    def exported(name, *columns):
+        return rows_of(spark.read.parquet(str(tmp_path / "out" / name)), *columns)
+
+    assert sorted(exported("documents", "doc_id", "text")) == [*clean, (5, prose(5, 150))]
+    tokens = dict(exported("sequences", "sequence_id", "ids"))
+    places = exported("pieces", "doc_id", "piece", "length", "sequence_id", "offset")
+    found = [
+        (doc_id, piece, length, zlib.crc32(tokens[sequence][4 * offset : 4 * (offset + length)]))
+        for doc_id, piece, length, sequence, offset in places
+    ]
+    assert bag(found) == bag(rows_of(planned, *PIECE))
