@@ -8,12 +8,13 @@ Results never depend on where the cuts are; only the balance between tasks does.
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -26,7 +27,8 @@ _DEFAULT_MIN_ROWS = "20000"
 
 _SAMPLES_PER_TASK = 64
 _SAMPLES_PER_CHUNK = 8
-_MAX_SAMPLES = 65_536
+_SAMPLES_OF_HOT_KEY = 2 * _SAMPLES_PER_CHUNK
+_SMALL_SAMPLE = 65_536
 _SALTS_PER_TASK = 4
 
 
@@ -148,26 +150,33 @@ def _hot_key_sample(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
 
 
 def _hot_sample(rows: DataFrame) -> list[tuple]:
-    """The members of a bounded, uniform sample whose first column is the hash of a hot key.
+    """The members of a uniform sample whose first column, `_key`, is the hash of a hot key.
 
-    Rows are dealt to lots and each lot keeps one, which takes a single pass and no count.
+    Rows are dealt to lots and each lot keeps one, which takes a single pass and no count. There is
+    a fixed number of lots per task, so a key that would fill a task shows on any cluster. A large
+    sample is drawn from a share of the rows, and sheds its rare keys before it is collected.
     """
     spark = rows.sparkSession
-    lots = min(task_count(spark) * _SAMPLES_PER_TASK, _MAX_SAMPLES)
+    lots = task_count(spark) * _SAMPLES_PER_TASK
+    rows_per_draw = math.ceil(lots / _SMALL_SAMPLE)
+    lot = F.pmod("_draw", F.lit(lots * rows_per_draw))
     drawn = (
         rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
-        .groupBy(F.pmod("_draw", F.lit(lots)))
-        .agg(row_count(), *(F.min_by(name, "_draw") for name in rows.columns))
-        .collect()
+        .where(lot < lots)
+        .groupBy(lot)
+        .agg(row_count(), *(F.min_by(name, "_draw").alias(name) for name in rows.columns))
     )
-    sample = [tuple(member) for _, _, *member in drawn]
-    rows_per_member = sum(size for _, size, *_ in drawn) / lots
+    if lots > _SMALL_SAMPLE:
+        is_frequent = F.count("*").over(Window.partitionBy("_key")) >= _SAMPLES_OF_HOT_KEY
+        drawn = drawn.withColumn("_frequent", is_frequent).where("_frequent").drop("_frequent")
+
+    sample, members, sizes = [], Counter(), Counter()
+    for _, size, key_hash, *order in drawn.collect():
+        sample.append((key_hash, *order))
+        members[key_hash] += 1
+        sizes[key_hash] += size * rows_per_draw
     min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, _DEFAULT_MIN_ROWS))
-    hot = {
-        key_hash
-        for key_hash, members in Counter(key_hash for key_hash, *_ in sample).items()
-        if members >= 2 * _SAMPLES_PER_CHUNK and members * rows_per_member >= min_rows
-    }
+    hot = {key for key in members if members[key] >= _SAMPLES_OF_HOT_KEY and sizes[key] >= min_rows}
     return [member for member in sample if member[0] in hot]
 
 

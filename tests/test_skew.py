@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.operators.ordered import with_position
-from tallyflow.operators.skew import SplitWindow, matching
+from tallyflow.operators.skew import HOT_KEY_MIN_ROWS, SplitWindow, matching
 from tallyflow.plans.catalog import all_jobs
 from tallyflow.plans.expected import expected_sql
 from tests.builders import frame_of, listed, physical_plan, rows_of
@@ -41,6 +41,16 @@ def test_even_keys_and_small_tables_are_left_whole(spark):
         assert SplitWindow.sampled(rows, ["key"], ["time"]).chunk is None
 
 
+def test_among_thousands_of_tasks_a_key_with_a_tiny_share_is_still_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "6000")
+    session.conf.set(HOT_KEY_MIN_ROWS, "200")
+    key = F.when(F.col("id") % 10_000 == 0, -1).otherwise(F.col("id")).alias("key")
+    rows = session.range(6_000_000, numPartitions=4).select("id", key)
+    chunk = SplitWindow.sampled(rows, ["key"], ["id"]).chunk
+    assert rows_of(rows.where(chunk.isNotNull()), "key") == [(-1,)] * 600
+
+
 def test_a_flood_of_identical_rows_is_folded_before_the_shuffle(spark):
     rows = traffic(spark).drop("id")
     plan = physical_plan(SplitWindow.sampled(rows, ["key"], ["time"]).distinct(rows))
