@@ -17,6 +17,16 @@ def valid(events: DataFrame) -> DataFrame:
     return events.where(is_valid())
 
 
+def with_typeless_rejects(events: DataFrame) -> DataFrame:
+    """`events`, the invalid ones without type and region and dated by their broker time.
+
+    One rollup then counts both kinds, and its rows with a null type are those of the rejects.
+    """
+    masked = {name: F.when(is_valid(), F.col(name)) for name in ("event_type", "region")}
+    masked["event_ts"] = F.when(is_valid(), F.col("event_ts")).otherwise(F.col("ingest_ts"))
+    return events.withColumns(masked)
+
+
 def of_types(events: DataFrame, event_types: Sequence[str], *filled: str) -> DataFrame:
     """The events of `event_types` that have an event time and no null in the columns `filled`."""
     condition = is_type(*event_types)

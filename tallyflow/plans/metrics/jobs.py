@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.functions.events import is_valid
 from tallyflow.functions.times import DAY, HOUR, MINUTE, utc_date
 from tallyflow.operators import rollups, series, upkeep, versions
 from tallyflow.operators.rollups import FIFTEEN_MINUTES, FIVE_MINUTES
-from tallyflow.operators.selection import time_slices, valid
+from tallyflow.operators.selection import time_slices, valid, with_typeless_rejects
 from tallyflow.plans.common import AS_OF, fill_working_copy, output_folder, report
 from tallyflow.sources import stores
 from tallyflow.sources.parquet import read_events, read_table, write_partitioned
@@ -78,6 +77,7 @@ def metrics_downsample(
     return _write_widths(folder, {width: rollups.widen(totals, width) for width in widths})
 
 
+@releases_scratch
 def metrics_backfill(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -93,13 +93,14 @@ def metrics_backfill(
     store = read_table(spark, data_dir, "metrics_store")
     fill_working_copy(table, store.withColumn("origin", F.lit("store")))
 
-    events = read_events(spark, data_dir)
-    computed = rollups.stamped(rollups.window_metrics(valid(events)))
+    events = with_typeless_rejects(read_events(spark, data_dir))
+    windows = materialize(rollups.window_metrics(events))
+    computed = rollups.stamped(windows.dropna(subset="event_type"))
     loaded = table.upsert(computed.withColumn("origin", F.lit("backfill")))
     table.compact()
 
     rows = table.read()
-    rejected = events.where(~is_valid()).count()
+    rejected = windows.where(F.isnull("event_type")).agg(F.sum("event_count")).first()[0] or 0
     report(folder, rejected_events=rejected, loaded_rows=loaded, total_rows=rows.count())
     return rows.select(*schemas.WINDOW_METRICS.names, "origin")
 

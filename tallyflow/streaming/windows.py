@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.events import is_timely, is_type, is_valid
+from tallyflow.functions.events import is_timely, is_type
 from tallyflow.functions.measures import error_rate, health_band, row_count
 from tallyflow.functions.times import (
     DAY,
@@ -31,7 +31,7 @@ from tallyflow.operators.rollups import (
     window_totals,
     with_means,
 )
-from tallyflow.operators.selection import pageviews
+from tallyflow.operators.selection import pageviews, with_typeless_rejects
 from tallyflow.schemas import (
     INT,
     LONG,
@@ -221,11 +221,8 @@ def live_snapshots(messages: DataFrame, output_dir: str) -> StreamJob:
     A snapshot is taken as of the newest broker time so far. Rejected messages move that clock too,
     so they are aggregated as well, under a null type that never reaches the metrics table.
     """
-    spark, ok = messages.sparkSession, is_valid()
-    masked = {name: F.when(ok, F.col(name)) for name in ("event_type", "region")}
-    masked["event_ts"] = F.when(ok, F.col("event_ts")).otherwise(F.col("ingest_ts"))
-    clock = F.max(F.unix_micros("ingest_ts"))
-    totals = window_totals(decode_messages(messages).withColumns(masked), FIVE_MINUTES, clock=clock)
+    spark, events = messages.sparkSession, with_typeless_rejects(decode_messages(messages))
+    totals = window_totals(events, FIVE_MINUTES, clock=F.max(F.unix_micros("ingest_ts")))
 
     metrics = stores.metrics_table(spark, f"{output_dir}/metrics_5min").create()
     schema = struct_of(SNAPSHOTS, snapshot_number=LONG)

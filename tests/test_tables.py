@@ -256,6 +256,13 @@ def test_a_backfill_reports_its_counts_and_can_be_run_again(spark, tmp_path):
     assert reports(tmp_path / "out") == [figures, figures]
 
 
+def test_a_backfill_counts_its_rejects_even_if_nothing_is_loaded(spark, tmp_path):
+    rejects = stored([view(event_type="click"), view(event_ts=None)])
+    data, out = write_tables(tmp_path / "in", stored_events=rejects), tmp_path / "out"
+    assert metric_jobs.metrics_backfill(spark, data, output_dir=str(out)).isEmpty()
+    assert reports(out) == [{"rejected_events": 2, "loaded_rows": 0, "total_rows": 0}]
+
+
 def test_how_updates_are_cut_into_batches_does_not_matter(spark, datasets):
     one, many = (metric_jobs.metrics_upsert(spark, datasets["awkward"], batches=n) for n in (1, 4))
     assert rows_of(one) == rows_of(many)
