@@ -2,7 +2,8 @@
 
 A line names one partner at most, the earliest document that has it, so pairs never outnumber lines.
 Rare lines in common show that two documents overlap. Frequent lines show it only by their bulk,
-which spares a lone boilerplate line and still finds a text that was copied a million times.
+which spares a lone boilerplate line and still finds a text that was copied a million times. A whole
+text names a partner likewise, so a copy meets its original even if all its lines are older still.
 Pairs are aligned on line digests alone; texts are shuffled once, to delete the common blocks.
 """
 
@@ -30,7 +31,8 @@ def remove_common_blocks(
     Lines end at a line feed, are numbered from 0, and compare without surrounding blanks, tabs and
     carriage returns. A line is rare if up to `rare_limit` documents have it. A document is aligned
     with each that is the earliest holder of `min_block_bytes` of its rare lines, or of
-    `frequent_bytes` of any of its lines. Aligned blocks of at least `min_block_bytes` go.
+    `frequent_bytes` of any of its lines; its whole text is judged like one long line, too. Aligned
+    blocks of at least `min_block_bytes` go.
 
     Only a lesser id is earlier, so rows with the same id, null or not, take nothing from each
     other. Null and empty texts come back empty.
@@ -38,8 +40,12 @@ def remove_common_blocks(
     rows = texts_of(docs).select("doc_id", *identity(), F.split("text", "\n").alias("lines"))
     outlines = rows.select(*IDENTITY, F.transform("lines", _outline).alias("outline"))
     outlines = materialize(outlines.dropDuplicates(list(IDENTITY)))
-    pairs = _overlapping_pairs(outlines, min_block_bytes, rare_limit, frequent_bytes)
-    removals = materialize(_aligned_lines(materialize(pairs), outlines, min_block_bytes))
+    by_line, by_text = (
+        _overlapping_pairs(parts, min_block_bytes, rare_limit, frequent_bytes)
+        for parts in (_distinct_lines(outlines), _whole_texts(outlines))
+    )
+    pairs = materialize(by_line.union(by_text)).distinct()
+    removals = materialize(_aligned_lines(pairs, outlines, min_block_bytes))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
@@ -106,19 +112,27 @@ def _outline(line: Column) -> Column:
     return F.struct(F.unhex(F.md5(content)).alias("digest"), F.octet_length(content).alias("size"))
 
 
+def _distinct_lines(outlines: DataFrame) -> DataFrame:
+    return outlines.select(*IDENTITY, F.inline(F.array_distinct("outline"))).where("size > 0")
+
+
+def _whole_texts(outlines: DataFrame) -> DataFrame:
+    size = F.aggregate("outline.size", F.lit(0), lambda total, line: total + line)
+    return outlines.select(*IDENTITY, F.col("version").alias("digest"), size.alias("size"))
+
+
 def _overlapping_pairs(
-    outlines: DataFrame, rare_bytes: int, rare_limit: int, frequent_bytes: int
+    parts: DataFrame, rare_bytes: int, rare_limit: int, frequent_bytes: int
 ) -> DataFrame:
-    """The identity of a document, and that of an earlier `source` which it overlaps."""
-    lines = outlines.select(*IDENTITY, F.inline(F.array_distinct("outline"))).where("size > 0")
+    """The identity of a document, and that of an earlier `source` with enough of its `parts`."""
     shared = (
-        lines.groupBy("digest")
+        parts.groupBy("digest")
         .agg(F.count("*").alias("holders"), F.min(F.struct(*IDENTITY)).alias("source"))
         .where(F.col("holders") > 1)
     )
     rare_size = F.sum(F.when(F.col("holders") <= rare_limit, F.col("size")).otherwise(0))
     return (
-        look_up(lines, shared, ["digest"])
+        look_up(parts, shared, ["digest"])
         .where(F.col("source.place") < F.col("place"))
         .groupBy(*IDENTITY, "source")
         .agg(((rare_size >= rare_bytes) | (F.sum("size") >= frequent_bytes)).alias("overlaps"))

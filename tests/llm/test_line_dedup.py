@@ -78,3 +78,15 @@ def test_a_block_of_rare_lines_goes_even_if_each_of_them_is_short():
     rows = [(1, text_of(1, *recipe)), (2, text_of(2, *recipe, 3)), (3, text_of(4, "some salt"))]
     found = rows_of(line_dedup.remove_common_blocks(documents(rows)), "doc_id", "text")
     assert bag(found) == bag([rows[0], (2, text_of(2, 3)), rows[2]])
+
+
+def test_a_copy_goes_whole_even_if_its_lines_first_came_in_another_order():
+    rows = [
+        (1, text_of(1, 2, 3, 4)),
+        (2, text_of(5, 6, 7, 8)),
+        *((number, text_of(4, 1, 2, 3)) for number in (10, 11)),
+        *((number, text_of(8, 5, 6, 7)) for number in range(20, 40)),
+    ]
+    left = {**dict(rows[:2]), 10: text_of(4), 20: text_of(8)}
+    found = rows_of(line_dedup.remove_common_blocks(documents(rows)), "doc_id", "text")
+    assert bag(found) == bag((doc_id, left.get(doc_id, "")) for doc_id, _ in rows)
