@@ -77,9 +77,9 @@ WITH RECURSIVE parts(word, start, stop, previous, token, settled) AS (
 SELECT word, token FROM parts WHERE settled ORDER BY start
 """
 
-# EFBFBD is U+FFFD, the replacement character.
+# EFBFBD is U+FFFD, the replacement character. An ordered list is quicker than ordered `string_agg`.
 _CONCATENATE_TOKENS = """
-SELECT text, unhex(string_agg(coalesce(hex, 'EFBFBD'), '' ORDER BY position)) AS bytes
+SELECT text, unhex(array_to_string(list(coalesce(hex, 'EFBFBD') ORDER BY position), '')) AS bytes
 FROM text_tokens LEFT JOIN spellings USING (token)
 GROUP BY text
 """
