@@ -164,7 +164,8 @@ def split_texts(texts: pa.Array, pattern: str) -> pa.ListArray:
 
     def split(text: str, has_newer: bool) -> list[str]:
         if not has_newer:
-            return word.findall(text)
+            # By default, the interpreter's lock is given up and taken again for every match.
+            return word.findall(text, concurrent=False)
         matches = word.finditer(regex.sub(newer, _STAND_IN, text))
         return [text[match.start() : match.end()] for match in matches]
 
