@@ -1,9 +1,8 @@
 """Line deduplication by aligning overlapping documents with patience diff.
 
-A line names one partner at most, the earliest document that has it, so pairs never outnumber lines.
-Rare lines in common show that two documents overlap. Frequent lines show it only by their bulk,
-which spares a lone boilerplate line and still finds a text that was copied a million times. A whole
-text names a partner likewise, so a copy meets its original even if all its lines are older still.
+Every common block is made of shortest runs of lines that reach the least size of a block. Each such
+run names its earliest holder as a partner, however many documents have it. A whole text names a
+partner likewise, so a copy meets its original even if all its lines are older still.
 Pairs are aligned on line digests alone; texts are shuffled once, to delete the common blocks.
 """
 
@@ -14,25 +13,23 @@ from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.llm.arrays import chain_hashes, offsets_of, owners, ranges
 from tallyflow.llm.documents import IDENTITY, identity, look_up, texts_of
 from tallyflow.sources.scratch import materialize, releases_scratch
 
 
 @releases_scratch
-def remove_common_blocks(
-    docs: DataFrame, min_block_bytes: int = 24, rare_limit: int = 8, frequent_bytes: int = 200
-) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, min_block_bytes: int = 24) -> DataFrame:
     """Per row of `docs`: `doc_id`, the remaining `text`, `removed_lines` and their `source_ids`.
 
     Lines end at a line feed, are numbered from 0, and compare without surrounding blanks, tabs and
-    carriage returns. A line is rare if up to `rare_limit` documents have it. A document is aligned
-    with each that is the earliest holder of `min_block_bytes` of its rare lines, or of
-    `frequent_bytes` of any of its lines; its whole text is judged like one long line, too. Aligned
-    blocks of at least `min_block_bytes` go.
+    carriage returns. A document is aligned with the earliest holder of each of its shortest runs of
+    `min_block_bytes`, and of its whole text. Aligned blocks of at least `min_block_bytes` go.
 
     Only a lesser id is earlier, so rows with the same id, null or not, take nothing from each
     other. Null and empty texts come back empty.
@@ -40,11 +37,9 @@ def remove_common_blocks(
     rows = texts_of(docs).select("doc_id", *identity(), F.split("text", "\n").alias("lines"))
     outlines = rows.select(*IDENTITY, F.transform("lines", _outline).alias("outline"))
     outlines = materialize(outlines.dropDuplicates(list(IDENTITY)))
-    by_line, by_text = (
-        _overlapping_pairs(parts, min_block_bytes, rare_limit, frequent_bytes)
-        for parts in (_distinct_lines(outlines), _whole_texts(outlines))
-    )
-    pairs = materialize(by_line.union(by_text)).distinct()
+    runs = _shortest_runs(outlines, min_block_bytes).union(_whole_texts(outlines, min_block_bytes))
+    shared = materialize(_shared_runs(materialize(runs)))
+    pairs = _earlier_partners(shared)
     removals = materialize(_aligned_lines(pairs, outlines, min_block_bytes))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
@@ -112,32 +107,75 @@ def _outline(line: Column) -> Column:
     return F.struct(F.unhex(F.md5(content)).alias("digest"), F.octet_length(content).alias("size"))
 
 
-def _distinct_lines(outlines: DataFrame) -> DataFrame:
-    return outlines.select(*IDENTITY, F.inline(F.array_distinct("outline"))).where("size > 0")
+def _shortest_runs(outlines: DataFrame, min_bytes: int) -> DataFrame:
+    """Each `line` of a document, with the hash of each `run` that just brings it to `min_bytes`.
 
+    A block that has the line contains one of these runs, so only their holders can remove it.
+    """
+
+    def hash_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch["size"].value_lengths().to_numpy()
+            hashes = batch["hash"].flatten().to_numpy().view(np.uint64)
+            line, first, last = _runs_around(batch["size"].flatten().to_numpy(), counts, min_bytes)
+            steps = np.cumsum(chain_hashes(np.roll(hashes, 1), hashes))
+            run, text = hashes[first] + steps[last] - steps[first], owners(counts)[line]
+            yield (
+                batch.select(list(IDENTITY))
+                .take(text)
+                .append_column("run", pa.array(run.view(np.int64)))
+                .append_column("line", pa.array(line - offsets_of(counts)[text], pa.int32()))
+            )
+
+    hashed = F.transform("outline.digest", lambda digest: F.xxhash64(digest)).alias("hash")
+    return outlines.select(*IDENTITY, hashed, "outline.size").mapInArrow(
+        hash_partition, "place long, version long, run long, line int"
+    )
 
-def _whole_texts(outlines: DataFrame) -> DataFrame:
-    size = F.aggregate("outline.size", F.lit(0), lambda total, line: total + line)
-    return outlines.select(*IDENTITY, F.col("version").alias("digest"), size.alias("size"))
 
+def _runs_around(sizes: np.ndarray, counts: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Three rows: a line, and the first and last of a run of `min_bytes` with no other to spare.
 
-def _overlapping_pairs(
-    parts: DataFrame, rare_bytes: int, rare_limit: int, frequent_bytes: int
-) -> DataFrame:
-    """The identity of a document, and that of an earlier `source` with enough of its `parts`."""
-    shared = (
-        parts.groupBy("digest")
-        .agg(F.count("*").alias("holders"), F.min(F.struct(*IDENTITY)).alias("source"))
-        .where(F.col("holders") > 1)
+    The texts have `counts` lines each. Such a run starts or ends at the line, or needs both ends.
+    """
+    lines, ends, text = np.arange(len(sizes)), offsets_of(sizes), owners(counts)
+    last = np.maximum(np.searchsorted(ends, ends[:-1] + min_bytes) - 1, lines)
+    first = np.minimum(np.searchsorted(ends, ends[1:] - min_bytes, side="right") - 1, lines)
+    borders = offsets_of(counts)
+    opening = lines[last < borders[text + 1]]
+    closing = lines[(first >= borders[text]) & (first < lines)]
+    tight = opening[first[last[opening]] == opening]
+    inner = (last[tight] - tight - 1).clip(0)
+    around = np.repeat(tight, inner)
+    return np.hstack(
+        [
+            (opening, opening, last[opening]),
+            (closing, first[closing], closing),
+            (ranges(tight + 1, inner), around, last[around]),
+        ]
     )
-    rare_size = F.sum(F.when(F.col("holders") <= rare_limit, F.col("size")).otherwise(0))
-    return (
-        look_up(parts, shared, ["digest"])
-        .where(F.col("source.place") < F.col("place"))
-        .groupBy(*IDENTITY, "source")
-        .agg(((rare_size >= rare_bytes) | (F.sum("size") >= frequent_bytes)).alias("overlaps"))
-        .where("overlaps")
+
+
+def _whole_texts(outlines: DataFrame, min_bytes: int) -> DataFrame:
+    """Each text of at least `min_bytes` as one more `run` of its first `line`."""
+    size = F.aggregate("outline.size", F.lit(0), lambda total, line: total + line)
+    run, line = F.col("version").alias("run"), F.lit(0).alias("line")
+    return outlines.where(size >= min_bytes).select(*IDENTITY, run, line)
+
+
+def _shared_runs(runs: DataFrame) -> DataFrame:
+    """The `runs` that stand in several places, with their earliest holder as `source`."""
+    earliest = (
+        runs.groupBy("run")
+        .agg(F.min(F.struct(*IDENTITY)).alias("source"), F.max("place").alias("last"))
+        .where(F.col("source.place") < F.col("last"))
     )
+    # Grows with the corpus, though few enough runs are shared that it could pass for small.
+    return look_up(runs, earliest.drop("last").hint("merge"), ["run"])
+
+
+def _earlier_partners(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("source.place") < F.col("place")).select(*IDENTITY, "source").distinct()
 
 
 def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int) -> DataFrame:

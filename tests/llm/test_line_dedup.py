@@ -30,7 +30,7 @@ def test_unique_lines_anchor_the_alignment_and_repeated_ones_follow():
     assert line_dedup.patience_diff("A---", "---A") == [(0, 3)]
 
 
-def test_planted_blocks_go_and_lone_boilerplate_stays():
+def test_planted_blocks_and_boilerplate_stay_only_where_they_came_first():
     notice = "All rights reserved by whoever wrote this."
     rows = [
         (1, text_of(1, 2, "", "ok", 3, 4)),
@@ -44,6 +44,7 @@ def test_planted_blocks_go_and_lone_boilerplate_stays():
     cut = {
         3: (text_of(8, 9), [1, 2, 3, 4, 6, 7], [1, 2]),
         5: (text_of(4), [1, 2], [1]),
+        **{number: (text_of(number), [1], [100]) for number in range(101, 120)},
         **{number: (text_of(number), [1, 2, 3, 4], [200]) for number in range(201, 240)},
     }
     expected = [(doc_id, *cut.get(doc_id, (text, [], []))) for doc_id, text in rows]
@@ -90,3 +91,13 @@ def test_a_copy_goes_whole_even_if_its_lines_first_came_in_another_order():
     left = {**dict(rows[:2]), 10: text_of(4), 20: text_of(8)}
     found = rows_of(line_dedup.remove_common_blocks(documents(rows)), "doc_id", "text")
     assert bag(found) == bag((doc_id, left.get(doc_id, "")) for doc_id, _ in rows)
+
+
+def test_a_small_block_or_text_goes_however_many_documents_have_it():
+    recipe, note = ("two eggs", "a cup of flour", "some salt"), "closed on Monday\nopen on Friday"
+    rows = [(number, text_of(number, *recipe, number + 100)) for number in range(30)]
+    rows += [(number, note) for number in range(30, 60)]
+    left = {number: text_of(number, number + 100) for number in range(1, 30)}
+    left.update([rows[0], rows[30]])
+    found = rows_of(line_dedup.remove_common_blocks(documents(rows)), "doc_id", "text")
+    assert bag(found) == bag((doc_id, left.get(doc_id, "")) for doc_id, _ in rows)
