@@ -1,8 +1,10 @@
 """Line deduplication by aligning overlapping documents with patience diff.
 
-Every common block is made of shortest runs of lines that reach the least size of a block. Each such
-run names its earliest holder as a partner, however many documents have it. A whole text names a
-partner likewise, so a copy meets its original even if all its lines are older still.
+Every common block is made of shortest runs of lines that reach the least size of a block, so only
+the holders of a document's runs can take lines from it. It meets each run's earliest holder first,
+which mostly removes the run. While a line stays, ever more holders of its runs are tried, and at
+last all of them. So the same lines go as if all pairs of documents were aligned.
+
 Pairs are aligned on line digests alone; texts are shuffled once, to delete the common blocks.
 """
 
@@ -20,16 +22,19 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.arrays import chain_hashes, offsets_of, owners, ranges
 from tallyflow.llm.documents import IDENTITY, identity, look_up, texts_of
+from tallyflow.operators.skew import matching
 from tallyflow.sources.scratch import materialize, releases_scratch
 
+_WIDENING = 8
+
 
 @releases_scratch
 def remove_common_blocks(docs: DataFrame, min_block_bytes: int = 24) -> DataFrame:
     """Per row of `docs`: `doc_id`, the remaining `text`, `removed_lines` and their `source_ids`.
 
     Lines end at a line feed, are numbered from 0, and compare without surrounding blanks, tabs and
-    carriage returns. A document is aligned with the earliest holder of each of its shortest runs of
-    `min_block_bytes`, and of its whole text. Aligned blocks of at least `min_block_bytes` go.
+    carriage returns. What goes is every block of at least `min_block_bytes` that aligns with any
+    earlier document. The `source_ids` account for all removed lines; others may have them, too.
 
     Only a lesser id is earlier, so rows with the same id, null or not, take nothing from each
     other. Null and empty texts come back empty.
@@ -39,8 +44,14 @@ def remove_common_blocks(docs: DataFrame, min_block_bytes: int = 24) -> DataFram
     outlines = materialize(outlines.dropDuplicates(list(IDENTITY)))
     runs = _shortest_runs(outlines, min_block_bytes).union(_whole_texts(outlines, min_block_bytes))
     shared = materialize(_shared_runs(materialize(runs)))
-    pairs = _earlier_partners(shared)
-    removals = materialize(_aligned_lines(pairs, outlines, min_block_bytes))
+    removals = materialize(
+        _common_lines(shared, outlines, min_block_bytes)
+        .groupBy(*IDENTITY)
+        .agg(
+            F.sort_array(F.collect_set("line")).alias("removed_lines"),
+            F.sort_array(F.collect_set("source_id")).alias("source_ids"),
+        )
+    )
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
@@ -164,22 +175,48 @@ def _whole_texts(outlines: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _shared_runs(runs: DataFrame) -> DataFrame:
-    """The `runs` that stand in several places, with their earliest holder as `source`."""
+    """The `runs` that stand in several places, with their `mentions` and earliest `source`."""
     earliest = (
         runs.groupBy("run")
-        .agg(F.min(F.struct(*IDENTITY)).alias("source"), F.max("place").alias("last"))
+        .agg(
+            F.min(F.struct(*IDENTITY)).alias("source"),
+            F.max("place").alias("last"),
+            F.count("*").alias("mentions"),
+        )
         .where(F.col("source.place") < F.col("last"))
     )
     # Grows with the corpus, though few enough runs are shared that it could pass for small.
     return look_up(runs, earliest.drop("last").hint("merge"), ["run"])
 
 
-def _earlier_partners(runs: DataFrame) -> DataFrame:
-    return runs.where(F.col("source.place") < F.col("place")).select(*IDENTITY, "source").distinct()
+def _common_lines(shared: DataFrame, outlines: DataFrame, min_block_bytes: int) -> DataFrame:
+    """`_aligned_lines` of enough pairs that no other pair would add a line."""
+    pending = shared.where(F.col("source.place") < F.col("place"))
+    found = newest = materialize(_aligned_lines(pending, outlines, min_block_bytes))
+    lots = 1
+    while True:
+        pending = pending.where(F.col("mentions") > lots).drop("source")
+        pending = materialize(pending.join(newest.hint("merge"), [*IDENTITY, "line"], "left_anti"))
+        if pending.isEmpty():
+            return found
+        lots *= _WIDENING
+        sources = _earliest_per_lot(matching(shared, pending.select("run")), lots)
+        pairs = look_up(pending, sources, ["run"]).where(F.col("source.place") < F.col("place"))
+        newest = materialize(_aligned_lines(pairs, outlines, min_block_bytes))
+        found = found.union(newest)
+
+
+def _earliest_per_lot(shared: DataFrame, lots: int) -> DataFrame:
+    """Per `run`, a `source` from each of so many `lots` of its holders; all, if it has no more."""
+    holder = F.struct(*IDENTITY)
+    lot = F.pmod(F.xxhash64(*IDENTITY), F.lit(lots))
+    alone = F.when(F.col("mentions") <= lots, holder)
+    earliest = shared.groupBy("run", lot, alone).agg(F.min(holder).alias("source"))
+    return earliest.select("run", "source")
 
 
 def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int) -> DataFrame:
-    """Per document with a common block: its identity, `removed_lines` and `source_ids`."""
+    """Each `line` in a block that a document shares with its `source`, and that `source_id`."""
 
     def align_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,16 +233,13 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int)
         F.col("outline.digest").alias("earlier"),
     )
     return (
-        pairs.join(outlines, list(IDENTITY))
-        .join(sources, "source")
+        pairs.select(*IDENTITY, "source")
+        .distinct()
+        .join(outlines.hint("merge"), list(IDENTITY))
+        .join(sources.hint("merge"), "source")
         .select(*IDENTITY, "source_id", "earlier", "outline.digest", "outline.size")
         .mapInArrow(align_partition, "place long, version long, source_id long, lines array<int>")
-        .withColumn("line", F.explode("lines"))
-        .groupBy(*IDENTITY)
-        .agg(
-            F.sort_array(F.collect_set("line")).alias("removed_lines"),
-            F.sort_array(F.collect_set("source_id")).alias("source_ids"),
-        )
+        .select(*IDENTITY, "source_id", F.explode("lines").alias("line"))
     )
 
 

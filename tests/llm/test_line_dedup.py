@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import pairwise
 
 from hypothesis import given, settings
@@ -15,6 +16,20 @@ def text_of(*lines):
     return "\n".join(line if isinstance(line, str) else prose(line, 12) for line in lines)
 
 
+def all_pairs_removals(rows):
+    """Each id with the lines that go when its text is aligned with every earlier one."""
+    for doc_id, text in rows:
+        lines, gone = text.split("\n"), set()
+        for earlier in (other.split("\n") for other_id, other in rows if other_id < doc_id):
+            blocks = {}
+            for row, column in line_dedup.patience_diff(earlier, lines):
+                blocks[row, column] = [*blocks.pop((row - 1, column - 1), []), column]
+            for block in blocks.values():
+                if sum(len(lines[at]) for at in block) >= 24:
+                    gone.update(block)
+        yield doc_id, sorted(gone)
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abcdef", max_size=20), st.text("abcdef", max_size=20))
 def test_an_alignment_pairs_equal_lines_in_order(earlier, later):
@@ -101,3 +116,26 @@ def test_a_small_block_or_text_goes_however_many_documents_have_it():
     left.update([rows[0], rows[30]])
     found = rows_of(line_dedup.remove_common_blocks(documents(rows)), "doc_id", "text")
     assert bag(found) == bag((doc_id, left.get(doc_id, "")) for doc_id, _ in rows)
+
+
+def test_a_footer_goes_even_if_each_of_its_lines_first_came_elsewhere():
+    footer = [f"footer line {number}" for number in range(10)]
+    rows = [(number, text_of(number, line)) for number, line in enumerate(footer)]
+    rows += [(number, text_of(number, *footer)) for number in range(10, 40)]
+    found = rows_of(line_dedup.remove_common_blocks(documents(rows)), "doc_id", "text")
+    assert bag(found) == bag([*rows[:11], *((number, text_of(number)) for number in range(11, 40))])
+
+
+def test_a_block_goes_whole_even_if_its_earliest_holder_has_another_order():
+    rows = [(1, text_of(4, 3, 2, 1))]
+    rows += [(number, text_of(number, 1, 2, 3, 4)) for number in range(10, 40)]
+    found = dict(rows_of(line_dedup.remove_common_blocks(documents(rows)), "doc_id", "text"))
+    assert all(found[number] == text_of(number) for number in range(11, 40))
+
+
+def test_jumbled_lines_lose_what_aligning_all_pairs_finds():
+    dice = random.Random(3)
+    lines = ["", "", *(prose(seed, words) for seed, words in enumerate([1, 1, 2, 3, 4, 9] * 3))]
+    rows = [(at, "\n".join(dice.choices(lines, k=dice.randint(1, 12)))) for at in range(200)]
+    found = rows_of(line_dedup.remove_common_blocks(documents(rows)), "doc_id", "removed_lines")
+    assert bag(found) == bag(all_pairs_removals(rows))
