@@ -1,10 +1,10 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a model of the corpus.
 
 Word counts over all documents give the vocabulary. The commonest words are tokens of their own; the
-rest share a token with words that start alike, and split its probability evenly. As usual for a
-masked model, training hides a share of the positions in every document. These windows are dealt to
-shards; each task trains a copy of the network on one, and Spark averages the copies after every
-phase. Scoring masks every position in turn.
+rest share a token with words that start alike, and split its probability by their smoothed counts,
+which stay in a Spark table. As usual for a masked model, training hides a share of the positions in
+every document. These windows are dealt to shards; each task trains a copy of the network on one,
+and Spark averages the copies after every phase. Scoring masks every position in turn.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import even_cuts, owners, ranges, scramble
-from tallyflow.llm.documents import small_batches, spread, texts_of
+from tallyflow.llm.arrays import as_lists, even_cuts, owners, ranges, scramble
+from tallyflow.llm.documents import look_up, small_batches, spread, texts_of
 from tallyflow.llm.shared import Shared
 from tallyflow.llm.window_network import Network, Shape
 from tallyflow.llm.words import split_tokens, bytes_of
@@ -33,26 +33,35 @@ _BATCHES_PER_COUNT = 32
 _SHARD_WINDOWS = 2**19
 _SHUFFLED_BYTES = 2**22
 
+# Logarithms are summed as whole multiples of this, so that their order doesn't matter.
+_LOG_UNIT = 2.0**-28
+
 
 class Vocabulary(NamedTuple):
-    """The keys of the `common` words, and how many distinct words each token stands for."""
+    """The keys of the `common` words, and per token the `weights` that its words share.
+
+    A common word weighs 1, and any other word one more than its count.
+    """
 
     shape: Shape
     common: pd.Index
-    spellings: np.ndarray
+    weights: np.ndarray
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all `texts`, end to end, and how many each text has."""
-        keys, sizes = _word_keys(texts, self.shape)
+    def tokens(self, keys: np.ndarray) -> np.ndarray:
+        """The tokens of the words with these `keys`."""
         rank, classes = self.common.get_indexer(keys), _rare_classes(self.shape)
-        return np.where(rank < 0, keys & (classes - 1), classes + rank).astype(np.uint16), sizes
+        return np.where(rank < 0, keys & (classes - 1), classes + rank).astype(np.uint16)
 
 
 class MaskedModel(NamedTuple):
-    """A vocabulary and the parameters of its network. The shape alone decides their size."""
+    """A vocabulary and its network's parameters, of fixed size, and the counts of all words.
+
+    `word_counts` is a table in scratch space, which lasts as long as the enclosing `scratch_scope`.
+    """
 
     vocabulary: Vocabulary
     parameters: np.ndarray
+    word_counts: DataFrame
 
 
 def fit(
@@ -62,8 +71,9 @@ def fit(
     if not 2 <= shape.side < 256:
         raise ValueError("the side of the token table must be from 2 to 255")
     texts = spread(texts_of(docs))
+    word_counts = materialize(_word_counts(texts, shape))
+    vocabulary, counts = _vocabulary(word_counts, shape)
     with scratch_scope():
-        vocabulary, counts = _vocabulary(materialize(_word_counts(texts, shape)), shape)
         masked = _masked_windows(texts, Shared(docs.sparkSession, vocabulary), mask_rate, phases)
         masked = materialize(masked)
         shards = max(math.ceil(counts.sum() * mask_rate / phases / _SHARD_WINDOWS), 1)
@@ -72,7 +82,7 @@ def fit(
             windows = masked.select("seed", F.col(f"phase{phase}").alias("windows"))
             dealt = windows.repartition(shards).sortWithinPartitions("seed")
             parameters = _train_phase(dealt, shape, parameters)
-    return MaskedModel(vocabulary, parameters)
+    return MaskedModel(vocabulary, parameters, word_counts)
 
 
 def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -82,23 +92,56 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
     log-probability given both sides. A null, empty or blank text has no tokens, a likelihood of 0
     and a null perplexity. Repeated rows get the same score.
     """
-    shared = Shared(docs.sparkSession, model)
+    # Once written, the serial numbers stay the same however often they are read.
+    scored = _unseen_scores(spread(texts_of(docs)), model)
+    scored = materialize(scored.withColumn("serial", F.monotonically_increasing_id()))
+    # Both the counts and the gains grow with the corpus.
+    words = look_up(
+        scored.select("serial", F.inline("rare")), model.word_counts.hint("merge"), ["key"]
+    )
+    gain = F.sum(F.col("uses") * F.rint(F.log1p("count") / _LOG_UNIT).cast("long")) * _LOG_UNIT
+    gains = words.groupBy("serial").agg(gain.alias("gain"))
+
+    total = F.col("total") + F.coalesce("gain", F.lit(0.0))
+    perplexity = F.exp(F.try_divide(-total, "n_tokens")).alias("pseudo_perplexity")
+    return scored.join(gains.hint("merge"), "serial", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood"), perplexity
+    )
+
+
+def _unseen_scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per row: its `rare` words, and its `total` likelihood if the corpus had none of them."""
+    shared = Shared(texts.sparkSession, (model.vocabulary, model.parameters))
 
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, parameters = shared.value
-        network, surcharge = Network(vocabulary.shape, parameters), np.log(vocabulary.spellings)
+        shape = vocabulary.shape
+        network, surcharge = Network(shape, parameters), np.log(vocabulary.weights)
         for batch in small_batches(batches):
-            tokens, sizes = vocabulary.tokens(batch["text"])
-            windows = _windows(tokens, sizes, np.arange(len(tokens)), vocabulary.shape)
+            keys, sizes = _word_keys(batch["text"], shape)
+            tokens, text = vocabulary.tokens(keys), owners(sizes)
+            windows = _windows(tokens, sizes, np.arange(len(tokens)), shape)
             each = network.log_probabilities(windows) - surcharge[tokens]
-            total = np.bincount(owners(sizes), each, len(sizes)).astype(float)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes, "total": total})
+            is_rare = tokens < _rare_classes(shape)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": sizes,
+                    "total": np.bincount(text, each, len(sizes)).astype(float),
+                    "rare": _uses_by_text(keys[is_rare], text[is_rare], len(sizes)),
+                }
+            )
 
-    scored = spread(texts_of(docs)).mapInArrow(
-        score_partition, "doc_id long, n_tokens long, total double"
-    )
-    perplexity = F.exp(F.try_divide(-F.col("total"), "n_tokens")).alias("pseudo_perplexity")
-    return scored.select("doc_id", "n_tokens", F.col("total").alias("log_likelihood"), perplexity)
+    schema = "doc_id long, n_tokens long, total double, rare array<struct<key: long, uses: long>>"
+    return texts.mapInArrow(score_partition, schema)
+
+
+def _uses_by_text(keys: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
+    """For each of so many `texts`, its distinct `keys` and how often it uses them."""
+    codes, distinct = pd.factorize(keys)
+    pairs, uses = np.unique(text << 32 | codes, return_counts=True)
+    words = pa.record_batch({"key": distinct[pairs & 2**32 - 1], "uses": uses}).to_struct_array()
+    return as_lists(words, np.searchsorted(pairs >> 32, np.arange(texts + 1)))
 
 
 def _rare_classes(shape: Shape) -> int:
@@ -133,12 +176,12 @@ def _vocabulary(word_counts: DataFrame, shape: Shape) -> tuple[Vocabulary, np.nd
     numbers, occurrences, words = (column.to_numpy() for column in totals.columns)
 
     # Each class has room for one word that the corpus doesn't have.
-    counts, spellings = np.zeros(shape.cells), np.ones(shape.cells)
-    counts[numbers], spellings[numbers] = occurrences, words + 1
+    counts, weights = np.zeros(shape.cells), np.ones(shape.cells)
+    counts[numbers], weights[numbers] = occurrences, occurrences + words + 1
     np.subtract.at(counts, keys & (classes - 1), common_counts)
-    np.subtract.at(spellings, keys & (classes - 1), 1)
+    np.subtract.at(weights, keys & (classes - 1), common_counts + 1)
     counts[classes : classes + len(keys)] = common_counts
-    return Vocabulary(shape, pd.Index(keys), spellings), counts
+    return Vocabulary(shape, pd.Index(keys), weights), counts
 
 
 def _windows(tokens: np.ndarray, sizes: np.ndarray, masked: np.ndarray, shape: Shape) -> np.ndarray:
@@ -156,7 +199,8 @@ def _masked_windows(texts: DataFrame, shared: Shared, rate: float, phases: int)
 
     def mask_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            tokens, sizes = shared.value.tokens(batch["text"])
+            keys, sizes = _word_keys(batch["text"], shared.value.shape)
+            tokens = shared.value.tokens(keys)
             draws = scramble(ranges(batch["seed"].to_numpy(), sizes).view(np.uint64)) >> 40
             phase_of = (draws.view(np.int64) * (phases / rate / 2**24)).astype(np.int32)
             columns = {"seed": batch["seed"]}

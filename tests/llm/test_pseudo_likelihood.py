@@ -78,3 +78,20 @@ def test_the_job_scores_odd_rows(spark, tmp_path):
 def test_no_documents_give_no_rows():
     model = pseudo_likelihood.fit(documents([]), SMALL)
     assert pseudo_likelihood.score(documents([]), model).isEmpty()
+
+
+def test_words_without_a_token_of_their_own_share_their_class_by_their_counts():
+    # Made-up words: twelve that fill the small vocabulary, and three that start alike.
+    common = [f"w{number}" for number in range(12)]
+    training = documents([(1, " ".join(common * 200)), (2, "stone " * 99 + "stork " * 4)])
+    model = pseudo_likelihood.fit(training, SMALL)
+    texts = ["stone", "stork", "stoxq", "stone stone w1 stork", "stoxq stoxq w1 stoxq", *common]
+    scored = pseudo_likelihood.score(documents([*enumerate(texts)] * 2), model)
+    rows = rows_of(scored, "doc_id", "log_likelihood")
+    found = dict(rows)
+    assert bag(rows) == bag([*found.items()] * 2)
+    assert found[0] - found[2] == pytest.approx(math.log(100))
+    assert found[1] - found[2] == pytest.approx(math.log(5))
+    assert found[3] - found[4] == pytest.approx(math.log(100 * 100 * 5))
+    single_words = [found[at] for at, text in enumerate(texts) if " " not in text]
+    assert np.exp(single_words).sum() == pytest.approx(1, abs=0.005)
