@@ -2,9 +2,9 @@
 
 Word counts over all documents give the vocabulary. The commonest words are tokens of their own; the
 rest share a token with words that start alike, and split its probability by their smoothed counts,
-which stay in a Spark table. As usual for a masked model, training hides a share of the positions in
-every document. These windows are dealt to shards; each task trains a copy of the network on one,
-and Spark averages the copies after every phase. Scoring masks every position in turn.
+which stay in a Spark table. Training masks every position once, in one of several phases. The
+tokenized texts are dealt to shards; each task builds the windows of one and trains a copy of the
+network, and Spark averages the copies after every phase. Scoring masks every position in turn.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class MaskedModel(NamedTuple):
 
 
 def fit(
-    docs: DataFrame, shape: Shape = Shape(), mask_rate: float = 0.1, phases: int = 3
+    docs: DataFrame, shape: Shape = Shape(), mask_rate: float = 1.0, phases: int = 3
 ) -> MaskedModel:
     """Train on every row of `docs`, masking `mask_rate` of the positions over all `phases`."""
     if not 2 <= shape.side < 256:
@@ -74,14 +74,13 @@ def fit(
     word_counts = materialize(_word_counts(texts, shape))
     vocabulary, counts = _vocabulary(word_counts, shape)
     with scratch_scope():
-        masked = _masked_windows(texts, Shared(docs.sparkSession, vocabulary), mask_rate, phases)
-        masked = materialize(masked)
+        tokenized = materialize(_tokenized(texts, Shared(docs.sparkSession, vocabulary)))
         shards = max(math.ceil(counts.sum() * mask_rate / phases / _SHARD_WINDOWS), 1)
         parameters = Network.from_counts(shape, counts).parameters
+        dealt = tokenized.repartition(shards).sortWithinPartitions("seed")
         for phase in range(phases):
-            windows = masked.select("seed", F.col(f"phase{phase}").alias("windows"))
-            dealt = windows.repartition(shards).sortWithinPartitions("seed")
-            parameters = _train_phase(dealt, shape, parameters)
+            draws = (mask_rate * phase / phases, mask_rate * (phase + 1) / phases)
+            parameters = _train_phase(dealt, shape, parameters, draws)
     return MaskedModel(vocabulary, parameters, word_counts)
 
 
@@ -194,34 +193,28 @@ def _windows(tokens: np.ndarray, sizes: np.ndarray, masked: np.ndarray, shape: S
     return np.column_stack([padded[shape.reach + shift :][firsts] for shift in shifts])
 
 
-def _masked_windows(texts: DataFrame, shared: Shared, rate: float, phases: int) -> DataFrame:
-    """Per row: a `seed` that decides what is masked, and one column of packed windows per phase."""
+def _tokenized(texts: DataFrame, shared: Shared) -> DataFrame:
+    """Per row: its packed `tokens`, and a `seed` that decides in which phase each is masked."""
 
-    def mask_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             keys, sizes = _word_keys(batch["text"], shared.value.shape)
-            tokens = shared.value.tokens(keys)
-            draws = scramble(ranges(batch["seed"].to_numpy(), sizes).view(np.uint64)) >> 40
-            phase_of = (draws.view(np.int64) * (phases / rate / 2**24)).astype(np.int32)
-            columns = {"seed": batch["seed"]}
-            for phase in range(phases):
-                masked = np.flatnonzero(phase_of == phase)
-                windows = _windows(tokens, sizes, masked, shared.value.shape)
-                parts = np.split(windows, np.searchsorted(masked, np.cumsum(sizes)[:-1]))
-                columns[f"phase{phase}"] = pa.array([part.tobytes() for part in parts])
-            yield pa.record_batch(columns)
-
-    schema = ", ".join(["seed long", *(f"phase{phase} binary" for phase in range(phases))])
+            parts = np.split(shared.value.tokens(keys), np.cumsum(sizes)[:-1])
+            packed = pa.array([part.tobytes() for part in parts])
+            yield pa.record_batch({"seed": batch["seed"], "tokens": packed})
+
     seeded = texts.select(F.xxhash64("doc_id", "text").alias("seed"), "text")
-    return seeded.mapInArrow(mask_partition, schema)
+    return seeded.mapInArrow(tokenize_partition, "seed long, tokens binary")
 
 
-def _train_phase(shards: DataFrame, shape: Shape, parameters: np.ndarray) -> np.ndarray:
+def _train_phase(
+    shards: DataFrame, shape: Shape, parameters: np.ndarray, draws: tuple[float, float]
+) -> np.ndarray:
     """The mean, by their numbers of windows, of the networks that the partitions train."""
 
     def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(shape, parameters)
-        if seen := network.train(_shuffled(batches, shape)):
+        if seen := network.train(_masked_windows(batches, shape, *draws)):
             slots, weights = np.arange(len(parameters)), np.full(len(parameters), seen)
             yield pa.record_batch({"slot": slots, "value": network.parameters, "seen": weights})
 
@@ -236,10 +229,16 @@ def _train_phase(shards: DataFrame, shape: Shape, parameters: np.ndarray) -> np.
     return trained
 
 
-def _shuffled(batches: Iterable[pa.RecordBatch], shape: Shape) -> Iterator[np.ndarray]:
+def _masked_windows(
+    batches: Iterable[pa.RecordBatch], shape: Shape, low: float, high: float
+) -> Iterator[np.ndarray]:
+    """The windows, shuffled, of the positions whose draw from [0, 1) lies in [`low`, `high`)."""
     random = np.random.default_rng(0)
     for batch in batches:
-        packed, offsets = bytes_of(batch["windows"])
+        (packed, offsets), seeds = bytes_of(batch["tokens"]), batch["seed"].to_numpy()
         for start, stop in even_cuts(np.diff(offsets), _SHUFFLED_BYTES):
             tokens = np.frombuffer(packed[offsets[start] : offsets[stop]].tobytes(), np.uint16)
-            yield random.permutation(tokens.reshape(-1, 2 * shape.reach + 1))
+            sizes = np.diff(offsets[start : stop + 1]) // tokens.itemsize
+            draws = (scramble(ranges(seeds[start:stop], sizes).view(np.uint64)) >> 40) / 2**24
+            masked = np.flatnonzero((low <= draws) & (draws < high))
+            yield _windows(tokens, sizes, random.permutation(masked), shape)

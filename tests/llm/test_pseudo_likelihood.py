@@ -95,3 +95,17 @@ def test_words_without_a_token_of_their_own_share_their_class_by_their_counts():
     assert found[3] - found[4] == pytest.approx(math.log(100 * 100 * 5))
     single_words = [found[at] for at, text in enumerate(texts) if " " not in text]
     assert np.exp(single_words).sum() == pytest.approx(1, abs=0.005)
+
+
+def test_training_masks_every_position_once(monkeypatch):
+    masked = []
+
+    def record_phase(shards, shape, parameters, draws):
+        batches = shards.toArrow().to_batches()
+        for windows in pseudo_likelihood._masked_windows(batches, shape, *draws):
+            masked.extend(windows[:, 0])
+        return parameters
+
+    monkeypatch.setattr(pseudo_likelihood, "_train_phase", record_phase)
+    pseudo_likelihood.fit(documents((at, f"open{at} close{at}") for at in range(500)))
+    assert len(masked) == len(set(masked)) == 1000
