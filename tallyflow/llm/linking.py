@@ -105,8 +105,9 @@ def _links(tiles: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFra
             ends = np.unique(np.array(links, np.int64).reshape(-1, 2), axis=0)
             yield pa.record_batch({"one": ends[:, 0], "other": ends[:, 1]})
 
+    # Members of large buckets compress so well that their size on disk would invite a broadcast.
     return (
-        tiles.join(payloads, "item")
+        tiles.join(payloads.hint("merge"), "item")
         .groupBy("bucket", "tile")
         .agg(F.collect_list(F.struct("set", "payload")).alias("members"))
         .select("members")

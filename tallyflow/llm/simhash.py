@@ -87,7 +87,8 @@ def drop_near_duplicates(
     classified = _classified(docs, shingle_words, max_distance, _BLOCK_FINGERPRINTS)
     firsts = classified.groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("first"))
     distinct = boxed(docs).dropDuplicates(list(IDENTITY))
-    return distinct.join(firsts.select("first.*"), list(IDENTITY)).select("row.*")
+    # Nearly every document is the first of its component, so these are too many to broadcast.
+    return distinct.join(firsts.select("first.*").hint("merge"), list(IDENTITY)).select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:

@@ -157,6 +157,23 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_per_step(rows: DataFrame) -> list[tuple[str, int]]:
+    """Compute `rows`, and tell for the steps of the plan that ran how many rows each one gave."""
+    rows.collect()
+    counts, steps = [], [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        name, children = step.nodeName(), step.children()
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.metrics().contains("numOutputRows"):
+            counts.append((name, step.longMetric("numOutputRows").value()))
+        steps += (children.apply(index) for index in range(children.size()))
+    return counts
+
+
 def reports(output_dir: Path | str) -> list[dict]:
     """The run reports in a job's output folder, oldest first."""
     files = sorted((Path(output_dir) / "reports").glob("*.json"))

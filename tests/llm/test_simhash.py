@@ -11,6 +11,8 @@ import pytest
 import xxhash
 
 from tallyflow.llm import jobs, simhash
+from tallyflow.sources.scratch import Iterations
+from tests.builders import rows_per_step
 from tests.llm.samples import (
     bag,
     components,
@@ -45,6 +47,19 @@ def expected_rows(rows):
     ]
 
 
+def largest_broadcast(operator, docs, monkeypatch):
+    """The most rows in any broadcast, be it for the result or for an intermediate table."""
+    steps, advance = [], Iterations.advance
+
+    def count_and_advance(iterations, state):
+        steps.extend(rows_per_step(state))
+        return advance(iterations, state)
+
+    monkeypatch.setattr(Iterations, "advance", count_and_advance)
+    steps.extend(rows_per_step(operator(docs)))
+    return max((rows for name, rows in steps if name == "BroadcastExchange"), default=0)
+
+
 @pytest.mark.parametrize("radius", range(5))
 def test_some_mask_misses_any_bits_within_the_radius(radius):
     chosen = np.array(list(combinations(range(64), radius)), np.uint64)
@@ -81,5 +96,10 @@ def test_odd_rows_get_components_and_one_of_each_stays():
     assert bag(rows_of(kept, "doc_id", "text")) == bag(firsts)
 
 
+def test_dropping_near_duplicates_broadcasts_nothing_of_unrelated_documents(monkeypatch):
+    docs = documents((number, prose(number, 30)) for number in range(100))
+    assert largest_broadcast(simhash.drop_near_duplicates, docs, monkeypatch) == 0
+
+
 def test_no_documents_give_no_rows():
     assert simhash.near_duplicates(documents([])).isEmpty()
