@@ -101,5 +101,10 @@ def test_dropping_near_duplicates_broadcasts_nothing_of_unrelated_documents(monk
     assert largest_broadcast(simhash.drop_near_duplicates, docs, monkeypatch) == 0
 
 
+def test_naming_components_broadcasts_nothing_of_unrelated_documents(monkeypatch):
+    docs = documents((number, prose(number, 30)) for number in range(100))
+    assert largest_broadcast(simhash.near_duplicates, docs, monkeypatch) == 0
+
+
 def test_no_documents_give_no_rows():
     assert simhash.near_duplicates(documents([])).isEmpty()
