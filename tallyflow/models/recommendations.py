@@ -2,19 +2,28 @@
 
 Only consecutive purchases of a user are linked, so the links are as many as the purchases, even
 for a user who buys the whole catalogue.
+
+A popular item has both many buyers and many rules, so the pairs of a user and a rule far outgrow
+the purchases. They never become rows: a task adds them up for one *tile*, a block of the users by
+a block of the suggested items, and passes on only each user's best. Every rule counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.measures import row_count
 from tallyflow.operators.ordered import Fold, with_group_folds, with_position, with_previous
 from tallyflow.operators.ranking import top_per_group
-from tallyflow.operators.skew import SplitWindow, has_hot_key
+from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import EVENT_ORDER
-from tallyflow.session import task_count
 from tallyflow.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -28,7 +37,11 @@ _POPULARITY_WEIGHT = 0.0025
 # Nearly every user needs the same few best-seller ranks, so these are broadcast, not shuffled.
 _BROADCAST_RANKS = 1024
 
+# About the most rules, and the most rows of users, that a task holds at once.
+_BLOCK_ROWS = 2**21
+
 _USER_ITEM = ["user_id", "item_id"]
+_TILE = ["user_block", "item_block"]
 
 
 class Recommender:
@@ -47,38 +60,22 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Each user's list: `user_id`, `position`, `item_id` and `score`."""
-        barred = self._best_sellers.select(
-            "item_id", F.col("item_id").alias("suggested"), F.lit(True).alias("is_owned")
-        )
-        effects = self.rules.unionByName(barred, allowMissingColumns=True)
-        # An owned item fans out to its rules, so the rows are first dealt to all tasks.
-        keys = _USER_ITEM if has_hot_key(self._owned, ["user_id"]) else ["user_id"]
-        ruled = (
-            self._owned.repartition(task_count(effects.sparkSession), *keys)
-            .join(effects, "item_id")
-            .select("user_id", "suggested", "confidence", "is_owned")
-            .toDF(*_USER_ITEM, "score", "is_owned")
-        )
-        return self._best(
-            ruled.unionByName(self.baseline.drop("position"), allowMissingColumns=True)
-            .groupBy(*_USER_ITEM)
-            .agg(F.sum("score").alias("score"), F.bool_or("is_owned").alias("is_owned"))
-            .where(F.isnull("is_owned"))
-        )
+        return self._best(_tile_leaders(self._owned, self.baseline, self.rules, self._length))
 
     def hits(self, lists: DataFrame, bought_later: DataFrame) -> dict[str, int]:
         """How many first purchases of known users and items `lists` and the baseline foresaw."""
         targets = (
             bought_later.select(*_USER_ITEM)
             .distinct()
-            .join(self._owned, _USER_ITEM, "left_anti")
+            .join(self._owned.hint("merge"), _USER_ITEM, "left_anti")
             .join(self._owned.select("user_id").distinct(), "user_id", "left_semi")
             .join(self._best_sellers, "item_id", "left_semi")
         )
         contenders = {"model_hits": lists, "baseline_hits": self.baseline}
         for name, listed in contenders.items():
             found = listed.select(*_USER_ITEM, F.col("position").alias(name))
-            targets = targets.join(found, _USER_ITEM, "left")
+            # Lists compress so well that millions of rows would pass for a small table.
+            targets = targets.join(found.hint("merge"), _USER_ITEM, "left")
         counts = (F.count(name).alias(name) for name in contenders)
         return targets.agg(row_count().alias("targets"), *counts).first().asDict()
 
@@ -96,11 +93,79 @@ class Recommender:
         return (
             wanted.join(leading, "rank")
             .unionByName(deeper.join(self._best_sellers, "rank"))
-            .join(self._owned, _USER_ITEM, "left_anti")
+            .join(self._owned.hint("merge"), _USER_ITEM, "left_anti")
             .withColumn("score", _POPULARITY_WEIGHT / rank)
         )
 
 
+def _tile_leaders(
+    owned: DataFrame, baseline: DataFrame, rules: DataFrame, length: int
+) -> DataFrame:
+    """Each user's best `length` new items of every block of items, with their whole `score`."""
+    side = math.ceil(math.sqrt(owned.sparkSession.sparkContext.defaultParallelism))
+    item_blocks = max(side, math.ceil(rules.count() / _BLOCK_ROWS))
+    user_rows = owned.count() + baseline.count() / item_blocks
+    user_blocks = max(2 * side, math.ceil(user_rows / _BLOCK_ROWS))
+
+    # An owned item has rules into any block, and starts from a score that no rule makes up for.
+    barred = owned.withColumns({"score": F.lit(-math.inf), "item_block": _each_of(item_blocks)})
+    favoured = baseline.drop("position").withColumn("item_block", _one_of(item_blocks, "item_id"))
+    seeds = barred.unionByName(favoured).withColumn("user_block", _one_of(user_blocks, "user_id"))
+    tiled_rules = rules.withColumns(
+        {"user_block": _each_of(user_blocks), "item_block": _one_of(item_blocks, "suggested")}
+    )
+    tiles = seeds.groupBy(*_TILE).cogroup(tiled_rules.groupBy(*_TILE))
+    return tiles.applyInArrow(
+        lambda seeds, rules: _score_tile(seeds, rules, length),
+        "user_id string, item_id string, score double",
+    )
+
+
+def _one_of(blocks: int, column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+
+
+def _each_of(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def _score_tile(seeds: pa.Table, rules: pa.Table, length: int) -> pa.Table:
+    """Add the rules of what each user owns to their scores in `seeds`, and keep their best."""
+    seeds = seeds.sort_by([(name, "ascending") for name in _USER_ITEM])
+    ids = [seeds["item_id"], rules["item_id"], rules["suggested"]]
+    items = pa.concat_arrays([column.unique() for column in ids]).unique().sort()
+    seeded, source, suggested = (pc.index_in(c, items).to_numpy().astype(np.intp) for c in ids)
+    by_source = np.argsort(source)
+    suggested, confidence = suggested[by_source], rules["confidence"].to_numpy()[by_source]
+    borders = np.searchsorted(source[by_source], np.arange(len(items) + 1)).tolist()
+    users, seed_counts = seeds["user_id"].value_counts().flatten()
+    seed_scores = seeds["score"].to_numpy()
+
+    totals = np.zeros(len(items))
+    leaders = np.zeros((len(users), length), np.intp)
+    scores = np.full(leaders.shape, -np.inf)
+    for user, (start, stop) in enumerate(pairwise([0, *np.cumsum(seed_counts).tolist()])):
+        known, initial = seeded[start:stop], seed_scores[start:stop]
+        spans = [slice(borders[item], borders[item + 1]) for item in known[initial < 0].tolist()]
+        reached = np.concatenate([*(suggested[span] for span in spans), known])
+        np.add.at(totals, reached, np.concatenate([*(confidence[span] for span in spans), initial]))
+        best = _highest(totals, reached, len(spans) + 1, length)
+        leaders[user, : len(best)], scores[user, : len(best)] = best, totals[best]
+        totals[reached] = 0
+    new = np.nonzero(np.isfinite(scores))
+    columns = [users.take(new[0]), items.take(leaders[new]), scores[new]]
+    return pa.table(columns, names=[*_USER_ITEM, "score"])
+
+
+def _highest(totals: np.ndarray, items: np.ndarray, repeats: int, length: int) -> np.ndarray:
+    """The `length` best of `items`, which has none over `repeats` times; ties go to the least."""
+    if len(items) > (enough := length * repeats):
+        scores = totals[items]
+        items = items[scores >= np.partition(scores, -enough)[-enough]]
+    items = np.unique(items)
+    return items[np.argsort(-totals[items], kind="stable")[:length]]
+
+
 def _rank_by_buyers(owned: DataFrame) -> DataFrame:
     items = materialize(owned.groupBy("item_id").agg((-row_count()).alias("negated_buyers")))
     most_first = SplitWindow.sampled(items, [], ["negated_buyers", "item_id"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 from random import Random
 
 import numpy as np
@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import instant
-from tallyflow.models import forecast, propensity, root_cause
+from tallyflow.models import forecast, propensity, recommendations, root_cause
 from tallyflow.models.error_families import describe_families, family_members
 from tallyflow.models.recommendations import Recommender
 from tallyflow.plans.catalog import jobs_of
@@ -20,7 +20,18 @@ from tallyflow.plans.common import HOLDOUT_START
 from tallyflow.plans.predictions import jobs
 from tallyflow.plans.reliability import jobs as reliability
 from tallyflow.sources.parquet import read_events
-from tests.builders import NOW, at, error, events_frame, listed, purchase, reports, rows_of, view
+from tests.builders import (
+    NOW,
+    at,
+    error,
+    events_frame,
+    listed,
+    purchase,
+    reports,
+    rows_of,
+    rows_per_step,
+    view,
+)
 from tests.comparison import query
 
 samples = pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1"])
@@ -156,6 +167,52 @@ def test_an_item_with_hundreds_of_equally_common_partners_keeps_its_rules():
     assert Recommender(events_frame(*bought)).rules.where("item_id = 'hub'").count() == 300
 
 
+def purchases_in_order(histories):
+    return events_frame(
+        *(
+            purchase(NOW + timedelta(seconds=step), user_id=user, item_id=item)
+            for user, items in histories.items()
+            for step, item in enumerate(items)
+        )
+    )
+
+
+def test_the_rows_behind_recommendations_grow_no_faster_than_the_buyers_of_a_popular_item():
+    def most_rows(buyers):
+        bought = purchases_in_order({f"u-{n}": ["hub", f"item-{n}"] for n in range(buyers)})
+        return max(rows for _, rows in rows_per_step(Recommender(bought).recommend()))
+
+    assert most_rows(1200) <= 4.1 * most_rows(300)
+
+
+@pytest.mark.parametrize("block_rows", [200, 10**6])
+def test_recommendations_are_those_of_all_rules_however_they_are_tiled(block_rows, monkeypatch):
+    monkeypatch.setattr(recommendations, "_BLOCK_ROWS", block_rows)
+    dice = Random(3)
+    catalogue = ["", "É", "\U0001f600", *(f"item-{n}" for n in range(150))]
+    histories = {f"u-{n}": ["hub", *dice.choices(catalogue, k=n % 7)] for n in range(200)}
+    histories |= {"collector": catalogue[2:], "loner": ["unlinked"]}
+
+    links = defaultdict(Counter)
+    for items in histories.values():
+        for one, other in {*pairwise(items), *pairwise(items[::-1])} - {(i, i) for i in items}:
+            links[one][other] += 1
+    buyers = Counter(item for items in histories.values() for item in set(items))
+    best_sellers = sorted(buyers, key=lambda item: (-buyers[item], item))
+    expected = []
+    for user, items in histories.items():
+        scores = Counter()
+        for item in sorted(set(items)):
+            for other, users in links[item].items():
+                scores[other] += users / (links[item].total() + 10)
+        for item in [item for item in best_sellers if item not in items][:10]:
+            scores[item] += 0.0025 / (best_sellers.index(item) + 1)
+        best = sorted(set(scores) - set(items), key=lambda item: (-scores[item], item))[:10]
+        expected += [(user, place, item, scores[item]) for place, item in enumerate(best, 1)]
+
+    assert rows_of(Recommender(purchases_in_order(histories)).recommend()) == sorted(expected)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_compact_and_users_lie_nearest_their_own(spark, datasets, dataset, tmp_path):
     profiles = query(
