@@ -49,14 +49,16 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(), F.struct("*").alias("row"))
 
 
-def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join `rows`, whose keys may be hot, to an aggregate with one row per key.
 
     Adaptive execution splits a join's hot keys only if both sides come straight from a shuffle of
     their own, which is what rebalancing is for. Neither side is ever broadcast: Spark takes
     exploded rows to be as small as the table they came from, and would gather them all in memory.
     """
-    return rows.join(summary.hint("rebalance").hint("merge"), list(keys))
+    return rows.join(summary.hint("rebalance").hint("merge"), list(keys), how)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -52,10 +52,11 @@ def similar_components(seated: DataFrame, payloads: DataFrame, comparer: Compare
     """
     blocks = seated.withColumns({"tile": _lot("blocks"), "set": F.col("item")})
     components = connected_components(_links(blocks, payloads, comparer))
-    if seated.where(F.col("blocks") > 1).isEmpty():
+    split = seated.where(F.col("blocks") > 1)
+    if split.isEmpty():
         return components.toDF("item", "component")
 
-    split = seated.where(F.col("blocks") > 1).join(components.toDF("item", "set"), "item", "left")
+    split = look_up(split, components.toDF("item", "set"), ["item"], "left")
     split = materialize(split.withColumn("set", F.coalesce("set", "item")))
     missed = materialize(_links(_tiles_across_sets(split), payloads, comparer))
     if not missed.isEmpty():

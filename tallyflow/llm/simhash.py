@@ -127,7 +127,7 @@ def _classified(docs: DataFrame, shingle_words: int, distance: int, block_size:
     )
     linked = link_fingerprints(materialize(prints.select("item").distinct()), distance, block_size)
     return materialize(
-        prints.join(linked, "item", "left")
+        look_up(prints, linked, ["item"], "left")
         .withColumn("component", F.coalesce("component", "item"))
         .withColumnRenamed("item", "fingerprint")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -106,5 +107,20 @@ def test_naming_components_broadcasts_nothing_of_unrelated_documents(monkeypatch
     assert largest_broadcast(simhash.near_duplicates, docs, monkeypatch) == 0
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        pytest.param(simhash.near_duplicates, id="naming"),
+        pytest.param(partial(simhash.near_duplicates, block_size=2), id="naming in blocks"),
+        pytest.param(simhash.drop_near_duplicates, id="dropping"),
+    ],
+)
+def test_linked_fingerprints_are_never_broadcast(operator, monkeypatch):
+    rows = [(number, edited(prose(number // 5, 1500), number)) for number in range(20)]
+    _, prints, names = zip(*expected_rows(rows))
+    assert len(set(prints)) > len(set(names))
+    assert largest_broadcast(operator, documents(rows), monkeypatch) == 0
+
+
 def test_no_documents_give_no_rows():
     assert simhash.near_duplicates(documents([])).isEmpty()
