fluency_scores: shuffle the training tokens once, not per phase

Symptom: Scoring fluency shuffles almost four times its input.
Evidence: Each of the three training phases is its own query and deals and sorts all tokens again: 3 x 56 of 392 MB shuffled on 0.10 GB of documents.
Fix: Keep the dealt shards on the executors' disks while the phases run, and release them afterwards. Shards and row order stay, so the model is the same; a lost shard is recomputed from the token table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 772 -> 660 s, shuffle 1.98 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.18 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 528 -> 130 MB; at 6 GB of input CPU 5517 -> 5164 s, shuffle 20.81 -> 7.97 GB, spill 0.00 -> 0.00 GB, read 32.24 -> 31.42 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 675 -> 537 MB; with hot keys, at 0.6 GB of input CPU 373 -> 298 s, shuffle 0.67 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.98 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 214 -> 117 MB.

@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,9 +79,14 @@ def fit(
         shards = max(math.ceil(counts.sum() * mask_rate / phases / _SHARD_WINDOWS), 1)
         parameters = Network.from_counts(shape, counts).parameters
         dealt = tokenized.repartition(shards).sortWithinPartitions("seed")
-        for phase in range(phases):
-            draws = (mask_rate * phase / phases, mask_rate * (phase + 1) / phases)
-            parameters = _train_phase(dealt, shape, parameters, draws)
+        # Each phase is a query of its own, which would shuffle and sort all tokens again.
+        dealt.persist(StorageLevel.DISK_ONLY)
+        try:
+            for phase in range(phases):
+                draws = (mask_rate * phase / phases, mask_rate * (phase + 1) / phases)
+                parameters = _train_phase(dealt, shape, parameters, draws)
+        finally:
+            dealt.unpersist()
     return MaskedModel(vocabulary, parameters, word_counts)
 
 

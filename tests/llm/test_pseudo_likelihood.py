@@ -10,6 +10,7 @@ import pytest
 
 from tallyflow.llm import jobs, pseudo_likelihood
 from tallyflow.llm.window_network import Network, Shape
+from tests.builders import rows_per_step
 from tests.llm.samples import bag, documents, odd_documents, prose, rows_of
 
 SMALL = Shape(side=4, reach=1, embedding=3, hidden=5)
@@ -109,3 +110,23 @@ def test_training_masks_every_position_once(monkeypatch):
     monkeypatch.setattr(pseudo_likelihood, "_train_phase", record_phase)
     pseudo_likelihood.fit(documents((at, f"open{at} close{at}") for at in range(500)))
     assert len(masked) == len(set(masked)) == 1000
+
+
+def test_the_phases_share_one_shuffle_and_train_as_if_each_had_its_own(monkeypatch):
+    docs = documents([*odd_documents(), *((at % 30, paired_words(at)) for at in range(40))])
+    train_phase, used, sources = pseudo_likelihood._train_phase, [], set()
+
+    def record_phase(shards, *arguments):
+        used.append(shards)
+        sources.update(step for step, _ in rows_per_step(shards.select("seed")))
+        assert not shards.storageLevel.useMemory
+        return train_phase(shards, *arguments)
+
+    monkeypatch.setattr(pseudo_likelihood, "_SHARD_WINDOWS", 8192)
+    monkeypatch.setattr(pseudo_likelihood, "_train_phase", record_phase)
+    parameters = pseudo_likelihood.fit(docs, SMALL).parameters
+    assert sources == {"InMemoryTableScan"}
+    assert not any(shards.storageLevel.useDisk for shards in used)
+
+    monkeypatch.setattr(type(docs), "persist", lambda rows, _: rows)
+    assert pseudo_likelihood.fit(docs, SMALL).parameters.tolist() == parameters.tolist()
