fluency_scores: join only the infrequent words to their counts

Symptom: Scoring shuffles more than the documents weigh, only to look up word counts.
Evidence: On 0.51 GB, 46.1 million pairs of document and word go through the join and its sum, 680 MB. Nine in ten are for the 262,144 most frequent words.
Fix: Scoring tasks get the counts of at most that many words, 4 MB at any corpus size, and sum their share on the spot. All other words are joined as before. The sums are whole numbers, so no score depends on the cut.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 772 -> 660 s, shuffle 1.98 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.18 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 528 -> 130 MB; at 6 GB of input CPU 5517 -> 5164 s, shuffle 20.81 -> 7.97 GB, spill 0.00 -> 0.00 GB, read 32.24 -> 31.42 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 675 -> 537 MB; with hot keys, at 0.6 GB of input CPU 373 -> 298 s, shuffle 0.67 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.98 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 214 -> 117 MB.

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.arrays import as_lists, even_cuts, owners, ranges, scramble
@@ -34,6 +34,9 @@ _BATCHES_PER_COUNT = 32
 _SHARD_WINDOWS = 2**19
 _SHUFFLED_BYTES = 2**22
 
+# Scoring tasks hold at most this many words, 4 MB however large the corpus. The rest are joined.
+_FREQUENT_WORDS = 2**18
+
 # Logarithms are summed as whole multiples of this, so that their order doesn't matter.
 _LOG_UNIT = 2.0**-28
 
@@ -98,28 +101,50 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
     and a null perplexity. Repeated rows get the same score.
     """
     # Once written, the serial numbers stay the same however often they are read.
-    scored = _unseen_scores(spread(texts_of(docs)), model)
+    scored = _unseen_scores(spread(texts_of(docs)), model, _frequent_gains(model.word_counts))
     scored = materialize(scored.withColumn("serial", F.monotonically_increasing_id()))
     # Both the counts and the gains grow with the corpus.
     words = look_up(
         scored.select("serial", F.inline("rare")), model.word_counts.hint("merge"), ["key"]
     )
-    gain = F.sum(F.col("uses") * F.rint(F.log1p("count") / _LOG_UNIT).cast("long")) * _LOG_UNIT
-    gains = words.groupBy("serial").agg(gain.alias("gain"))
+    gains = words.groupBy("serial").agg(F.sum(F.col("uses") * _gain()).alias("rare_gain"))
 
-    total = F.col("total") + F.coalesce("gain", F.lit(0.0))
+    gain = F.col("frequent_gain") + F.coalesce("rare_gain", F.lit(0))
+    total = F.col("total") + gain * _LOG_UNIT
     perplexity = F.exp(F.try_divide(-total, "n_tokens")).alias("pseudo_perplexity")
     return scored.join(gains.hint("merge"), "serial", "left").select(
         "doc_id", "n_tokens", total.alias("log_likelihood"), perplexity
     )
 
 
-def _unseen_scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
-    """Per row: its `rare` words, and its `total` likelihood if the corpus had none of them."""
-    shared = Shared(texts.sparkSession, (model.vocabulary, model.parameters))
+def _gain() -> Column:
+    """In `_LOG_UNIT`s, how much likelier a word is than an unseen one of its class."""
+    return F.rint(F.log1p("count") / _LOG_UNIT).cast("long")
+
+
+def _frequent_gains(word_counts: DataFrame) -> pd.Series:
+    """The gains, by key, of at most `_FREQUENT_WORDS` words, those with the highest counts.
+
+    The cut is at a power of two, which a histogram finds without sorting the words in one task.
+    """
+    magnitude = F.floor(F.log2("count"))
+    histogram = sorted(word_counts.groupBy(magnitude).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    fitting = [power for (power, _), total in zip(histogram, totals) if total <= _FREQUENT_WORDS]
+    frequent = word_counts.where(magnitude.isin(fitting)).select("key", _gain()).toArrow()
+    keys, gains = (column.to_numpy() for column in frequent.columns)
+    return pd.Series(gains, index=keys)
+
+
+def _unseen_scores(texts: DataFrame, model: MaskedModel, frequent: pd.Series) -> DataFrame:
+    """Per row: its `total` likelihood if the corpus had none of the words that share a token.
+
+    Of those, the `frequent` ones add up to `frequent_gain`, and the others are listed as `rare`.
+    """
+    shared = Shared(texts.sparkSession, (model.vocabulary, model.parameters, frequent))
 
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, parameters = shared.value
+        vocabulary, parameters, gains = shared.value
         shape = vocabulary.shape
         network, surcharge = Network(shape, parameters), np.log(vocabulary.weights)
         for batch in small_batches(batches):
@@ -127,17 +152,25 @@ def _unseen_scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
             tokens, text = vocabulary.tokens(keys), owners(sizes)
             windows = _windows(tokens, sizes, np.arange(len(tokens)), shape)
             each = network.log_probabilities(windows) - surcharge[tokens]
-            is_rare = tokens < _rare_classes(shape)
+            shares_token = tokens < _rare_classes(shape)
+            words, holders = keys[shares_token], text[shares_token]
+            places = gains.index.get_indexer(words)
+            is_rare, frequent_gain = places < 0, np.zeros(len(sizes), np.int64)
+            np.add.at(frequent_gain, holders[~is_rare], gains.to_numpy()[places[~is_rare]])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": sizes,
                     "total": np.bincount(text, each, len(sizes)).astype(float),
-                    "rare": _uses_by_text(keys[is_rare], text[is_rare], len(sizes)),
+                    "frequent_gain": frequent_gain,
+                    "rare": _uses_by_text(words[is_rare], holders[is_rare], len(sizes)),
                 }
             )
 
-    schema = "doc_id long, n_tokens long, total double, rare array<struct<key: long, uses: long>>"
+    schema = (
+        "doc_id long, n_tokens long, total double, frequent_gain long, "
+        "rare array<struct<key: long, uses: long>>"
+    )
     return texts.mapInArrow(score_partition, schema)
 
 

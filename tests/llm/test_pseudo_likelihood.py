@@ -130,3 +130,19 @@ def test_the_phases_share_one_shuffle_and_train_as_if_each_had_its_own(monkeypat
 
     monkeypatch.setattr(type(docs), "persist", lambda rows, _: rows)
     assert pseudo_likelihood.fit(docs, SMALL).parameters.tolist() == parameters.tolist()
+
+
+def test_frequent_words_skip_the_join_and_no_score_depends_on_how_many_do(monkeypatch):
+    # Made-up words: forty that most texts have, and one of each text's own.
+    usual = " ".join(f"w{number}" for number in range(40))
+    rows = [(at, f"{usual} {usual} own{at}") for at in range(50)]
+    model = pseudo_likelihood.fit(documents(rows), SMALL)
+
+    def scores(limit, texts):
+        monkeypatch.setattr(pseudo_likelihood, "_FREQUENT_WORDS", limit)
+        assert len(pseudo_likelihood._frequent_gains(model.word_counts)) <= limit
+        return pseudo_likelihood.score(documents(texts), model)
+
+    assert dict(rows_per_step(scores(64, rows)))["Generate"] == len(rows)
+    joined, *others = (bag(rows_of(scores(n, [*rows, *odd_documents()]))) for n in (0, 64, 1000))
+    assert others == [joined, joined]
