@@ -14,6 +14,7 @@ from tallyflow.functions.events import is_type
 from tallyflow.functions.measures import row_count
 from tallyflow.functions.times import millis_between, utc_date
 from tallyflow.operators.percentiles import exact_percentiles
+from tallyflow.operators.ranking import first_per_group
 from tallyflow.operators.skew import SplitWindow
 from tallyflow.schemas import PAGEVIEW, PURCHASE, SESSION_KEY
 from tallyflow.sources.scratch import materialize
@@ -61,24 +62,31 @@ def step_events(events: DataFrame, keys: Sequence[str], steps: Sequence[Step]) -
     )
 
 
-def reach_times(moments: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
+def reach_times(
+    moments: DataFrame, keys: Sequence[str], step_count: int, per_moment: bool = False
+) -> DataFrame:
     """Per key that did the first step: the array `reached_at`, null for the steps not reached.
 
     `moments` come from `step_events`. A hot key is first cut into chunks of time, and of each only
     the few moments that could matter are kept, so its walk stays short.
+
+    With `per_moment`, the moments of all keys come back beside their key's times, which spares a
+    join by key. Of rows that agree in key, time and step, only the least is kept.
     """
     chunk = SplitWindow.sampled(moments, keys, ["event_ts"]).chunk
-    if chunk is not None:
-        chunked, is_split = moments.withColumn("_chunk", chunk), F.isnotnull("_chunk")
-        thinned = _decisive(chunked.where(is_split), keys, step_count)
-        moments = chunked.where(~is_split).union(thinned).drop("_chunk")
-    reached_at = F.array(*(_reached(0, step) for step in range(step_count)))
-    return (
-        _walk(moments, keys, step_count, [0])
-        .where((F.col("step") == 0) & (F.col("event_ts") == F.col(_reached(0, 0))))
-        .select(*keys, reached_at.alias("reached_at"))
-        .distinct()
-    )
+    if chunk is None:
+        return (_times_per_moment if per_moment else _times_per_key)(moments, keys, step_count)
+
+    chunked, is_split = moments.withColumn("_chunk", chunk), F.isnotnull("_chunk")
+    whole, split = chunked.where(~is_split).drop("_chunk"), chunked.where(is_split)
+    thinned = _decisive(split, keys, step_count).drop("_chunk")
+    if not per_moment:
+        return _times_per_key(whole.union(thinned), keys, step_count)
+
+    # The sample finds at most a few hot keys per task, however many rows there are.
+    hot_times = F.broadcast(_times_per_key(thinned, keys, step_count))
+    hot = _each_moment_once(split.drop("_chunk"), keys).join(hot_times, list(keys), "left")
+    return _times_per_moment(whole, keys, step_count).unionByName(hot)
 
 
 def funnel(
@@ -145,6 +153,25 @@ def user_journeys(events: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def _times_per_key(moments: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
+    return (
+        _walk(moments, keys, step_count, [0])
+        .where((F.col("step") == 0) & (F.col("event_ts") == F.col(_reached(0, 0))))
+        .select(*keys, _reached_at(step_count))
+        .distinct()
+    )
+
+
+def _times_per_moment(moments: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
+    """For keys that aren't hot: one shuffle and one sort serve both to drop copies and to walk."""
+    once = _each_moment_once(moments.repartition(*keys), keys)
+    return _walk(once, keys, step_count, [0]).select(*moments.columns, _reached_at(step_count))
+
+
+def _each_moment_once(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return first_per_group(moments, [*keys, "event_ts", "step"], moments.columns)
+
+
 def _decisive(chunked: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
     """Per chunk, the moments that a walk uses if it comes into the chunk waiting at any step."""
     every_step, chunk = range(step_count), [*keys, "_chunk"]
@@ -176,5 +203,9 @@ def _walk(
     return moments
 
 
+def _reached_at(step_count: int) -> Column:
+    return F.array(*(_reached(0, step) for step in range(step_count))).alias("reached_at")
+
+
 def _reached(entry: int, step: int) -> str:
     return f"_from_{entry}_to_{step}"

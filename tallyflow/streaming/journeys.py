@@ -196,6 +196,7 @@ class _FunnelTracker:
 
     A late event can only make a step's time earlier. An event after the time at which its step was
     reached will therefore never count. It isn't stored, or is pruned once that time has moved.
+    The events that reached the steps are among those kept, so a walk needs no earlier progress.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -209,25 +210,24 @@ class _FunnelTracker:
 
     def update(self, fresh: DataFrame, batch: Batch) -> None:
         """Take in a batch, reading only its users' buckets. Every step can be repeated."""
-        moments = step_events(fresh, ["user_id"], PURCHASE_FUNNEL).distinct()
-        known = _rows_of_users(self.progress, moments)
-        is_new = F.coalesce(F.col("event_ts") < _reached_at(0), F.lit(True))
-        news = materialize(_beside_progress(moments, known).where(is_new))
-
-        # Progress changes only through an event whose preceding step was reached before it.
-        movers = news.where((F.col("step") == 0) | (F.col("event_ts") > _reached_at(-1)))
-        stored = _rows_of_users(self._candidates, movers).select(*moments.columns)
-        news = news.select(*moments.columns)
-        history = materialize(stored.union(matching(news, movers.select("user_id"))))
-        walked = materialize(
-            reach_times(history, ["user_id"], len(STEP_TIMES)).select(
-                "user_id",
-                F.size(F.array_compact("reached_at")).alias("furthest_step"),
-                *(F.get("reached_at", step).alias(name) for step, name in enumerate(STEP_TIMES)),
-            )
+        moments = step_events(fresh, ["user_id"], PURCHASE_FUNNEL)
+        stored = materialize(_rows_of_users(self._candidates, fresh).select(*moments.columns))
+        # If the batch is stored already, there is no telling what it brought, so all counts as new.
+        history = moments.withColumn("is_new", F.lit(True)).union(
+            stored.withColumn("is_new", F.lit(self._candidates.has(batch)))
         )
-        self._candidates.append(_still_useful(news, walked), batch)
-        self.progress.upsert(walked, batch)
+        walked = reach_times(history, ["user_id"], len(STEP_TIMES), per_moment=True).select(
+            *history.columns,
+            F.size(F.array_compact("reached_at")).alias("furthest_step"),
+            *(F.get("reached_at", step).alias(name) for step, name in enumerate(STEP_TIMES)),
+        )
+        news = materialize(walked.where(F.col("is_new") & _could_count()))
+
+        # Progress has changed if a new event reaches a step. It is written first, because an event
+        # is no longer new once it is stored.
+        changed = news.where(F.col("event_ts") == _reached_at()).select(*FUNNEL_PROGRESS.names)
+        self.progress.upsert(changed.distinct(), batch)
+        self._candidates.append(news, batch)
 
         # Pruning at doubling intervals costs as much, in all, as rewriting the table twice.
         if batch.number > 1 and batch.number.bit_count() == 1:
@@ -243,11 +243,14 @@ def _beside_progress(moments: DataFrame, progress: DataFrame) -> DataFrame:
     return moments.join(progress.hint("rebalance"), "user_id", "left")
 
 
-def _reached_at(distance: int) -> Column:
-    """When the user reached the step at that `distance` from the event's own; null if never."""
-    return F.get(F.array(*STEP_TIMES), F.col("step") + distance)
+def _reached_at() -> Column:
+    """When the user reached the event's own step; null if never."""
+    return F.get(F.array(*STEP_TIMES), F.col("step"))
+
+
+def _could_count() -> Column:
+    return F.coalesce(F.col("event_ts") <= _reached_at(), F.lit(True))
 
 
 def _still_useful(moments: DataFrame, progress: DataFrame) -> DataFrame:
-    could_count = F.coalesce(F.col("event_ts") <= _reached_at(0), F.lit(True))
-    return _beside_progress(moments, progress).where(could_count).select(*moments.columns)
+    return _beside_progress(moments, progress).where(_could_count()).select(*moments.columns)

@@ -11,7 +11,9 @@ import pytest
 
 from tallyflow.operators import audience, baskets, funnels, sequences, sessions
 from tallyflow.operators.funnels import Step
-from tests.builders import NOW, at, events_frame, listed, purchase, rows_of, view
+from tallyflow.operators.skew import HOT_KEY_MIN_ROWS
+from tallyflow.session import session_settings
+from tests.builders import NOW, at, events_frame, listed, physical_plan, purchase, rows_of, view
 
 
 def test_a_funnel_may_repeat_a_step_and_equal_times_do_not_advance():
@@ -33,6 +35,35 @@ def test_a_funnel_may_repeat_a_step_and_equal_times_do_not_advance():
     assert rows_of(found, "step", "user_count") == sorted(reached.items())
 
 
+@pytest.mark.parametrize("has_hot_users", [False, True])
+def test_each_moment_comes_back_once_beside_its_users_times(has_hot_users):
+    dice = Random(4)
+    pages = {"busy": "abc", "stuck": "bc"}
+    views = [
+        view(NOW + dice.randrange(90) * timedelta(minutes=1), page, user_id=user)
+        for user in [*[*pages] * 300, *dice.choices([None, "", *"pqrstuvwxyz"], k=40)]
+        for page in dice.choice(pages.get(user, "abcd"))
+    ]
+    steps = [Step("pageview", page) for page in "abc"]
+    moments = funnels.step_events(events_frame(*views), ["user_id"], steps)
+    times = [f"get(reached_at, {step})" for step in range(3)]
+    per_user = funnels.reach_times(moments, ["user_id"], 3).selectExpr("user_id", *times)
+    reached = {user: own for user, *own in listed(per_user)}
+
+    copies = moments.selectExpr("*", "explode(array(2, 1)) AS copy")
+    hot_rows = "100" if has_hot_users else "10000"
+    with session_settings(copies.sparkSession, {HOT_KEY_MIN_ROWS: hot_rows}):
+        found = funnels.reach_times(copies, ["user_id"], 3, per_moment=True)
+    plan = physical_plan(found)
+    if has_hot_users:
+        assert "BroadcastHashJoin" in plan
+    else:
+        assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
+    assert rows_of(found.selectExpr(*copies.columns, *times)) == [
+        (*row, 1, *reached.get(row[0], [None] * 3)) for row in rows_of(moments.distinct())
+    ]
+
+
 def test_a_funnel_needs_a_step():
     with pytest.raises(ValueError, match="at least one step"):
         funnels.funnel(events_frame(), [])

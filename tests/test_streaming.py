@@ -307,6 +307,42 @@ def test_a_batch_of_checkouts_reads_only_the_dates_around_it(feed):
     assert stream.result("abandoned") == [(True,)]
 
 
+def test_a_batch_of_funnel_events_reads_no_progress_and_upserts_only_changed_users(feed):
+    stream = feed(journeys.funnel_progress)
+    stream.send(*(view("12:00", "/products", user_id=user) for user in ("u-1", "u-2", "u-3", "")))
+    earlier = set(stream.output_dir.glob("funnel_progress/*/*/*.parquet"))
+    spoil(earlier)
+    stream.send(
+        view("12:00", "/products", user_id="u-2"),
+        view("11:00", "/cart", user_id="u-3"),
+        view("12:00", "/products", user_id=None),
+        view("12:05", None),
+        *(view("12:10", "/cart", user_id=user) for user in ("u-1", "u-1", "")),
+        view("12:20", "/checkout"),
+    )
+    written = set(stream.output_dir.glob("funnel_progress/*/*/*.parquet")) - earlier
+    rows = [row for file in written for row in pq.ParquetFile(file).read().to_pylist()]
+    assert sorted((row["user_id"], row["furthest_step"]) for row in rows) == [("", 2), ("u-1", 3)]
+
+
+@pytest.mark.parametrize("failing_column", ["furthest_step", "step"])
+def test_funnel_progress_survives_a_crash_at_either_of_its_writes(
+    feed, monkeypatch, failing_column
+):
+    stream, append = feed(journeys.funnel_progress), Table.append
+
+    def append_or_fail(table, rows, batch):
+        return (fail if failing_column in table.schema.names else append)(table, rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is down"):
+        patch.setattr(Table, "append", append_or_fail)
+        stream.send(view("12:00", "/products"), view("12:20", "/checkout"))
+    stream.catch_up()
+    assert stream.result("furthest_step") == [(1,)]
+    stream.send(view("12:10", "/cart"))
+    assert stream.result() == [("u-1", 3, at("12:00"), at("12:10"), at("12:20"), None)]
+
+
 def test_funnel_events_that_can_no_longer_count_are_pruned(spark, feed):
     stream = feed(journeys.funnel_progress)
     stream.send(*(view(f"12:{minute}", "/cart") for minute in range(10, 20)))
