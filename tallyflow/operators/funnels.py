@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.events import is_type
-from tallyflow.functions.measures import row_count
 from tallyflow.functions.times import millis_between, utc_date
 from tallyflow.operators.percentiles import exact_percentiles
 from tallyflow.operators.ranking import first_per_group
@@ -52,13 +51,18 @@ def is_any_step(steps: Sequence[Step]) -> Column:
     return reduce(operator.or_, (step.matches() for step in steps))
 
 
-def step_events(events: DataFrame, keys: Sequence[str], steps: Sequence[Step]) -> DataFrame:
-    """Each `event_ts` at which a non-null key did a `step`, counted from 0."""
+def step_events(
+    events: DataFrame, keys: Sequence[str], steps: Sequence[Step], carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each `event_ts` at which a non-null key did a `step`, counted from 0.
+
+    The columns `carry` come along, null or not.
+    """
     numbers = F.array(*(F.when(step.matches(), number) for number, step in enumerate(steps)))
     return (
         events.where(is_any_step(steps))
-        .select(*keys, "event_ts", F.explode(numbers).alias("step"))
-        .dropna()
+        .select(*keys, *carry, "event_ts", F.explode(numbers).alias("step"))
+        .dropna(subset=[*keys, "event_ts", "step"])
     )
 
 
@@ -90,10 +94,17 @@ def reach_times(
 
 
 def funnel(
-    events: DataFrame, steps: Sequence[Step] = PURCHASE_FUNNEL, by: Sequence[str] = ("user_id",)
+    events: DataFrame,
+    steps: Sequence[Step] = PURCHASE_FUNNEL,
+    by: Sequence[str] = ("user_id",),
+    reached: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per step: the users reaching it, as a count and as shares of earlier steps."""
-    reached = reach_times(step_events(events, by, steps), by, len(steps))
+    """One row per step: the users reaching it, as a count and as shares of earlier steps.
+
+    A caller who has the events' `reach_times` can hand them in as `reached`, to spare the walk.
+    """
+    if reached is None:
+        reached = reach_times(step_events(events, by, steps), by, len(steps))
     counts = F.array(*(F.count(F.get("reached_at", step)) for step in range(len(steps))))
     index, users = F.col("index"), F.col("user_count")
     return (
@@ -128,27 +139,49 @@ def daily_session_funnel(events: DataFrame) -> DataFrame:
     return counts.join(medians.drop("value_count"), "entry_date", "left")
 
 
-def user_journeys(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per user of `events`: their span, the totals of their `sessions`, and how far they came."""
+def journey_times(events: DataFrame) -> DataFrame:
+    """The purchase funnel's `reach_times` per user, and per session that goes all the way.
+
+    A user's own row, which covers all their events, has a null `session_id`.
+    """
+    session, no_session = F.col("session_id"), F.isnull("session_id")
+    counts_for = F.when(no_session, F.array(session)).otherwise(F.array(session, F.lit(None)))
+    moments = step_events(events, ["user_id"], PURCHASE_FUNNEL, carry=["session_id"])
+    moments = moments.withColumn("session_id", F.explode(counts_for))
+    reached = reach_times(moments, SESSION_KEY, len(PURCHASE_FUNNEL))
+    return reached.where(no_session | F.get("reached_at", len(PURCHASE_FUNNEL) - 1).isNotNull())
 
-    def steps_reached(*keys: str) -> DataFrame:
-        moments = step_events(events, keys, PURCHASE_FUNNEL)
-        reached = reach_times(moments, keys, len(PURCHASE_FUNNEL))
-        return reached.select("user_id", F.size(F.array_compact("reached_at")).alias("steps"))
 
-    spans = events.groupBy("user_id").agg(
-        F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")
-    )
-    totals = sessions.groupBy("user_id").agg(
-        row_count().alias("session_count"),
-        *(F.sum(name).alias(name) for name in ("page_count", "purchase_count", "total_spent_usd")),
+def user_journeys(
+    events: DataFrame, sessions: DataFrame, reached: DataFrame | None = None
+) -> DataFrame:
+    """Per user: the span of their `events` and `sessions`, their totals, and how far they came.
+
+    Given the `journey_times` as `reached`, only the events outside any session are needed.
+    """
+    if reached is None:
+        reached = journey_times(events)
+    time, no_session = F.col("event_ts"), F.isnull("session_id")
+    seen = events.select("user_id", time.alias("started_at"), time.alias("ended_at"))
+    progress = reached.select(
+        "user_id",
+        F.when(no_session, F.size(F.array_compact("reached_at"))).alias("steps"),
+        (~no_session).alias("is_converted"),
     )
-    is_complete = F.col("steps") == len(PURCHASE_FUNNEL)
-    by_user = steps_reached(*SESSION_KEY).groupBy("user_id")
     return (
-        spans.join(totals, "user_id", "left")
-        .join(steps_reached("user_id").toDF("user_id", "furthest_step"), "user_id", "left")
-        .join(by_user.agg(F.count_if(is_complete).alias("converted_sessions")), "user_id", "left")
+        sessions.unionByName(seen, allowMissingColumns=True)
+        .unionByName(progress, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(
+            F.min("started_at").alias("first_seen"),
+            F.max("ended_at").alias("last_seen"),
+            F.count("session_id").alias("session_count"),
+            F.sum("page_count").alias("page_count"),
+            F.sum("purchase_count").alias("purchase_count"),
+            F.sum("total_spent_usd").alias("total_spent_usd"),
+            F.max("steps").alias("furthest_step"),
+            F.count_if("is_converted").alias("converted_sessions"),
+        )
         .fillna(0)
     )
 

@@ -93,8 +93,15 @@ def live_archive_journeys(
     table = stores.session_table(spark, folder.path_of("sessions")).create()
     summaries = rollups.stamped(sessions.summarize_sessions(events), name="written_at")
     table.replace(table.partitions(), summaries)
-    write_folder(funnels.funnel(events), folder.path_of("funnel"))
-    return funnels.user_journeys(events, table.read())
+
+    # What the session table can't tell is read several times, so it is taken from the archive once.
+    no_session = F.isnull("session_id")
+    needed = events.where(funnels.is_any_step(funnels.PURCHASE_FUNNEL) | no_session)
+    needed = materialize(needed.select(*schemas.SESSION_KEY, "event_type", "event_ts", "page"))
+    reached = materialize(funnels.journey_times(needed))
+    counts = funnels.funnel(needed, reached=reached.where(no_session))
+    write_folder(counts, folder.path_of("funnel"))
+    return funnels.user_journeys(needed.where(no_session), table.read(), reached)
 
 
 @releases_scratch

@@ -8,11 +8,13 @@ import pytest
 
 from tallyflow.operators import codec, requests, rollups
 from tallyflow.operators.selection import valid
+from tallyflow.operators.skew import HOT_KEY_MIN_ROWS
 from tallyflow.plans.dashboard import jobs as dashboard
 from tallyflow.plans.ingest import jobs as ingest
 from tallyflow.plans.journeys import jobs as journeys
 from tallyflow.plans.streams import jobs as streams
 from tallyflow.plans.workflows import jobs
+from tallyflow.session import session_settings
 from tallyflow.sources.parquet import INPUT_TABLES, read_events, read_table
 from tests.builders import (
     arrow_table,
@@ -21,6 +23,7 @@ from tests.builders import (
     message,
     numbered,
     on_topic,
+    physical_plan,
     purchase,
     rows_of,
     stored,
@@ -105,3 +108,39 @@ def test_a_workflow_resumes_on_a_topic_that_has_grown(spark, tmp_path, job, colu
         add("topic_messages", rows, part)
         found = job(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
     assert rows_of(found, *columns) == expected
+
+
+@pytest.mark.parametrize("hot_rows", ["50", "10000"])
+def test_journeys_and_the_funnel_come_from_one_walk(spark, tmp_path, hot_rows):
+    def browsing(**fields):
+        pages = {"12:00": "/products", "12:01": "/cart", "12:02": "/checkout"}
+        return [view(time, page, **fields) for time, page in pages.items()]
+
+    history = stored(
+        [
+            *browsing(session_id=""),
+            *(view(f"13:{minute:02d}", "/cart", session_id="") for minute in range(60)),
+            view("09:00", None, session_id=None),
+            *browsing(user_id="", session_id=None),
+            *browsing(user_id=None),
+            view("10:00", user_id="u-2", session_id=None),
+            view("11:00", user_id="u-3"),
+        ]
+    )
+    live = [*[purchase("12:03", session_id="")] * 2, purchase("12:04", None, user_id="")]
+    data = write_tables(
+        tmp_path, stored_events=history * 2, topic_messages=on_topic([*map(message, live)])
+    )
+    with session_settings(spark, {HOT_KEY_MIN_ROWS: hot_rows}):
+        found = jobs.live_archive_journeys(spark, data, output_dir=f"{tmp_path}/out")
+
+    assert rows_of(found) == [
+        ("", at("12:00"), at("12:04"), 1, 0, 1, 0.0, 4, 0),
+        ("u-1", at("09:00"), at("13:59"), 1, 63, 2, 20.0, 4, 1),
+        ("u-2", at("10:00"), at("10:00"), 0, 0, 0, 0.0, 0, 0),
+        ("u-3", at("11:00"), at("11:00"), 1, 1, 0, 0.0, 0, 0),
+    ]
+    assert listed(spark.read.parquet(f"{tmp_path}/out/funnel"), "user_count") == [(2,)] * 4
+    assert not any("/archive/" in path for path in found.inputFiles())
+    plan = physical_plan(found.select("*"))
+    assert "Window" not in plan and plan.count("Exchange") == 1
